@@ -1 +1,22 @@
 """Learning-to-rank datasets from the search logs of a web shop, on Apache Spark."""
+
+from shelfrank.features.matrix import build_features
+from shelfrank.plans.exchange import apply_scores, build_dataset
+from shelfrank.schema import FEATURES, InputError, SearchLog
+from shelfrank.session import build_session
+from shelfrank.sources.delimited import read_log
+from shelfrank.sources.parquet import ParquetTables
+from shelfrank.sources.ranker_files import write_dataset
+
+__all__ = [
+    "FEATURES",
+    "InputError",
+    "ParquetTables",
+    "SearchLog",
+    "apply_scores",
+    "build_dataset",
+    "build_features",
+    "build_session",
+    "read_log",
+    "write_dataset",
+]

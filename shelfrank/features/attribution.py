@@ -93,7 +93,7 @@ def _summarize(logs: dict[str, DataFrame], keys: list[str]) -> DataFrame:
     for tag, kind in enumerate(logs):
         time = F.expr(f"if(tag = {tag}, timeframe, NULL)")
         measures += [
-            F.count(time).alias(f"n_{kind}s"),
+            F.expr(f"count_if(tag = {tag}) AS n_{kind}s"),
             F.min(time).alias(f"{kind}_time"),
             F.avg(time).alias(f"mean_{kind}_time"),
         ]

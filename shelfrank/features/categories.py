@@ -1,4 +1,10 @@
-"""How much of a result list lies in the categories of each of its items."""
+"""How much of a result list lies in the categories of each of its items.
+
+An impression counts once for each row that the categories table has for its item, repeats included.
+Uncategorized items don't count. All windows here share one shuffle by search.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,34 +13,31 @@ from shelfrank.features.attribution import QUERY_ITEM
 from shelfrank.operators.joins import lookup
 
 
-def category_shares(impressions: DataFrame, categories: DataFrame) -> DataFrame:
-    """One row per search, item and category of the item, with that category's `category_share`.
+def with_every_share(impressions: DataFrame, categories: DataFrame) -> DataFrame:
+    """Each impression once per `category_id` of its item, with that category's `category_share`.
 
-    Every impression counts once for each row that `categories` has for its item, repeats included;
-    `assignments` is the number of those rows for this category. Uncategorized items don't count.
+    `assignments` tells how often the item is assigned to the category. All three columns are null
+    for an uncategorized item.
     """
     assigned = categories.groupBy("item_id", "category_id").agg(F.count("*").alias("assignments"))
-    # One shuffle by search serves this aggregate, both windows and later ones per search and item.
-    weights = (
-        lookup(impressions.select(*QUERY_ITEM), assigned, ["item_id"], "inner")
-        .repartition("query_id")
-        .groupBy(*QUERY_ITEM, "category_id", "assignments")
-        .agg(F.sum("assignments").alias("weight"))
-    )
-    in_category = F.sum("weight").over(Window.partitionBy("query_id", "category_id"))
-    in_list = F.sum("weight").over(Window.partitionBy("query_id"))
-    return weights.withColumn("category_share", in_category / in_list).drop("weight")
+    by_category = Window.partitionBy("query_id").orderBy("category_id")
+    same_category = by_category.rangeBetween(Window.currentRow, Window.currentRow)
+    whole_list = by_category.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    share = F.sum("assignments").over(same_category) / F.sum("assignments").over(whole_list)
+    return lookup(impressions, assigned, ["item_id"]).withColumn("category_share", share)
+
+
+def with_largest_share(impressions: DataFrame, categories: DataFrame) -> DataFrame:
+    """Each impression once, with the largest `category_share` among its item's categories."""
+    return _keep_largest(with_every_share(impressions, categories), ["query_id", "position"])
 
 
 def largest_category_share(impressions: DataFrame, categories: DataFrame) -> DataFrame:
-    """Per search and item, the item's category with the largest share; the smallest id on ties."""
-    largest = F.max("category_share").over(Window.partitionBy(*QUERY_ITEM))
-    return (
-        category_shares(impressions, categories)
-        .withColumn("largest", largest)
-        .groupBy(*QUERY_ITEM)
-        .agg(
-            F.expr("min(if(category_share = largest, category_id, NULL)) AS category_id"),
-            F.max("category_share").alias("category_share"),
-        )
-    )
+    """Per search and categorized item: the `category_id` with the largest `category_share`."""
+    shares = with_every_share(impressions, categories).where("category_id IS NOT NULL")
+    return _keep_largest(shares, QUERY_ITEM).select(*QUERY_ITEM, "category_id", "category_share")
+
+
+def _keep_largest(shares: DataFrame, keys: Sequence[str]) -> DataFrame:
+    largest_first = Window.partitionBy(*keys).orderBy(F.desc("category_share"), "category_id")
+    return shares.withColumn("nth", F.row_number().over(largest_first)).where("nth = 1").drop("nth")

@@ -2,17 +2,16 @@
 
 The job is a star join. Narrow labelled impressions are computed once and stored. Every feature
 that belongs to an item, a search, or a search string and item is computed, filled and scaled in a
-table of that grain, and reaches the impressions in one join per grain. Only the last of these
-joins gives wide rows, and those are never stored.
+table of that grain, and reaches the impressions in one join per grain. The wide rows that result
+are never stored.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.features import items, products
-from shelfrank.features.attribution import QUERY_ITEM, with_labels
-from shelfrank.features.categories import category_shares, largest_category_share
-from shelfrank.features.fan_out import fan_out_rows
+from shelfrank.features import categories, items, products
+from shelfrank.features.attribution import with_labels
+from shelfrank.features.fan_out import fan_out_rows, output_copies
 from shelfrank.features.impressions import expand_results
 from shelfrank.features.searches import FILL_FACTOR, finish_search_features, search_context
 from shelfrank.features.terms import TERM_ITEM, pair_event_counts
@@ -27,7 +26,7 @@ from shelfrank.storage.scratch import materialize
 # An item that nobody viewed gets five times the mean viewed rank, which sets it apart from others.
 UNVIEWED_FILL_FACTOR = 5.0
 
-_IMPRESSION_COLUMNS = (
+_STORED_COLUMNS = (
     "query_id",
     "item_id",
     "session_id",
@@ -55,15 +54,24 @@ def build_features(
     `session_avg_ndcg` include the row's own outcome. For features that a live ranker could know
     at the time of a search, see `features.history`.
     """
-    (rows, per_item, per_pair), per_search = concurrently(
-        log.searches.sparkSession,
-        lambda: _impression_tables(log, fan_out, unviewed_fill_factor),
-        lambda: _search_table(log),
+    spark = log.searches.sparkSession
+
+    def impression_tables() -> list[DataFrame]:
+        ranked, rows = _store_impressions(log, fan_out)
+        return concurrently(
+            spark,
+            lambda: minmax_scale(rows, ["rank_size"]),
+            lambda: _pair_table(ranked),
+            lambda: _item_table(log, ranked, rows, unviewed_fill_factor),
+        )
+
+    (rows, per_pair, per_item), per_search = concurrently(
+        spark, impression_tables, lambda: _search_table(log)
     )
-    matrix = minmax_scale(rows, ["rank_size"]).where("session_id IS NOT NULL")
-    matrix = lookup(matrix, per_pair, TERM_ITEM)
+
+    matrix = lookup(rows.where("session_id IS NOT NULL"), per_pair, TERM_ITEM)
     matrix = products.with_name_match(lookup(matrix, per_item, ["item_id"]))
-    matrix = lookup(matrix, per_search, ["query_id"])
+    matrix = matrix.join(per_search, "query_id", "left")
     matrix = matrix.withColumn("relative_price", relative_price("price", "highest_price"))
     if fan_out:
         matrix = repeat_rows(matrix, "copies")
@@ -77,40 +85,25 @@ def build_features(
     )
 
 
-def _impression_tables(
-    log: SearchLog, fan_out: bool, unviewed_fill_factor: float
-) -> list[DataFrame]:
-    """The rows of the output with their `copies`, and the two tables computed from impressions."""
-    impressions = expand_results(log.searches)
-    labelled = with_labels(impressions, log.clicks, log.views, log.purchases)
-    if fan_out:
-        ranked = fan_out_rows(labelled).select(*_IMPRESSION_COLUMNS, "row_pos", "pair_rows")
-        ranked = materialize(ranked)
-        rows = materialize(_with_every_share(ranked, log.categories))
-    else:
-        shares = largest_category_share(impressions, log.categories)
-        ranked = rows = materialize(
-            labelled.join(shares, QUERY_ITEM, "left").selectExpr(
-                *_IMPRESSION_COLUMNS, "position", "category_share", "1 AS copies"
-            )
-        )
-    per_item, per_pair = concurrently(
-        rows.sparkSession,
-        lambda: _item_table(log, ranked, rows, unviewed_fill_factor),
-        lambda: _pair_table(ranked),
-    )
-    return [rows, per_item, per_pair]
+def _store_impressions(log: SearchLog, fan_out: bool) -> tuple[DataFrame, DataFrame]:
+    """The ranked rows that statistics are taken over, and the output's rows with their `copies`.
 
+    Without `fan_out` these are the same table.
+    """
+    labelled = with_labels(expand_results(log.searches), log.clicks, log.views, log.purchases)
+    if fan_out:
+        ranked = materialize(fan_out_rows(labelled).select(*_STORED_COLUMNS, "row_pos", "pair_rows"))
+        rows = categories.with_every_share(ranked, log.categories)
+        return ranked, materialize(rows.withColumn("copies", output_copies()))
+    rows = categories.with_largest_share(labelled, log.categories)
+    rows = materialize(rows.selectExpr(*_STORED_COLUMNS, "position", "category_share", "1 AS copies"))
+    return rows, rows
 
-def _with_every_share(ranked: DataFrame, categories: DataFrame) -> DataFrame:
-    """Fan-out rows, once per category, with the number of `copies` that the layout calls for.
 
-    If a search and item have k rows, each is output k * k times per category assignment of the
-    item, or k times if there is none.
-    """
-    rows = lookup(ranked, category_shares(ranked, categories), QUERY_ITEM)
-    copies = F.expr("pair_rows * coalesce(pair_rows * assignments, 1)")
-    return rows.withColumn("copies", copies).drop("pair_rows", "assignments", "category_id")
+def _pair_table(ranked: DataFrame) -> DataFrame:
+    """Scaled clicks per search string and item. Most pairs have 0, and need no row to get it."""
+    counts = pair_event_counts(ranked).withColumnRenamed("n_clicks", "term_item_clicks")
+    return minmax_scale(materialize(counts), ["term_item_clicks"]).where("term_item_clicks > 0")
 
 
 def _item_table(
@@ -140,12 +133,6 @@ def _item_table(
     return fill_with_mean(scaled, factors, weights=dict.fromkeys(factors, "output_rows"))
 
 
-def _pair_table(ranked: DataFrame) -> DataFrame:
-    """Scaled clicks per search string and item. Most pairs have 0, and need no row to get it."""
-    counts = pair_event_counts(ranked).withColumnRenamed("n_clicks", "term_item_clicks")
-    return minmax_scale(materialize(counts), ["term_item_clicks"]).where("term_item_clicks > 0")
-
-
 def _search_table(log: SearchLog) -> DataFrame:
     """One row per search of the output, with its finished features and raw `highest_price`."""
     prices = products.list_prices(products.shown_products(log.searches, log.products))

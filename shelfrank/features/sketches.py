@@ -50,8 +50,9 @@ def frequent_pairs(impressions: DataFrame, share: float = 0.0005) -> DataFrame:
     return (
         impressions.groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
         .agg(F.expr(f"approx_top_k_accumulate({pair}, {capacity}) AS sketch"), F.count("*").alias("n"))
+        # Spark can't combine zero sketches; grouping by a constant gives no row in that case.
+        .groupBy(F.lit(True))
         .agg(F.expr(f"approx_top_k_combine(sketch, {capacity}) AS sketch"), F.sum("n").alias("n"))
-        .where("n > 0")
         .selectExpr("n", f"inline(approx_top_k_estimate(sketch, {candidates}))")
         .where(F.col("count") >= F.col("n") * share)
         .selectExpr(

@@ -1,10 +1,10 @@
-"""A search's quality score, as the overall mean plus the effects of what is known about it.
+"""A search's quality score from its search string, by hierarchical shrinkage.
 
-Each effect is the mean error that the earlier ones leave in a group, shrunk towards 0. A search
-string that was never judged still gets the effects of its tokens, its duration and its session.
+A string's own scores count for more the more there are. The rest of its estimate, and all of it for
+a string that was never judged, comes from the other strings that share its tokens.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.features.searches import rated_searches
@@ -13,11 +13,9 @@ from shelfrank.models.holdout import held_out
 from shelfrank.operators.joins import lookup
 from shelfrank.storage.scratch import materialize
 
-# The number of observations that a group needs for its own record to count half.
-_DURATION_STRENGTH = 20.0
-_TOKEN_STRENGTH = 3.0
+# The number of observations that a string, or a token, needs for its own record to count half.
 _STRING_STRENGTH = 1.0
-_SESSION_STRENGTH = 4.0
+_TOKEN_STRENGTH = 1.0
 
 # The prediction when there is nothing to learn from.
 _NEUTRAL_SCORE = 0.5
@@ -28,62 +26,35 @@ def predict_quality(searches: DataFrame, quality: DataFrame) -> DataFrame:
 
     Scores of held-out searches take no part in the fit.
     """
-    rows = materialize(
-        rated_searches(searches, quality).select(
-            "query_id",
-            "session_id",
-            "search_tokens",
-            "qndcg",
-            F.floor(F.log2("duration")).alias("duration_level"),
-            held_out("query_id", "NOT is_test AND qndcg IS NOT NULL").alias("held_out"),
-        )
+    rows = rated_searches(searches, quality).withColumn(
+        "held_out", held_out("query_id", "NOT is_test AND qndcg IS NOT NULL")
     )
-    mean = rows.where("NOT held_out").agg(F.coalesce(F.avg("qndcg"), F.lit(_NEUTRAL_SCORE)))
-    rows = rows.withColumn("predicted", F.lit(mean.first()[0]))
-    rows = _add(rows, _effects(rows, "duration_level", _DURATION_STRENGTH))
-    rows = _add(rows, _string_effects(rows))
-    rows = _add(rows, _effects(rows.where("session_id IS NOT NULL"), "session_id", _SESSION_STRENGTH))
-    return rows.selectExpr(
-        "query_id", "qndcg", "held_out", "least(greatest(predicted, 0), 1) AS predicted_ndcg"
+    strings = materialize(
+        rows.groupBy("search_tokens").agg(
+            F.expr("count_if(NOT held_out) AS scores"),
+            F.expr("sum(if(held_out, 0, qndcg)) AS total"),
+        )
     )
+    predicted = lookup(rows, _string_predictions(strings), ["search_tokens"])
+    return predicted.select("query_id", "qndcg", "held_out", "predicted_ndcg")
 
 
-def _errors(rows: DataFrame, key: str) -> DataFrame:
-    """Per key, the number `n` of training searches and their summed `error`."""
-    training = rows.where("NOT held_out").groupBy(key)
-    return training.agg(F.expr("count(*) AS n"), F.expr("sum(qndcg - predicted) AS error"))
-
-
-def _shrunk(strength: float, towards: Column | float = 0.0) -> Column:
-    return ((F.col("error") + strength * towards) / (F.col("n") + strength)).alias("effect")
-
+def _string_predictions(strings: DataFrame) -> DataFrame:
+    """`predicted_ndcg` per search string, from its number of training `scores` and their `total`."""
+    mean = strings.selectExpr("try_divide(sum(total), sum(scores))").first()[0]
+    mean = _NEUTRAL_SCORE if mean is None else mean
+    trust = F.col("scores") / (F.col("scores") + _STRING_STRENGTH)
+    own_effect = (F.col("total") - mean * F.col("scores")) / (F.col("scores") + _STRING_STRENGTH)
 
-def _effects(rows: DataFrame, key: str, strength: float) -> DataFrame:
-    return _errors(rows, key).select(key, _shrunk(strength))
-
-
-def _string_effects(rows: DataFrame) -> DataFrame:
-    """Every search string's effect, shrunk towards the mean effect of its tokens."""
-    strings = materialize(_errors(rows, "search_tokens"))
-    token = F.explode(folded_tokens("search_tokens")).alias("token")
-    # A string is one observation of its tokens, so that a hot string doesn't speak for them all.
-    tokens = (
-        strings.select(token, "n", "error")
-        .groupBy("token")
-        .agg(F.expr("count(*) AS n"), F.expr("sum(error / n) AS error"))
-        .select("token", _shrunk(_TOKEN_STRENGTH))
+    string_tokens = strings.withColumn("token", F.explode(folded_tokens("search_tokens")))
+    tokens = string_tokens.groupBy("token").agg(
+        F.sum(trust).alias("token_trust"), F.sum(own_effect).alias("token_effect")
     )
-    all_tokens = rows.select("search_tokens").distinct().select("search_tokens", token)
-    priors = (
-        lookup(all_tokens, tokens, ["token"])
+    # The string is taken out of its tokens' sums, or its scores would count twice.
+    borrowed = (F.col("token_effect") - own_effect) / (F.col("token_trust") - trust + _TOKEN_STRENGTH)
+    prediction = F.avg(mean + own_effect + (1 - trust) * borrowed)
+    return (
+        lookup(string_tokens, tokens, ["token"])
         .groupBy("search_tokens")
-        .agg(F.avg("effect").alias("prior"))
+        .agg(F.least(F.greatest(prediction, F.lit(0.0)), F.lit(1.0)).alias("predicted_ndcg"))
     )
-    combined = priors.join(strings, "search_tokens", "left").fillna(0)
-    return combined.select("search_tokens", _shrunk(_STRING_STRENGTH, towards=F.col("prior")))
-
-
-def _add(rows: DataFrame, effects: DataFrame) -> DataFrame:
-    """Add to each row's prediction its `effect`, from a table of a key and that column."""
-    matched = lookup(rows, materialize(effects), effects.columns[:1])
-    return matched.withColumn("predicted", F.expr("predicted + coalesce(effect, 0)")).drop("effect")

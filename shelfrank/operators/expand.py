@@ -3,6 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.storage.files import size_in_bytes
+
+# Parquet's default size of a row group, the smallest piece of a file that one task can read.
+_ROW_GROUP_BYTES = 128 << 20
+
+
+def spread_if_small(scan: DataFrame, key: str) -> DataFrame:
+    """Partition a table by `key` if it is too small to give each core a row group to expand."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if size_in_bytes(scan) < cores * _ROW_GROUP_BYTES else scan
+
 
 def explode_with_position(df: DataFrame, array: str, position: str, element: str) -> DataFrame:
     """Replace the column `array` with one row per element, numbered from 0.

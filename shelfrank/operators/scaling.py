@@ -1,7 +1,7 @@
 """Filling and scaling columns with statistics of a whole table.
 
-The statistics of one call come from a single aggregate, which reaches the rows as a scalar
-subquery. The input is read twice, so pass a stored table if it is costly to compute.
+Each call computes its statistics at once, in one aggregate that returns a single row, and puts them
+into the plan as constants. The input is thus read twice, so pass a stored table if it is costly.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 def minmax_scale(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rescale each column to [0, 1]. A constant column becomes 0, and nulls stay null."""
-    bounds = {c: f"struct(double(min(`{c}`)) AS low, double(max(`{c}`)) AS high)" for c in columns}
-    scaled = {c: _rescaled(f"`{c}`", f"_fit.`{c}`") for c in columns}
-    return _replace_columns(df, scaled, fit_on=df, statistics=bounds)
+    bounds = df.selectExpr(*(f"struct(min(`{c}`), max(`{c}`))" for c in columns)).first()
+    return _replace(df, {c: _rescaled(f"`{c}`", *pair) for c, pair in zip(columns, bounds)})
 
 
 def fill_with_mean(
@@ -24,13 +23,13 @@ def fill_with_mean(
 
     `weights` may give a SQL expression per column that says how much a row counts in that mean.
     """
-    fills = {}
-    for c, factor in factors.items():
-        weight = f"double({(weights or {}).get(c, 1)})"
-        mean = f"try_divide(sum(`{c}` * {weight}), sum(nvl2(`{c}`, {weight}, NULL)))"
-        fills[c] = f"double({factor}) * {mean}"
-    filled = {c: f"coalesce(`{c}`, _fit.`{c}`)" for c in factors}
-    return _replace_columns(df, filled, fit_on=df, statistics=fills)
+
+    def fill(column: str) -> str:
+        weight = f"nvl2(`{column}`, double({(weights or {}).get(column, 1)}), NULL)"
+        return f"{_double(factors[column])} * try_divide(sum(`{column}` * {weight}), sum({weight}))"
+
+    fills = df.selectExpr(*map(fill, factors)).first()
+    return _replace(df, {c: _filled(c, value) for c, value in zip(factors, fills)})
 
 
 def fit_scaling(df: DataFrame, columns: Sequence[str], fill_factor: float) -> DataFrame:
@@ -54,26 +53,26 @@ def fit_scaling(df: DataFrame, columns: Sequence[str], fill_factor: float) -> Da
     return df.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
-def apply_scaling(df: DataFrame, columns: Sequence[str], parameters: DataFrame) -> DataFrame:
-    """Fill and scale with fitted parameters, without clipping. An unfitted column becomes 0."""
-    fitted = {c: f"max(struct(fill, low, high)) FILTER (WHERE feature = '{c}')" for c in columns}
-    scaled = {c: _rescaled(f"coalesce(`{c}`, _fit.`{c}`.fill)", f"_fit.`{c}`") for c in columns}
-    result = _replace_columns(df, scaled, fit_on=parameters, statistics=fitted)
-    return result.fillna(0.0, list(columns))
+def apply_scaling(df: DataFrame, parameters: DataFrame) -> DataFrame:
+    """Fill and scale the fitted columns, without clipping. One fitted on no values becomes 0."""
+    scaled = {
+        p.feature: f"coalesce({_rescaled(_filled(p.feature, p.fill), p.low, p.high)}, 0)"
+        for p in parameters.collect()
+    }
+    return _replace(df, scaled)
 
 
-def _rescaled(value: str, bounds: str) -> str:
-    low, high = f"{bounds}.low", f"{bounds}.high"
-    return f"({value} - {low}) / if({high} = {low}, 1, {high} - {low})"
+def _double(value: float | None) -> str:
+    return "double(NULL)" if value is None else f"double('{value}')"
 
 
-def _replace_columns(
-    df: DataFrame, columns: Mapping[str, str], fit_on: DataFrame, statistics: Mapping[str, str]
-) -> DataFrame:
-    """Set `columns` to SQL expressions that see the aggregates `statistics` as fields of `_fit`."""
-    fields = ", ".join(f"{aggregate} AS `{name}`" for name, aggregate in statistics.items())
-    return (
-        df.withColumn("_fit", fit_on.selectExpr(f"struct({fields})").scalar())
-        .withColumns({name: F.expr(expression) for name, expression in columns.items()})
-        .drop("_fit")
-    )
+def _filled(column: str, fill: float | None) -> str:
+    return f"coalesce(`{column}`, {_double(fill)})"
+
+
+def _rescaled(value: str, low: float | None, high: float | None) -> str:
+    return f"({value} - {_double(low)}) / {_double(1 if high == low else high - low)}"
+
+
+def _replace(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    return df.selectExpr(*(f"{expressions.get(c, f'`{c}`')} AS `{c}`" for c in df.columns))

@@ -96,7 +96,7 @@ def train_fitted_scaling(
     columns = ["duration", "qndcg", "query_size"]
     rated = rated_searches(tables.searches, tables.quality)
     parameters = store(fit_scaling(in_training(rated), columns, FILL_FACTOR), folder, "scaling")
-    return apply_scaling(rated, columns, parameters).selectExpr(
+    return apply_scaling(rated, parameters).selectExpr(
         "query_id", "is_test", *(f"{column} AS {column}_scaled" for column in columns)
     )
 

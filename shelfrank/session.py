@@ -9,6 +9,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Result lists grow twentyfold when expanded, so even small shuffle blocks are worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Join without sorting wherever every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Streams never drop late rows, so their state only grows and belongs off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -24,6 +26,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         "spark.ui.enabled": "false",
         # Recording the Python call site of every column expression triples the time to build a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # One feature job has more generated classes than the 100 that Spark keeps by default.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         **(settings or {}),
     }
     spark = SparkSession.builder.config(map=startup).getOrCreate()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfrank.operators.concurrent import concurrently
+from shelfrank.operators.expand import spread_if_small
 from shelfrank.schema import MISSING, TABLES, InputError, SearchLog, Table
 from shelfrank.storage.files import exists
 from shelfrank.storage.scratch import materialize
@@ -23,7 +24,8 @@ def read_log(spark: SparkSession, folder: str) -> SearchLog:
         raise InputError(f"{folder} lacks the input files: {', '.join(missing)}")
     # All headers are checked before any file is parsed.
     tables = concurrently(spark, *(partial(read_table, spark, *entry) for entry in paths.items()))
-    return SearchLog(*concurrently(spark, *(partial(materialize, table) for table in tables)))
+    searches, *others = concurrently(spark, *(partial(materialize, table) for table in tables))
+    return SearchLog(spread_if_small(searches, "query_id"), *others)
 
 
 def read_table(spark: SparkSession, table: Table, path: str) -> DataFrame:

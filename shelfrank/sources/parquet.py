@@ -1,10 +1,11 @@
 """A folder that holds each table as `<table name>.parquet`, a single file or a folder of files."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank import schema
+from shelfrank.operators.expand import spread_if_small
 from shelfrank.schema import SearchLog, Table
 
 DELIVERIES_DDL = "file_id bigint, file_name string, delivered_at timestamp_ntz, content string"
@@ -29,7 +30,7 @@ class ParquetTables:
 
     @property
     def searches(self) -> DataFrame:
-        return self.read(schema.SEARCHES)
+        return spread_if_small(self.read(schema.SEARCHES), "query_id")
 
     @property
     def clicks(self) -> DataFrame:
@@ -57,7 +58,7 @@ class ParquetTables:
 
     @property
     def log(self) -> SearchLog:
-        return SearchLog(*map(self.read, schema.TABLES))
+        return SearchLog(**{field.name: getattr(self, field.name) for field in fields(SearchLog)})
 
     @property
     def deliveries(self) -> DataFrame:

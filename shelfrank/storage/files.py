@@ -2,7 +2,7 @@
 
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -15,6 +15,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size_in_bytes(scan: DataFrame) -> int:
+    """The size of the files behind a scan, from the listing that Spark has already made."""
+    return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+
+
 def folder_names(spark: SparkSession, pattern: str) -> list[str]:
     """Sorted names of the folders that match a glob pattern."""
     file_system, location = _locate(spark, pattern)

@@ -13,6 +13,7 @@ from shelfrank.features.products import scoring_features
 from shelfrank.features.searches import rated_searches, session_statistics
 from shelfrank.features.terms import TERM_ITEM
 from shelfrank.functions.results import result_ids
+from shelfrank.storage.scratch import materialize
 from shelfrank.storage.versioned import AppendTable, KeyedTable
 from shelfrank.streaming.job import StreamJob, upsert_aggregate
 
@@ -54,7 +55,8 @@ def pair_clicks(clicks: DataFrame, searches: DataFrame, folder: str) -> StreamJo
 
     def add_clicks(version: int, new_clicks: DataFrame) -> None:
         # Counting before the join leaves one row per item of a search that robots keep clicking.
-        counts = new_clicks.groupBy(*QUERY_ITEM).count()
+        # Storing the counts reads the whole micro-batch, which its state needs in order to commit.
+        counts = materialize(new_clicks.groupBy(*QUERY_ITEM).count())
         added = (
             keyword_searches(searches)
             .join(counts, "query_id")

@@ -1,12 +1,14 @@
 """Comparing results: with each other, with literal rows, and with SQL run by DuckDB."""
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.plans.sql import statement
 from shelfrank.schema import TABLES, Table
 from shelfrank.sources.literal import literal_table
 
@@ -21,6 +23,9 @@ _SPARK_TYPES = {
     "DATE": "date",
     "TIMESTAMP": "timestamp_ntz",
 }
+_RANKING_LINE = re.compile(
+    r"(\d) qid:(\d+)" + "".join(rf" {number}:(-?\d+\.\d{{4}})" for number in range(1, 31))
+)
 
 
 def table_of(spark: SparkSession, table: Table, rows: Iterable[Sequence]) -> DataFrame:
@@ -47,14 +52,50 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
     for got, wanted in zip(actual, expected):
         same = got == wanted or (len(got) == len(wanted) and all(map(_close, got, wanted)))
         assert same, f"got {got}, expected {wanted}"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
 def assert_matches_sql(df: DataFrame, data_dir: str, sql: str) -> None:
     expected = run_sql(data_dir, sql)
     types = [_SPARK_TYPES[str(kind)] for kind in expected.types]
-    assert df.dtypes == list(zip(expected.columns, types))
-    assert_same_rows(df, expected.fetchall())
+    assert df.dtypes == list(zip(expected.columns, types)), df.dtypes
+    try:
+        assert_same_rows(df, expected.fetchall())
+    except AssertionError as error:
+        raise AssertionError(f"on {data_dir}: {error}") from None
+
+
+def assert_dataset_lines(lines: DataFrame, data_dir: str) -> None:
+    """The lines read back from a dataset spell out the tables' feature matrix, in order."""
+    expected = run_sql(
+        data_dir,
+        f"""
+        SELECT if(is_test, 'test', 'train') AS split,
+               row_number() OVER (PARTITION BY is_test ORDER BY query_id, item_id, position) - 1, m.*
+        FROM ({statement("ranking_feature_matrix")}) m JOIN search_queries USING (query_id)
+        WHERE is_test IS NOT NULL ORDER BY 1, 2
+        """,
+    )
+    for got, wanted in zip(sorted(rows_of(lines)), expected.fetchall(), strict=True):
+        split, line_no, query_id, _, item_id, relevance, *features = wanted
+        assert got[:5] == (split, line_no, query_id, item_id if split == "test" else None, relevance)
+        parsed = _RANKING_LINE.fullmatch(got[5])
+        assert parsed and parsed.group(1, 2) == (str(relevance), str(query_id)), got
+        errors = [abs(float(text) - value) for text, value in zip(parsed.groups()[2:], features)]
+        assert max(errors) <= 0.00005 + 1e-12, got
+
+
+def physical_plan(df: DataFrame) -> str:
+    """The plan of `df`; once its rows were collected, as adaptive execution finally ran it."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scalable_plan(df: DataFrame) -> None:
+    """No product of two tables, no row-at-a-time Python, and no window over a whole table."""
+    plan = physical_plan(df)
+    for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert node not in plan
+    assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
 
 
 def _close(got, wanted) -> bool:

@@ -5,14 +5,12 @@ impression of its item in that session, even a later one; a null session matches
 Logs are aggregated before they are joined, so events never add rows.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.labels import judgment, relevance
 from shelfrank.operators.expand import repeat_rows
-from shelfrank.operators.joins import lookup
+from shelfrank.operators.joins import lookup, union_all
 from shelfrank.operators.ordered import with_previous
 
 QUERY_ITEM = ["query_id", "item_id"]
@@ -65,7 +63,7 @@ def credit_last_click(purchases: DataFrame, clicks: DataFrame, searches: DataFra
     )
     clicked = lookup(clicks, sessions, ["query_id"], "inner").withColumn("bought", F.lit(False))
     bought = purchases.select(*SESSION_ITEM, "timeframe", "order_number", F.lit(True).alias("bought"))
-    events = clicked.unionByName(bought, allowMissingColumns=True)
+    events = union_all([clicked, bought])
     timeline = with_previous(
         events.groupBy(*events.columns).agg(F.count("*").alias("copies")),
         keys=SESSION_ITEM,
@@ -97,7 +95,7 @@ def _summarize(logs: dict[str, DataFrame], keys: list[str]) -> DataFrame:
             F.min(time).alias(f"{kind}_time"),
             F.avg(time).alias(f"mean_{kind}_time"),
         ]
-    return reduce(DataFrame.unionByName, tagged).groupBy(*keys).agg(*measures)
+    return union_all(tagged).groupBy(*keys).agg(*measures)
 
 
 def _with_flags(joined: DataFrame, kinds: list[str]) -> DataFrame:

@@ -13,17 +13,18 @@ from shelfrank.features.attribution import QUERY_ITEM
 from shelfrank.operators.joins import lookup
 
 
-def with_every_share(impressions: DataFrame, categories: DataFrame) -> DataFrame:
+def with_every_share(impressions: DataFrame, categories: DataFrame, weight: str = "1") -> DataFrame:
     """Each impression once per `category_id` of its item, with that category's `category_share`.
 
     `assignments` tells how often the item is assigned to the category. All three columns are null
-    for an uncategorized item.
+    for an uncategorized item. An impression counts `weight` times, which is a SQL expression.
     """
     assigned = categories.groupBy("item_id", "category_id").agg(F.count("*").alias("assignments"))
     by_category = Window.partitionBy("query_id").orderBy("category_id")
     same_category = by_category.rangeBetween(Window.currentRow, Window.currentRow)
     whole_list = by_category.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    share = F.sum("assignments").over(same_category) / F.sum("assignments").over(whole_list)
+    total = F.expr(f"sum(assignments * ({weight}))")
+    share = total.over(same_category) / total.over(whole_list)
     return lookup(impressions, assigned, ["item_id"]).withColumn("category_share", share)
 
 

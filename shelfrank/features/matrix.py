@@ -9,15 +9,15 @@ are never stored.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.features import categories, items, products
+from shelfrank.features import items, products
 from shelfrank.features.attribution import with_labels
-from shelfrank.features.fan_out import fan_out_rows, output_copies
+from shelfrank.features.categories import with_largest_share
+from shelfrank.features.fan_out import expand_blocks, matrix_blocks
 from shelfrank.features.impressions import expand_results
 from shelfrank.features.searches import FILL_FACTOR, finish_search_features, search_context
 from shelfrank.features.terms import TERM_ITEM, pair_event_counts
 from shelfrank.functions.results import relative_price
 from shelfrank.operators.concurrent import concurrently
-from shelfrank.operators.expand import repeat_rows
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.scaling import fill_with_mean, minmax_scale
 from shelfrank.schema import FEATURES, SearchLog
@@ -33,7 +33,7 @@ _STORED_COLUMNS = (
     "search_tokens",
     "is_test",
     "rank_size",
-    "rank_score",
+    "category_share",
     "n_clicks",
     "viewed",
     "purchased",
@@ -57,70 +57,63 @@ def build_features(
     spark = log.searches.sparkSession
 
     def impression_tables() -> list[DataFrame]:
-        ranked, rows = _store_impressions(log, fan_out)
+        shown = _store_impressions(log, fan_out)
+        ranked = expand_blocks(shown, "counted_rows") if fan_out else shown
         return concurrently(
             spark,
-            lambda: minmax_scale(rows, ["rank_size"]),
-            lambda: _pair_table(ranked),
-            lambda: _item_table(log, ranked, rows, unviewed_fill_factor),
+            lambda: minmax_scale(shown, ["rank_size"]),
+            lambda: _pair_table(shown),
+            lambda: _item_table(log, shown, ranked, unviewed_fill_factor),
         )
 
-    (rows, per_pair, per_item), per_search = concurrently(
+    (impressions, per_pair, per_item), per_search = concurrently(
         spark, impression_tables, lambda: _search_table(log)
     )
 
-    matrix = lookup(rows.where("session_id IS NOT NULL"), per_pair, TERM_ITEM)
+    matrix = lookup(impressions.where("session_id IS NOT NULL"), per_pair, TERM_ITEM)
     matrix = products.with_name_match(lookup(matrix, per_item, ["item_id"]))
     matrix = matrix.join(per_search, "query_id", "left")
     matrix = matrix.withColumn("relative_price", relative_price("price", "highest_price"))
     if fan_out:
-        matrix = repeat_rows(matrix, "copies")
+        matrix = expand_blocks(matrix, "copies")
     return matrix.selectExpr(
         "query_id",
         "row_pos" if fan_out else "position",
         "item_id",
         "relevance",
-        *(f"coalesce(nanvl({feature}, 0), 0) AS {feature}" for feature in FEATURES),
+        *(f"nanvl(coalesce({feature}, 0), 0) AS {feature}" for feature in FEATURES),
         "is_test",
     )
 
 
-def _store_impressions(log: SearchLog, fan_out: bool) -> tuple[DataFrame, DataFrame]:
-    """The ranked rows that statistics are taken over, and the output's rows with their `copies`.
-
-    Without `fan_out` these are the same table.
-    """
+def _store_impressions(log: SearchLog, fan_out: bool) -> DataFrame:
+    """Labelled impressions with their category share and their number of `copies` in the output."""
     labelled = with_labels(expand_results(log.searches), log.clicks, log.views, log.purchases)
     if fan_out:
-        ranked = materialize(fan_out_rows(labelled).select(*_STORED_COLUMNS, "row_pos", "pair_rows"))
-        rows = categories.with_every_share(ranked, log.categories)
-        return ranked, materialize(rows.withColumn("copies", output_copies()))
-    rows = categories.with_largest_share(labelled, log.categories)
-    rows = materialize(rows.selectExpr(*_STORED_COLUMNS, "position", "category_share", "1 AS copies"))
-    return rows, rows
+        shown = matrix_blocks(labelled, log.categories)
+        layout = ("first_row", "last_row", "rows", "counted_rows", "copies")
+    else:
+        shown = with_largest_share(labelled, log.categories)
+        layout = ("position", "rank_score", "int(session_id IS NOT NULL) AS copies")
+    return materialize(shown.selectExpr(*_STORED_COLUMNS, *layout))
 
 
-def _pair_table(ranked: DataFrame) -> DataFrame:
+def _pair_table(shown: DataFrame) -> DataFrame:
     """Scaled clicks per search string and item. Most pairs have 0, and need no row to get it."""
-    counts = pair_event_counts(ranked).withColumnRenamed("n_clicks", "term_item_clicks")
+    counts = pair_event_counts(shown, ["n_clicks"]).withColumnRenamed("n_clicks", "term_item_clicks")
     return minmax_scale(materialize(counts), ["term_item_clicks"]).where("term_item_clicks > 0")
 
 
 def _item_table(
-    log: SearchLog, ranked: DataFrame, rows: DataFrame, unviewed_fill_factor: float
+    log: SearchLog, shown: DataFrame, ranked: DataFrame, unviewed_fill_factor: float
 ) -> DataFrame:
     """One row per shown item, with its finished features, raw `price` and `name_tokens`."""
-    output_rows = (
-        rows.where("session_id IS NOT NULL")
-        .groupBy("item_id")
-        .agg(F.sum("copies").alias("output_rows"))
-    )
-    table = items.audience_features(ranked, log.views, log.purchases)
+    table = items.audience_features(shown, log.views, log.purchases)
     for part in (
         items.proven_items(ranked, log.views, log.clicks, log.purchases),
         items.viewed_rank(ranked).drop("viewed_impressions"),
         products.catalog(log.products),
-        output_rows,
+        shown.groupBy("item_id").agg(F.sum("copies").alias("output_rows")),
     ):
         table = table.join(part, "item_id", "left")
 
@@ -128,6 +121,7 @@ def _item_table(
         materialize(table).withColumn("price", F.col("price_log2")),
         [*items.POPULARITY_FEATURES, *items.AUDIENCE_FEATURES, *products.CATALOG_FEATURES],
     )
+    # Weighting each item by its output rows gives the mean over the matrix without a pass over it.
     factors = {f"item_{statistic}": FILL_FACTOR for statistic in items.RANK_STATISTICS}
     factors["item_viewed_rank"] = unviewed_fill_factor
     return fill_with_mean(scaled, factors, weights=dict.fromkeys(factors, "output_rows"))

@@ -1,17 +1,17 @@
 """What happened to each item under each search string."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TERM_ITEM = ["search_tokens", "item_id"]
 
 
-def pair_event_counts(labelled: DataFrame) -> DataFrame:
-    """The events of each search string and item, over the searches that have a session.
-
-    Sums whichever of `n_clicks`, `n_views` and `n_purchases` the impressions carry.
-    """
-    counts = [c for c in ("n_clicks", "n_views", "n_purchases") if c in labelled.columns]
+def pair_event_counts(
+    labelled: DataFrame, counts: Sequence[str] = ("n_clicks", "n_views", "n_purchases")
+) -> DataFrame:
+    """The summed event `counts` of each search string and item, over searches with a session."""
     pairs = labelled.where("session_id IS NOT NULL").groupBy(*TERM_ITEM)
     return pairs.agg(*(F.sum(c).alias(c) for c in counts))
 

@@ -3,8 +3,10 @@
 An impression is clicked if its position is examined and its item appeals under its search string.
 """
 
-import json
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,29 +15,22 @@ from shelfrank.storage.scratch import materialize
 
 _START = 0.5
 
-# Between stored iterations, the appeals are recomputed from the last stored ones.
-_STORE_EVERY = 4
-
 
 def examination_by_position(clicked: DataFrame, iterations: int = 10) -> DataFrame:
     """Per position: its impressions, clicked impressions and the chance of `examination`.
 
-    An appeal is updated within its pair's row, so an iteration shuffles only sums per position.
-    The examinations, one number per position of the longest list, travel with the plan.
+    The only state between iterations is the examinations, one number per position of the longest
+    list. An appeal follows from those and from its own pair's counts, and replaying that inside a
+    task is far cheaper than storing it. So an iteration is one scan that shuffles only sums.
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
     profiles = materialize(_profiles(clicked))
-    examination = F.lit(None).cast("array<double>")
-    for iteration in range(1, iterations):
-        current = profiles.withColumn("examination", examination)
-        by_position = dict(_next_examination(current).select("position", "examination").collect())
-        values = [by_position.get(position) for position in range(max(by_position, default=0) + 1)]
-        examination = F.from_json(F.lit(json.dumps(values)), "array<double>")
-        profiles = _with_next_appeal(current)
-        if iteration % _STORE_EVERY == 0:
-            profiles = materialize(profiles)
-    return _next_examination(profiles.withColumn("examination", examination))
+    history: list[np.ndarray] = []
+    for _ in range(iterations - 1):
+        positions = sorted(_next_examination(profiles, history).collect())
+        history.append(np.array([position.examination for position in positions]))
+    return _next_examination(profiles, history)
 
 
 def _profiles(clicked: DataFrame) -> DataFrame:
@@ -52,33 +47,41 @@ def _profiles(clicked: DataFrame) -> DataFrame:
         cells.groupBy(*TERM_ITEM)
         .agg(profile.alias("cells"))
         .groupBy("cells")
-        .agg(F.count("*").alias("pairs"), F.lit(_START).alias("appeal"))
+        .agg(F.count("*").alias("pairs"))
     )
 
 
-def _expected(own: str, other: str) -> str:
-    """How many of a cell's impressions are expected to have the cause `own`, given the clicks."""
-    given_skip = f"{own} * (1 - {other}) / (1 - {own} * {other})"
-    return f"(cell.clicks + if(cell.skips = 0, 0, cell.skips * {given_skip}))"
+def _next_examination(profiles: DataFrame, history: Sequence[np.ndarray]) -> DataFrame:
+    """The iteration after those whose examinations, indexed by position, are in `history`."""
+
+    def sums_by_position(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            profile = batch["cells"].value_parent_indices().to_numpy()
+            position, clicks, skips = (part.to_numpy() for part in batch["cells"].flatten().flatten())
+            pairs, shown = batch["pairs"].to_numpy()[profile], clicks + skips
 
+            def expected(cause: np.ndarray, other: np.ndarray) -> np.ndarray:
+                """How many of each cell's impressions had `cause`, given their outcomes."""
+                skip_chance = np.where(skips > 0, 1 - cause * other, 1)
+                return clicks + skips * cause * (1 - other) / skip_chance
 
-_EXAMINED = f"coalesce(get(examination, cell.position), {_START}D)"
+            examination = appeal = np.full(len(position), _START)
+            for earlier in history:
+                appealing = np.bincount(profile, expected(appeal, examination))
+                appeal = (appealing / np.bincount(profile, shown))[profile]
+                examination = earlier[position]
 
+            totals = {"shown": shown, "clicks": clicks, "examined": expected(examination, appeal)}
+            sums = {name: np.bincount(position, pairs * values) for name, values in totals.items()}
+            yield pa.record_batch({"position": np.arange(len(sums["shown"]), dtype="int32"), **sums})
 
-def _next_examination(profiles: DataFrame) -> DataFrame:
-    impressions = "sum(pairs * (cell.clicks + cell.skips))"
+    schema = "position int, shown double, clicks double, examined double"
     return (
-        profiles.withColumn("cell", F.explode("cells"))
-        .groupBy("cell.position")
+        profiles.mapInArrow(sums_by_position, schema)
+        .groupBy("position")
         .agg(
-            F.expr(f"{impressions} AS impressions"),
-            F.expr("sum(pairs * cell.clicks) AS clicked_impressions"),
-            F.expr(f"sum(pairs * {_expected(_EXAMINED, 'appeal')}) / {impressions} AS examination"),
+            F.expr("bigint(sum(shown)) AS impressions"),
+            F.expr("bigint(sum(clicks)) AS clicked_impressions"),
+            F.expr("try_divide(sum(examined), sum(shown)) AS examination"),
         )
     )
-
-
-def _with_next_appeal(profiles: DataFrame) -> DataFrame:
-    appealing = f"aggregate(cells, 0D, (total, cell) -> total + {_expected('appeal', _EXAMINED)})"
-    impressions = "aggregate(cells, 0L, (total, cell) -> total + cell.clicks + cell.skips)"
-    return profiles.selectExpr("cells", "pairs", f"{appealing} / {impressions} AS appeal")

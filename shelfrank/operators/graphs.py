@@ -1,6 +1,6 @@
 """Graph algorithms on edge tables. Each iteration is stored, so lineage never grows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import or_zero
@@ -11,9 +11,9 @@ from shelfrank.storage.scratch import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges `source`, `target`: each `node`, and one node of its `component`.
 
-    Uses randomized contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
-    neighbour with the least hash. That removes a fixed share of the nodes whatever the graph's
-    shape, so even a long chain takes only logarithmically many iterations, each on fewer edges.
+    Uses randomized contraction (Bögeholz, Brand and Todor, 2020): every node merges into a nearby
+    one with a low hash. That removes a fixed share of the nodes whatever the graph's shape, so
+    even a long chain takes only logarithmically many iterations, each on fewer edges.
     """
     merges = []
     remaining = materialize(edges.select("source", "target"))
@@ -61,17 +61,19 @@ def pagerank(
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's `leader`: the one with the least hash among itself and its neighbours."""
+    """Each node's `leader`: the least hash found around its own neighbour with the least hash.
 
-    def priority(node: str) -> Column:
-        return F.xxhash64(node, F.lit(seed))
-
-    better_end = F.when(priority("source") < priority("target"), F.col("source"))
-    ends = edges.select(
-        F.explode(F.array("source", "target")).alias("node"),
-        better_end.otherwise(F.col("target")).alias("leader"),
+    Looking two steps ahead lets a star of any size collapse in a single iteration.
+    """
+    neighbours = edges.selectExpr("stack(2, source, target, target, source) AS (node, neighbour)")
+    choices = neighbours.groupBy("node").agg(
+        F.expr(f"min_by(neighbour, xxhash64(neighbour, {seed})) AS choice")
+    )
+    around = choices.selectExpr(
+        f"if(xxhash64(node, {seed}) < xxhash64(choice, {seed}), node, choice) AS leader",
+        "node AS choice",
     )
-    return ends.groupBy("node").agg(F.min_by("leader", priority("leader")).alias("leader"))
+    return lookup(choices, around, ["choice"]).drop("choice")
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:

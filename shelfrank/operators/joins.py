@@ -1,6 +1,7 @@
-"""The join to use wherever one key, such as an item or a session, may hold many of the rows."""
+"""Combining tables."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 def lookup(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join skewed `facts` to a `dimension` that has few rows per key. Null keys match each other.
+    """Join `facts` to a `dimension` that has few rows per key. Null keys match each other.
 
+    This is the join for keys of which one, such as an item or a session, may hold many facts.
     Adaptive execution broadcasts the dimension if it measures small, and otherwise splits the
     partitions of hot keys over many tasks. It can only split a join whose inputs both come
     straight from a shuffle and whose output partitioning isn't reused. A plain join to an
@@ -20,3 +22,8 @@ def lookup(
     aliases = {key: f"_lookup_{key}" for key in keys}
     match = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     return facts.join(dimension.withColumnsRenamed(aliases), match, how).drop(*aliases.values())
+
+
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all tables, matched by column name. A column that a table lacks is null there."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)

@@ -1,7 +1,5 @@
 """Loading delivered files, merging their corrections, and keeping stored tables current."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from shelfrank.functions.periods import UNDATED
 from shelfrank.ingest import loads, merges
 from shelfrank.ingest.daily_store import DailyImpressionStore
 from shelfrank.ingest.rank_state import ItemRankState
+from shelfrank.operators.joins import union_all
 from shelfrank.schema import CLICKS, PURCHASES, SEARCHES, VIEWS
 from shelfrank.sources.parquet import ParquetTables
 from shelfrank.storage.scratch import scratch_path
@@ -31,7 +30,7 @@ def load_event_files(spark: SparkSession, data_dir: str, output_dir: str | None
     kinds = {CLICKS: "click", VIEWS: "view", PURCHASES: "purchase"}
     logs = loads.load_tables(tables.deliveries, list(kinds), folder, skip_resent=True)
     tagged = [logs[table].withColumn("kind", F.lit(kind)) for table, kind in kinds.items()]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged).select(
+    return union_all(tagged).select(
         *("file_id", "line_no", "kind"),
         *("query_id", "session_id", "user_id", "item_id"),
         *("timeframe", "event_date", "order_number"),

@@ -1,12 +1,11 @@
 """Gaps, orphans and repeats in the inputs, which silently drop, blank or multiply feature rows."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.features.attribution import QUERY_ITEM
 from shelfrank.functions.results import result_ids
+from shelfrank.operators.joins import union_all
 from shelfrank.schema import SearchLog
 
 
@@ -51,7 +50,7 @@ def integrity_report(log: SearchLog) -> DataFrame:
     for name, events in {"clicks": log.clicks, "views": log.views, "purchases": log.purchases}.items():
         copies = events.groupBy(*events.columns).count()
         parts.append(_violations(copies, **{f"repeated_{name}": "sum(count - 1)"}))
-    return reduce(DataFrame.unionByName, parts)
+    return union_all(parts)
 
 
 def _violations(rows: DataFrame, **checks: str) -> DataFrame:

@@ -7,12 +7,12 @@ one. Earlier versions are never touched, so the table stays readable throughout.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfrank.operators.joins import union_all
 from shelfrank.sources.literal import literal_table
 from shelfrank.storage.files import finished_folders
 
@@ -101,4 +101,4 @@ class KeyedTable:
         columns = self._snapshots.columns
         layers = [rows.selectExpr(*columns, f"{n} AS _layer") for n, rows in enumerate(oldest_first)]
         newest = F.max_by(F.struct(*columns), "_layer").alias("row")
-        return reduce(DataFrame.union, layers).groupBy(*self.keys).agg(newest).select("row.*")
+        return union_all(layers).groupBy(*self.keys).agg(newest).select("row.*")

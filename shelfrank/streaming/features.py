@@ -12,8 +12,8 @@ from shelfrank.features.items import event_counts
 from shelfrank.features.products import scoring_features
 from shelfrank.features.searches import rated_searches, session_statistics
 from shelfrank.features.terms import TERM_ITEM
+from shelfrank.functions.numbers import or_zero
 from shelfrank.functions.results import result_ids
-from shelfrank.storage.scratch import materialize
 from shelfrank.storage.versioned import AppendTable, KeyedTable
 from shelfrank.streaming.job import StreamJob, upsert_aggregate
 
@@ -55,17 +55,15 @@ def pair_clicks(clicks: DataFrame, searches: DataFrame, folder: str) -> StreamJo
 
     def add_clicks(version: int, new_clicks: DataFrame) -> None:
         # Counting before the join leaves one row per item of a search that robots keep clicking.
-        # Storing the counts reads the whole micro-batch, which its state needs in order to commit.
-        counts = materialize(new_clicks.groupBy(*QUERY_ITEM).count())
-        added = (
-            keyword_searches(searches)
-            .join(counts, "query_id")
-            .where(F.array_contains(result_ids(), F.col("item_id")))
-            .groupBy(*TERM_ITEM)
-            .agg(F.sum("count").alias("added"))
-        )
-        totals = added.join(table.read(before=version), TERM_ITEM, "left")
-        table.upsert(version, totals.selectExpr(*TERM_ITEM, "added + coalesce(n_clicks, 0) AS n_clicks"))
+        counts = new_clicks.groupBy(*QUERY_ITEM).count().persist()
+        try:
+            # The stream's state commits only if the whole batch is read, which a join may skip.
+            counts.count()
+            added = _clicks_on_shown_items(counts, searches)
+            totals = added.join(table.read(before=version), TERM_ITEM, "left")
+            table.upsert(version, totals.withColumn("n_clicks", F.col("added") + or_zero("n_clicks")))
+        finally:
+            counts.unpersist()
 
     return StreamJob(_first_occurrences(clicks), folder, table, add_clicks)
 
@@ -85,6 +83,16 @@ def enriched_results(searches: DataFrame, products: DataFrame, folder: str) -> S
     return StreamJob(searches, folder, table, append)
 
 
+def _clicks_on_shown_items(counts: DataFrame, searches: DataFrame) -> DataFrame:
+    return (
+        keyword_searches(searches)
+        .join(counts, "query_id")
+        .where(F.array_contains(result_ids(), F.col("item_id")))
+        .groupBy(*TERM_ITEM)
+        .agg(F.sum("count").alias("added"))
+    )
+
+
 def _first_occurrences(stream: DataFrame) -> DataFrame:
     """Each distinct row of the stream, when it first arrives.
 

@@ -5,13 +5,12 @@ hot session and item in one task. Here the state is two Parquet tables instead,
 events seen so far, and each micro-batch is matched against them with batch joins.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.features.attribution import with_labels
 from shelfrank.features.impressions import expand_results, keyword_searches
+from shelfrank.operators.joins import union_all
 from shelfrank.storage.versioned import AppendTable, KeyedTable
 from shelfrank.streaming.job import StreamJob
 
@@ -56,8 +55,7 @@ def impression_labels(
         purchases.select("session_id", "item_id", "timeframe"),
     )
     tagged = [s.withColumn("kind", F.lit(kind)) for s, kind in zip(streams, ("search", *_EVENT_KINDS))]
-    arrivals = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
-    return StreamJob(arrivals, folder, labels, store)
+    return StreamJob(union_all(tagged), folder, labels, store)
 
 
 def _labelled(impressions: DataFrame, events: DataFrame) -> DataFrame:

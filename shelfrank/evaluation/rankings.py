@@ -13,7 +13,7 @@ from shelfrank.operators.joins import lookup
 
 def rank_by_popularity(searches: DataFrame, item_counts: DataFrame) -> DataFrame:
     """Each search's distinct items as `ranked_items`: most bought, then clicked, then viewed."""
-    shown = lookup(distinct_results(searches), item_counts, ["item_id"]).fillna(0, list(EVENT_COUNTS))
+    shown = lookup(distinct_results(searches), item_counts, ["item_id"]).fillna(0, EVENT_COUNTS)
     entry = F.expr("struct(-n_purchases, -n_clicks, -n_views, appearance, string(item_id) AS id)")
     return shown.groupBy("query_id").agg(
         F.array_join(F.sort_array(F.collect_list(entry))["id"], ",").alias("ranked_items"),
@@ -22,7 +22,7 @@ def rank_by_popularity(searches: DataFrame, item_counts: DataFrame) -> DataFrame
 
 
 def rank_by_score(scores: DataFrame) -> DataFrame:
-    """Each search's distinct items with their highest `score`, and `new_rank` by that, then by id."""
+    """Each search's distinct items with their highest `score`, and `new_rank` by it and by id."""
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "item_id")
     best = scores.repartition("query_id").groupBy(*QUERY_ITEM).agg(F.max("score").alias("score"))
     return best.withColumn("new_rank", F.row_number().over(best_first))
@@ -41,4 +41,4 @@ def compare_single_features(
         "price": F.asc_nulls_last("price_log2"),
         "jaccard": F.desc_nulls_last("jaccard"),
     }
-    return mean_ndcg(with_name_match(shown).fillna(0, list(EVENT_COUNTS)), "clicked", orders, "feature")
+    return mean_ndcg(with_name_match(shown).fillna(0, EVENT_COUNTS), "clicked", orders, "feature")

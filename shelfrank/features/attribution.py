@@ -8,7 +8,9 @@ Logs are aggregated before they are joined, so events never add rows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.features.impressions import keyword_searches
 from shelfrank.functions.labels import judgment, relevance
+from shelfrank.functions.results import result_ids
 from shelfrank.operators.expand import repeat_rows
 from shelfrank.operators.joins import lookup, union_all
 from shelfrank.operators.ordered import with_previous
@@ -16,6 +18,9 @@ from shelfrank.operators.ordered import with_previous
 QUERY_ITEM = ["query_id", "item_id"]
 SESSION_ITEM = ["session_id", "item_id"]
 
+# The column that ties each kind of event to an impression, besides the item.
+EVENT_OWNERS = {"click": "query_id", "view": "session_id", "purchase": "session_id"}
+
 _FLAGS = {"click": "clicked", "view": "viewed", "purchase": "purchased"}
 
 
@@ -52,6 +57,24 @@ def with_labels(
     return attributed.withColumns({"relevance": relevance(), "judgment": judgment()})
 
 
+def owned_events(clicks: DataFrame, views: DataFrame, purchases: DataFrame) -> DataFrame:
+    """The three logs as one: `owner` (see `EVENT_OWNERS`), `item_id`, `kind` and `timeframe`."""
+    return union_all(
+        log.selectExpr(f"{owner} AS owner", "item_id", f"'{kind}' AS kind", "timeframe")
+        for log, (kind, owner) in zip((clicks, views, purchases), EVENT_OWNERS.items())
+    )
+
+
+def clicked_results(clicked_items: DataFrame, searches: DataFrame) -> DataFrame:
+    """Of rows with a `query_id` and an `item_id`, those whose keyword search showed the item.
+
+    Adds the `search_tokens`. Where unclicked impressions don't matter, this spares expanding them.
+    """
+    lists = searches.select("query_id", "search_tokens", result_ids().alias("ids"))
+    matched = lookup(clicked_items, keyword_searches(lists), ["query_id"], "inner")
+    return matched.where("array_contains(ids, item_id) IS TRUE").drop("ids")
+
+
 def credit_last_click(purchases: DataFrame, clicks: DataFrame, searches: DataFrame) -> DataFrame:
     """Give each purchase the one search whose click on the item last preceded it in the session.
 
@@ -61,9 +84,9 @@ def credit_last_click(purchases: DataFrame, clicks: DataFrame, searches: DataFra
     sessions = searches.where("session_id IS NOT NULL").select(
         "query_id", "session_id", "search_tokens"
     )
-    clicked = lookup(clicks, sessions, ["query_id"], "inner").withColumn("bought", F.lit(False))
-    bought = purchases.select(*SESSION_ITEM, "timeframe", "order_number", F.lit(True).alias("bought"))
-    events = union_all([clicked, bought])
+    clicked = clicks.selectExpr(*QUERY_ITEM, "timeframe", "false AS bought")
+    bought = purchases.selectExpr(*SESSION_ITEM, "timeframe", "order_number", "true AS bought")
+    events = union_all([lookup(clicked, sessions, ["query_id"], "inner"), bought])
     timeline = with_previous(
         events.groupBy(*events.columns).agg(F.count("*").alias("copies")),
         keys=SESSION_ITEM,

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.features.attribution import with_clicks
-from shelfrank.features.impressions import distinct_results
+from shelfrank.features.attribution import QUERY_ITEM, clicked_results
 from shelfrank.features.terms import TERM_ITEM
+from shelfrank.functions.numbers import or_zero
 from shelfrank.operators.graphs import connected_components, pagerank
-from shelfrank.operators.joins import lookup
+from shelfrank.operators.joins import lookup, union_all
 from shelfrank.operators.ordered import with_previous
 from shelfrank.storage.scratch import materialize
 
@@ -19,19 +19,19 @@ def string_groups(searches: DataFrame, clicks: DataFrame, min_searches: int = 2)
     string. Each linked string gets its group's smallest item as `group_id`, and the group's size.
     """
     links = materialize(
-        with_clicks(distinct_results(searches), clicks)
-        .where("clicked")
+        clicked_results(clicks.select(*QUERY_ITEM).distinct(), searches)
         .groupBy(*TERM_ITEM)
         .count()
         .where(F.col("count") >= min_searches)
     )
     # A string is stood in for by its smallest item, which leaves a smaller graph of items alone.
     anchors = links.groupBy("search_tokens").agg(F.min("item_id").alias("node"))
-    edges = lookup(links, anchors, ["search_tokens"]).selectExpr("node AS source", "item_id AS target")
+    anchored = lookup(links, anchors, ["search_tokens"])
+    edges = anchored.selectExpr("node AS source", "item_id AS target")
     items = materialize(connected_components(edges))
     strings = lookup(anchors, items, ["node"])
 
-    members = items.unionByName(strings.drop("node"), allowMissingColumns=True)
+    members = union_all([items, strings.drop("node")])
     groups = members.groupBy("component").agg(
         F.min("node").alias("group_id"),
         F.count("search_tokens").alias("group_strings"),
@@ -41,7 +41,7 @@ def string_groups(searches: DataFrame, clicks: DataFrame, min_searches: int = 2)
 
 
 def item_moves(views: DataFrame) -> DataFrame:
-    """How often (`weight`) a session's view of the item `source` was followed by one of `target`."""
+    """How often (`weight`) a session went from viewing the item `source` to viewing `target`."""
     steps = views.where("session_id IS NOT NULL").select("session_id", "timeframe", "item_id")
     return (
         with_previous(steps.distinct(), keys=["session_id"], order=["timeframe", "item_id"])
@@ -55,10 +55,13 @@ def item_moves(views: DataFrame) -> DataFrame:
 def browsing_scores(views: DataFrame, iterations: int = 10) -> DataFrame:
     """Each viewed item's `moves_in`, `moves_out` and PageRank `score` over the `item_moves`."""
     moves = materialize(item_moves(views))
-    ends = moves.selectExpr("stack(2, target, weight, 0L, source, 0L, weight) AS (node, inward, outward)")
-    items = materialize(
-        ends.union(views.selectExpr("item_id", "0L", "0L"))
-        .groupBy("node")
-        .agg(F.sum("inward").alias("moves_in"), F.sum("outward").alias("moves_out"))
+    ends = union_all(
+        [
+            moves.selectExpr("target AS node", "weight AS moves_in"),
+            moves.selectExpr("source AS node", "weight AS moves_out"),
+            views.selectExpr("item_id AS node"),
+        ]
     )
+    totals = [or_zero(F.sum(column)).alias(column) for column in ("moves_in", "moves_out")]
+    items = materialize(ends.groupBy("node").agg(*totals))
     return pagerank(items, moves, iterations).withColumnRenamed("node", "item_id")

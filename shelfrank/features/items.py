@@ -81,10 +81,9 @@ def proven_items(
 
 def viewed_rank(attributed: DataFrame) -> DataFrame:
     """The number and the mean rank score of each item's `viewed` impressions."""
-    return (
-        attributed.where("viewed")
-        .groupBy("item_id")
-        .agg(F.count("*").alias("viewed_impressions"), F.avg("rank_score").alias("item_viewed_rank"))
+    viewed = attributed.where("viewed")
+    return viewed.groupBy("item_id").agg(
+        F.count("*").alias("viewed_impressions"), F.avg("rank_score").alias("item_viewed_rank")
     )
 
 

@@ -100,7 +100,7 @@ def _store_impressions(log: SearchLog, fan_out: bool) -> DataFrame:
 
 def _pair_table(shown: DataFrame) -> DataFrame:
     """Scaled clicks per search string and item. Most pairs have 0, and need no row to get it."""
-    counts = pair_event_counts(shown, ["n_clicks"]).withColumnRenamed("n_clicks", "term_item_clicks")
+    counts = pair_event_counts(shown, ["n_clicks"]).toDF(*TERM_ITEM, "term_item_clicks")
     return minmax_scale(materialize(counts), ["term_item_clicks"]).where("term_item_clicks > 0")
 
 

@@ -26,14 +26,18 @@ def estimate_viewers(views: DataFrame) -> DataFrame:
 
 
 def estimate_rank_quartiles(impressions: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Quartiles of each item's rank scores outside the test set, to 1/`accuracy` of their number."""
+    """Quartiles of each item's rank scores outside the test set, off by 1 place in `accuracy`."""
     quartiles = F.percentile_approx("rank_score", [0.25, 0.5, 0.75], accuracy)
     return (
         outside_test(impressions)
         .where("rank_score IS NOT NULL")
         .groupBy("item_id")
-        .agg(F.count("*").alias("n_scores"), quartiles.alias("q"))
-        .selectExpr("item_id", "n_scores", "q[0] AS rank_q1", "q[1] AS rank_median", "q[2] AS rank_q3")
+        .agg(
+            F.count("*").alias("n_scores"),
+            quartiles[0].alias("rank_q1"),
+            quartiles[1].alias("rank_median"),
+            quartiles[2].alias("rank_q3"),
+        )
     )
 
 
@@ -46,10 +50,10 @@ def frequent_pairs(impressions: DataFrame, share: float = 0.0005) -> DataFrame:
     # The sketch's error is at most 3.5 impressions in every `capacity`.
     capacity = math.ceil(8 / share)
     candidates = math.ceil(2 / share)
-    pair = "concat(item_id, ',', search_tokens)"
+    sketch = F.expr(f"approx_top_k_accumulate(concat(item_id, ',', search_tokens), {capacity})")
     return (
         impressions.groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
-        .agg(F.expr(f"approx_top_k_accumulate({pair}, {capacity}) AS sketch"), F.count("*").alias("n"))
+        .agg(sketch.alias("sketch"), F.count("*").alias("n"))
         # Spark can't combine zero sketches; grouping by a constant gives no row in that case.
         .groupBy(F.lit(True))
         .agg(F.expr(f"approx_top_k_combine(sketch, {capacity}) AS sketch"), F.sum("n").alias("n"))

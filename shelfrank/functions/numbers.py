@@ -14,6 +14,11 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def clamp(value: Column | str, low: float, high: float) -> Column:
+    """The nearest number to the value between `low` and `high`."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
 def sorted_median(values: Column | str) -> Column:
     """The median of a sorted array, averaging the middle two; null for an empty one."""
     size = F.array_size(values)

@@ -8,7 +8,7 @@ _ID_ENTRY = "(?<![^,])[0-9]{1,18}+(?![^,])"
 
 
 def result_ids(result_items: Column | str = "result_items") -> Column:
-    """The item ids of a result list, top first. Repeats stay; entries that are no id are dropped."""
+    """The item ids of a result list, top first. Repeats stay; entries that are no id go."""
     return F.regexp_extract_all(result_items, F.lit(_ID_ENTRY), 0).cast("array<bigint>")
 
 
@@ -18,5 +18,5 @@ def rank_score(position: Column | str, last_position: Column | str) -> Column:
 
 
 def relative_price(price: Column | str, highest_price: Column | str) -> Column:
-    """0 for the dearest item of a list, growing as items get cheaper; null if the top price is 0."""
+    """0 for a list's dearest item, growing as items get cheaper; null if the top price is 0."""
     return 1 - F.try_divide(price, highest_price)

@@ -57,9 +57,8 @@ class Intake:
 
     def _new_entries(self, files: DataFrame, ledger: DataFrame) -> DataFrame:
         files = files.join(ledger, "file_id", "left_anti")
-        files = files.withColumn("digest", F.sha2("content", 256))
         if not self._skip_resent:
-            return files.select("file_id", "file_name", "digest")
+            return files.selectExpr("file_id", "file_name", "string(NULL) AS digest")
         first = F.min_by("file_id", F.struct("delivered_at", "file_id")).alias("file_id")
-        originals = files.groupBy("file_name", "digest").agg(first)
+        originals = files.groupBy("file_name", F.sha2("content", 256).alias("digest")).agg(first)
         return originals.join(ledger, ["file_name", "digest"], "left_anti")

@@ -38,8 +38,9 @@ def load_tables(
     Every row keeps the `file_id` and `line_no` that it came from.
     """
     spark = deliveries.sparkSession
+    origin = "file_id bigint, line_no int"
     stored = {
-        table: AppendTable(spark, f"{folder}/{table.name}", f"file_id bigint, line_no int, {table.ddl}")
+        table: AppendTable(spark, f"{folder}/{table.name}", f"{origin}, {table.ddl}")
         for table in tables
     }
 

@@ -56,14 +56,14 @@ def merge_categories(categories: DataFrame, deliveries: DataFrame, folder: str)
     """The distinct assignments, with `added_at`: the first delivery of a pair that wasn't known."""
     spark, pair = categories.sparkSession, CATEGORIES.columns
     stored = KeyedTable(spark, f"{folder}/table", f"{CATEGORIES.ddl}, added_at timestamp_ntz", pair)
-    stored.initialize(categories.distinct().selectExpr("*", "CAST(NULL AS timestamp_ntz) AS added_at"))
+    stored.initialize(categories.select(*pair).distinct().withColumn("added_at", F.lit(None)))
 
     def insert(version: int, lines: DataFrame) -> None:
         delivered = lines.groupBy(*pair).agg(F.min("delivered_at").alias("added_at"))
         before = stored.read(before=version).selectExpr(*pair, "struct(added_at) AS stored")
-        # A file may be applied after a later one, and then moves a pair's date forward.
-        first = delivered.join(before, pair, "left").where("stored IS NULL OR added_at < stored.added_at")
-        stored.upsert(version, first)
+        # A file may be applied after a later one, and then gives a pair an earlier date.
+        is_first = "stored IS NULL OR added_at < stored.added_at"
+        stored.upsert(version, delivered.join(before, pair, "left").where(is_first))
 
     Intake(spark, folder, [CATEGORIES]).load(deliveries, insert)
     return stored.read()

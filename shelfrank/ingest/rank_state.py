@@ -29,7 +29,9 @@ class ItemRankState:
         )
         statistics = ", ".join(f"{name} double" for name in RANK_STATISTICS)
         self._history = AppendTable(
-            spark, f"{folder}/history", f"batch string, item_id bigint, impressions bigint, {statistics}"
+            spark,
+            f"{folder}/history",
+            f"batch string, item_id bigint, impressions bigint, {statistics}",
         )
 
     def applied_batches(self) -> list[str]:
@@ -53,7 +55,8 @@ class ItemRankState:
             version, merged.selectExpr(*bar, "impressions + coalesce(before, 0) AS impressions")
         )
 
-        touched = self._histogram.read().join(added.select("item_id").distinct(), "item_id", "left_semi")
+        shown_items = added.select("item_id").distinct()
+        touched = self._histogram.read().join(shown_items, "item_id", "left_semi")
         touched = touched.withColumn("rank_score", F.nullif("rank_score", F.lit(_NO_SCORE)))
         write_note(self._spark, self._name_path(version), batch)
         # The history comes last: a batch counts as applied once its version there is finished.

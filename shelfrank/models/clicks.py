@@ -14,6 +14,7 @@ from shelfrank.features.attribution import with_clicks
 from shelfrank.features.impressions import expand_results
 from shelfrank.features.products import with_products
 from shelfrank.features.terms import TERM_ITEM
+from shelfrank.functions.numbers import clamp
 from shelfrank.models.holdout import held_out_search
 from shelfrank.operators.joins import lookup
 from shelfrank.storage.scratch import materialize
@@ -26,8 +27,7 @@ _LIFTS = (
     (["item_id"], 8.0),
     (TERM_ITEM, 8.0),
 )
-_LEAST_PROBABILITY = 1e-6
-_GREATEST_PROBABILITY = 0.98
+_PROBABILITY_RANGE = (1e-6, 0.98)
 
 
 def predict_clicks(searches: DataFrame, clicks: DataFrame, products: DataFrame) -> DataFrame:
@@ -54,14 +54,12 @@ def predict_clicks(searches: DataFrame, clicks: DataFrame, products: DataFrame)
     for keys, strength in _LIFTS:
         rows = _with_lift(rows, keys, strength)
 
-    bounded = F.least(F.greatest("expected", F.lit(_LEAST_PROBABILITY)), F.lit(_GREATEST_PROBABILITY))
-    return rows.select(
-        "query_id", "position", "item_id", "clicked", "held_out", bounded.alias("click_probability")
-    )
+    probability = clamp("expected", *_PROBABILITY_RANGE).alias("click_probability")
+    return rows.select("query_id", "position", "item_id", "clicked", "held_out", probability)
 
 
 def _with_lift(rows: DataFrame, keys: Sequence[str], strength: float) -> DataFrame:
     lift = (F.count_if("clicked") + strength) / (F.sum("expected") + strength)
     lifts = materialize(rows.where("NOT held_out").groupBy(*keys).agg(lift.alias("lift")))
-    lifted = lookup(rows, lifts, keys).withColumn("expected", F.expr("expected * coalesce(lift, 1)"))
-    return lifted.drop("lift")
+    lifted = F.expr("expected * coalesce(lift, 1)")
+    return lookup(rows, lifts, keys).withColumn("expected", lifted).drop("lift")

@@ -57,7 +57,7 @@ def _next_examination(profiles: DataFrame, history: Sequence[np.ndarray]) -> Dat
     def sums_by_position(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             profile = batch["cells"].value_parent_indices().to_numpy()
-            position, clicks, skips = (part.to_numpy() for part in batch["cells"].flatten().flatten())
+            position, clicks, skips = map(np.asarray, batch["cells"].flatten().flatten())
             pairs, shown = batch["pairs"].to_numpy()[profile], clicks + skips
 
             def expected(cause: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -73,7 +73,8 @@ def _next_examination(profiles: DataFrame, history: Sequence[np.ndarray]) -> Dat
 
             totals = {"shown": shown, "clicks": clicks, "examined": expected(examination, appeal)}
             sums = {name: np.bincount(position, pairs * values) for name, values in totals.items()}
-            yield pa.record_batch({"position": np.arange(len(sums["shown"]), dtype="int32"), **sums})
+            positions = np.arange(len(sums["shown"]), dtype="int32")
+            yield pa.record_batch({"position": positions, **sums})
 
     schema = "position int, shown double, clicks double, examined double"
     return (

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.features.searches import rated_searches
+from shelfrank.functions.numbers import clamp
 from shelfrank.functions.tokens import folded_tokens
 from shelfrank.models.holdout import held_out
 from shelfrank.operators.joins import lookup
@@ -40,7 +41,7 @@ def predict_quality(searches: DataFrame, quality: DataFrame) -> DataFrame:
 
 
 def _string_predictions(strings: DataFrame) -> DataFrame:
-    """`predicted_ndcg` per search string, from its number of training `scores` and their `total`."""
+    """`predicted_ndcg` per string, from its number of training `scores` and their `total`."""
     mean = strings.selectExpr("try_divide(sum(total), sum(scores))").first()[0]
     mean = _NEUTRAL_SCORE if mean is None else mean
     trust = F.col("scores") / (F.col("scores") + _STRING_STRENGTH)
@@ -51,10 +52,11 @@ def _string_predictions(strings: DataFrame) -> DataFrame:
         F.sum(trust).alias("token_trust"), F.sum(own_effect).alias("token_effect")
     )
     # The string is taken out of its tokens' sums, or its scores would count twice.
-    borrowed = (F.col("token_effect") - own_effect) / (F.col("token_trust") - trust + _TOKEN_STRENGTH)
+    others_trust = F.col("token_trust") - trust
+    borrowed = (F.col("token_effect") - own_effect) / (others_trust + _TOKEN_STRENGTH)
     prediction = F.avg(mean + own_effect + (1 - trust) * borrowed)
     return (
         lookup(string_tokens, tokens, ["token"])
         .groupBy("search_tokens")
-        .agg(F.least(F.greatest(prediction, F.lit(0.0)), F.lit(1.0)).alias("predicted_ndcg"))
+        .agg(clamp(prediction, 0.0, 1.0).alias("predicted_ndcg"))
     )

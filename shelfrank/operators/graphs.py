@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     remaining = materialize(edges.select("source", "target"))
     while not merges or not remaining.isEmpty():
         merges.append(materialize(_leaders(remaining, seed=len(merges))))
-        remaining = materialize(_contract(remaining, merges[-1]))
+        remaining = materialize(_between_leaders(remaining, merges[-1]))
 
     components = merges.pop()
     for merge in reversed(merges):
@@ -50,13 +50,14 @@ def pagerank(
             return rows.withColumn("score", F.lit(1 / node_count))
         # Whatever didn't travel along an edge is spread evenly.
         even_part = received.agg((1 - or_zero(F.sum("received"))) / node_count).scalar()
-        scored = lookup(rows, received, ["node"]).withColumn("score", even_part + or_zero("received"))
-        return scored.drop("received")
+        score = even_part + or_zero("received")
+        return lookup(rows, received, ["node"]).withColumn("score", score).drop("received")
 
     received = None
     for _ in range(iterations):
         flows = with_score(shares, received).groupBy(F.col("target").alias("node"))
-        received = materialize(flows.agg((damping * F.expr("sum(share * score)")).alias("received")))
+        inflow = damping * F.expr("sum(share * score)")
+        received = materialize(flows.agg(inflow.alias("received")))
     return with_score(nodes, received)
 
 
@@ -76,7 +77,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return lookup(choices, around, ["choice"]).drop("choice")
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("source", "target"):
         edges = lookup(edges, leaders.withColumnRenamed("node", end), [end])
         edges = edges.drop(end).withColumnRenamed("leader", end)

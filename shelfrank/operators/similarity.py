@@ -1,108 +1,121 @@
 """An exact top-k Jaccard join of token sets that never pairs up all the sets sharing a token."""
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.tokens import set_jaccard
-from shelfrank.operators.joins import lookup
+from shelfrank.operators.joins import lookup, union_all
 
 # Keeps a size bound such as 0.3 * 10 from being missed by a floating-point error.
 _SLACK = 1e-9
 
-# The largest set whose subsets are listed; it has 2^10 of them.
-_MAX_LISTED_SIZE = 10
+# A set of up to this many tokens is short: its subsets, fewer than 2^10, can be listed.
+_SHORT = 10
 
 
 def top_matches(probes: DataFrame, targets: DataFrame, threshold: float, k: int) -> DataFrame:
     """Each probe's `k` most similar targets among those with a Jaccard of at least `threshold`.
 
     `probes` has the columns `probe` and `tokens`, and `targets` has `target` and `tokens`; tokens
-    are non-empty sorted arrays without repeats. Returns `probe`, `target`, `jaccard` and
-    `match_rank`, counted from 1 by similarity and then by target.
+    are non-empty sorted arrays without repeats. Both are read several times. Returns `probe`,
+    `target`, `jaccard` and `match_rank`, counted from 1 by similarity and then by target.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    # A probe of up to this size can only match targets whose subsets can be listed.
-    short_size = int(_MAX_LISTED_SIZE * threshold + _SLACK)
-    is_short = F.array_size("tokens") <= short_size
-    candidates = _by_shared_subset(probes.where(is_short), targets, threshold, k, short_size)
-    candidates = candidates.unionByName(_by_rare_token(probes.where(~is_short), targets, threshold, k))
-    similar = candidates.where(F.col("jaccard") >= threshold)
-    pairs = similar.groupBy("probe", "target").agg(F.max("jaccard").alias("jaccard"))
+    probes, targets = (df.withColumn("size", F.array_size("tokens")) for df in (probes, targets))
+    candidates = union_all(
+        find(probes, targets, threshold - _SLACK, k) for find in (_short_pairs, _long_pairs)
+    )
+    pairs = (
+        candidates.where(F.col("jaccard") >= threshold)
+        .groupBy("probe", "target")
+        .agg(F.max("jaccard").alias("jaccard"))
+    )
     return _first(pairs, "probe", [F.desc("jaccard"), "target"], k, "match_rank")
 
 
-def _by_shared_subset(
-    probes: DataFrame, targets: DataFrame, threshold: float, k: int, short_size: int
-) -> DataFrame:
-    """Candidates for short probes, found by joining on the whole set of shared tokens.
+def _short_pairs(probes: DataFrame, targets: DataFrame, threshold: float, k: int) -> DataFrame:
+    """Candidate pairs of two short sets, found by joining on the whole subset that they share.
 
     Among targets that share a given subset with a probe, a smaller one is more similar. So only
     the first `k` by size and id can reach the top `k`, and a subset has at most `k` partners
     however common its tokens are. A pair's true similarity is that of its largest shared subset.
     """
-    probe_subsets = _subsets(probes, threshold, short_size).withColumnRenamed("size", "probe_size")
+    probe_subsets = _subsets(probes, threshold).withColumnRenamed("size", "probe_size")
     wanted = probe_subsets.select("subset").distinct()
-    target_subsets = lookup(_subsets(targets, threshold, short_size), wanted, ["subset"], "left_semi")
+    target_subsets = lookup(_subsets(targets, threshold), wanted, ["subset"], "left_semi")
     best = _first(target_subsets, "subset", ["size", "target"], k, "subset_rank")
-    return lookup(probe_subsets, best, ["subset"], "inner").selectExpr(
-        "probe", "target", "array_size(subset) / (probe_size + size - array_size(subset)) AS jaccard"
-    )
-
-
-def _subsets(sets: DataFrame, threshold: float, largest: int) -> DataFrame:
-    """Each set's `size`, and each `subset` that could be its overlap with a similar set."""
-    masks = ", ".join(
-        f"array({', '.join(str(mask) for mask in _subset_masks(size, threshold, largest))})"
-        for size in range(_MAX_LISTED_SIZE + 1)
-    )
+    shared = F.array_size("subset")
+    jaccard = shared / (F.col("probe_size") + F.col("size") - shared)
+    pairs = lookup(probe_subsets, best, ["subset"], "inner")
+    return pairs.select("probe", "target", jaccard.alias("jaccard"))
+
+
+def _subsets(sets: DataFrame, threshold: float) -> DataFrame:
+    """Each `subset` of a short set that is large enough to be its overlap with a similar set."""
+    masks = [
+        [mask for mask in range(1, 2**size) if mask.bit_count() >= threshold * size]
+        for size in range(_SHORT + 1)
+    ]
+    masks_by_size = F.from_json(F.lit(json.dumps(masks)), "array<array<int>>")
     return (
-        sets.withColumn("size", F.array_size("tokens"))
-        .withColumn("mask", F.expr(f"explode(CAST(get(array({masks}), size) AS array<int>))"))
+        sets.where(F.col("size") <= _SHORT)
+        .withColumn("mask", F.explode(F.get(masks_by_size, "size")))
         .withColumn("subset", F.expr("filter(tokens, (token, i) -> bit_get(mask, i) = 1)"))
         .drop("tokens", "mask")
     )
 
 
-def _subset_masks(size: int, threshold: float, largest: int) -> list[int]:
-    smallest = threshold * size - _SLACK
-    return [mask for mask in range(1, 2**size) if smallest <= mask.bit_count() <= largest]
-
+def _long_pairs(probes: DataFrame, targets: DataFrame, threshold: float, k: int) -> DataFrame:
+    """Candidate pairs with a long set: similar sets always share one of their rarest tokens.
 
-def _by_rare_token(probes: DataFrame, targets: DataFrame, threshold: float, k: int) -> DataFrame:
-    """Candidates for long probes: similar sets always share one of their rarest tokens.
-
-    This is the filter of Bayardo, Ma and Srikant (2007); whole sets are compared afterwards.
+    This is the filter of Bayardo, Ma and Srikant (2007). Whole sets are compared afterwards.
     """
-    probe_tokens = probes.select("probe", F.explode("tokens").alias("token"))
-    frequencies = probe_tokens.groupBy("token").agg(F.count("*").alias("frequency"))
+    large_enough = F.col("size") >= threshold * (_SHORT + 1)
+    probes = probes.where(large_enough)
     # Of targets with equal tokens, only the first k can be among anyone's best k.
-    targets = _first(targets, "tokens", ["target"], k, "copy_rank").drop("copy_rank")
-
-    def rarest_tokens(sets: DataFrame, key: str) -> DataFrame:
-        spread = sets.select(key, F.array_size("tokens").alias("size"), F.explode("tokens").alias("token"))
-        rarest_first = Window.partitionBy(key).orderBy("frequency", "token")
-        # `rest` counts this token and the commoner ones: the overlap if none before is shared.
-        rest = F.col("size") - F.row_number().over(rarest_first) + 1
-        return (
-            lookup(spread, frequencies, ["token"])
-            .withColumn("rest", rest)
-            .where(f"frequency IS NOT NULL AND rest >= {threshold - _SLACK} * size")
-            .selectExpr("token", key, f"size AS {key}_size", f"rest AS {key}_rest")
-        )
-
-    best_overlap = "least(probe_rest, target_rest)"
+    targets = _first(targets.where(large_enough), "tokens", ["target"], k, "copy_rank")
+
+    all_tokens = union_all([probes, targets]).select(F.explode("tokens").alias("token"))
+    frequencies = all_tokens.groupBy("token").agg(F.count("*").alias("frequency"))
+    # A long probe meets all targets, and a short probe only the long ones.
+    kinds_met = F.expr(f"if(probe_size > {_SHORT}, array(true, false), array(true))")
+    probe_tokens = _rarest_tokens(probes, "probe", frequencies, threshold).withColumn(
+        "long_target", F.explode(kinds_met)
+    )
+    target_tokens = _rarest_tokens(targets, "target", frequencies, threshold).withColumn(
+        "long_target", F.col("target_size") > _SHORT
+    )
+
+    most_shared = F.least("probe_rest", "target_rest")
     pairs = (
-        lookup(rarest_tokens(targets, "target"), rarest_tokens(probes, "probe"), ["token"], "inner")
-        .where(f"{best_overlap} >= {threshold - _SLACK} * (probe_size + target_size - {best_overlap})")
+        lookup(target_tokens, probe_tokens, ["token", "long_target"], "inner")
+        .where(most_shared >= threshold * (F.expr("probe_size + target_size") - most_shared))
         .select("probe", "target")
         .distinct()
     )
-    pairs = lookup(pairs, probes.withColumnRenamed("tokens", "probe_tokens"), ["probe"])
+    pairs = lookup(pairs, probes.selectExpr("probe", "tokens AS probe_tokens"), ["probe"])
     pairs = lookup(pairs, targets, ["target"])
     return pairs.select("probe", "target", set_jaccard("probe_tokens", "tokens").alias("jaccard"))
 
 
+def _rarest_tokens(
+    sets: DataFrame, key: str, frequencies: DataFrame, threshold: float
+) -> DataFrame:
+    """Each token that could be the rarest one that its set shares with a similar set."""
+    rarest_first = Window.partitionBy(key).orderBy("frequency", "token")
+    # This token and the commoner ones: the most that can be shared if no rarer token is.
+    rest = F.col("size") - F.row_number().over(rarest_first) + 1
+    return (
+        lookup(sets.select(key, "size", F.explode("tokens").alias("token")), frequencies, ["token"])
+        .withColumn("rest", rest)
+        .where(F.col("rest") >= threshold * F.col("size"))
+        .selectExpr("token", key, f"size AS {key}_size", f"rest AS {key}_rest")
+    )
+
+
 def _first(rows: DataFrame, key: str, order: list[Column | str], k: int, rank: str) -> DataFrame:
     """The first `k` rows per key. Spark applies the limit before the shuffle too."""
     place = F.row_number().over(Window.partitionBy(key).orderBy(*order))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.evaluation import metrics, rankings
 from shelfrank.features.attribution import with_clicks, with_judgment, with_labels
+from shelfrank.features.fan_out import matrix_blocks
 from shelfrank.features.impressions import expand_results, in_test, in_training
 from shelfrank.features.items import event_counts
 from shelfrank.features.matrix import build_features
@@ -34,6 +35,13 @@ def cold_start_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset.training_coverage(with_clicks(expand_results(tables.searches), tables.clicks))
 
 
+def fan_out_size_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how large the fan-out matrix would be and why, before a robot's events fill a disk."""
+    log = ParquetTables(spark, data_dir).log
+    labelled = with_labels(expand_results(log.searches), log.clicks, log.views, log.purchases)
+    return dataset.fan_out_sizes(matrix_blocks(labelled, log.categories))
+
+
 def displayed_order_ndcg(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -47,7 +55,7 @@ def displayed_order_ndcg(
 
 
 def daily_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track the shop's ranking by day with reciprocal rank, average precision and precision at 10."""
+    """Track the shop's ranking by day: reciprocal rank, average precision and precision at 10."""
     tables = ParquetTables(spark, data_dir)
     return metrics.daily_click_metrics(with_clicks(_training_impressions(tables), tables.clicks))
 

@@ -46,7 +46,7 @@ def search_string_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def term_item_clicks_before_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each impression's search string and item clicks of earlier days, which can't leak its label."""
+    """Clicks of each impression's string and item on earlier days, which can't leak its label."""
     tables = ParquetTables(spark, data_dir)
     rows = history.with_prior_clicks(expand_results(tables.searches), tables.clicks)
     return rows.select("query_id", "position", "item_id", "prior_impressions", "prior_clicks")
@@ -60,7 +60,7 @@ def item_popularity_trailing_week(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def click_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group search strings that lead to clicks on the same items, so that they can share history."""
+    """Group search strings that lead to clicks on the same items, so they can share history."""
     tables = ParquetTables(spark, data_dir)
     return graphs.string_groups(tables.searches, tables.clicks)
 
@@ -72,4 +72,5 @@ def item_view_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = ParquetTables(spark, data_dir)
-    return with_labels(expand_results(tables.searches), tables.clicks, tables.views, tables.purchases)
+    impressions = expand_results(tables.searches)
+    return with_labels(impressions, tables.clicks, tables.views, tables.purchases)

@@ -18,13 +18,17 @@ def audit_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.audit(ParquetTables(spark, data_dir).deliveries)
 
 
-def load_search_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_search_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load delivered search files into a typed table, setting broken lines aside."""
     tables, folder = ParquetTables(spark, data_dir), output_dir or scratch_path(spark, "searches")
     return loads.load_tables(tables.deliveries, [SEARCHES], folder)[SEARCHES]
 
 
-def load_event_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_event_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load delivered click, view and purchase files into typed logs, skipping files sent again."""
     tables, folder = ParquetTables(spark, data_dir), output_dir or scratch_path(spark, "events")
     kinds = {CLICKS: "click", VIEWS: "view", PURCHASES: "purchase"}
@@ -41,7 +45,7 @@ def merge_corrected_searches(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Apply new and corrected searches to the stored impressions, replacing whole lists."""
-    tables, folder = ParquetTables(spark, data_dir), output_dir or scratch_path(spark, "impressions")
+    tables, folder = ParquetTables(spark, data_dir), output_dir or scratch_path(spark, "lists")
     merged = merges.merge_impressions(tables.searches, tables.deliveries, folder)
     return merged.select("query_id", "position", "item_id", "session_id", "file_id")
 
@@ -86,9 +90,8 @@ def daily_impression_store(
     The latest day is the one that is most likely to have got more rows during the build.
     """
     tables = ParquetTables(spark, data_dir)
-    logs = (tables.searches, tables.clicks, tables.views, tables.purchases)
     store = DailyImpressionStore(spark, output_dir or scratch_path(spark, "daily"))
-    store.build(*logs)
+    store.build(tables.searches, tables.clicks, tables.views, tables.purchases)
     dated = [day for day in store.days() if day != UNDATED]
     if dated:
         store.rebuild(dated[-1:], tables.searches, tables.clicks, tables.views, tables.purchases)

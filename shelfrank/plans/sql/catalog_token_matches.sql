@@ -13,10 +13,12 @@ WITH strings AS (
     GROUP BY search_tokens, item_id, string_size, name_size
 )
 SELECT search_tokens,
-       row_number() OVER (PARTITION BY search_tokens ORDER BY jaccard DESC, item_id)::INT AS match_rank,
+       row_number() OVER (PARTITION BY search_tokens ORDER BY jaccard DESC, item_id)::INT
+           AS match_rank,
        item_id, jaccard,
        EXISTS (FROM keyword_impressions i
-               WHERE i.search_tokens = pairs.search_tokens AND i.item_id = pairs.item_id) AS ever_shown
+               WHERE i.search_tokens = pairs.search_tokens AND i.item_id = pairs.item_id)
+                   AS ever_shown
 FROM pairs
 WHERE jaccard >= 0.5
 QUALIFY match_rank <= 10

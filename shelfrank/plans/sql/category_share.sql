@@ -7,4 +7,6 @@ FROM (
     FROM keyword_impressions
     JOIN product_categories USING (item_id)
 )
-QUALIFY row_number() OVER (PARTITION BY query_id, item_id ORDER BY category_share DESC, category_id) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY query_id, item_id ORDER BY category_share DESC, category_id
+) = 1

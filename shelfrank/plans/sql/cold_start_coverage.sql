@@ -7,7 +7,8 @@ FROM (
            EXISTS (FROM training WHERE item_id = t.item_id) AS item_seen,
            EXISTS (FROM training WHERE search_tokens = t.search_tokens AND item_id = t.item_id)
                AS pair_seen,
-           EXISTS (FROM training WHERE search_tokens = t.search_tokens AND item_id = t.item_id AND clicked)
+           EXISTS (FROM training WHERE search_tokens = t.search_tokens AND item_id = t.item_id
+               AND clicked)
                AS pair_clicked
     FROM attributed_impressions t
     WHERE is_test

@@ -4,7 +4,8 @@ WITH layouts (file_name, separator, headers, required) AS (
         ('train-queries.csv', ';',
          'queryId sessionId duration eventdate searchstring.tokens items is.test', 'queryId'),
         ('train-clicks.csv', ';', 'queryId timeframe itemId', 'queryId timeframe itemId'),
-        ('train-item-views.csv', ';', 'sessionId userId itemId timeframe eventdate', 'itemId timeframe'),
+        ('train-item-views.csv', ';', 'sessionId userId itemId timeframe eventdate',
+            'itemId timeframe'),
         ('train-purchases.csv', ';',
          'sessionId userId timeframe eventdate ordernumber itemId', 'timeframe itemId'),
         ('products.csv', ';', 'itemId pricelog2 product.name.tokens', 'itemId'),

@@ -1,7 +1,8 @@
 -- Every data line of a delivered file with its typed values and its first fault, if any.
 -- uses: delivered_columns
 WITH lines AS (
-    SELECT file_id, file_name, delivered_at, unnest(texts) AS line, unnest(range(len(texts))) AS line_no
+    SELECT file_id, file_name, delivered_at, unnest(texts) AS line,
+           unnest(range(len(texts))) AS line_no
     FROM (SELECT *, regexp_split_to_array(content, '\r?\n') AS texts FROM delivered_files)
 ), cells AS (
     SELECT *, nullif(nullif(string_split(line, separator)[place], ''), 'NA') AS cell,
@@ -10,7 +11,8 @@ WITH lines AS (
                     THEN regexp_full_match(cell, '-?[0-9]{1,18}(\.[0-9]+)?')
                 WHEN header = 'is.test' THEN cell IN ('TRUE', 'FALSE')
                 WHEN header = 'eventdate'
-                    THEN len(cell) = 10 AND try_cast(cell AS DATE)::VARCHAR IS NOT DISTINCT FROM cell
+                    THEN len(cell) = 10
+                         AND try_cast(cell AS DATE)::VARCHAR IS NOT DISTINCT FROM cell
                 ELSE regexp_full_match(cell, '[0-9]{1,18}') END AS well_formed
     FROM lines
     JOIN delivered_columns USING (file_id)

@@ -4,7 +4,8 @@ WITH cells AS (
            unnest([*COLUMNS(* EXCLUDE (query_id, position, item_id, relevance))]) AS x,
            unnest(range(1, 31))::INT AS feature_no,
            unnest([
-               'rank_score', 'rank_size', 'item_view_count', 'item_click_count', 'item_purchase_count',
+               'rank_score', 'rank_size', 'item_view_count', 'item_click_count',
+               'item_purchase_count',
                'item_mean_rank', 'item_max_rank', 'item_min_rank', 'item_median_rank', 'price_log2',
                'jaccard', 'price_max', 'price_min', 'price_median', 'price_mean', 'price_range',
                'relative_price', 'category_share', 'term_item_clicks', 'item_unique_viewers',
@@ -15,7 +16,8 @@ WITH cells AS (
     FROM ranking_feature_matrix
 )
 SELECT if(is_test, 'test', 'train') AS split, feature, feature_no, count(*) AS n_rows,
-       min(x) AS min_value, max(x) AS max_value, avg(x) AS mean_value, stddev_pop(x) AS stddev_value,
+       min(x) AS min_value, max(x) AS max_value, avg(x) AS mean_value,
+       stddev_pop(x) AS stddev_value,
        CASE WHEN min(x) < max(x) AND min(relevance) < max(relevance)
             THEN corr(x, relevance) END AS label_correlation
 FROM cells

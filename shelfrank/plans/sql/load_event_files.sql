@@ -1,5 +1,6 @@
 -- uses: delivered_lines
-SELECT file_id, line_no, kind, query_id, session_id, user_id, item_id, timeframe, event_date, order_number
+SELECT file_id, line_no, kind, query_id, session_id, user_id, item_id, timeframe, event_date,
+       order_number
 FROM delivered_lines
 JOIN (VALUES ('train-clicks.csv', 'click'), ('train-item-views.csv', 'view'),
              ('train-purchases.csv', 'purchase')) kinds (file_name, kind) USING (file_name)

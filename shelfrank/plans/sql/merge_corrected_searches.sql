@@ -1,7 +1,8 @@
 -- uses: delivered_lines, keyword_impressions
 WITH latest AS (
     SELECT *,
-           list_filter(string_split(result_items, ','), lambda x: regexp_full_match(x, '[0-9]{1,18}')) AS ids
+           list_filter(string_split(result_items, ','),
+               lambda x: regexp_full_match(x, '[0-9]{1,18}')) AS ids
     FROM delivered_lines
     WHERE file_name = 'train-queries.csv' AND fault IS NULL
     QUALIFY row_number() OVER (

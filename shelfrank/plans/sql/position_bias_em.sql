@@ -1,6 +1,7 @@
 -- uses: attributed_impressions
 WITH RECURSIVE state AS (
-    SELECT 0 AS iteration, search_tokens, item_id, position, clicked, 0.5::DOUBLE AS e, 0.5::DOUBLE AS a
+    SELECT 0 AS iteration, search_tokens, item_id, position, clicked, 0.5::DOUBLE AS e,
+           0.5::DOUBLE AS a
     FROM attributed_impressions
     WHERE NOT is_test
     UNION ALL

@@ -9,7 +9,8 @@ WITH cells AS (
 ), scaled AS (
     SELECT query_id, is_test, feature, coalesce((x - low) / if(high = low, 1, high - low), 0) AS x
     FROM filled
-    LEFT JOIN (SELECT feature, min(x) AS low, max(x) AS high FROM filled WHERE NOT is_test GROUP BY ALL)
+    LEFT JOIN (SELECT feature, min(x) AS low, max(x) AS high
+               FROM filled WHERE NOT is_test GROUP BY ALL)
          USING (feature)
 )
 SELECT query_id, is_test, max(x) FILTER (feature = 'duration') AS duration_scaled,

@@ -19,9 +19,11 @@ from shelfrank.storage.scratch import scratch_path, store
 
 def keyword_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items that each keyword search showed, with position, rank and the search's context."""
-    context = ["session_id", "event_date", "search_tokens", "is_test"]
-    impressions = expand_results(ParquetTables(spark, data_dir).searches)
-    return impressions.select("query_id", "position", "item_id", *context, "rank_size", "rank_score")
+    return expand_results(ParquetTables(spark, data_dir).searches).select(
+        *("query_id", "position", "item_id"),
+        *("session_id", "event_date", "search_tokens", "is_test"),
+        *("rank_size", "rank_score"),
+    )
 
 
 def labelled_impressions(spark: SparkSession, data_dir: str) -> DataFrame:

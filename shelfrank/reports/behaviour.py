@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfrank.features.attribution import QUERY_ITEM, clicked_results
 from shelfrank.features.impressions import expand_results, keyword_searches
 from shelfrank.features.terms import TERM_ITEM, flag_counts
+from shelfrank.functions.numbers import or_zero
 from shelfrank.functions.results import result_ids
 from shelfrank.functions.tokens import token_jaccard, token_set
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.ordered import with_previous
 from shelfrank.operators.similarity import top_matches
+from shelfrank.storage.scratch import materialize
 
 
 def position_rates(labelled: DataFrame) -> DataFrame:
@@ -38,17 +41,16 @@ def category_funnel(labelled: DataFrame, categories: DataFrame) -> DataFrame:
 
 def string_failures(searches: DataFrame, clicks: DataFrame) -> DataFrame:
     """Per search string: searches that showed nothing, and those whose items nobody clicked."""
-    # Each search is joined to its clicked items, so no result list has to be expanded.
-    clicked_items = clicks.select("query_id", "item_id").distinct()
+    answered = (
+        clicked_results(clicks.select(*QUERY_ITEM).distinct(), searches)
+        .selectExpr("query_id", "true AS answered")
+        .distinct()
+    )
     outcomes = (
         keyword_searches(searches)
-        .withColumn("ids", result_ids())
-        .join(clicked_items, "query_id", "left")
-        .groupBy("query_id", "search_tokens")
-        .agg(
-            F.expr("bool_and(ids IS NULL OR array_size(ids) = 0) AS empty"),
-            F.expr("count_if(array_contains(ids, item_id)) = 0 AS failed"),
-        )
+        .withColumn("empty", or_zero(F.array_size(result_ids())) == 0)
+        .join(answered, "query_id", "left")
+        .withColumn("failed", F.isnull("answered"))
     )
     return outcomes.groupBy("search_tokens").agg(
         F.expr("count(*) AS searches"),
@@ -90,7 +92,7 @@ def reformulations(searches: DataFrame, clicks: DataFrame) -> DataFrame:
         .selectExpr("session_id", "query_id", "search_tokens", "clicked IS TRUE AS clicked")
     )
     return (
-        with_previous(steps, ["session_id"], order=["query_id"], values=["search_tokens", "clicked"])
+        with_previous(steps, ["session_id"], ["query_id"], values=["search_tokens", "clicked"])
         .selectExpr(
             "previous.search_tokens AS from_tokens",
             "search_tokens AS to_tokens",
@@ -106,8 +108,8 @@ def reformulations(searches: DataFrame, clicks: DataFrame) -> DataFrame:
 def catalog_matches(
     searches: DataFrame, products: DataFrame, min_jaccard: float = 0.5, k: int = 10
 ) -> DataFrame:
-    """Each search string's `k` best-matching product names, and whether it `ever_shown` them."""
-    strings = keyword_searches(searches).select("search_tokens").distinct()
+    """Each search string's `k` best-matching products by name, with the flag `ever_shown`."""
+    strings = materialize(keyword_searches(searches).select("search_tokens").distinct())
     probes = strings.select(
         F.col("search_tokens").alias("probe"), token_set("search_tokens").alias("tokens")
     )
@@ -117,7 +119,6 @@ def catalog_matches(
     matches = top_matches(probes, targets, min_jaccard, k).selectExpr(
         "probe AS search_tokens", "match_rank", "target AS item_id", "jaccard"
     )
-    shown = expand_results(searches).select(*TERM_ITEM).distinct().withColumn("ever_shown", F.lit(True))
-    return matches.join(shown, TERM_ITEM, "left").selectExpr(
-        *matches.columns, "ever_shown IS TRUE AS ever_shown"
-    )
+    shown = expand_results(searches).selectExpr(*TERM_ITEM, "true AS ever_shown").distinct()
+    flagged = matches.join(shown, TERM_ITEM, "left").fillna(False, "ever_shown")
+    return flagged.select(*matches.columns, "ever_shown")

@@ -1,4 +1,4 @@
-"""How the test split compares with the training split."""
+"""What a dataset looks like: its size, and how its test split compares with its training split."""
 
 from collections.abc import Sequence
 
@@ -38,7 +38,7 @@ def feature_profile(matrix: DataFrame, features: Sequence[str] = FEATURES) -> Da
 
 
 def training_coverage(clicked: DataFrame) -> DataFrame:
-    """Test impressions by whether training saw their string, their item, both, and a click on it."""
+    """Test impressions by whether training saw their string, their item, the pair and a click."""
     pairs = materialize(
         clicked.where("is_test IS NOT NULL")
         .groupBy(*TERM_ITEM)
@@ -58,3 +58,19 @@ def training_coverage(clicked: DataFrame) -> DataFrame:
         .agg(F.sum("impressions").alias("impressions"))
         .withColumn("impression_share", F.col("impressions") / total)
     )
+
+
+def fan_out_sizes(blocks: DataFrame) -> DataFrame:
+    """The size of the fan-out matrix, from its `matrix_blocks`, without multiplying any row.
+
+    One row per `pair_rows`, the number of event combinations of a search and item, with the
+    `impressions` that have so many and the `output_rows` that those become.
+    """
+    return (
+        blocks.where("copies > 0")
+        .groupBy(F.col("k").alias("pair_rows"))
+        .agg(
+            F.expr("count_if(counted_rows > 0) AS impressions"),
+            F.expr("sum(copies) AS output_rows"),
+        )
+    )

@@ -12,11 +12,12 @@ from shelfrank.schema import SearchLog
 def integrity_report(log: SearchLog) -> DataFrame:
     """The number of `violations` of each of twelve checks, over all searches, keyword or not."""
     lists = log.searches.withColumn("ids", result_ids())
+    categorized = log.categories.selectExpr("item_id", "true AS category").distinct()
     listed_items = (
         lists.select(F.explode(result_ids()).alias("item_id"))
         .distinct()
         .join(log.products.selectExpr("item_id", "true AS product"), "item_id", "left")
-        .join(log.categories.selectExpr("item_id", "true AS category").distinct(), "item_id", "left")
+        .join(categorized, "item_id", "left")
     )
     clicks = (
         log.clicks.groupBy(*QUERY_ITEM)
@@ -44,10 +45,12 @@ def integrity_report(log: SearchLog) -> DataFrame:
             " FILTER (WHERE search AND array_contains(ids, item_id) IS NOT TRUE)",
         ),
         _violations(
-            log.quality.join(log.searches, "query_id", "left_anti"), quality_unknown_search="count(*)"
+            log.quality.join(log.searches, "query_id", "left_anti"),
+            quality_unknown_search="count(*)",
         ),
     ]
-    for name, events in {"clicks": log.clicks, "views": log.views, "purchases": log.purchases}.items():
+    event_logs = {"clicks": log.clicks, "views": log.views, "purchases": log.purchases}
+    for name, events in event_logs.items():
         copies = events.groupBy(*events.columns).count()
         parts.append(_violations(copies, **{f"repeated_{name}": "sum(count - 1)"}))
     return union_all(parts)

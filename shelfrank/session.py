@@ -24,7 +24,7 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     startup = {
         "spark.app.name": "shelfrank",
         "spark.ui.enabled": "false",
-        # Recording the Python call site of every column expression triples the time to build a plan.
+        # Recording the Python call site of every column expression slows the building of plans.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # One feature job has more generated classes than the 100 that Spark keeps by default.
         "spark.sql.codegen.cache.maxEntries": "2000",

@@ -5,13 +5,13 @@ In place of a file there may be a folder of parts with equal headers. Text is qu
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfrank.operators.concurrent import concurrently
 from shelfrank.operators.expand import spread_if_small
-from shelfrank.schema import MISSING, TABLES, InputError, SearchLog, Table
+from shelfrank.schema import MISSING, TABLES, Field, InputError, SearchLog, Table
 from shelfrank.storage.files import exists
 from shelfrank.storage.scratch import materialize
 
@@ -56,12 +56,12 @@ def read_table(spark: SparkSession, table: Table, path: str) -> DataFrame:
 
 def write_table(rows: DataFrame, table: Table, folder: str) -> None:
     """Write `rows` as the table's file in `folder`, in parts, replacing an earlier export of it."""
-    named = rows.selectExpr(
-        *(
-            f"upper(string({f.name})) AS `{f.header}`" if f.type == "boolean" else f"{f.name} AS `{f.header}`"
-            for f in table.fields
-        )
-    )
+
+    def cell(field: Field) -> Column:
+        value = F.col(field.name)
+        return F.upper(value.cast("string")) if field.type == "boolean" else value
+
+    named = rows.select(*(cell(field).alias(field.header) for field in table.fields))
     named.write.csv(f"{folder}/{table.file_name}", mode="overwrite", **_dialect(table))
 
 

@@ -53,9 +53,9 @@ class AppendTable:
 class KeyedTable:
     """A table with one row per key, in which a later version's row replaces an earlier one's.
 
-    An upsert writes only the changed rows, and reading applies them to the last full snapshot. After
-    `max_changes` such versions, the next upsert writes a new snapshot. Versions older than the last
-    two snapshots are never read again and can be left to the storage's retention rules.
+    An upsert writes only the changed rows, and reading applies them to the last full snapshot.
+    After `max_changes` such versions, the next upsert writes a new snapshot. Versions older than
+    the last two snapshots are never read again and can be left to the storage's retention rules.
     """
 
     def __init__(
@@ -99,6 +99,6 @@ class KeyedTable:
         if len(oldest_first) == 1:
             return oldest_first[0]
         columns = self._snapshots.columns
-        layers = [rows.selectExpr(*columns, f"{n} AS _layer") for n, rows in enumerate(oldest_first)]
+        layers = [df.selectExpr(*columns, f"{n} AS _layer") for n, df in enumerate(oldest_first)]
         newest = F.max_by(F.struct(*columns), "_layer").alias("row")
         return union_all(layers).groupBy(*self.keys).agg(newest).select("row.*")

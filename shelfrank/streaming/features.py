@@ -6,14 +6,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.features.attribution import QUERY_ITEM
-from shelfrank.features.impressions import keyword_searches
+from shelfrank.features.attribution import QUERY_ITEM, clicked_results
 from shelfrank.features.items import event_counts
 from shelfrank.features.products import scoring_features
 from shelfrank.features.searches import rated_searches, session_statistics
 from shelfrank.features.terms import TERM_ITEM
 from shelfrank.functions.numbers import or_zero
-from shelfrank.functions.results import result_ids
+from shelfrank.operators.joins import union_all
 from shelfrank.storage.versioned import AppendTable, KeyedTable
 from shelfrank.streaming.job import StreamJob, upsert_aggregate
 
@@ -38,12 +37,15 @@ def daily_item_viewers(views: DataFrame, folder: str) -> StreamJob:
     """
     day_item = ["event_date", "item_id"]
     dated = views.where("event_date IS NOT NULL")
-    first_visits = _first_occurrences(dated.where("user_id IS NOT NULL").select(*day_item, "user_id"))
-    increments = dated.selectExpr(
-        *day_item, "1 AS views", "0 AS viewers", "int(user_id IS NULL) AS anonymous"
-    ).unionByName(first_visits.selectExpr(*day_item, "0 AS views", "1 AS viewers", "0 AS anonymous"))
-    totals = increments.groupBy(*day_item).agg(
-        F.expr("sum(views) AS n_views"), F.expr("sum(viewers) + max(anonymous) AS unique_viewers")
+    signed_in = dated.where("user_id IS NOT NULL").selectExpr(*day_item, "user_id AS new_viewer")
+    every_view = dated.selectExpr(*day_item, "int(user_id IS NULL) AS anonymous")
+    totals = (
+        union_all([every_view, _first_occurrences(signed_in)])
+        .groupBy(*day_item)
+        .agg(
+            F.count("anonymous").alias("n_views"),
+            (F.count("new_viewer") + F.max("anonymous")).alias("unique_viewers"),
+        )
     )
     return upsert_aggregate(totals, day_item, folder)
 
@@ -59,9 +61,14 @@ def pair_clicks(clicks: DataFrame, searches: DataFrame, folder: str) -> StreamJo
         try:
             # The stream's state commits only if the whole batch is read, which a join may skip.
             counts.count()
-            added = _clicks_on_shown_items(counts, searches)
-            totals = added.join(table.read(before=version), TERM_ITEM, "left")
-            table.upsert(version, totals.withColumn("n_clicks", F.col("added") + or_zero("n_clicks")))
+            totals = (
+                clicked_results(counts, searches)
+                .groupBy(*TERM_ITEM)
+                .agg(F.sum("count").alias("added"))
+                .join(table.read(before=version), TERM_ITEM, "left")
+                .withColumn("n_clicks", F.col("added") + or_zero("n_clicks"))
+            )
+            table.upsert(version, totals)
         finally:
             counts.unpersist()
 
@@ -83,16 +90,6 @@ def enriched_results(searches: DataFrame, products: DataFrame, folder: str) -> S
     return StreamJob(searches, folder, table, append)
 
 
-def _clicks_on_shown_items(counts: DataFrame, searches: DataFrame) -> DataFrame:
-    return (
-        keyword_searches(searches)
-        .join(counts, "query_id")
-        .where(F.array_contains(result_ids(), F.col("item_id")))
-        .groupBy(*TERM_ITEM)
-        .agg(F.sum("count").alias("added"))
-    )
-
-
 def _first_occurrences(stream: DataFrame) -> DataFrame:
     """Each distinct row of the stream, when it first arrives.
 
@@ -103,6 +100,7 @@ def _first_occurrences(stream: DataFrame) -> DataFrame:
     def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = pa.Table.from_batches([batch])
-            yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+            distinct = rows.group_by(rows.column_names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
 
     return stream.mapInArrow(drop_copies, stream.schema).dropDuplicates()

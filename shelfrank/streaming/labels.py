@@ -2,21 +2,20 @@
 
 A stream-stream join would have to hold every impression in its state for ever, with all those of a
 hot session and item in one task. Here the state is two Parquet tables instead, the labels and the
-events seen so far, and each micro-batch is matched against them with batch joins.
+events seen so far. Each micro-batch scans both, and shuffles neither if it is small.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.features.attribution import with_labels
+from shelfrank.features.attribution import EVENT_OWNERS, owned_events, with_labels
 from shelfrank.features.impressions import expand_results, keyword_searches
-from shelfrank.operators.joins import union_all
+from shelfrank.operators.joins import lookup, union_all
 from shelfrank.storage.versioned import AppendTable, KeyedTable
 from shelfrank.streaming.job import StreamJob
 
-_EVENT_KINDS = ("click", "view", "purchase")
-_EVENT_KEY = ("kind", "query_id", "session_id", "item_id")
-_LABEL_COLUMNS = ("query_id", "position", "item_id", "session_id", "relevance")
+_LABELS_DDL = "query_id bigint, position int, item_id bigint, session_id bigint, relevance int"
+_EVENTS_DDL = "owner bigint, item_id bigint, kind string, timeframe bigint"
 
 
 def impression_labels(
@@ -24,39 +23,38 @@ def impression_labels(
 ) -> StreamJob:
     """The `relevance` of every impression, from four streams."""
     spark = searches.sparkSession
-    labels = KeyedTable(
-        spark,
-        f"{folder}/table",
-        "query_id bigint, position int, item_id bigint, session_id bigint, relevance int",
-        keys=["query_id", "position"],
-    )
-    events = AppendTable(
-        spark,
-        f"{folder}/events",
-        "kind string, query_id bigint, session_id bigint, item_id bigint, timeframe bigint",
-    )
+    labels = KeyedTable(spark, f"{folder}/table", _LABELS_DDL, keys=["query_id", "position"])
+    events = AppendTable(spark, f"{folder}/events", _EVENTS_DDL)
 
     def store(version: int, batch: DataFrame) -> None:
-        new_events = batch.where("kind != 'search'").groupBy(*_EVENT_KEY)
+        new_events = batch.where("kind IS NOT NULL").groupBy("owner", "item_id", "kind")
         events.write(version, new_events.agg(F.min("timeframe").alias("timeframe")))
+        added = _first_labels(batch.where("kind IS NULL"), events.read())
+        changed = _changed_labels(labels.read(before=version), events.read([version]))
+        labels.upsert(version, union_all([added, changed]))
 
-        new_searches = batch.where("kind = 'search'").drop("item_id")
-        added = _labelled(expand_results(new_searches), events.read())
-        # A label only ever moves from 0 to 2 to 1, so stored ones need only meet the new events.
-        undecided = labels.read(before=version).where("relevance != 1")
-        changed = _labelled(undecided.withColumnRenamed("relevance", "stored"), events.read([version]))
-        changed = changed.where("relevance NOT IN (0, stored)")
-        labels.upsert(version, added.select(*_LABEL_COLUMNS).union(changed.select(*_LABEL_COLUMNS)))
+    arrivals = union_all([keyword_searches(searches), owned_events(clicks, views, purchases)])
+    return StreamJob(arrivals, folder, labels, store)
 
-    streams = (
-        keyword_searches(searches).select("query_id", "session_id", "search_tokens", "result_items"),
-        clicks.select("query_id", "item_id", "timeframe"),
-        views.select("session_id", "item_id", "timeframe"),
-        purchases.select("session_id", "item_id", "timeframe"),
-    )
-    tagged = [s.withColumn("kind", F.lit(kind)) for s, kind in zip(streams, ("search", *_EVENT_KINDS))]
-    return StreamJob(union_all(tagged), folder, labels, store)
+
+def _first_labels(new_searches: DataFrame, all_events: DataFrame) -> DataFrame:
+    """Label the impressions of new searches, whose events may have arrived before them."""
+    searches = new_searches.select("query_id", "session_id", "search_tokens", "result_items")
+    pairs = ", ".join(f"'{kind}', {owner}" for kind, owner in EVENT_OWNERS.items())
+    owners = searches.selectExpr(f"stack({len(EVENT_OWNERS)}, {pairs}) AS (kind, owner)").distinct()
+    their_events = lookup(all_events, owners, ["owner", "kind"], "left_semi")
+    return _labelled(expand_results(searches), their_events)
+
+
+def _changed_labels(stored: DataFrame, new_events: DataFrame) -> DataFrame:
+    """A label only ever moves from 0 to 2 to 1, so a stored one need only meet the new events."""
+    undecided = stored.where("relevance != 1").withColumnRenamed("relevance", "stored")
+    return _labelled(undecided, new_events).where("relevance NOT IN (0, stored)")
 
 
 def _labelled(impressions: DataFrame, events: DataFrame) -> DataFrame:
-    return with_labels(impressions, *(events.where(F.col("kind") == kind) for kind in _EVENT_KINDS))
+    logs = [
+        events.where(F.col("kind") == kind).withColumnRenamed("owner", owner)
+        for kind, owner in EVENT_OWNERS.items()
+    ]
+    return with_labels(impressions, *logs)

@@ -1,4 +1,4 @@
-"""A small search log full of nulls, repeats, ties and broken text. All of it is made up for tests."""
+"""A small search log full of nulls, repeats, ties and broken text, all made up for the tests."""
 
 import random
 from collections.abc import Mapping, Sequence
@@ -24,10 +24,10 @@ _ARROW_TYPES = {
 _DDL = {**{table.name: table.ddl for table in TABLES}, "delivered_files": DELIVERIES_DDL}
 
 _ITEMS = [0, 999_999_999_999_999_999, *range(1, 15)]
-_NOT_IDS = ["", "NA", " 3", "4 ", "-5", "+6", "7x", "1.0", "٣", "8\n", "1234567890123456789"]
+_NOT_IDS = ["", "NA", " 3", "4 ", "-5", "+6", "7x", "1.0", "\u0663", "8\n", "1234567890123456789"]
 _STRINGS = [
     *("red,shoe", "red,shoe", "red,shoe", "shoe,red", "Red,shoe", "red, shoe", "red,red,shoe"),
-    *("", ",", "red,", "NA", "café", "café", "hat", "red,hat,wool", 'say "hi";\\'),
+    *("", ",", "red,", "NA", "caf\u00e9", "cafe\u0301", "hat", "red,hat,wool", 'say "hi";\\'),
     *("a,b,c,d,e,f,g", "a,b,c,d,e,f,g,h,i,j,k,l", "two\nlines", " padded "),
     None,
 ]
@@ -46,7 +46,9 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
     return tables
 
 
-def write_tables(folder: Path, tables: Mapping[str, Sequence[tuple]], part: str | None = None) -> str:
+def write_tables(
+    folder: Path, tables: Mapping[str, Sequence[tuple]], part: str | None = None
+) -> str:
     """Write each table as one Parquet file or, with `part`, as one more file of its folder."""
     for name, rows in tables.items():
         fields = [column.split() for column in _DDL[name].split(", ")]
@@ -62,7 +64,7 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[tuple]], part: str
 def _logs(rng: random.Random, searches: int) -> dict[str, list[tuple]]:
     pick = rng.choice
     sessions, users = [None, 0, 0, *range(1, 14)], [None, None, 0, 1, 2, 3]
-    times, flags = range(0, 50, 10), [False, False, False, True, None]
+    times, orders, flags = range(0, 50, 10), [None, 1], [False, False, False, True, None]
 
     def result_list() -> str | None:
         entries = [
@@ -91,7 +93,7 @@ def _logs(rng: random.Random, searches: int) -> dict[str, list[tuple]]:
         ),
         "purchases": with_repeats(
             [
-                (pick(sessions), pick(users), pick(times), pick(_DAYS), pick([None, 1]), pick(_ITEMS))
+                (pick(sessions), pick(users), pick(times), pick(_DAYS), pick(orders), pick(_ITEMS))
                 for _ in range(40)
             ]
         ),
@@ -122,11 +124,11 @@ def _deliveries(rng: random.Random, logs: dict[str, list[tuple]]) -> list[tuple]
 
 
 def _file(rng: random.Random, table: Table, rows: list[tuple]) -> str:
-    """The rows as a file, with columns shuffled, added or lost, and some lines broken on purpose."""
+    """The rows as a file, with columns shuffled, added or lost, and lines broken on purpose."""
     columns = [(field.header, index) for index, field in enumerate(table.fields)]
     rng.shuffle(columns)
-    repeated_name = (columns[0][0], columns[1][1])
-    columns = rng.choice([columns, columns[1:], [("extra", 0), *columns], [*columns, repeated_name]])
+    renamed = (columns[0][0], columns[1][1])
+    columns = rng.choice([columns, columns[1:], [("extra", 0), *columns], [*columns, renamed]])
 
     def cell(value) -> str:
         if rng.random() < 0.05:

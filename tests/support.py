@@ -71,14 +71,16 @@ def assert_dataset_lines(lines: DataFrame, data_dir: str) -> None:
         data_dir,
         f"""
         SELECT if(is_test, 'test', 'train') AS split,
-               row_number() OVER (PARTITION BY is_test ORDER BY query_id, item_id, position) - 1, m.*
+               row_number() OVER (PARTITION BY is_test ORDER BY query_id, item_id, position) - 1,
+               m.*
         FROM ({statement("ranking_feature_matrix")}) m JOIN search_queries USING (query_id)
         WHERE is_test IS NOT NULL ORDER BY 1, 2
         """,
     )
     for got, wanted in zip(sorted(rows_of(lines)), expected.fetchall(), strict=True):
         split, line_no, query_id, _, item_id, relevance, *features = wanted
-        assert got[:5] == (split, line_no, query_id, item_id if split == "test" else None, relevance)
+        item_id = item_id if split == "test" else None
+        assert got[:5] == (split, line_no, query_id, item_id, relevance)
         parsed = _RANKING_LINE.fullmatch(got[5])
         assert parsed and parsed.group(1, 2) == (str(relevance), str(query_id)), got
         errors = [abs(float(text) - value) for text, value in zip(parsed.groups()[2:], features)]

@@ -41,7 +41,7 @@ def test_columns_are_found_by_name_and_extra_ones_ignored(spark, tmp_path):
 def test_any_text_survives_a_file(spark, tmp_path, line_breaks):
     # Awkward names, made up for the test.
     names = ["a;b", 'say "hi"', '"', '""', '"a"', "back\\", '\\"', " a ", " ", "\t", "#a", "na"]
-    names += ["NA ", "null", "café", "café", "\U0001f45f", "a\x00b", " ", None]
+    names += ["NA ", "null", "caf\u00e9", "cafe\u0301", "\U0001f45f", "a\x00b", "\u2028", None]
     prices = [1e-9, -0.1, 1e300, float("nan"), float("inf"), None]
     rows = [(n, prices[n % 6], name) for n, name in enumerate(names + line_breaks)]
     write_table(table_of(spark, PRODUCTS, rows), PRODUCTS, str(tmp_path))
@@ -87,7 +87,9 @@ def test_lines_are_numbered_across_files_and_blocks(spark, configure, tmp_path,
     assert_same_rows(numbered.rows, enumerate(lines))
 
 
-def test_export_is_sorted_aligned_and_keeps_searches_whole(spark, like_a_cluster, odd_dir, tmp_path):
+def test_export_is_sorted_aligned_and_keeps_searches_whole(
+    spark, like_a_cluster, odd_dir, tmp_path
+):
     lines = datasets.export_ranking_dataset(spark, odd_dir, str(tmp_path))
     assert_dataset_lines(lines, odd_dir)
 
@@ -107,13 +109,15 @@ def test_export_of_nothing_is_three_empty_outputs(spark, empty_dir, tmp_path):
 
 def test_a_stopped_export_is_refused_and_a_rerun_replaces_it(spark, tmp_path):
     def matrix(rows):
-        ddl = "query_id bigint, position int, item_id bigint, relevance int, x double, is_test boolean"
+        ddl = "query_id int, position int, item_id int, relevance int, x double, is_test boolean"
         return literal_table(spark, rows, ddl).repartition(2)
 
     folder = str(tmp_path)
     (tmp_path / "notes.txt").write_text("kept")
     write_dataset(matrix([(8, 0, 8, 0, 8.0, False), (9, 0, 9, 0, 9.0, True)]), folder, ["x"])
-    rows = matrix([(1, 0, 5, 2, -1234.56789, False), (2, 0, 6, 1, 0.0, True), (3, 0, 7, 0, 1.0, None)])
+    rows = matrix(
+        [(1, 0, 5, 2, -1234.56789, False), (2, 0, 6, 1, 0.0, True), (3, 0, 7, 0, 1.0, None)]
+    )
     failing = rows.withColumn("x", F.expr("if(is_test, raise_error('stopped'), x)"))
     with pytest.raises(PySparkException, match="stopped"):
         write_dataset(failing, folder, ["x"])
@@ -121,10 +125,11 @@ def test_a_stopped_export_is_refused_and_a_rerun_replaces_it(spark, tmp_path):
         read_dataset(spark, folder)
 
     write_dataset(rows, folder, ["x"])
-    assert_same_rows(
-        read_dataset(spark, folder),
-        [("train", 0, 1, None, 2, "2 qid:1 1:-1234.5679"), ("test", 0, 2, 6, 1, "1 qid:2 1:0.0000")],
-    )
+    expected = [
+        ("train", 0, 1, None, 2, "2 qid:1 1:-1234.5679"),
+        ("test", 0, 2, 6, 1, "1 qid:2 1:0.0000"),
+    ]
+    assert_same_rows(read_dataset(spark, folder), expected)
     assert (tmp_path / "notes.txt").exists()
 
 
@@ -143,7 +148,8 @@ def raw_and_parquet(tmp_path):
     for table in TABLES:
         rows = rng.sample(tables[table.name], len(tables[table.name]))
         order = rng.sample(range(len(table.fields)), len(table.fields))
-        lines = [[table.fields[i].header for i in order], *([cell(row[i]) for i in order] for row in rows)]
+        header = [table.fields[i].header for i in order]
+        lines = [header, *([cell(row[i]) for i in order] for row in rows)]
         (raw / table.file_name).write_text("\n".join(map(table.separator.join, lines)))
         tables[table.name] = [tuple(None if v in ("", "NA") else v for v in row) for row in rows]
     return str(raw), write_tables(tmp_path / "tables", tables)

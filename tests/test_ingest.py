@@ -16,7 +16,7 @@ from shelfrank.sources.deliveries import parse_lines
 from shelfrank.sources.literal import literal_table
 from shelfrank.sources.parquet import DELIVERIES_DDL
 from tests.odd_log import odd_tables, write_tables
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
 
 def files_in(folder: Path) -> dict[Path, int]:
@@ -58,7 +58,9 @@ def test_each_line_gets_its_first_fault(spark):
         (ingestion.upsert_query_quality, "ndcg_test.csv"),
     ],
 )
-def test_files_out_of_order_with_a_stop_and_a_rerun(spark, stopping, odd_dir, tmp_path, job, file_name):
+def test_files_out_of_order_with_a_stop_and_a_rerun(
+    spark, stopping, odd_dir, tmp_path, job, file_name
+):
     tables, store = odd_tables(), tmp_path / "store"
     tables["delivered_files"] = [file for file in tables["delivered_files"] if file[2].hour == 1]
     job(spark, write_tables(tmp_path / "some", tables), str(store))

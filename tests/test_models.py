@@ -27,7 +27,7 @@ def training_matrix(data_dir: str) -> pd.DataFrame:
 
 
 def ridge(rows: pd.DataFrame, features: list[str]) -> np.ndarray:
-    """The intercept and the weights, by least squares on the rows and one penalty row per weight."""
+    """The intercept and weights, by least squares on the rows and a penalty row per weight."""
     design = np.c_[np.ones(len(rows)), rows[features]]
     penalties = np.sqrt(0.001 * len(rows)) * np.eye(len(features) + 1)[1:]
     target = np.r_[rows.relevance, np.zeros(len(features))]
@@ -50,7 +50,8 @@ def ndcg_at_10(rows: pd.DataFrame, scores) -> pd.Series:
 def test_linear_weights_are_the_exact_minimizer(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     expected = ridge(training_matrix(data_dir), list(FEATURES))
-    numbers, names, weights = zip(*sorted(rows_of(learning.linear_relevance_model(spark, data_dir))))
+    model = learning.linear_relevance_model(spark, data_dir)
+    numbers, names, weights = zip(*sorted(rows_of(model)))
     assert (numbers, names) == (tuple(range(31)), ("intercept", *FEATURES))
     assert weights == pytest.approx(expected, abs=1e-9)
 
@@ -89,7 +90,8 @@ def test_ablation_matches_separate_fits(spark, small_dir):
 def test_an_experiment_without_training_rows_has_no_score(spark):
     ddl = "query_id bigint, position int, is_test boolean, relevance int, x double"
     only_validation = literal_table(spark, [(5, 0, False, 1, 0.5), (6, 0, True, 1, 0.5)], ddl)
-    assert_same_rows(experiments.compare_models(only_validation, {"x": ["x"]}, "model"), [("x", 1, None)])
+    compared = experiments.compare_models(only_validation, {"x": ["x"]}, "model")
+    assert_same_rows(compared, [("x", 1, None)])
 
 
 def test_the_ranker_beats_the_shown_order_on_held_out_searches(spark, medium_dir, tmp_path):
@@ -98,15 +100,25 @@ def test_the_ranker_beats_the_shown_order_on_held_out_searches(spark, medium_dir
     ordered = ranked.sort_values(["score", "position"], ascending=[False, True])
     assert (ordered.groupby("query_id").cumcount() + 1 == ordered.new_rank).all()
 
-    training = ranked.query_id.isin(training_matrix(medium_dir).query_id)
+    matrix = training_matrix(medium_dir)
+    training = ranked.query_id.isin(matrix.query_id)
     assert (ranked.held_out == ~training | (ranked.query_id % 5 == 0)).all()
     validation = ranked[training & ranked.held_out]
     shown = ndcg_at_10(validation, -validation.position).mean()
-    assert ndcg_at_10(validation, validation.score).mean() > shown + 0.1
+    learned = ndcg_at_10(validation, validation.score).mean()
+    assert learned > shown + 0.1
+
+    rows = matrix[matrix.query_id % 5 == 0]
+    popularity = rows.groupby(["item_purchase_count", "item_click_count", "item_view_count"])
+    popular = ndcg_at_10(rows, popularity.ngroup())
+    means = {"shown": shown, "popularity": popular.mean(), "learned": learned}
+    expected = [(ranking, len(popular), float(mean)) for ranking, mean in means.items()]
+    assert_same_rows(learning.ranker_validation_ndcg(spark, medium_dir), expected)
 
 
 def test_trials_tell_a_leaking_feature_from_one_that_adds_nothing(spark, small_dir):
-    trials = {row.added_feature: row for row in learning.optional_feature_trials(spark, small_dir).collect()}
+    rows = learning.optional_feature_trials(spark, small_dir).collect()
+    trials = {row.added_feature: row for row in rows}
     assert trials.keys() == {"none", *OPTIONAL_FEATURES}
     assert trials["none"].ndcg_change == 0 and not trials["none"].improves
     # The flag sums contain the row's own label; in training, the masked rank is the rank itself.
@@ -115,10 +127,9 @@ def test_trials_tell_a_leaking_feature_from_one_that_adds_nothing(spark, small_d
 
 
 def test_optional_features_are_the_scaled_values_of_their_tables(spark, odd_dir):
-    raw = run_sql(
-        odd_dir,
-        f"""
-        SELECT query_id, position, masked_rank, times.avg_click_time, avg_view_time, avg_purchase_time,
+    joined = f"""
+        SELECT query_id, position, masked_rank,
+               times.avg_click_time, avg_view_time, avg_purchase_time,
                pairs.avg_click_time AS pair_time, has_click, has_view, has_purchase,
                sums.clicked_impressions, viewed_impressions, purchased_impressions,
                searches.clicked_impressions AS search_clicks, popularity
@@ -129,8 +140,8 @@ def test_optional_features_are_the_scaled_values_of_their_tables(spark, odd_dir)
         JOIN ({sql.statement("search_string_popularity")}) USING (search_tokens)
         JOIN ({sql.statement("term_item_click_time")}) pairs USING (search_tokens, item_id)
         JOIN ({sql.statement("term_item_flag_sums")}) sums USING (search_tokens, item_id)
-        """,
-    ).df().set_index(["query_id", "position"]).astype(float)
+    """
+    raw = run_sql(odd_dir, joined).df().set_index(["query_id", "position"]).astype(float)
     scaled = ((raw - raw.min()) / (raw.max() - raw.min())).fillna(0.0).reset_index()
     features = optional_features(ParquetTables(spark, odd_dir).log)
     assert_same_rows(features, scaled.itertuples(index=False))
@@ -144,7 +155,8 @@ def test_click_probabilities_beat_the_overall_rate(spark, medium_dir):
     def log_loss(probability) -> float:
         return -np.log(np.where(validation.clicked, probability, 1 - probability)).mean()
 
-    assert log_loss(validation.click_probability) < 0.86 * log_loss(rows.clicked[~rows.held_out].mean())
+    overall_rate = rows.clicked[~rows.held_out].mean()
+    assert log_loss(validation.click_probability) < 0.86 * log_loss(overall_rate)
 
 
 def test_quality_predictions_beat_the_mean(spark, medium_dir):
@@ -160,8 +172,8 @@ def test_quality_predictions_beat_the_mean(spark, medium_dir):
 def test_most_held_out_products_get_one_of_their_categories(spark, medium_dir):
     assigned = set(run_sql(medium_dir, "FROM product_categories").fetchall())
     categorized = {item for item, _ in assigned}
-    predictions = rows_of(learning.product_category_model(spark, medium_dir))
-    hits = [(item, guess) in assigned for item, held, guess in predictions if held and item in categorized]
+    predictions = rows_of(learning.product_category_model(spark, medium_dir).where("held_out"))
+    hits = [(item, guess) in assigned for item, _, guess in predictions if item in categorized]
     assert len(hits) > 300 and np.mean(hits) > 0.9
 
 
@@ -188,7 +200,8 @@ def test_held_out_categories_change_no_prediction_and_equal_names_agree(spark, o
     rows = predict_categories(tables.products, tables.categories)
     named = rows.join(tables.products, "item_id").groupBy("name_tokens")
     assert {n for _, n in rows_of(named.agg(F.count_distinct("predicted_category_id")))} == {1}
-    renumbered = tables.categories.withColumn("category_id", F.expr("if(item_id % 5 = 0, 99, category_id)"))
+    changed = F.expr("if(item_id % 5 = 0, 99, category_id)")
+    renumbered = tables.categories.withColumn("category_id", changed)
     assert_same_rows(predict_categories(tables.products, renumbered), rows_of(rows))
 
 

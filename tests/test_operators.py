@@ -36,7 +36,8 @@ def test_lookup_splits_a_hot_key_between_two_aggregates_on_that_key(spark, confi
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    facts = spark.range(0, 60_000, 1, 8).selectExpr("nullif(if(id % 3 = 0, 0, id % 997), 1) AS key", "id")
+    key = F.expr("nullif(if(id % 3 = 0, 0, id % 997), 1)")
+    facts = spark.range(0, 60_000, 1, 8).withColumn("key", key)
     sizes = facts.groupBy("key").count()
 
     def plan_of(joined) -> str:
@@ -53,7 +54,7 @@ def timeline():
     """Rows of key, time and value by key, in order. Two keys, one null, span several partitions."""
     rng = random.Random(1)
     sizes = {None: 300, 0: 1, 5: 400, **{key: rng.randint(1, 6) for key in range(6, 60)}}
-    return [[(key, time, rng.randrange(100)) for time in range(size)] for key, size in sizes.items()]
+    return [[(key, time, rng.randrange(100)) for time in range(n)] for key, n in sizes.items()]
 
 
 def shuffled_table(spark, timeline):
@@ -73,7 +74,8 @@ def test_previous_row_is_carried_across_slices(spark, like_a_cluster, timeline,
 
     among = F.col("value") >= least_value
     result = with_previous(shuffled_table(spark, timeline), ["key"], ["time"], ["value"], among)
-    assert_same_rows(result.selectExpr("key", "time", "previous.time AS t", "previous.value"), expected)
+    result = result.selectExpr("key", "time", "previous.time AS previous_time", "previous.value")
+    assert_same_rows(result, expected)
 
 
 def test_earlier_total_is_carried_across_slices(spark, like_a_cluster, timeline):
@@ -82,7 +84,8 @@ def test_earlier_total_is_carried_across_slices(spark, like_a_cluster, timeline)
         for group in timeline
         for row, total in zip(group, accumulate((row[2] for row in group), initial=0))
     ]
-    result = with_earlier_total(shuffled_table(spark, timeline), ["key"], ["time"], "value", "total")
+    table = shuffled_table(spark, timeline)
+    result = with_earlier_total(table, ["key"], ["time"], "value", "total")
     assert_same_rows(result, expected)
     tasks = result.withColumn("task", F.spark_partition_id()).where("key = 5").select("task")
     assert len(set(rows_of(tasks))) > 1
@@ -109,7 +112,8 @@ def test_minmax_scale_keeps_nulls_and_zeroes_constants(numbers):
 
 
 def test_fill_with_mean_weighs_only_the_known_values(numbers):
-    filled = fill_with_mean(numbers, {"varied": 2, "constant": 0.5, "unknown": 1}, {"varied": "weight"})
+    factors = {"varied": 2, "constant": 0.5, "unknown": 1}
+    filled = fill_with_mean(numbers, factors, weights={"varied": "weight"})
     assert_same_rows(filled.where("weight = 9"), [(7.0, 3.5, None, 9)])
 
 
@@ -121,7 +125,8 @@ def test_fitted_bounds_include_the_fill_and_nothing_is_clipped(spark, numbers):
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     groups = [range(400), range(1000, 1200), range(2000, 2001)]
-    edges = [(n, n + 1) for n in groups[0][:-1]] + [(n, 1100) for n in groups[1]] + [(2000, 2000)] * 2
+    chain, star = [(n, n + 1) for n in groups[0][:-1]], [(n, 1100) for n in groups[1]]
+    edges = [*chain, *star, (2000, 2000), (2000, 2000)]
     found = defaultdict(list)
     components = connected_components(literal_table(spark, edges, "source bigint, target bigint"))
     for node, component in sorted(rows_of(components)):
@@ -151,13 +156,14 @@ def test_top_matches_misses_nothing(spark, threshold):
     vocabulary = ["", *"abcdefghijklmnop"]
 
     def token_sets(count: int) -> list[tuple[int, list[str]]]:
-        sets = [sorted(rng.sample(vocabulary, rng.choice([1, 2, 2, 3, 4, 5, 6, 10, 13]))) for _ in range(count)]
+        sizes = rng.choices([1, 2, 2, 3, 4, 5, 6, 10, 11, 13], k=count)
+        sets = [sorted(rng.sample(vocabulary, size)) for size in sizes]
         return list(enumerate(sets + [["a", "b"], list("abcdefghijkl")] * 6))
 
     probes, targets = token_sets(60), token_sets(300)
     expected = []
     for probe, left in probes:
-        scored = [(len({*left} & {*right}) / len({*left, *right}), target) for target, right in targets]
+        scored = [(len({*left} & {*right}) / len({*left, *right}), n) for n, right in targets]
         best = sorted((-jaccard, target) for jaccard, target in scored if jaccard >= threshold)[:4]
         expected += [(probe, target, -score, rank) for rank, (score, target) in enumerate(best, 1)]
 

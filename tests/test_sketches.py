@@ -59,9 +59,9 @@ def test_rank_quartiles(spark, data_dir):
     assert sorted(row[:2] for row in estimated) == sorted((i, len(s)) for i, s in scores_of.items())
     for item, count, *quartiles in estimated:
         assert quartiles == sorted(quartiles)
+        scores, slack = scores_of[item], 0.01 * count + 1
         for share, value in zip((0.25, 0.5, 0.75), quartiles):
-            first, last = bisect_left(scores_of[item], value) + 1, bisect_right(scores_of[item], value)
-            slack = 0.01 * count + 1
+            first, last = bisect_left(scores, value) + 1, bisect_right(scores, value)
             assert first <= last and first - slack <= share * count <= last + slack
 
 
@@ -81,8 +81,9 @@ def test_frequent_pairs(spark, data_dir):
 
 def test_frequent_pairs_among_many_more_than_the_sketch_holds(spark):
     # Every fourth impression is of one of 40 items, whose counts lie on both sides of the bar.
-    item = "if(id % 4 = 0, bigint(sqrt(id div 4 % 1600)), 100 + id)"
-    impressions = spark.range(0, 128_000, 1, 70).selectExpr("'a,b' AS search_tokens", f"{item} AS item_id")
+    item = "if(id % 4 = 0, bigint(sqrt(id div 4 % 1600)), 100 + id) AS item_id"
+    impressions = spark.range(0, 128_000, 1, 70).selectExpr("'a,b' AS search_tokens", item)
     reported = rows_of(sketches.frequent_pairs(impressions, share=0.01))
     assert reported
-    assert_frequent(reported, rows_of(impressions.groupBy(*impressions.columns).count()), share=0.01)
+    exact = rows_of(impressions.groupBy(*impressions.columns).count())
+    assert_frequent(reported, exact, share=0.01)

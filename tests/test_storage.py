@@ -31,7 +31,8 @@ def test_a_keyed_table_follows_a_dictionary_through_several_snapshots(spark, tmp
     assert table.read().isEmpty()
     for version in range(8):
         before = dict(expected)
-        changes = {key: rng.choice([None, f"v{version}"]) for key in rng.sample(range(9), version % 5)}
+        keys = rng.sample(range(9), version % 5)
+        changes = {key: rng.choice([None, f"v{version}"]) for key in keys}
         expected.update(changes)
         table.upsert(version, literal_table(spark, changes.items(), DDL))
         assert_same_rows(table.read(), expected.items())

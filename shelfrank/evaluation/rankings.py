@@ -33,7 +33,8 @@ def compare_single_features(
 ) -> DataFrame:
     """How well the shown order and four raw features would each put the clicked items on top."""
     per_item = catalog(products).join(item_counts.drop("n_clicks"), "item_id", "full")
-    shown = lookup(with_clicks(expand_results(searches), clicks), per_item, ["item_id"])
+    with_a_click = searches.join(clicks.select("query_id").distinct(), "query_id", "left_semi")
+    shown = lookup(with_clicks(expand_results(with_a_click), clicks), per_item, ["item_id"])
     orders = {
         "shown": F.asc("position"),
         "views": F.desc("n_views"),

@@ -1,38 +1,33 @@
 """Item rank statistics that are kept current batch by batch, without rereading earlier searches."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.features.impressions import expand_results, keyword_searches, outside_test
-from shelfrank.features.items import RANK_STATISTICS, rank_histogram, rank_statistics
+from shelfrank.features.items import RANK_STATISTICS, rank_statistics
 from shelfrank.functions.periods import UNDATED, month_name
+from shelfrank.operators.joins import union_all
 from shelfrank.storage.files import read_note, write_note
-from shelfrank.storage.versioned import AppendTable, KeyedTable
+from shelfrank.storage.versioned import AppendTable
 
-# A key can't be null, so this stands for the missing rank score of a list of one.
-_NO_SCORE = -1.0
+_HISTOGRAM_DDL = "item_id bigint, rank_score double, impressions bigint, changed boolean"
+_HISTORY_DDL = "batch string, item_id bigint, impressions bigint, " + ", ".join(
+    f"{statistic} double" for statistic in RANK_STATISTICS
+)
 
 
 class ItemRankState:
-    """A histogram of each item's rank scores, which merges exactly and gives an exact median."""
+    """A histogram of each item's rank scores, which merges exactly and gives an exact median.
+
+    Every batch stores the merged histogram as a new version, and then the statistics of its items.
+    It counts as applied once those are finished.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
-        self._histogram = KeyedTable(
-            spark,
-            f"{folder}/histogram",
-            "item_id bigint, rank_score double, impressions bigint",
-            keys=["item_id", "rank_score"],
-        )
-        statistics = ", ".join(f"{name} double" for name in RANK_STATISTICS)
-        self._history = AppendTable(
-            spark,
-            f"{folder}/history",
-            f"batch string, item_id bigint, impressions bigint, {statistics}",
-        )
+        self._histograms = AppendTable(spark, f"{folder}/histograms", _HISTOGRAM_DDL)
+        self._history = AppendTable(spark, f"{folder}/history", _HISTORY_DDL)
 
     def applied_batches(self) -> list[str]:
         return [read_note(self._spark, self._name_path(v)) for v in self._history.versions()]
@@ -46,34 +41,38 @@ class ItemRankState:
         applied = self.applied_batches()
         if batch in applied:
             return
-        version, bar = len(applied), self._histogram.keys
+        version = len(applied)
 
-        added = rank_histogram(expand_results(searches)).fillna(_NO_SCORE, "rank_score")
-        before = self._histogram.read(before=version).withColumnRenamed("impressions", "before")
-        merged = added.join(before, bar, "left")
-        self._histogram.upsert(
-            version, merged.selectExpr(*bar, "impressions + coalesce(before, 0) AS impressions")
+        before = self._histograms.read([version - 1] if applied else []).drop("changed")
+        added = outside_test(expand_results(searches)).selectExpr(
+            "item_id", "rank_score", "1L AS impressions", "true AS changed"
+        )
+        self._histograms.write(
+            version,
+            union_all([before, added])
+            .groupBy("item_id", "rank_score")
+            .agg(F.sum("impressions").alias("impressions"), F.bool_or("changed").alias("changed")),
         )
 
-        shown_items = added.select("item_id").distinct()
-        touched = self._histogram.read().join(shown_items, "item_id", "left_semi")
-        touched = touched.withColumn("rank_score", F.nullif("rank_score", F.lit(_NO_SCORE)))
+        merged = self._histograms.read([version])
+        shown_items = merged.where("changed").select("item_id").distinct()
+        statistics = rank_statistics(merged.join(shown_items, "item_id", "left_semi"))
         write_note(self._spark, self._name_path(version), batch)
-        # The history comes last: a batch counts as applied once its version there is finished.
-        self._history.write(version, rank_statistics(touched).withColumn("batch", F.lit(batch)))
+        self._history.write(version, statistics.withColumn("batch", F.lit(batch)))
 
     def apply_months(self, searches: DataFrame) -> None:
         """Apply the undated searches, then each calendar month in order, as one batch each.
 
-        A month is applied only once, so pass it only when its late rows have arrived.
+        A month is applied only once. Give searches that arrive after that to `apply`, as a batch
+        with a name of its own.
         """
         searches = outside_test(keyword_searches(searches))
-        months = [row[0] for row in searches.select(month_name()).distinct().collect()]
+        months = {row[0] for row in searches.select(month_name()).distinct().collect()}
         day = F.col("event_date")
         if UNDATED in months:
             self.apply(UNDATED, searches.where(day.isNull()))
-        for month in sorted(set(months) - {UNDATED}):
-            first = F.lit(date.fromisoformat(f"{month}-01"))
+        for month in sorted(months - {UNDATED}):
+            first = F.lit(f"{month}-01").cast("date")
             self.apply(month, searches.where(day.between(first, F.last_day(first))))
 
     def _name_path(self, version: int) -> str:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from shelfrank.features.attribution import with_clicks
 from shelfrank.features.impressions import expand_results
 from shelfrank.features.products import with_products
-from shelfrank.features.terms import TERM_ITEM
 from shelfrank.functions.numbers import clamp
 from shelfrank.models.holdout import held_out_search
 from shelfrank.operators.joins import lookup
@@ -25,7 +24,6 @@ _LIFTS = (
     (["depth"], 1.0),
     (["name_match", "price_level"], 20.0),
     (["item_id"], 8.0),
-    (TERM_ITEM, 8.0),
 )
 _PROBABILITY_RANGE = (1e-6, 0.98)
 
@@ -40,7 +38,7 @@ def predict_clicks(searches: DataFrame, clicks: DataFrame, products: DataFrame)
         shown.withColumn("held_out", held_out_search()).selectExpr(
             "query_id",
             "position",
-            *TERM_ITEM,
+            "item_id",
             "clicked",
             "held_out",
             # Eight steps per doubling keep the top positions apart and pool the rare deep ones.

@@ -16,7 +16,7 @@ from shelfrank.schema import CLICKS, PRODUCTS, QUALITY, SEARCHES, TABLES
 from shelfrank.sources.delimited import read_table, write_table
 from shelfrank.sources.lines import read_numbered_lines
 from shelfrank.sources.literal import literal_table
-from shelfrank.sources.ranker_files import read_dataset
+from shelfrank.sources.ranker_files import ranking_line, read_dataset
 from tests.odd_log import odd_tables, write_tables
 from tests.support import assert_dataset_lines, assert_same_rows, rows_of, run_sql, table_of
 
@@ -87,6 +87,14 @@ def test_lines_are_numbered_across_files_and_blocks(spark, configure, tmp_path,
     assert_same_rows(numbered.rows, enumerate(lines))
 
 
+def test_values_of_any_size_are_printed_with_four_decimals(spark):
+    values = [0.0, 1.0, 1e-9, 0.00006, 0.99996, 2 / 3, -0.25, -7.00001, 99999999.99999, -3e12]
+    rows = [(2, 2**62, value, 0.5) for value in values]
+    table = literal_table(spark, rows, "relevance int, query_id bigint, x double, y double")
+    expected = [(f"2 qid:{2**62} 1:{value:.4f} 2:0.5000",) for value in values]
+    assert_same_rows(table.repartition(1).select(ranking_line(["x", "y"])), expected)
+
+
 def test_export_is_sorted_aligned_and_keeps_searches_whole(
     spark, like_a_cluster, odd_dir, tmp_path
 ):

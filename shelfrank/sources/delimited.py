@@ -38,12 +38,10 @@ def read_table(spark: SparkSession, table: Table, path: str) -> DataFrame:
     if missing:
         raise InputError(f"{path} must have exactly one column for each of: {', '.join(missing)}")
 
-    # Spark binds a schema by position, so the declared types are laid out in the header's order.
-    declared = StructType.fromDDL(table.ddl)
-    types = {field.header: declared[field.name].dataType for field in table.fields}
+    # Spark binds a schema by position, so cells are read as text and then typed by name.
     rows = spark.read.csv(
         path,
-        schema=StructType([StructField(name, types.get(name, StringType())) for name in header]),
+        schema=StructType([StructField(name, StringType()) for name in header]),
         nullValue=MISSING,
         emptyValue=MISSING,
         multiLine=_has_quoted_line_break(spark, path),
@@ -51,7 +49,7 @@ def read_table(spark: SparkSession, table: Table, path: str) -> DataFrame:
         mode="FAILFAST",
         **_dialect(table),
     )
-    return rows.selectExpr(*(f"`{field.header}` AS {field.name}" for field in table.fields))
+    return rows.select(*(_typed(field, path) for field in table.fields))
 
 
 def write_table(rows: DataFrame, table: Table, folder: str) -> None:
@@ -65,6 +63,13 @@ def write_table(rows: DataFrame, table: Table, folder: str) -> None:
     named.write.csv(f"{folder}/{table.file_name}", mode="overwrite", **_dialect(table))
 
 
+def _typed(field: Field, path: str) -> Column:
+    text = F.col(f"`{field.header}`")
+    complaint = F.concat(F.lit(f"{path}: {field.header} must be a {field.type}, not "), text)
+    value = F.coalesce(text.try_cast(field.type), F.raise_error(complaint))
+    return F.when(text.isNotNull(), value).alias(field.name)
+
+
 def _dialect(table: Table) -> dict:
     return {
         "sep": table.separator,

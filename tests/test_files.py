@@ -68,13 +68,23 @@ def test_missing_files_and_columns_are_named(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
-def test_a_malformed_value_stops_the_job(spark, tmp_path):
+@pytest.mark.parametrize(
+    "line, message", [("1;2;3x", "itemId must be a bigint, not 3x"), ("1;2", "MALFORMED_RECORD")]
+)
+def test_a_malformed_line_stops_the_job(spark, tmp_path, line, message):
     path = tmp_path / "clicks.csv"
-    path.write_text("queryId;timeframe;itemId\n1;2;3x\n")
-    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+    path.write_text(f"queryId;timeframe;itemId\n{line}\n")
+    with pytest.raises(Exception, match=message):
         read_table(spark, CLICKS, str(path)).collect()
 
 
+def test_files_written_by_other_tools_are_understood(spark, tmp_path):
+    path = tmp_path / "quality.csv"
+    path.write_text('"queryId",qndcg,\n1,nan,0\n2,NaN,1\n\n3,1e-05,2\n', encoding="utf-8-sig")
+    expected = [(1, float("nan")), (2, float("nan")), (3, 0.00001)]
+    assert_same_rows(read_table(spark, QUALITY, str(path)), expected)
+
+
 @pytest.mark.parametrize("header", [False, True])
 def test_lines_are_numbered_across_files_and_blocks(spark, configure, tmp_path, header):
     configure({"spark.sql.files.maxPartitionBytes": 300, "spark.sql.files.openCostInBytes": 1})
@@ -107,7 +117,8 @@ def test_export_is_sorted_aligned_and_keeps_searches_whole(
         assert len(parts) > 1 and sum(map(len, searches)) == len(set().union(*searches))
         read_back = lines.where(F.col("split") == split).select("line_no", "line")
         assert_same_rows(read_back, enumerate(line for part in parts for line in part))
-    assert {part[0] for part in parts_of(tmp_path / "test_ids")} == {"queryId,itemId"}
+    for ids, part in zip(parts_of(tmp_path / "test_ids"), parts_of(tmp_path / "test"), strict=True):
+        assert ids[0] == "queryId,itemId" and len(ids) == len(part) + 1
 
 
 def test_export_of_nothing_is_three_empty_outputs(spark, empty_dir, tmp_path):

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.results import rank_score, result_ids
-from shelfrank.operators.expand import explode_with_position
+from shelfrank.operators.expand import explode_with_position, spread_if_small
 
 
 def keyword_searches(searches: DataFrame) -> DataFrame:
@@ -32,16 +32,17 @@ def expand_results(searches: DataFrame) -> DataFrame:
 
     Adds `position` (from 0), `item_id`, `rank_size` (the list's last position) and `rank_score`.
     """
-    lists = (
-        keyword_searches(searches)
-        .withColumn("result_items", result_ids())
-        .withColumn("rank_size", F.array_size("result_items") - 1)
-    )
+    lists = _parsed_lists(searches).withColumn("rank_size", F.array_size("result_items") - 1)
     impressions = explode_with_position(lists, "result_items", "position", "item_id")
     return impressions.withColumn("rank_score", rank_score("position", "rank_size"))
 
 
 def distinct_results(searches: DataFrame) -> DataFrame:
-    """One row per keyword search and distinct item, numbered by `appearance`, without a shuffle."""
-    lists = keyword_searches(searches).withColumn("result_items", F.array_distinct(result_ids()))
+    """One row per keyword search and distinct item, numbered by first `appearance`."""
+    lists = _parsed_lists(searches).withColumn("result_items", F.array_distinct("result_items"))
     return explode_with_position(lists, "result_items", "appearance", "item_id")
+
+
+def _parsed_lists(searches: DataFrame) -> DataFrame:
+    spread = spread_if_small(keyword_searches(searches), "query_id")
+    return spread.withColumn("result_items", result_ids())

@@ -3,16 +3,20 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.storage.files import size_in_bytes
-
 # Parquet's default size of a row group, the smallest piece of a file that one task can read.
 _ROW_GROUP_BYTES = 128 << 20
 
 
-def spread_if_small(scan: DataFrame, key: str) -> DataFrame:
-    """Partition a table by `key` if it is too small to give each core a row group to expand."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if size_in_bytes(scan) < cores * _ROW_GROUP_BYTES else scan
+def spread_if_small(df: DataFrame, key: str) -> DataFrame:
+    """Partition `df` by `key` if it is too small to give each core a row group to work on.
+
+    For a table that is about to grow manyfold. A large one is left as it is, without a shuffle.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return df.repartition(cores, key) if size < cores * _ROW_GROUP_BYTES else df
 
 
 def explode_with_position(df: DataFrame, array: str, position: str, element: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfrank.features import items, products
 from shelfrank.features.attribution import with_labels
 from shelfrank.features.categories import with_largest_share
-from shelfrank.features.fan_out import expand_blocks, matrix_blocks
+from shelfrank.features.fan_out import BLOCK_COLUMNS, expand_blocks, matrix_blocks
 from shelfrank.features.impressions import expand_results
 from shelfrank.features.searches import FILL_FACTOR, finish_search_features, search_context
 from shelfrank.features.terms import TERM_ITEM, pair_event_counts
@@ -91,7 +91,7 @@ def _store_impressions(log: SearchLog, fan_out: bool) -> DataFrame:
     labelled = with_labels(expand_results(log.searches), log.clicks, log.views, log.purchases)
     if fan_out:
         shown = matrix_blocks(labelled, log.categories)
-        layout = ("first_row", "last_row", "rows", "counted_rows", "copies")
+        layout = (*BLOCK_COLUMNS, "copies")
     else:
         shown = with_largest_share(labelled, log.categories)
         layout = ("position", "rank_score", "int(session_id IS NOT NULL) AS copies")

@@ -17,6 +17,7 @@ from shelfrank.operators.expand import explode_with_position
 from shelfrank.operators.ordered import with_previous
 from shelfrank.schema import CATEGORIES, PRODUCTS, QUALITY, SEARCHES, Table
 from shelfrank.sources.deliveries import LINE_ORDER, parse_lines, valid_lines
+from shelfrank.storage.scratch import materialize
 from shelfrank.storage.versioned import KeyedTable
 
 # The origin of a row that came with the stored table. Nulls sort before every delivered line.
@@ -102,8 +103,8 @@ def string_quality_changes(searches: DataFrame, quality: DataFrame, merged: Data
 def price_changes(products: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The delivered lines that give an item another price than its last known one."""
     columns = ["item_id", "price_log2"]
-    delivered = valid_lines(parse_lines(deliveries, [PRODUCTS])).select(*columns, *LINE_ORDER)
-    prices = products.selectExpr(*columns, *_NO_LINE).unionByName(delivered)
+    lines = materialize(parse_lines(deliveries, [PRODUCTS]).select(*columns, *LINE_ORDER, "fault"))
+    prices = products.selectExpr(*columns, *_NO_LINE).unionByName(valid_lines(lines))
     prices = prices.where(known("price_log2").isNotNull())
     return (
         with_previous(prices, keys=["item_id"], order=LINE_ORDER, values=["price_log2"])

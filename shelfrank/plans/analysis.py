@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.evaluation import metrics, rankings
 from shelfrank.features.attribution import with_clicks, with_judgment, with_labels
-from shelfrank.features.fan_out import matrix_blocks
 from shelfrank.features.impressions import expand_results, in_test, in_training
 from shelfrank.features.items import event_counts
 from shelfrank.features.matrix import build_features
@@ -39,7 +38,7 @@ def fan_out_size_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how large the fan-out matrix would be and why, before a robot's events fill a disk."""
     log = ParquetTables(spark, data_dir).log
     labelled = with_labels(expand_results(log.searches), log.clicks, log.views, log.purchases)
-    return dataset.fan_out_sizes(matrix_blocks(labelled, log.categories))
+    return dataset.fan_out_sizes(labelled, log.categories)
 
 
 def displayed_order_ndcg(

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.features.fan_out import matrix_blocks
 from shelfrank.features.terms import TERM_ITEM
 from shelfrank.operators.joins import lookup
 from shelfrank.schema import FEATURES
@@ -60,14 +61,15 @@ def training_coverage(clicked: DataFrame) -> DataFrame:
     )
 
 
-def fan_out_sizes(blocks: DataFrame) -> DataFrame:
-    """The size of the fan-out matrix, from its `matrix_blocks`, without multiplying any row.
+def fan_out_sizes(labelled: DataFrame, categories: DataFrame) -> DataFrame:
+    """The size of the fan-out matrix, worked out without multiplying any row.
 
     One row per `pair_rows`, the number of event combinations of a search and item, with the
     `impressions` that have so many and the `output_rows` that those become.
     """
     return (
-        blocks.where("copies > 0")
+        matrix_blocks(labelled, categories, count_type="double")
+        .where("copies > 0")
         .groupBy(F.col("k").alias("pair_rows"))
         .agg(
             F.expr("count_if(counted_rows > 0) AS impressions"),

@@ -15,7 +15,7 @@ from shelfrank.features.categories import with_largest_share
 from shelfrank.features.fan_out import BLOCK_COLUMNS, expand_blocks, matrix_blocks
 from shelfrank.features.impressions import expand_results
 from shelfrank.features.searches import FILL_FACTOR, finish_search_features, search_context
-from shelfrank.features.terms import TERM_ITEM, pair_event_counts
+from shelfrank.features.terms import TERM_ITEM, scaled_pair_clicks
 from shelfrank.functions.results import relative_price
 from shelfrank.operators.concurrent import concurrently
 from shelfrank.operators.joins import lookup
@@ -62,7 +62,7 @@ def build_features(
         return concurrently(
             spark,
             lambda: minmax_scale(shown, ["rank_size"]),
-            lambda: _pair_table(shown),
+            lambda: scaled_pair_clicks(shown),
             lambda: _item_table(log, shown, ranked, unviewed_fill_factor),
         )
 
@@ -98,12 +98,6 @@ def _store_impressions(log: SearchLog, fan_out: bool) -> DataFrame:
     return materialize(shown.selectExpr(*_STORED_COLUMNS, *layout))
 
 
-def _pair_table(shown: DataFrame) -> DataFrame:
-    """Scaled clicks per search string and item. Most pairs have 0, and need no row to get it."""
-    counts = pair_event_counts(shown, ["n_clicks"]).toDF(*TERM_ITEM, "term_item_clicks")
-    return minmax_scale(materialize(counts), ["term_item_clicks"]).where("term_item_clicks > 0")
-
-
 def _item_table(
     log: SearchLog, shown: DataFrame, ranked: DataFrame, unviewed_fill_factor: float
 ) -> DataFrame:

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.operators.scaling import minmax_scale
+from shelfrank.storage.scratch import materialize
+
 TERM_ITEM = ["search_tokens", "item_id"]
 
 
@@ -16,6 +19,26 @@ def pair_event_counts(
     return pairs.agg(*(F.sum(c).alias(c) for c in counts))
 
 
+def scaled_pair_clicks(labelled: DataFrame) -> DataFrame:
+    """`term_item_clicks`, the clicks of `pair_event_counts` scaled, where that is above 0.
+
+    Most pairs have no click, and all that the scaling needs to know is whether there is such a
+    pair. If so, only the clicked impressions are shuffled.
+    """
+    # Equal sets give equal sketches, so different estimates prove that some pair has no click.
+    pair = F.xxhash64(*TERM_ITEM)
+    estimates = labelled.where("session_id IS NOT NULL").agg(
+        F.approx_count_distinct(pair), F.approx_count_distinct(F.when(F.col("n_clicks") > 0, pair))
+    )
+    all_pairs, clicked_pairs = estimates.first()
+    from_zero = all_pairs != clicked_pairs
+
+    counted = labelled.where("n_clicks > 0") if from_zero else labelled
+    counts = pair_event_counts(counted, ["n_clicks"]).toDF(*TERM_ITEM, "term_item_clicks")
+    scaled = minmax_scale(materialize(counts), ["term_item_clicks"], from_zero)
+    return scaled.where("term_item_clicks > 0")
+
+
 def flag_counts() -> list[Column]:
     """Aggregates of labelled impressions: all of them, and those clicked, viewed and purchased."""
     flags = ("clicked", "viewed", "purchased")

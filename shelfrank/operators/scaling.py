@@ -10,9 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def minmax_scale(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rescale each column to [0, 1]. A constant column becomes 0, and nulls stay null."""
-    bounds = df.selectExpr(*(f"struct(min(`{c}`), max(`{c}`))" for c in columns)).first()
+def minmax_scale(df: DataFrame, columns: Sequence[str], from_zero: bool = False) -> DataFrame:
+    """Rescale each column to [0, 1]. A constant column becomes 0, and nulls stay null.
+
+    `from_zero` is for counts whose zeros have been left out of the table.
+    """
+    lows = {c: "0" if from_zero else f"min(`{c}`)" for c in columns}
+    bounds = df.selectExpr(*(f"struct({low}, max(`{c}`))" for c, low in lows.items())).first()
     return _replace(df, {c: _rescaled(f"`{c}`", *pair) for c, pair in zip(columns, bounds)})
 
 
@@ -71,7 +75,7 @@ def _filled(column: str, fill: float | None) -> str:
 
 
 def _rescaled(value: str, low: float | None, high: float | None) -> str:
-    return f"({value} - {_double(low)}) / {_double(1 if high == low else high - low)}"
+    return f"({value} - {_double(low)}) / {_double(1 if high in (low, None) else high - low)}"
 
 
 def _replace(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:

@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[4]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "4",
+            "spark.stage.maxConsecutiveAttempts": "50",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.evaluation.metrics import mean_ndcg
+from shelfrank.evaluation.metrics import mean_ndcg, ndcg_by_search
 from shelfrank.features.attribution import QUERY_ITEM, with_clicks
 from shelfrank.features.impressions import distinct_results, expand_results
 from shelfrank.features.items import EVENT_COUNTS
@@ -42,4 +42,5 @@ def compare_single_features(
         "price": F.asc_nulls_last("price_log2"),
         "jaccard": F.desc_nulls_last("jaccard"),
     }
-    return mean_ndcg(with_name_match(shown).fillna(0, EVENT_COUNTS), "clicked", orders, "feature")
+    by_search = ndcg_by_search(with_name_match(shown).fillna(0, EVENT_COUNTS), "clicked", orders)
+    return mean_ndcg(by_search, "feature")

@@ -1,11 +1,16 @@
 """A made-up robot that repeats events on one item: results stay whole, and the work is shared."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.features.optional import string_event_times
 from shelfrank.plans import candidates, datasets, sql, statistics
+from shelfrank.schema import CLICKS
+from shelfrank.sources.deliveries import parse_lines
 from shelfrank.sources.literal import literal_table
+from shelfrank.sources.parquet import DELIVERIES_DDL
 from tests.odd_log import odd_tables, write_tables
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
@@ -41,6 +46,15 @@ def test_the_rows_of_one_impression_are_made_by_several_tasks(spark, robot_dir):
     assert sum(sizes) > 25 * 120 * 20 and max(sizes) < sum(sizes) / 2
 
 
+def test_one_long_delivered_file_is_parsed_by_several_tasks(spark, like_a_cluster):
+    content = "queryId;timeframe;itemId" + f"\n{ROBOT_SEARCH};1;{HOT_ITEM}" * 80_000
+    files = [(1, CLICKS.file_name, datetime(2024, 4, 1), content)]
+    lines = parse_lines(literal_table(spark, files, DELIVERIES_DDL), [CLICKS])
+    valid = lines.groupBy(F.spark_partition_id()).agg(F.count_if(F.isnull("fault")))
+    sizes = [size for _, size in rows_of(valid)]
+    assert sum(sizes) == 80_000 and max(sizes) <= sum(sizes) / 2
+
+
 def test_mean_times_survive_more_combinations_than_a_bigint_holds(spark):
     kinds = ("click", "view", "purchase")
     ddl = ", ".join(f"n_{kind}s bigint, mean_{kind}_time double" for kind in kinds)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfrank import FEATURES, ParquetTables
+from shelfrank.evaluation.metrics import mean_ndcg
 from shelfrank.features.optional import OPTIONAL_FEATURES, optional_features
 from shelfrank.models import experiments
 from shelfrank.models.categories import predict_categories
@@ -90,10 +91,17 @@ def test_ablation_matches_separate_fits(spark, small_dir):
 def test_an_experiment_without_training_rows_has_no_score(spark):
     ddl = "query_id bigint, position int, is_test boolean, relevance int, x double"
     only_validation = literal_table(spark, [(5, 0, False, 1, 0.5), (6, 0, True, 1, 0.5)], ddl)
-    compared = experiments.compare_models(only_validation, {"x": ["x"]}, "model")
+    compared = mean_ndcg(experiments.validate_models(only_validation, {"x": ["x"]}), "model")
     assert_same_rows(compared, [("x", 1, None)])
 
 
+def test_changes_from_a_baseline_are_paired_by_search(spark):
+    scores = [(1, 0.2, 0.3), (2, 0.6, 0.9)]
+    by_search = literal_table(spark, scores, "query_id bigint, old double, new double")
+    expected = [("old", 2, 0.4, 0.0, 0.0), ("new", 2, 0.6, 0.2, 0.1)]
+    assert_same_rows(mean_ndcg(by_search, "model", baseline="old"), expected)
+
+
 def test_the_ranker_beats_the_shown_order_on_held_out_searches(spark, medium_dir, tmp_path):
     ranked = learning.learned_ranker(spark, medium_dir, str(tmp_path)).toArrow().to_pandas()
     assert np.isfinite(ranked.score).all() and LinearModel.load(spark, str(tmp_path)).weights
@@ -116,8 +124,8 @@ def test_the_ranker_beats_the_shown_order_on_held_out_searches(spark, medium_dir
     assert_same_rows(learning.ranker_validation_ndcg(spark, medium_dir), expected)
 
 
-def test_trials_tell_a_leaking_feature_from_one_that_adds_nothing(spark, small_dir):
-    rows = learning.optional_feature_trials(spark, small_dir).collect()
+def test_trials_tell_a_leaking_feature_from_one_that_adds_nothing(spark, medium_dir):
+    rows = learning.optional_feature_trials(spark, medium_dir).collect()
     trials = {row.added_feature: row for row in rows}
     assert trials.keys() == {"none", *OPTIONAL_FEATURES}
     assert trials["none"].ndcg_change == 0 and not trials["none"].improves

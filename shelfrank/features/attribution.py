@@ -57,6 +57,16 @@ def with_labels(
     return attributed.withColumns({"relevance": relevance(), "judgment": judgment()})
 
 
+def events_of(
+    searches: DataFrame, clicks: DataFrame, views: DataFrame, purchases: DataFrame
+) -> list[DataFrame]:
+    """The three logs, cut down to the events that could belong to one of a few `searches`."""
+    return [
+        lookup(log, searches.select(owner).distinct(), [owner], "left_semi")
+        for log, owner in zip((clicks, views, purchases), EVENT_OWNERS.values())
+    ]
+
+
 def owned_events(clicks: DataFrame, views: DataFrame, purchases: DataFrame) -> DataFrame:
     """The three logs as one: `owner` (see `EVENT_OWNERS`), `item_id`, `kind` and `timeframe`."""
     return union_all(

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.features.attribution import with_labels
+from shelfrank.features.attribution import events_of, with_labels
 from shelfrank.features.impressions import expand_results
 from shelfrank.functions.periods import UNDATED, day_name
 from shelfrank.sources.literal import literal_table
@@ -47,7 +47,8 @@ class DailyImpressionStore:
         wanted = event_date.isin([date.fromisoformat(day) for day in days if day != UNDATED])
         if UNDATED in days:
             wanted |= event_date.isNull()
-        rows = materialize(_labelled(searches.where(wanted), clicks, views, purchases))
+        chosen = materialize(searches.where(wanted))
+        rows = materialize(_labelled(chosen, *events_of(chosen, clicks, views, purchases)))
         self._write(rows, overwrite="dynamic")
 
         # Spark replaces only the days that it has rows for; a day may also have lost them all.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank import schema
 from shelfrank.schema import SearchLog, Table
+from shelfrank.storage.files import is_file
 
 DELIVERIES_DDL = "file_id bigint, file_name string, delivered_at timestamp_ntz, content string"
 
@@ -22,10 +23,12 @@ class ParquetTables:
 
     def stream(self, table: Table, max_bytes_per_batch: int = 64 << 30) -> DataFrame:
         """The table as a stream of its files, a backlog being cut into batches of bounded size."""
+        path = f"{self.folder}/{table.name}.parquet"
+        if is_file(self.spark, path):
+            # A file stream takes a folder or a pattern, but not the plain path of a single file.
+            path = f"{self.folder}/{{{table.name}.parquet}}"
         reader = self.spark.readStream.schema(table.ddl)
-        # A file stream takes a folder or a pattern, but not the plain path of a single file.
-        pattern = f"{self.folder}/{{{table.name}.parquet}}"
-        return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(pattern)
+        return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(path)
 
     @property
     def searches(self) -> DataFrame:

@@ -15,6 +15,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
 def folder_names(spark: SparkSession, pattern: str) -> list[str]:
     """Sorted names of the folders that match a glob pattern."""
     file_system, location = _locate(spark, pattern)

@@ -8,9 +8,9 @@ events seen so far. Each micro-batch scans both, and shuffles neither if it is s
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.features.attribution import EVENT_OWNERS, owned_events, with_labels
+from shelfrank.features.attribution import EVENT_OWNERS, events_of, owned_events, with_labels
 from shelfrank.features.impressions import expand_results, keyword_searches
-from shelfrank.operators.joins import lookup, union_all
+from shelfrank.operators.joins import union_all
 from shelfrank.storage.versioned import AppendTable, KeyedTable
 from shelfrank.streaming.job import StreamJob
 
@@ -40,21 +40,18 @@ def impression_labels(
 def _first_labels(new_searches: DataFrame, all_events: DataFrame) -> DataFrame:
     """Label the impressions of new searches, whose events may have arrived before them."""
     searches = new_searches.select("query_id", "session_id", "search_tokens", "result_items")
-    pairs = ", ".join(f"'{kind}', {owner}" for kind, owner in EVENT_OWNERS.items())
-    owners = searches.selectExpr(f"stack({len(EVENT_OWNERS)}, {pairs}) AS (kind, owner)").distinct()
-    their_events = lookup(all_events, owners, ["owner", "kind"], "left_semi")
-    return _labelled(expand_results(searches), their_events)
+    return with_labels(expand_results(searches), *events_of(searches, *_logs(all_events)))
 
 
 def _changed_labels(stored: DataFrame, new_events: DataFrame) -> DataFrame:
     """A label only ever moves from 0 to 2 to 1, so a stored one need only meet the new events."""
     undecided = stored.where("relevance != 1").withColumnRenamed("relevance", "stored")
-    return _labelled(undecided, new_events).where("relevance NOT IN (0, stored)")
+    return with_labels(undecided, *_logs(new_events)).where("relevance NOT IN (0, stored)")
 
 
-def _labelled(impressions: DataFrame, events: DataFrame) -> DataFrame:
-    logs = [
+def _logs(events: DataFrame) -> list[DataFrame]:
+    """Stored events as clicks, views and purchases again."""
+    return [
         events.where(F.col("kind") == kind).withColumnRenamed("owner", owner)
         for kind, owner in EVENT_OWNERS.items()
     ]
-    return with_labels(impressions, *logs)

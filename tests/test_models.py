@@ -1,5 +1,6 @@
 """Exact fits against NumPy on all rows; free-form models by their accuracy on held-out rows."""
 
+import duckdb
 import numpy as np
 import pandas as pd
 import pytest
@@ -13,6 +14,7 @@ from shelfrank.models.categories import predict_categories
 from shelfrank.models.clicks import predict_clicks
 from shelfrank.models.linear import LinearModel, Moments
 from shelfrank.models.quality import predict_quality
+from shelfrank.models.ranker import ranker_terms
 from shelfrank.plans import learning, sql
 from shelfrank.sources.literal import literal_table
 from tests.support import assert_same_rows, rows_of, run_sql
@@ -47,9 +49,21 @@ def ndcg_at_10(rows: pd.DataFrame, scores) -> pd.Series:
     return (dcg(scores) / dcg(rows.relevance)).dropna()
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
-def test_linear_weights_are_the_exact_minimizer(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+def ranker_scores(rows: pd.DataFrame, features: list[str]) -> pd.Series:
+    """The score of every row, from a ranker fitted on the rows that aren't held out."""
+    terms = ", ".join(f"({t})::DOUBLE AS term_{n}" for n, t in enumerate(ranker_terms(features)))
+    values = duckdb.from_df(rows[features]).project(terms).df().set_index(rows.index)
+    fitted = rows.is_test.eq(False).fillna(False) & (rows.query_id % 5 != 0)
+    weights = ridge(values.assign(relevance=rows.relevance)[fitted], list(values.columns))
+    return weights[0] + (values * weights[1:]).sum(axis=1)
+
+
+@pytest.fixture(params=["small_dir", "odd_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+def test_linear_weights_are_the_exact_minimizer(spark, data_dir):
     expected = ridge(training_matrix(data_dir), list(FEATURES))
     model = learning.linear_relevance_model(spark, data_dir)
     numbers, names, weights = zip(*sorted(rows_of(model)))
@@ -69,7 +83,7 @@ def test_a_constant_term_gets_no_weight_and_no_rows_give_no_model(spark, tmp_pat
     assert LinearModel.stored_weights(spark, str(tmp_path)).isEmpty()
 
 
-def test_ablation_matches_separate_fits(spark, small_dir):
+def test_ablation_matches_separate_fits(spark, data_dir):
     dropped_numbers = {
         "none": [],
         "rank": [1, 2],
@@ -79,13 +93,13 @@ def test_ablation_matches_separate_fits(spark, small_dir):
         "term_clicks": [19],
         "search": [23, 24, *range(27, 31)],
     }
-    rows, expected = training_matrix(small_dir), []
+    rows, expected = training_matrix(data_dir), []
     fitted, validation = rows[rows.query_id % 5 != 0], rows[rows.query_id % 5 == 0]
     for group, dropped in dropped_numbers.items():
         kept = [name for number, name in enumerate(FEATURES, 1) if number not in dropped]
         scores = ndcg_at_10(validation, (validation[kept] * ridge(fitted, kept)[1:]).sum(axis=1))
         expected.append((group, len(scores), float(scores.mean())))
-    assert_same_rows(learning.feature_group_ablation(spark, small_dir), expected)
+    assert_same_rows(learning.feature_group_ablation(spark, data_dir), expected)
 
 
 def test_an_experiment_without_training_rows_has_no_score(spark):
@@ -108,20 +122,31 @@ def test_the_ranker_beats_the_shown_order_on_held_out_searches(spark, medium_dir
     ordered = ranked.sort_values(["score", "position"], ascending=[False, True])
     assert (ordered.groupby("query_id").cumcount() + 1 == ordered.new_rank).all()
 
-    matrix = training_matrix(medium_dir)
-    training = ranked.query_id.isin(matrix.query_id)
+    training = ranked.query_id.isin(training_matrix(medium_dir).query_id)
     assert (ranked.held_out == ~training | (ranked.query_id % 5 == 0)).all()
     validation = ranked[training & ranked.held_out]
     shown = ndcg_at_10(validation, -validation.position).mean()
-    learned = ndcg_at_10(validation, validation.score).mean()
-    assert learned > shown + 0.1
+    assert ndcg_at_10(validation, validation.score).mean() > shown + 0.1
+
+
+def test_the_ranker_learns_only_from_rows_that_are_not_held_out(spark, odd_dir):
+    rows = run_sql(odd_dir, MATRIX).df()
+    expected = zip(rows.query_id, rows.position, ranker_scores(rows, list(FEATURES)))
+    ranked = learning.learned_ranker(spark, odd_dir)
+    assert_same_rows(ranked.select("query_id", "position", "score"), expected)
 
-    rows = matrix[matrix.query_id % 5 == 0]
-    popularity = rows.groupby(["item_purchase_count", "item_click_count", "item_view_count"])
-    popular = ndcg_at_10(rows, popularity.ngroup())
-    means = {"shown": shown, "popularity": popular.mean(), "learned": learned}
-    expected = [(ranking, len(popular), float(mean)) for ranking, mean in means.items()]
-    assert_same_rows(learning.ranker_validation_ndcg(spark, medium_dir), expected)
+
+def test_the_ranker_and_its_baselines_are_scored_on_validation_searches(spark, odd_dir):
+    rows = training_matrix(odd_dir)
+    validation = rows[rows.query_id % 5 == 0]
+    counts = ["item_purchase_count", "item_click_count", "item_view_count"]
+    scores = {
+        "shown": ndcg_at_10(validation, -validation.position),
+        "popularity": ndcg_at_10(validation, validation.groupby(counts).ngroup()),
+        "learned": ndcg_at_10(validation, ranker_scores(rows, list(FEATURES))),
+    }
+    expected = [(ranking, len(ndcg), float(ndcg.mean())) for ranking, ndcg in scores.items()]
+    assert_same_rows(learning.ranker_validation_ndcg(spark, odd_dir), expected)
 
 
 def test_trials_tell_a_leaking_feature_from_one_that_adds_nothing(spark, medium_dir):
@@ -134,11 +159,12 @@ def test_trials_tell_a_leaking_feature_from_one_that_adds_nothing(spark, medium_
     assert trials["masked_test_rank"].ndcg_change == pytest.approx(0, abs=0.005)
 
 
-def test_optional_features_are_the_scaled_values_of_their_tables(spark, odd_dir):
+@pytest.fixture
+def scaled_optional_features(odd_dir) -> pd.DataFrame:
     joined = f"""
         SELECT query_id, position, masked_rank,
                times.avg_click_time, avg_view_time, avg_purchase_time,
-               pairs.avg_click_time AS pair_time, has_click, has_view, has_purchase,
+               pairs.avg_click_time AS pair_click_time, has_click, has_view, has_purchase,
                sums.clicked_impressions, viewed_impressions, purchased_impressions,
                searches.clicked_impressions AS search_clicks, popularity
         FROM ({sql.statement("masked_test_rank")})
@@ -150,9 +176,21 @@ def test_optional_features_are_the_scaled_values_of_their_tables(spark, odd_dir)
         JOIN ({sql.statement("term_item_flag_sums")}) sums USING (search_tokens, item_id)
     """
     raw = run_sql(odd_dir, joined).df().set_index(["query_id", "position"]).astype(float)
-    scaled = ((raw - raw.min()) / (raw.max() - raw.min())).fillna(0.0).reset_index()
+    return ((raw - raw.min()) / (raw.max() - raw.min())).fillna(0.0).reset_index()
+
+
+def test_optional_features_are_their_tables_scaled(spark, odd_dir, scaled_optional_features):
     features = optional_features(ParquetTables(spark, odd_dir).log)
-    assert_same_rows(features, scaled.itertuples(index=False))
+    assert_same_rows(features, scaled_optional_features.itertuples(index=False))
+
+
+def test_trials_match_separately_trained_rankers(spark, odd_dir, scaled_optional_features):
+    rows, expected = training_matrix(odd_dir).merge(scaled_optional_features), []
+    for trial, added in {"none": (), **OPTIONAL_FEATURES}.items():
+        ndcg = ndcg_at_10(rows[rows.query_id % 5 == 0], ranker_scores(rows, [*FEATURES, *added]))
+        expected.append((trial, len(ndcg), float(ndcg.mean())))
+    trials = learning.optional_feature_trials(spark, odd_dir)
+    assert_same_rows(trials.select("added_feature", "searches", "mean_ndcg"), expected)
 
 
 def test_click_probabilities_beat_the_overall_rate(spark, medium_dir):

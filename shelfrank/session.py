@@ -7,7 +7,8 @@ from pyspark.sql import SparkSession
 SQL_DEFAULTS = {
     # Split a hot join key even where that costs one more shuffle further on.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The rows of a hot key compress so well that the default lets millions go to one task.
+    # The rows of a hot key compress so well that the defaults let millions go to one task.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Result lists grow twentyfold when expanded, so even small shuffle blocks are worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",

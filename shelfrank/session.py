@@ -23,7 +23,10 @@ SQL_DEFAULTS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. `settings` and options given to spark-submit win over `SQL_DEFAULTS`."""
+    """Start a session, without Spark's web page.
+
+    `settings` win over everything here, and options given to spark-submit over `SQL_DEFAULTS`.
+    """
     startup = {
         "spark.app.name": "shelfrank",
         "spark.ui.enabled": "false",

@@ -29,7 +29,8 @@ def read_log(spark: SparkSession, folder: str) -> SearchLog:
 def read_table(spark: SparkSession, table: Table, path: str) -> DataFrame:
     """Read one file with the table's types, finding columns by header name and ignoring others.
 
-    Empty and NA fields are null. A missing column or a malformed value stops the job.
+    Empty and NA fields are null. A missing column, a malformed value or a null in a required
+    column stops the job.
     """
     header = spark.read.csv(path, **_dialect(table)).columns
     missing = [field.header for field in table.fields if field.header not in header]
@@ -47,7 +48,7 @@ def read_table(spark: SparkSession, table: Table, path: str) -> DataFrame:
         mode="FAILFAST",
         **_dialect(table),
     )
-    return rows.select(*(_typed(field, path) for field in table.fields))
+    return rows.select(*(_typed(field, field in table.required, path) for field in table.fields))
 
 
 def write_table(rows: DataFrame, table: Table, folder: str) -> None:
@@ -61,11 +62,16 @@ def write_table(rows: DataFrame, table: Table, folder: str) -> None:
     named.write.csv(f"{folder}/{table.file_name}", mode="overwrite", **_dialect(table))
 
 
-def _typed(field: Field, path: str) -> Column:
+def _typed(field: Field, required: bool, path: str) -> Column:
     text = F.col(f"`{field.header}`")
-    complaint = F.concat(F.lit(f"{path}: {field.header} must be a {field.type}, not "), text)
-    value = F.coalesce(text.try_cast(field.type), F.raise_error(complaint))
-    return F.when(text.isNotNull(), value).alias(field.name)
+    demand = F.lit(f"{path}: {field.header} must be a {field.type}, not ")
+    value = F.coalesce(
+        text.try_cast(field.type),
+        # Some tools write whole numbers as 7.0 in a column that has missing values.
+        F.regexp_replace(text, r"\.0+\z", "").try_cast(field.type),
+        F.raise_error(F.concat(demand, F.coalesce(text, F.lit("missing")))),
+    )
+    return (value if required else F.when(text.isNotNull(), value)).alias(field.name)
 
 
 def _dialect(table: Table) -> dict:

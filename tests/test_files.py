@@ -69,7 +69,13 @@ def test_missing_files_and_columns_are_named(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "line, message", [("1;2;3x", "itemId must be a bigint, not 3x"), ("1;2", "MALFORMED_RECORD")]
+    "line, message",
+    [
+        ("1;2;3x", "itemId must be a bigint, not 3x"),
+        ("1;2;3.5", "itemId must be a bigint, not 3.5"),
+        ("NA;2;3", "queryId must be a bigint, not missing"),
+        ("1;2", "MALFORMED_RECORD"),
+    ],
 )
 def test_a_malformed_line_stops_the_job(spark, tmp_path, line, message):
     # Lines broken on purpose, made up for the test.
@@ -81,7 +87,7 @@ def test_a_malformed_line_stops_the_job(spark, tmp_path, line, message):
 
 def test_files_written_by_other_tools_are_understood(spark, tmp_path):
     path = tmp_path / "quality.csv"
-    path.write_text('"queryId",qndcg,\n1,nan,0\n2,NaN,1\n\n3,1e-05,2\n', encoding="utf-8-sig")
+    path.write_text('"queryId",qndcg,\n1,nan,0\n2,NaN,1\n\n3.0,1e-05,2\n', encoding="utf-8-sig")
     expected = [(1, float("nan")), (2, float("nan")), (3, 0.00001)]
     assert_same_rows(read_table(spark, QUALITY, str(path)), expected)
 

@@ -9,8 +9,18 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from shelfrank import InputError, apply_scores, build_dataset, read_log, write_dataset
+from shelfrank import (
+    FEATURES,
+    InputError,
+    ParquetTables,
+    apply_scores,
+    build_dataset,
+    build_features,
+    read_log,
+    write_dataset,
+)
 from shelfrank.cli import main
+from shelfrank.features.optional import optional_features
 from shelfrank.plans import analysis, datasets, sql
 from shelfrank.schema import CLICKS, PRODUCTS, QUALITY, SEARCHES, TABLES
 from shelfrank.sources.delimited import read_table, write_table
@@ -128,6 +138,15 @@ def test_export_is_sorted_aligned_and_keeps_searches_whole(
         assert ids[0] == "queryId,itemId" and len(ids) == len(part) + 1
 
 
+def test_optional_features_can_be_exported_after_the_standard_ones(spark, odd_dir, tmp_path):
+    log = ParquetTables(spark, odd_dir).log
+    matrix = build_features(log).join(optional_features(log), ["query_id", "position"])
+    write_dataset(matrix, str(tmp_path), [*FEATURES, "has_click"])
+    endings = read_dataset(spark, str(tmp_path)).selectExpr("query_id", "right(line, 10)")
+    flags = rows_of(matrix.where("is_test IS NOT NULL").select("query_id", "has_click"))
+    assert_same_rows(endings, [(query_id, f" 31:{flag:.4f}") for query_id, flag in flags])
+
+
 def test_export_of_nothing_is_three_empty_outputs(spark, empty_dir, tmp_path):
     assert datasets.export_ranking_dataset(spark, empty_dir, str(tmp_path)).isEmpty()
     assert {"train", "test", "test_ids"} <= {path.name for path in tmp_path.iterdir()}

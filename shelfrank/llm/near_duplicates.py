@@ -173,7 +173,7 @@ def _verified_links(
 
 def _span(settings: NearDuplicateSettings, cell: pa.Table) -> list[list[int]]:
     """Verified links that join all the cell's classes that any link would join."""
-    ids, classes = cell["doc_id"].to_pylist(), np.array(cell["class_id"])
+    ids, classes = cell["doc_id"].to_pylist(), cell["class_id"].to_numpy().copy()
     texts, width = strings(cell["text"]), settings.shingle_words
     groups = (texts[first : first + 64] for first in range(0, len(texts), 64))
     bags = [bag for group in groups for bag in probminhash.shingle_bags(group, width)]

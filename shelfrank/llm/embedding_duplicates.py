@@ -267,9 +267,12 @@ def _audit(vectors: DataFrame, counts: DataFrame, settings: GraphSettings) -> fl
     totals = vectors.mapInArrow(count_links, "place bigint, links bigint").groupBy("place")
     totals = totals.agg(F.sum("links").alias("links")).toArrow()
     audited = audited.take(totals["place"])
-    true = totals["links"].to_numpy() - audited["copies"].to_numpy()
-    found = audited["links"].fill_null(0).to_numpy()
-    return float(np.mean(found[true > 0] / true[true > 0])) if (true > 0).any() else 1.0
+    copies, found = audited["copies"].to_numpy(), audited["links"].fill_null(0).to_numpy()
+    true = totals["links"].to_numpy() - copies
+    linked = true > 0
+    if not linked.any():
+        return 1.0
+    return float(np.average(found[linked] / true[linked], weights=copies[linked]))
 
 
 def _by_length(vectors: pa.Array | pa.ChunkedArray) -> dict[int, tuple[np.ndarray, np.ndarray]]:

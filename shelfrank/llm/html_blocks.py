@@ -39,6 +39,7 @@ _MARKUP = re.compile(
 )
 _NAME = re.compile(r"/?([^\s/]+)")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 # What the markup around a block says about it, as bits.
@@ -53,6 +54,12 @@ class Block(NamedTuple):
     marks: int
 
 
+class _Element(NamedTuple):
+    name: str
+    slot: int
+    marks: int
+
+
 class _Tag(NamedTuple):
     name: str
     opens: bool
@@ -66,55 +73,56 @@ def page_blocks(page: str) -> list[Block]:
     """The blocks in page order, with references decoded and white space turned into one space."""
     parts = _MARKUP.split(page)
     blocks, pieces, linked, in_link = [], [parts[0]], 0, False
-    stack, open_names = [("", 0, 0)], Counter()
-    _, slot, marks = stack[-1]
+    stack, open_names = [_Element("", 0, 0)], Counter()
+    block = stack[-1]
 
     for markup, text in zip([*parts[2::3], "br"], [*parts[3::3], ""]):
-        tag = markup and _read_tag(markup)
-        if tag and tag.inline and not tag.marks and not open_names[tag.name]:
-            in_link = tag.opens if tag.name == "a" else in_link
-        elif tag:
-            if pieces:
+        if markup:
+            tag = _read_tag(markup)
+            # Inline elements are only followed if they mark something, as a hidden span does.
+            if not tag.inline or tag.marks or open_names[tag.name]:
+                _follow(tag, stack, open_names)
+            if tag.name == "a" or (tag.closes and not tag.inline):
+                in_link = tag.opens
+            if not tag.inline or block.marks & ~stack[-1].marks:
                 raw = "".join(pieces)
                 if words := _decoded(raw).split():
                     links = LINKS if 2 * linked > len(raw.strip()) else 0
-                    blocks.append(Block(" ".join(words), slot, marks | links))
-                pieces, linked = [], 0
-            _follow(tag, stack, open_names)
-            _, slot, marks = stack[-1]
-            in_link = in_link and not tag.closes
-        if text:
+                    blocks.append(Block(" ".join(words), block.slot, block.marks | links))
+                pieces, linked, block = [], 0, stack[-1]
+        if text and stack[-1].marks == block.marks:
             pieces.append(text)
             linked += len(text) * in_link
     return blocks
 
 
-def _follow(tag: _Tag, stack: list[tuple[str, int, int]], open_names: Counter) -> None:
-    """Bring the stack of open elements, each with its slot and marks, past the tag."""
+def _follow(tag: _Tag, stack: list[_Element], open_names: Counter) -> None:
+    """Bring the stack of open elements past the tag."""
     if tag.closes and open_names[tag.name]:
         name = None
         while name != tag.name:
-            name = stack.pop()[0]
+            name = stack.pop().name
             open_names[name] -= 1
     elif tag.opens:
         ended = _IMPLIED_ENDS.get(tag.name, ())
-        while stack[-1][0] in ended or (stack[-1][0] == "p" and not tag.inline):
-            open_names[stack.pop()[0]] -= 1
+        while stack[-1].name in ended or (stack[-1].name == "p" and not tag.inline):
+            open_names[stack.pop().name] -= 1
         _, slot, marks = stack[-1]
         if tag.name == "header" and not marks & (ARTICLE | MAIN):
             marks |= ASIDE
-        stack.append((tag.name, zlib.crc32(tag.identity, slot), marks | tag.marks))
+        if tag.marks & MAIN:
+            marks &= ARTICLE
+        stack.append(_Element(tag.name, zlib.crc32(tag.identity, slot), marks | tag.marks))
         open_names[tag.name] += 1
 
 
 @lru_cache(maxsize=4096)
 def _read_tag(markup: str) -> _Tag:
-    markup = markup.lower()
     head = _NAME.match(markup)
-    name, closes = head[1], markup.startswith("/")
+    name, closes = head[1].lower(), markup.startswith("/")
     opens = not closes and name not in _VOID and not (name == "svg" and markup.endswith("/"))
     found = _ATTRIBUTE.findall(markup, head.end()) if opens and name not in ("html", "body") else []
-    attributes = {key: "".join(values) for key, *values in found}
+    attributes = {key.lower(): _HUMP.sub("-", "".join(values)).lower() for key, *values in found}
     names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
     role = attributes.get("role")
 

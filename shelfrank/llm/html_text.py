@@ -2,11 +2,13 @@
 
 The token streams of a host's pages are concatenated, and a suffix array gives each block its
 spread: the number of distinct pages that share the long substrings covering it. A block is
-boilerplate if it is spread at least twice as far as its page's own text, so that copies of an
-article don't erase each other, and if it either
+boilerplate if it is
 
-- is on nearly all of the host's pages, or
-- fills a slot of the template that holds mostly repeats, as rotating adverts do.
+- on nearly all of the host's pages, and on at least twice as many as its page's own text, or
+- a repeat in a slot of the template that holds mostly repeats even on pages whose own text is
+  unique, as rotating adverts are.
+
+So copies of an article don't erase each other, and a paragraph that a few articles share stays.
 
 Repeats can't reveal what differs on every page, such as reader comments, nor anything on a host
 with one page. For that the markup is heeded too: see `html_blocks`.
@@ -84,12 +86,13 @@ def _packed_blocks(pages: list[str]) -> list[list[bytes]]:
 
 
 def _standings(blocks: list[Block]) -> list[int]:
-    """The article is the first of these that has text. Some sites wrap whole pages in a form."""
+    """The article is the first of these that has text. A whole page may lie in a form or aside."""
     choices = [
         (ARTICLE, ASIDE | FORM),
         (MAIN, ASIDE | FORM),
         (ARTICLE, ASIDE),
         (0, ASIDE | FORM | LINKS),
+        (ARTICLE, FORM),
     ]
     for wanted, unwanted in choices:
         chosen = [block.marks & (wanted | unwanted) == wanted for block in blocks]
@@ -146,7 +149,6 @@ def _boilerplate(
     standings: np.ndarray,
 ) -> np.ndarray:
     slots, page_count = np.unique_inverse(slots).inverse_indices, pages[-1] + 1
-    template_slots = 2 * np.bincount(slots, lengths * (spread > 1)) > np.bincount(slots, lengths)
 
     # A page's own text is in the slot, of those it uses, where the host has most distinct text.
     variety = np.bincount(slots, lengths / spread)[slots] * (standings != _OUTSIDE)
@@ -157,8 +159,10 @@ def _boilerplate(
     by_spread = np.lexsort((spread, pages))
     totals = np.bincount(pages, weights)
     middles = np.searchsorted(np.cumsum(weights[by_spread]), np.cumsum(totals) - totals / 2)
-    own_spread = spread[by_spread[middles]]
+    own_spread = spread[by_spread[middles]][pages]
 
     sitewide = spread >= max(_SITEWIDE_PAGES, _SITEWIDE_SHARE * np.count_nonzero(totals))
-    rotating = template_slots[slots] & ~in_body & (standings != _DECLARED)
-    return (spread >= 2 * own_spread[pages]) & (sitewide | rotating)
+    witnessed = lengths * (own_spread == 1)
+    template_slots = 2 * np.bincount(slots, witnessed * (spread > 1)) > np.bincount(slots, witnessed)
+    rotating = template_slots[slots] & (spread > 1) & ~in_body & (standings != _DECLARED)
+    return rotating | (sitewide & (spread >= 2 * own_spread))

@@ -36,15 +36,19 @@ def add_columns(
     added = StructType.fromDDL(ddl)
     types = to_arrow_schema(added).types
     kept = df.drop(*added.names)
+    # Columns travel under their numbers, since Arrow functions can't take names with dots.
+    place = str(kept.columns.index(source))
+    numbered = kept.toDF(*map(str, range(len(kept.columns))))
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in _slices(batch, source, slice_bytes):
-                values = zip(compute(rows[source]), types, strict=True)
+            for rows in _slices(batch, place, slice_bytes):
+                values = zip(compute(rows[place]), types, strict=True)
                 columns = [*rows.columns, *(_as_arrow(value, kind) for value, kind in values)]
                 yield pa.RecordBatch.from_arrays(columns, [*rows.schema.names, *added.names])
 
-    return kept.mapInArrow(extend, StructType([*kept.schema, *added]))
+    extended = numbered.mapInArrow(extend, StructType([*numbered.schema, *added]))
+    return extended.toDF(*kept.columns, *added.names)
 
 
 def add_text_columns(

@@ -14,18 +14,27 @@ import numpy as np
 
 from shelfrank.llm.support.arrays import GOLDEN, mix, offsets
 
+_INVERSE = pow(GOLDEN, -1, 1 << 64)
+
 
 @dataclass(frozen=True)
 class Words:
     """Words are numbered through all texts; those of text `t` are `bounds[t]:bounds[t + 1]`."""
 
-    hashes: np.ndarray
     bounds: np.ndarray
     _starts: np.ndarray
     _ends: np.ndarray
     _text_starts: np.ndarray
     _folded: np.ndarray
 
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        return self._hashes_up_to(self._ends)
+
+    def stems(self, letters: int) -> np.ndarray:
+        """A hash of each word's first letters, unlike that of any whole word."""
+        return self._hashes_up_to(np.minimum(self._starts + letters, self._ends)) + letters
+
     @cached_property
     def text_of(self) -> np.ndarray:
         """The number of each word's text."""
@@ -47,6 +56,15 @@ class Words:
         base, origin = self.bounds[text], self._text_starts[text]
         return int(self._starts[base + first] - origin), int(self._ends[base + stop - 1] - origin)
 
+    @cached_property
+    def _sums(self) -> np.ndarray:
+        return np.cumsum(self._folded * _powers(GOLDEN, len(self._folded)))
+
+    def _hashes_up_to(self, ends: np.ndarray) -> np.ndarray:
+        """A difference of prefix sums is a word's polynomial hash, shifted by its position."""
+        shifted = self._sums.take(ends - 1) - self._sums.take(self._starts - 1)
+        return mix(shifted * _powers(_INVERSE, len(self._folded)).take(self._starts))
+
 
 def code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The texts in a row, with a space before, between and after them, and where each begins."""
@@ -60,12 +78,7 @@ def split_words(texts: Sequence[str]) -> Words:
     inside = folded != 0
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     starts, ends = edges[::2], edges[1::2]
-
-    # A difference of prefix sums is a word's polynomial hash, shifted by the word's position.
-    powers, inverses = _powers(max(len(points).bit_length(), 19))
-    sums = np.cumsum(folded * powers[: len(points)])
-    hashes = mix((sums.take(ends - 1) - sums.take(starts - 1)) * inverses.take(starts))
-    return Words(hashes, np.searchsorted(starts, text_starts), starts, ends, text_starts, folded)
+    return Words(np.searchsorted(starts, text_starts), starts, ends, text_starts, folded)
 
 
 @cache
@@ -76,7 +89,10 @@ def _folding() -> np.ndarray:
     return np.fromiter(folded, np.uint32)
 
 
-@lru_cache(maxsize=1)
-def _powers(bits: int) -> list[np.ndarray]:
-    bases = (GOLDEN, pow(GOLDEN, -1, 1 << 64))
-    return [np.cumprod(np.full(1 << bits, base, np.uint64)) for base in bases]
+def _powers(base: int, count: int) -> np.ndarray:
+    return _power_table(base, max(count.bit_length(), 19))[:count]
+
+
+@lru_cache(maxsize=4)
+def _power_table(base: int, bits: int) -> np.ndarray:
+    return np.cumprod(np.full(1 << bits, base, np.uint64))

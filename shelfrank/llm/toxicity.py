@@ -1,7 +1,8 @@
-"""Toxicity: an ordinal regression from the words of a text to its expected severity.
+"""Toxicity: an ordinal regression from the terms of a text to its expected severity.
 
-Fitting reads a bounded sample of graded documents. Spark counts its words and picks those that go
-with toxicity; only their sparse counts are collected. Scoring reads every word of every text.
+Terms are words and their first few letters, which stand for all of a word's forms. Fitting reads a
+bounded sample of graded documents. Spark counts its terms and picks those that go with toxicity;
+only their sparse counts are collected. Scoring reads every word of every text.
 """
 
 from dataclasses import dataclass
@@ -17,18 +18,20 @@ from shelfrank.llm.ordinal import SparseMatrix, chances_above, fit_ordinal
 from shelfrank.llm.support.arrays import InvertedIndex, offsets
 from shelfrank.llm.support.batches import add_text_columns, list_array
 from shelfrank.llm.support.tables import labelled_sample
-from shelfrank.llm.support.words import split_words
+from shelfrank.llm.support.words import Words, split_words
 from shelfrank.storage.scratch import materialize
 
-# The likelihood-ratio statistic that a word unrelated to the grades exceeds once in 20,000 times.
+# The likelihood-ratio statistic that a term unrelated to the grades exceeds once in 20,000 times.
 _MIN_EVIDENCE = 15.0
+_STEM_LETTERS = (4, 6)
+_COUNTS_DDL = "terms array<int>, counts array<int>"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight for each hashed word, and a threshold between each two consecutive grades."""
+    """A weight for each hashed term, and a threshold between each two consecutive grades."""
 
-    words: np.ndarray
+    terms: np.ndarray
     weights: np.ndarray
     thresholds: np.ndarray
     grades: np.ndarray
@@ -40,13 +43,13 @@ def fit_toxicity(
     grade: str,
     refine: bool = False,
     sample_size: int = 20_000,
-    max_words: int = 2048,
+    max_terms: int = 2048,
 ) -> ToxicityModel:
     """Fit on at most `sample_size` of the `docs` that `labels` grades: 0 is clean, more is worse.
 
-    The features are the log counts of the `max_words` words that best tell toxic from clean.
-    Where the labels only flag documents, `refine` gives the flagged ones three grades: 1 if they
-    hold no word that a first fit finds toxic, otherwise 2, or 3 if they hold more than the median.
+    The features are the log counts of the `max_terms` terms that best tell toxic from clean.
+    Where the labels only flag documents, `refine` first grades the flagged ones 1, 2 or 3: by
+    thirds of the abuse that a fit to the flags finds in them.
 
     Null ids and grades are left out, a negative grade counts as 0, and equal texts count once,
     with their highest grade. With a single grade in the sample, the model always gives that
@@ -57,24 +60,23 @@ def fit_toxicity(
         .groupBy("text")
         .agg(F.greatest(F.max("label"), F.lit(0)).alias("grade"), F.min("doc_id").alias("doc_id"))
     )
-    words = _telling_words(sample, max_words)
-    counted = add_text_columns(sample, partial(_listed_counts, words), _COUNTS_DDL)
+    terms = _telling_terms(sample, max_terms)
+    counted = add_text_columns(sample, partial(_listed_counts, InvertedIndex(terms)), _COUNTS_DDL)
     table = counted.drop("text").toArrow().sort_by("doc_id")
-    rows = np.repeat(np.arange(len(table)), pc.list_value_length(table["words"]).to_numpy())
-    columns, counts = (pc.list_flatten(table[name]).to_numpy() for name in ("words", "counts"))
-    features = SparseMatrix(rows, columns, _damped(counts), (len(table), len(words)))
+    rows = np.repeat(np.arange(len(table)), pc.list_value_length(table["terms"]).to_numpy())
+    columns, counts = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "counts"))
+    features = SparseMatrix(rows, columns, _damped(counts), (len(table), len(terms)))
 
     given = table["grade"].to_numpy()
     grades, levels = np.unique(given, return_inverse=True)
     weights, thresholds = fit_ordinal(features, levels)
-    if refine and (weights > 1).any():
-        abuse = np.bincount(rows, counts * (weights > 1)[columns], len(table))
-        usual = np.median(abuse[(given > 0) & (abuse > 0)])
-        refined = (given > 0) * (1 + (abuse > 0) + (abuse > usual))
-        grades, levels = np.unique(refined, return_inverse=True)
+    if refine and weights.any():
+        abuse, flagged = features @ weights, given > 0
+        thirds = np.searchsorted(np.quantile(abuse[flagged], [1 / 3, 2 / 3]), abuse)
+        grades, levels = np.unique(flagged * (1 + thirds), return_inverse=True)
         weights, thresholds = fit_ordinal(features, levels)
     used = weights > 0
-    return ToxicityModel(words[used], weights[used], thresholds, grades if len(grades) else [0])
+    return ToxicityModel(terms[used], weights[used], thresholds, grades if len(grades) else [0])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, cutoff: float = 0.5) -> DataFrame:
@@ -85,11 +87,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, cutoff: float = 0.5) -
     Texts of any length are read whole, and every row is scored on its own, whatever its id. An
     empty table gives an empty result. Columns of the four names are replaced.
     """
-    index, grades = InvertedIndex(model.words), np.asarray(model.grades)
+    index, grades = InvertedIndex(model.terms), np.asarray(model.grades)
 
     def score(texts: list[str]) -> list[np.ndarray]:
-        rows, columns, counts = _word_counts(index, texts)
-        features = SparseMatrix(rows, columns, _damped(counts), (len(texts), len(model.words)))
+        rows, columns, counts = _term_counts(index, texts)
+        features = SparseMatrix(rows, columns, _damped(counts), (len(texts), len(model.terms)))
         above = chances_above(features @ model.weights, model.thresholds)
         chance = np.ones(len(texts)) if grades[0] > 0 else above[:, :1].sum(axis=1)
         severity = grades[0] + above @ np.diff(grades)
@@ -99,8 +101,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, cutoff: float = 0.5) -
     return add_text_columns(docs, score, ddl)
 
 
-def _telling_words(sample: DataFrame, limit: int) -> np.ndarray:
-    """The hashes of the words whose documents are most surely more toxic than the average."""
+def _telling_terms(sample: DataFrame, limit: int) -> np.ndarray:
+    """The hashes of the terms whose documents are most surely more toxic than the average."""
     rate = sample.agg(F.avg((F.col("grade") > 0).cast("int"))).first()[0]
     if rate in (None, 0, 1):
         return np.empty(0, np.uint64)
@@ -109,36 +111,40 @@ def _telling_words(sample: DataFrame, limit: int) -> np.ndarray:
         f" + coalesce((n - toxic) * ln((n - toxic) / (n * {1 - rate}D)), 0))"
     )
     best = (
-        add_text_columns(sample, _distinct_words, "words array<bigint>")
-        .select("grade", F.explode("words").alias("word"))
-        .groupBy("word")
+        add_text_columns(sample, _distinct_terms, "terms array<bigint>")
+        .select("grade", F.explode("terms").alias("term"))
+        .groupBy("term")
         .agg(F.count("*").alias("n"), F.count_if(F.col("grade") > 0).alias("toxic"))
         .where((F.col("toxic") > rate * F.col("n")) & (evidence >= _MIN_EVIDENCE))
-        .orderBy(evidence.desc(), "word")
+        .orderBy(evidence.desc(), "term")
         .limit(limit)
     )
-    return best.toArrow()["word"].to_numpy().view(np.uint64)
+    return best.toArrow()["term"].to_numpy().view(np.uint64)
 
 
-def _distinct_words(texts: list[str]) -> list[pa.Array]:
-    words = split_words(texts)
-    distinct = [np.unique_counts(words.of_text(text)).values for text in range(len(texts))]
-    return [list_array(np.concatenate(distinct).view(np.int64), offsets([len(d) for d in distinct]))]
+def _terms(words: Words) -> np.ndarray:
+    """A row of hashes for each word: its own, and those of its stems."""
+    return np.column_stack([words.hashes, *map(words.stems, _STEM_LETTERS)])
 
 
-def _word_counts(index: InvertedIndex, texts: list[str]) -> tuple[np.ndarray, ...]:
-    """By text: the text's number, the number of an indexed word in it, and how often it occurs."""
+def _distinct_terms(texts: list[str]) -> list[pa.Array]:
     words = split_words(texts)
-    places, entries = index.find(words.hashes)
-    cells, counts = np.unique_counts((words.text_of[places] << 32) | entries)
-    return cells >> 32, cells & 0xFFFFFFFF, counts
+    by_text = np.split(_terms(words).view(np.int64), words.bounds[1:-1])
+    distinct = [np.unique_counts(terms).values for terms in by_text]
+    return [list_array(np.concatenate(distinct), offsets([len(terms) for terms in distinct]))]
 
 
-_COUNTS_DDL = "words array<int>, counts array<int>"
+def _term_counts(index: InvertedIndex, texts: list[str]) -> tuple[np.ndarray, ...]:
+    """By text: the text's number, the number of an indexed term in it, and how often it occurs."""
+    words = split_words(texts)
+    terms = _terms(words)
+    places, entries = index.find(terms.ravel())
+    cells, counts = np.unique_counts((words.text_of[places // terms.shape[1]] << 32) | entries)
+    return cells >> 32, cells & 0xFFFFFFFF, counts
 
 
-def _listed_counts(words: np.ndarray, texts: list[str]) -> list[pa.Array]:
-    rows, columns, counts = _word_counts(InvertedIndex(words), texts)
+def _listed_counts(index: InvertedIndex, texts: list[str]) -> list[pa.Array]:
+    rows, columns, counts = _term_counts(index, texts)
     bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
     return [list_array(columns, bounds), list_array(counts, bounds)]
 

@@ -133,12 +133,17 @@ def _encode(vocabulary: Broadcast, pattern: str, texts: list[str]) -> list[pa.Ar
 
 
 def _encode_pieces(pieces: pa.StringArray, vocabulary: Vocabulary) -> pa.ListArray:
-    """The ids of each piece. Pieces of about the same length are merged together."""
+    """The ids of each piece. Those that aren't one token are merged together, by their length."""
     lengths = pc.binary_length(pieces).to_numpy()
     bounds = offsets(lengths)
     ids = vocabulary.byte_ids[np.frombuffer(pieces.buffers()[2], np.uint8)[: bounds[-1]]]
-    widths = 1 << np.frexp(lengths)[1]
-    for width in np.unique(widths[lengths > 0]):
+    own_ids = pc.index_in(pieces.cast(pa.binary()), vocabulary.tokens).fill_null(-1).to_numpy()
+    whole = own_ids >= 0
+    ids[np.repeat(whole, lengths)] = _PADDING
+    ids[bounds[:-1][whole]] = own_ids[whole]
+
+    widths = np.where(whole, 0, 1 << np.frexp(lengths)[1])
+    for width in np.unique(widths[widths > 1]):
         chosen = widths == width
         filled = np.arange(width) < lengths[chosen, None]
         places = ranges(bounds[:-1][chosen], lengths[chosen])

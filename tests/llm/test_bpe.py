@@ -33,8 +33,8 @@ def assert_round_trip(spark, vocabulary: bpe.Vocabulary, rows: list[tuple]) -> N
 
 def test_awkward_texts_are_encoded_as_the_library_does(spark, vocabulary):
     rng = random.Random(0)
-    bits = [*" \t\r\n\x00\x1c\x85\xa0 ​　﻿'.!_07²٣aZß中"]
-    bits += ["'s", "'LL", "'re", "  ", "the", "é", "\U0001f45f", "<|endoftext|>", "aaa"]
+    bits = [*" \t\r\n\x00\x1c\x85\xa0 \u200b\u3000\ufeff'.!_07\xb2\u0663aZ\xdf\u4e2d"]
+    bits += ["'s", "'LL", "'re", "  ", "the", "\xe9", "\U0001f45f", "<|endoftext|>", "aaa"]
     texts = ["".join(rng.choices(bits, k=rng.randint(1, 30))) for _ in range(1500)]
     texts += [symbol * length for symbol in "a =0é" for length in (2, 3, 7, 8, 9, 63, 64, 2001)]
     texts.append(prose(1, 1000).replace(" ", ""))
@@ -58,7 +58,8 @@ def test_any_order_of_ranks_is_followed(spark, tmp_path):
 
 
 def test_lists_that_spell_nothing_decode_to_null(spark, vocabulary):
-    lists = [(None, None), ([], b""), ([64, 65], b"ab"), ([64, None], None), ([-1], None), ([10**6], None)]
+    lists = [([], b""), ([64, 65], b"ab")]
+    lists += [(ids, None) for ids in (None, [64, None], [-1], [10**6])]
     rows = literal_table(spark, lists, "token_ids array<bigint>, decoded binary")
     assert_same_rows(bpe.decode(rows, vocabulary), lists)
 

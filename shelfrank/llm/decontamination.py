@@ -57,7 +57,8 @@ def find_leaks(
     docs = docs.withColumn("leaks", F.array().cast(_LEAKS))
     for number in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), passes) == number).toArrow()
-        index = PieceIndex(part["item_id"].to_pylist(), strings(part["text"]), error_rate, min_words)
+        ids, texts = part["item_id"].to_pylist(), strings(part["text"])
+        index = PieceIndex(ids, texts, error_rate, min_words)
         search = partial(_search, docs.sparkSession.sparkContext.broadcast(index))
         # A pass's findings wait under the name `contaminated`, which no caller's column can keep.
         docs = materialize(docs) if number else docs

@@ -129,8 +129,8 @@ def _search(vectors: DataFrame, settings: GraphSettings) -> DataFrame:
     in_core = F.col("cosine") >= settings.cosine_at(0.5) + 1e-9
     placed = placed.withColumn("core", F.when(in_core, F.col("clusters")[0])).drop("cosine")
     cored = placed.where("core IS NOT NULL")
-    cores = cored.groupBy("core").agg(F.sum("copies").alias("all"), F.min("vec_id").alias("root"))
-    in_cores = lookup(cored, cores, ["core"]).selectExpr("vec_id", "`all` - copies AS links", "root")
+    cores = cored.groupBy("core").agg(F.sum("copies").alias("n"), F.min("vec_id").alias("root"))
+    in_cores = lookup(cored, cores, ["core"]).selectExpr("vec_id", "n - copies AS links", "root")
 
     members = placed.withColumn("cluster", F.explode("clusters"))
     parts = block_count(F.count("*"), settings.shard_size).alias("parts")
@@ -160,12 +160,14 @@ def _visits(groups: DataFrame) -> DataFrame:
     Each two shards of a cluster meet once, and each meets itself, unless they are of one core.
     """
     hosts = groups.selectExpr("cluster", "core AS host_core", "parts AS host_parts")
+    first_host_part = F.expr("if(host_core IS NULL, part, 0)")
+    host, guest = _shard("host_core", "host_part"), _shard("core", "part")
     return (
         groups.join(hosts, "cluster")
         .where("core IS NULL OR core < host_core")
         .withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
-        .withColumn("host_part", F.expr("explode(sequence(nvl2(host_core, 0, part), host_parts - 1))"))
-        .select(_shard("host_core", "host_part").alias("host"), _shard("core", "part").alias("guest"))
+        .withColumn("host_part", F.explode(F.sequence(first_host_part, F.col("host_parts") - 1)))
+        .select(host.alias("host"), guest.alias("guest"))
         .withColumn("shard", F.explode(F.array_distinct(F.array("host", "guest"))))
     )
 
@@ -181,7 +183,8 @@ def _open_shard(shard: pa.Table, settings: GraphSettings) -> tuple:
 
 def _build_shard(settings: GraphSettings, shard: pa.Table) -> list:
     _, ids, points, medoids = _open_shard(shard, settings)
-    graph = pruned_graph.build_graph(points, medoids, settings.degree, settings.beam, settings.alpha)
+    shape = (settings.degree, settings.beam, settings.alpha)
+    graph = pruned_graph.build_graph(points, medoids, *shape)
     return [ids, list_array(ids[graph[graph >= 0]], offsets((graph >= 0).sum(axis=1)))]
 
 

@@ -141,4 +141,4 @@ def _read_tag(markup: str) -> _Tag:
 
 
 def _decoded(text: str) -> str:
-    return html.unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text
+    return html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text

@@ -163,6 +163,6 @@ def _boilerplate(
 
     sitewide = spread >= max(_SITEWIDE_PAGES, _SITEWIDE_SHARE * np.count_nonzero(totals))
     witnessed = lengths * (own_spread == 1)
-    template_slots = 2 * np.bincount(slots, witnessed * (spread > 1)) > np.bincount(slots, witnessed)
+    template_slots = np.bincount(slots, np.where(spread > 1, witnessed, -witnessed)) > 0
     rotating = template_slots[slots] & (spread > 1) & ~in_body & (standings != _DECLARED)
     return rotating | (sitewide & (spread >= 2 * own_spread))

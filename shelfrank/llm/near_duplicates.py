@@ -81,11 +81,14 @@ def near_duplicate_classes(
     if not crowded.isEmpty():
         links = materialize(_verified_links(_blocks(crowded, classes, settings), docs, settings))
         if not links.isEmpty():
-            classes = link_classes(links.union(classes))
-
-    ids = sketches.select("doc_id").distinct()
-    return ids.join(classes, ids["doc_id"] == classes["node"], "left").selectExpr(
-        "doc_id", "coalesce(class_id, doc_id) AS class_id", "doc_id <=> class_id OR node IS NULL AS kept"
+            classes = link_classes(links.union(classes.toDF("source", "target")))
+
+    return (
+        sketches.select("doc_id")
+        .distinct()
+        .join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .withColumn("class_id", F.coalesce("class_id", "doc_id"))
+        .withColumn("kept", F.col("class_id") == F.col("doc_id"))
     )
 
 
@@ -124,9 +127,8 @@ def _neighbourhoods(originals: DataFrame, settings: NearDuplicateSettings) -> Da
         .where("n > 1")
         .drop("n")
     )
-    members = materialize(
-        entries.join(shared, "bucket").groupBy("first", "doc_id").agg(F.max("weight").alias("weight"))
-    )
+    by_member = entries.join(shared, "bucket").groupBy("first", "doc_id")
+    members = materialize(by_member.agg(F.max("weight").alias("weight")))
     slices = block_count(F.sum("weight"), settings.slice_weight).alias("slices")
     return lookup(members, members.groupBy("first").agg(slices), ["first"])
 

@@ -43,7 +43,9 @@ RULES = (
     Rule("hex", r"[0-9a-f]{16,}", base=True),
     Rule("prefixed", r"(?<![\w-])(?:gh[opsur]_|glpat-|xox[abpr]-|[sr]k_live_|AIza)[\w-]{20,}"),
     # A long run that mixes digits with letters of both cases.
-    Rule("opaque", r"(?<![\w+-])(?=[\w+-]{24})(?=[\w+-]*\d)(?=[\w+-]*[a-z])(?=[\w+-]*[A-Z])[\w+-]+"),
+    Rule(
+        "opaque", r"(?<![\w+-])(?=[\w+-]{24})(?=[\w+-]*\d)(?=[\w+-]*[a-z])(?=[\w+-]*[A-Z])[\w+-]+"
+    ),
 )
 
 _SPANS = (

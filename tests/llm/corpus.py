@@ -35,7 +35,7 @@ def words_of(text: str | None) -> list[str]:
 
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     """From (doc_id, text) or (doc_id, text, source), spread over a few partitions."""
-    full = [(n, text, None, *(source or [None]), text and len(text) or 0) for n, text, *source in rows]
+    full = [(n, text, None, *(source or [None]), len(text or "")) for n, text, *source in rows]
     return literal_table(spark, full, DOCUMENTS_DDL).repartition(2)
 
 

@@ -16,7 +16,8 @@ __all__ = ["losing_shuffles"]
 CLEAN = [(n, prose(100 + n)) for n in range(60)]
 TOXIC = [(n, f"{prose(100 + n)} you vile vermin") for n in range(60, 80)]
 COPIES = [(80, CLEAN[0][1]), (81, f"{CLEAN[1][1]} edited")]
-LEAK, SECRET = (82, f"{prose(7)} {prose(8, 20).upper()}"), (83, "my token = 'made-up-4-the-test' ok")
+LEAK = (82, f"{prose(7)} {prose(8, 20).upper()}")
+SECRET = (83, "my token = 'made-up-4-the-test' ok")
 SURVIVORS = [*CLEAN, *odd_rows()[1:4], *odd_rows()[5:], (83, "my token = '[SECRET]' ok")]
 
 
@@ -48,9 +49,10 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, corpus_di
     assert_same_rows(docs.select("doc_id", "text", "n_chars", own), expected)
 
 
-def test_the_tokens_spell_the_survivors_though_shuffles_are_lost(spark, corpus_dir, losing_shuffles):
+def test_tokens_spell_the_survivors_though_shuffles_are_lost(spark, corpus_dir, losing_shuffles):
     tokens = bpe.decode(corpus_pipeline.run(spark, corpus_dir), queries.read_vocabulary())
-    result = tokens.selectExpr("doc_id", "string(decoded)", "lossless AND n_tokens = size(token_ids)")
+    consistent = "lossless AND n_tokens = size(token_ids)"
+    result = tokens.selectExpr("doc_id", "string(decoded)", consistent)
     assert_same_rows(result, [(*row, True) for row in SURVIVORS])
 
 

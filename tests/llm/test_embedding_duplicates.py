@@ -68,7 +68,8 @@ def test_a_greedy_search_visits_few_nodes_and_finds_the_nearest():
 def test_links_are_true_and_nearly_all_are_found(spark, fan_out):
     vectors = planted_vectors()
     true_links, true_components = brute_force(vectors)
-    ids, links, components, kept, recall = found(spark, vectors, replace(SMALL_SHARDS, fan_out=fan_out))
+    settings = replace(SMALL_SHARDS, fan_out=fan_out)
+    ids, links, components, kept, recall = found(spark, vectors, settings)
     assert (links <= true_links).all() and links.sum() % 2 == 0
     assert (true_components[components.astype(int)] == true_components).all()
     assert (kept == (ids == components)).all()

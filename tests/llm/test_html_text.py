@@ -22,7 +22,8 @@ PAGES_DDL = "page_id bigint, url string, html string"
 
 def extracted(spark, pages: list[tuple[str, str]], **options) -> list[str]:
     table = literal_table(spark, [(n, *page) for n, page in enumerate(pages)], PAGES_DDL)
-    return [text for _, text in sorted(rows_of(extract_main_text(table, **options)["page_id", "text"]))]
+    texts = extract_main_text(table, **options).select("page_id", "text")
+    return [text for _, text in sorted(rows_of(texts))]
 
 
 def unmarked_page(number: int, paragraphs: list[str]) -> str:
@@ -30,7 +31,8 @@ def unmarked_page(number: int, paragraphs: list[str]) -> str:
     menu = "".join(f"<div>{word}</div>" for word in prose(-1, 6).split())
     body = "".join(f"<p>{paragraph}" for paragraph in [*paragraphs, prose(-2, 12)])
     advert = prose(1000 + number % 5, 10)
-    return f"<div class=a>{menu}</div><div class=b>{advert}</div><div class=c>{body}</div>{prose(-3, 15)}"
+    parts = {"a": menu, "b": advert, "c": body}
+    return "".join(f"<div class={name}>{part}</div>" for name, part in parts.items()) + prose(-3)
 
 
 @settings(deadline=None, database=None)
@@ -74,7 +76,8 @@ def test_blocks_of_broken_html(page, texts):
 def test_markup_removes_what_no_other_page_repeats(spark):
     around = "<header>site</header><nav>menu</nav>{}<aside>more</aside><footer>legal</footer>"
     inside = (
-        "<h1>Title</h1><div class='ad-slot'>buy</div><p>One <a href=x>link</a><span hidden>!</span> here"
+        "<h1>Title</h1><div class='ad-slot'>buy</div>"
+        "<p>One <a href=x>link</a><span hidden>!</span> here"
         "<form>mail</form><p>Two</p><section id=userComments><article>nice</article></section>"
     )
     wrappers = [
@@ -103,9 +106,10 @@ def test_a_large_host_is_shared_by_many_tasks(spark, like_a_cluster):
 
 def test_odd_pages_each_get_a_row(spark):
     long = prose(1, 200_000)
-    rows = [(1, None, None), (2, "junk", ""), (None, "//a.example", f"<p>{long}"), (3, None, "<p>!")]
-    rows += [(4, "//b.example", prose(2))] * 5 + [(5, "//a.example", "<br>"), (6, "//a.example", "?")]
-    pages = with_clashing_columns(literal_table(spark, rows, PAGES_DDL)).withColumn("text", F.lit(1))
+    rows = [(1, None, None), (2, "junk", ""), (3, None, "<p>!")] + [(4, "//b.test", prose(2))] * 5
+    rows += [(None, "//a.test", f"<p>{long}"), (5, "//a.test", "<br>"), (6, "//a.test", "?")]
+    pages = with_clashing_columns(literal_table(spark, rows, PAGES_DDL))
+    pages = pages.withColumn("text", F.lit(1))
     expected = [(n, url, re.sub("<.*?>", "", page or "")) for n, url, page in rows]
     assert_same_rows(extract_main_text(pages).select("page_id", "url", "text"), expected)
     assert extract_main_text(pages.where("false")).isEmpty()
@@ -115,6 +119,6 @@ def test_the_sample_articles_come_out_whole(spark, medium_dir):
     expected = []
     for number, url, page in rows_of(queries.read_table(spark, medium_dir, "pages")):
         blocks = re.split("<.*?>", re.search("(?s)<article>(.*)</article>", page)[1])
-        text = "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
+        text = "\n".join(" ".join(html.unescape(b).split()) for b in blocks if b.strip())
         expected.append((number, url, text, len(text)))
     assert_same_rows([row[:4] for row in rows_of(queries.page_texts(spark, medium_dir))], expected)

@@ -21,7 +21,7 @@ def scan():
 def test_a_shared_stretch_always_gives_a_shared_fingerprint():
     rng = random.Random(0)
     for _ in range(200):
-        a, b, c, d, shared = ("".join(rng.choices("abcdefg", k=GRAM + WINDOW - 1)) for _ in range(5))
+        a, b, c, d, shared = ("".join(rng.choices("abcde", k=GRAM + WINDOW - 1)) for _ in range(5))
         first, second = (winnow(split_words([x + shared + y]))[0] for x, y in ((a, b), (c, d)))
         assert set(first) & set(second)
 

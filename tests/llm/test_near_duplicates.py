@@ -51,7 +51,8 @@ def edited(rng: random.Random, text: str, edits: int) -> str:
 @pytest.fixture(scope="module")
 def weighted_texts() -> list[str]:
     rng = random.Random(0)
-    return [" ".join(rng.choices("abcdefgh", rng.sample(range(1, 40), 8), k=n)) for n in range(1, 60, 5)]
+    weights = {length: rng.sample(range(1, 40), 8) for length in range(1, 60, 5)}
+    return [" ".join(rng.choices("abcdefgh", own, k=length)) for length, own in weights.items()]
 
 
 def test_similarity_and_its_bound_follow_the_definition(weighted_texts):
@@ -91,7 +92,8 @@ def test_classes_equal_those_of_all_pairs(spark, sizes):
     for _ in range(12):
         texts.append(edited(rng, texts[-1], 1))
     rng.shuffle(texts)
-    classes = near_duplicate_classes(documents(spark, enumerate(texts)), NearDuplicateSettings(**sizes))
+    docs = documents(spark, enumerate(texts))
+    classes = near_duplicate_classes(docs, NearDuplicateSettings(**sizes))
     assert_same_rows(classes, brute_force_classes(texts))
 
 
@@ -111,7 +113,8 @@ def test_a_crowd_of_near_copies_is_verified_in_small_cells(spark, monkeypatch):
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
-    extra = [(-5, odd_rows("changed")[-1][1]), (7, "Two words"), (8, "two, WORDS"), (9, "two"), (10, "!")]
+    extra = [(7, "Two words"), (8, "two, WORDS"), (9, "two"), (10, "!")]
+    extra.append((-5, odd_rows("changed")[-1][1]))
     rows = [*odd_rows(), *extra, (None, prose(5)), (11, "b"), (11, "a")]
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(docs)

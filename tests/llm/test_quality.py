@@ -58,7 +58,8 @@ def test_without_labels_every_text_scores_a_half(spark):
 
 def test_held_out_documents_are_told_apart_without_their_labels(spark, medium_dir, tmp_path):
     labels = queries.read_table(spark, medium_dir, "labels")
-    rows, truth = rows_of(queries.quality_votes(spark, medium_dir)), dict(rows_of(labels.drop("toxic")))
+    rows = rows_of(queries.quality_votes(spark, medium_dir))
+    truth = dict(rows_of(labels.select("doc_id", "quality")))
     assert all(held == (zlib.crc32(b"%d" % n) % 5 == 0) for n, held, *_ in rows)
     hits = [predicted == truth[n] for n, held, _, predicted in rows if held and n in truth]
     assert len(hits) > 50 and np.mean(hits) > 0.95

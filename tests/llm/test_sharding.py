@@ -48,7 +48,8 @@ def test_written_shards_hold_the_documents_in_order(spark, tmp_path):
 
 
 def test_the_manifest_describes_every_document(spark, small_dir):
-    texts = dict(rows_of(queries.read_table(spark, small_dir, "documents").select("doc_id", "text")))
+    docs = queries.read_table(spark, small_dir, "documents")
+    texts = dict(rows_of(docs.select("doc_id", "text")))
     sizes = [(number, len(text.encode()) + 16) for number, text in texts.items()]
     expected = [
         (number, size, zlib.crc32(texts[number].encode()), "bytes", shard, slot, None)

@@ -69,4 +69,5 @@ def test_flags_refined_into_grades_find_held_out_toxic_documents(spark, medium_d
     assert list(fitted.grades) == [0, 1, 2, 3]
     truth = labels.where("doc_id % 4 = 0").selectExpr("doc_id", "toxic = 1 AS truth")
     pairs = rows_of(score_toxicity(docs, fitted).join(truth, "doc_id").select("truth", "toxic"))
-    assert pairs.count((False, True)) == 0 and pairs.count((True, True)) > pairs.count((True, False))
+    assert pairs.count((False, True)) == 0
+    assert pairs.count((True, True)) > pairs.count((True, False))

@@ -1,6 +1,6 @@
-"""Item rank statistics that are kept current batch by batch, without rereading earlier searches."""
+"""Item rank statistics that are kept current batch by batch, without redoing earlier searches."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.features.impressions import expand_results, keyword_searches, outside_test
@@ -20,31 +20,45 @@ class ItemRankState:
     """A histogram of each item's rank scores, which merges exactly and gives an exact median.
 
     Every batch stores the merged histogram as a new version, and then the statistics of its items.
-    It counts as applied once those are finished.
+    It counts as applied once the file `applied` lists it, with a fingerprint of its searches.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        self._folder = folder
+        self._list_path = f"{folder}/applied"
         self._histograms = AppendTable(spark, f"{folder}/histograms", _HISTOGRAM_DDL)
         self._history = AppendTable(spark, f"{folder}/history", _HISTORY_DDL)
 
     def applied_batches(self) -> list[str]:
-        return [read_note(self._spark, self._name_path(v)) for v in self._history.versions()]
+        return [entry.split()[0] for entry in self._applied()]
 
     def history(self) -> DataFrame:
         """Per batch and item shown in it, the item's statistics up to and including that batch."""
-        return self._history.read()
+        return self._history.read(range(len(self._applied())))
 
-    def apply(self, batch: str, searches: DataFrame) -> None:
-        """Merge the searches of a batch, unless a batch of that name was applied before."""
-        applied = self.applied_batches()
-        if batch in applied:
-            return
-        version = len(applied)
+    def apply_months(self, searches: DataFrame) -> None:
+        """Bring the state up to the whole log: its undated searches first, then each month.
+
+        Batches that are as they were when applied are skipped. The first that is new, changed or
+        gone, as after late rows, is applied to the version before it, and so are all after it.
+        """
+        searches = outside_test(keyword_searches(searches))
+        checksum = F.bit_xor(F.xxhash64("query_id", "result_items"))
+        fingerprints = searches.groupBy(month_name()).agg(F.count("*"), checksum).collect()
+        batches = sorted(fingerprints, key=lambda batch: (batch[0] != UNDATED, batch[0]))
+        entries, applied = [" ".join(map(str, batch)) for batch in batches], self._applied()
+
+        unchanged = max(n for n in range(len(applied) + 1) if applied[:n] == entries[:n])
+        if unchanged < len(applied):
+            self._record(entries[:unchanged])
+        for version in range(unchanged, len(batches)):
+            month = batches[version][0]
+            self._merge(version, month, searches.where(_in_month(month)))
+            self._record(entries[: version + 1])
 
-        before = self._histograms.read([version - 1] if applied else []).drop("changed")
-        added = outside_test(expand_results(searches)).selectExpr(
+    def _merge(self, version: int, batch: str, searches: DataFrame) -> None:
+        before = self._histograms.read([version - 1] if version else []).drop("changed")
+        added = expand_results(searches).selectExpr(
             "item_id", "rank_score", "1L AS impressions", "true AS changed"
         )
         self._histograms.write(
@@ -57,23 +71,19 @@ class ItemRankState:
         merged = self._histograms.read([version])
         shown_items = merged.where("changed").select("item_id").distinct()
         statistics = rank_statistics(merged.join(shown_items, "item_id", "left_semi"))
-        write_note(self._spark, self._name_path(version), batch)
         self._history.write(version, statistics.withColumn("batch", F.lit(batch)))
 
-    def apply_months(self, searches: DataFrame) -> None:
-        """Apply the undated searches, then each calendar month in order, as one batch each.
+    def _applied(self) -> list[str]:
+        """Only whole lines count, so a stop while the list is written merely repeats some work."""
+        return (read_note(self._spark, self._list_path) or "").split("\n")[:-1]
 
-        A month is applied only once. Give searches that arrive after that to `apply`, as a batch
-        with a name of its own.
-        """
-        searches = outside_test(keyword_searches(searches))
-        months = {row[0] for row in searches.select(month_name()).distinct().collect()}
-        day = F.col("event_date")
-        if UNDATED in months:
-            self.apply(UNDATED, searches.where(day.isNull()))
-        for month in sorted(months - {UNDATED}):
-            first = F.lit(f"{month}-01").cast("date")
-            self.apply(month, searches.where(day.between(first, F.last_day(first))))
-
-    def _name_path(self, version: int) -> str:
-        return f"{self._folder}/batch_names/{version:08d}"
+    def _record(self, entries: list[str]) -> None:
+        write_note(self._spark, self._list_path, "".join(f"{entry}\n" for entry in entries))
+
+
+def _in_month(month: str) -> Column:
+    day = F.col("event_date")
+    if month == UNDATED:
+        return day.isNull()
+    first = F.lit(f"{month}-01").cast("date")
+    return day.between(first, F.last_day(first))

@@ -15,35 +15,43 @@ from shelfrank.storage.files import exists
 from shelfrank.storage.scratch import materialize
 
 
-def read_log(spark: SparkSession, folder: str) -> SearchLog:
-    """Read the seven files of `folder`. They are parsed once, into scratch tables."""
+def read_log(spark: SparkSession, folder: str, line_breaks: bool | None = None) -> SearchLog:
+    """Read the seven files of `folder` with `read_table`, parsing them once into scratch tables."""
     paths = {table: f"{folder}/{table.file_name}" for table in TABLES}
     missing = [table.file_name for table, path in paths.items() if not exists(spark, path)]
     if missing:
         raise InputError(f"{folder} lacks the input files: {', '.join(missing)}")
     # All headers are checked before any file is parsed.
-    tables = concurrently(spark, *(partial(read_table, spark, *entry) for entry in paths.items()))
+    readers = (partial(read_table, spark, *entry, line_breaks) for entry in paths.items())
+    tables = concurrently(spark, *readers)
     return SearchLog(*concurrently(spark, *(partial(materialize, table) for table in tables)))
 
 
-def read_table(spark: SparkSession, table: Table, path: str) -> DataFrame:
+def read_table(
+    spark: SparkSession, table: Table, path: str, line_breaks: bool | None = None
+) -> DataFrame:
     """Read one file with the table's types, finding columns by header name and ignoring others.
 
     Empty and NA fields are null. A missing column, a malformed value or a null in a required
     column stops the job.
+
+    A file with `line_breaks` inside quotes can't be split among tasks. Unless the caller says
+    whether there are any, the file is scanned once to find out.
     """
     header = spark.read.csv(path, **_dialect(table)).columns
     missing = [field.header for field in table.fields if field.header not in header]
     if missing:
         raise InputError(f"{path} must have exactly one column for each of: {', '.join(missing)}")
 
+    if line_breaks is None:
+        line_breaks = _has_quoted_line_break(spark, path, table.separator)
     # Spark binds a schema by position, so cells are read as text and then typed by name.
     rows = spark.read.csv(
         path,
         schema=StructType([StructField(name, StringType()) for name in header]),
         nullValue=MISSING,
         emptyValue=MISSING,
-        multiLine=_has_quoted_line_break(spark, path),
+        multiLine=line_breaks,
         enforceSchema=False,
         mode="FAILFAST",
         **_dialect(table),
@@ -84,7 +92,9 @@ def _dialect(table: Table) -> dict:
     }
 
 
-def _has_quoted_line_break(spark: SparkSession, path: str) -> bool:
-    """Whether a quote is left open at a line end. Only such files need Spark's unsplit reading."""
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
-    return not spark.read.text(path).where(F.bit_get(quotes, F.lit(0)) == 1).isEmpty()
+def _has_quoted_line_break(spark: SparkSession, path: str, separator: str) -> bool:
+    """Whether a line ends inside a quoted field. Only a quote that starts a field opens one."""
+    opened = '"(?:[^"]|"")*+'
+    whole_field = f'(?:{opened}"|(?!"))[^{separator}]*+{separator}'
+    left_open = F.col("value").rlike(rf"\A(?:{whole_field})*+{opened}\z")
+    return not spark.read.text(path).where(F.col("value").contains('"') & left_open).isEmpty()

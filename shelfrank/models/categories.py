@@ -1,4 +1,4 @@
-"""A product's category from its name, by association rules: each token votes for categories."""
+"""A product's category from its name, by association rules: each token votes for a category."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,20 +12,17 @@ from shelfrank.storage.scratch import materialize
 _VOTES_FOR_CERTAINTY = 1_000_000
 
 
-def token_rules(examples: DataFrame, min_confidence: float = 0.02) -> DataFrame:
+def token_rules(examples: DataFrame) -> DataFrame:
     """Rules `token`, `category_id`, `votes`, from examples with `name_tokens` and `category_id`.
 
-    A rule's confidence is the share of the token's examples that have the category. A token that
-    is spread thinly over many categories says nothing about any of them and gives no rule.
+    Every token has one rule: it votes for its commonest category, with the share of its examples
+    that have that category. However thinly a token is spread, it keeps at least one vote.
     """
     token = F.explode(folded_tokens("name_tokens")).alias("token")
     counts = examples.select(token, "category_id").groupBy("token", "category_id").count()
-    totals = counts.groupBy("token").agg(F.sum("count").alias("total"))
-    confidence = F.expr("count / (total + 1)")
-    return (
-        lookup(counts, totals, ["token"])
-        .where(confidence >= min_confidence)
-        .select("token", "category_id", F.floor(confidence * _VOTES_FOR_CERTAINTY).alias("votes"))
+    return counts.groupBy("token").agg(
+        F.expr("min_by(category_id, struct(-count, category_id)) AS category_id"),
+        F.expr(f"ceil({_VOTES_FOR_CERTAINTY} * max(count) / (sum(count) + 1)) AS votes"),
     )
 
 

@@ -1,6 +1,7 @@
 """An exact top-k Jaccard join of token sets that never pairs up all the sets sharing a token."""
 
 import json
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ _SLACK = 1e-9
 # A set of up to this many tokens is short: its subsets, fewer than 2^10, can be listed.
 _SHORT = 10
 
+_SIGNATURE_TOKENS = 3
+
 
 def top_matches(probes: DataFrame, targets: DataFrame, threshold: float, k: int) -> DataFrame:
     """Each probe's `k` most similar targets among those with a Jaccard of at least `threshold`.
@@ -69,50 +72,75 @@ def _subsets(sets: DataFrame, threshold: float) -> DataFrame:
 
 
 def _long_pairs(probes: DataFrame, targets: DataFrame, threshold: float, k: int) -> DataFrame:
-    """Candidate pairs with a long set: similar sets always share one of their rarest tokens.
-
-    This is the filter of Bayardo, Ma and Srikant (2007). Whole sets are compared afterwards.
-    """
+    """The `long_set_candidates`, each with the similarity of its whole sets."""
     large_enough = F.col("size") >= threshold * (_SHORT + 1)
     probes = probes.where(large_enough)
     # Of targets with equal tokens, only the first k can be among anyone's best k.
     targets = _first(targets.where(large_enough), "tokens", ["target"], k, "copy_rank")
+    pairs = long_set_candidates(probes, targets, threshold)
+    pairs = lookup(pairs, probes.selectExpr("probe", "tokens AS probe_tokens"), ["probe"])
+    pairs = lookup(pairs, targets, ["target"])
+    return pairs.select("probe", "target", set_jaccard("probe_tokens", "tokens").alias("jaccard"))
+
+
+def long_set_candidates(probes: DataFrame, targets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs with a long set that share a few of their rarest tokens, as all similar pairs do.
 
+    This extends the prefix filter of Bayardo, Ma and Srikant (2007) from one token to three. A pair
+    meets at the `level` of its larger set, where sizes double from level to level. Tokens are
+    hashed into 2^level classes, and only those of one class are combined, so a set's signatures
+    grow in proportion to its size. Of 2 * classes + 1 shared tokens, three are always in one class.
+    """
+    width = min(_SIGNATURE_TOKENS, ceil(threshold * (_SHORT + 1)))
     all_tokens = union_all([probes, targets]).select(F.explode("tokens").alias("token"))
     frequencies = all_tokens.groupBy("token").agg(F.count("*").alias("frequency"))
-    # A long probe meets all targets, and a short probe only the long ones.
-    kinds_met = F.expr(f"if(probe_size > {_SHORT}, array(true, false), array(true))")
-    probe_tokens = _rarest_tokens(probes, "probe", frequencies, threshold).withColumn(
-        "long_target", F.explode(kinds_met)
-    )
-    target_tokens = _rarest_tokens(targets, "target", frequencies, threshold).withColumn(
-        "long_target", F.col("target_size") > _SHORT
-    )
+    left = _signatures(probes, "probe", frequencies, threshold, width)
+    right = _signatures(targets, "target", frequencies, threshold, width)
+    # A probe at its own level meets all targets there, and a smaller one only those of that level.
+    targets_met = F.expr("if(at_home, array(true, false), array(true))")
+    left = left.withColumn("at_home", F.explode(targets_met))
 
-    most_shared = F.least("probe_rest", "target_rest")
-    pairs = (
-        lookup(target_tokens, probe_tokens, ["token", "long_target"], "inner")
+    most_shared = F.expr("least(probe_reach, target_reach)")
+    return (
+        lookup(right, left, ["signature", "at_home"], "inner")
         .where(most_shared >= threshold * (F.expr("probe_size + target_size") - most_shared))
         .select("probe", "target")
         .distinct()
     )
-    pairs = lookup(pairs, probes.selectExpr("probe", "tokens AS probe_tokens"), ["probe"])
-    pairs = lookup(pairs, targets, ["target"])
-    return pairs.select("probe", "target", set_jaccard("probe_tokens", "tokens").alias("jaccard"))
 
 
-def _rarest_tokens(
-    sets: DataFrame, key: str, frequencies: DataFrame, threshold: float
+def _signatures(
+    sets: DataFrame, key: str, frequencies: DataFrame, threshold: float, width: int
 ) -> DataFrame:
-    """Each token that could be the rarest one that its set shares with a similar set."""
+    """Hashes of `width` tokens that could be among the rarest shared with a similar set.
+
+    `reach` is the most tokens that can be shared if they are.
+    """
+    size, shortest = F.col("size"), (_SHORT + 1) * F.col("classes")
+    levels = F.sequence(F.lit(0), F.ceil(F.log2(size / threshold)).cast("int"))
     rarest_first = Window.partitionBy(key).orderBy("frequency", "token")
-    # This token and the commoner ones: the most that can be shared if no rarer token is.
-    rest = F.col("size") - F.row_number().over(rarest_first) + 1
-    return (
-        lookup(sets.select(key, "size", F.explode("tokens").alias("token")), frequencies, ["token"])
-        .withColumn("rest", rest)
-        .where(F.col("rest") >= threshold * F.col("size"))
-        .selectExpr("token", key, f"size AS {key}_size", f"rest AS {key}_rest")
+    tokens = sets.selectExpr(key, "array_size(tokens) AS size", "explode(tokens) AS token")
+    rows = (
+        lookup(tokens, frequencies, ["token"])
+        .withColumn("place", F.row_number().over(rarest_first))
+        .withColumn("level", F.explode(levels))
+        .withColumn("classes", F.expr("shiftleft(1L, level)"))
+        .where((size < 2 * shortest) & (size >= threshold * shortest))
+        .withColumn("reach", F.expr(f"least(size - place + 1 + {width - 1} * classes, size)"))
+        .where(F.col("reach") >= threshold * F.greatest(size, shortest))
+        .groupBy(key, "size", "classes", F.pmod(F.xxhash64("token"), "classes"))
+        .agg(F.expr("sort_array(collect_list(struct(place, token, reach))) AS later"))
+        .withColumn("signature", F.col("classes"))
+    )
+    for _ in range(width):
+        rows = rows.select("*", F.posexplode("later").alias("index", "entry")).selectExpr(
+            *(key, "size", "classes", "entry.reach"),
+            "xxhash64(signature, entry.token) AS signature",
+            "slice(later, index + 2, size) AS later",
+        )
+    return rows.select(
+        *(key, "signature", (size >= shortest).alias("at_home")),
+        *(F.col(column).alias(f"{key}_{column}") for column in ("size", "reach")),
     )
 
 

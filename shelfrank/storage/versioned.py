@@ -24,6 +24,7 @@ class AppendTable:
     spark: SparkSession
     path: str
     ddl: str
+    partition_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -37,16 +38,16 @@ class AppendTable:
     def write(self, version: int, rows: DataFrame) -> None:
         writer = rows.to(StructType.fromDDL(self.ddl)).write.mode("overwrite")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._folder(version))
+        writer.parquet(self.folder(version), partitionBy=self.partition_by)
 
     def read(self, versions: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given versions, or of all."""
         versions = self.versions() if versions is None else versions
         if not versions:
             return literal_table(self.spark, [], self.ddl)
-        return self.spark.read.schema(self.ddl).parquet(*map(self._folder, versions))
+        return self.spark.read.schema(self.ddl).parquet(*map(self.folder, versions))
 
-    def _folder(self, version: int) -> str:
+    def folder(self, version: int) -> str:
         return f"{self.path}/version={version:08d}"
 
 

@@ -13,7 +13,8 @@ from shelfrank.features.searches import rated_searches, session_statistics
 from shelfrank.features.terms import TERM_ITEM
 from shelfrank.functions.numbers import or_zero
 from shelfrank.operators.joins import union_all
-from shelfrank.storage.versioned import AppendTable, KeyedTable
+from shelfrank.storage.ranged import RangedTable, Ranges
+from shelfrank.storage.versioned import AppendTable
 from shelfrank.streaming.job import StreamJob, upsert_aggregate
 
 
@@ -50,22 +51,28 @@ def daily_item_viewers(views: DataFrame, folder: str) -> StreamJob:
     return upsert_aggregate(totals, day_item, folder)
 
 
-def pair_clicks(clicks: DataFrame, searches: DataFrame, folder: str) -> StreamJob:
-    """Distinct clicks on shown items per search string and item, with `searches` a fixed table."""
+def pair_clicks(
+    clicks: DataFrame, searches: DataFrame, folder: str, ranges: Ranges = Ranges()
+) -> StreamJob:
+    """Distinct clicks on shown items per search string and item, with `searches` a fixed table.
+
+    A micro-batch reads only the ranges of searches that its clicks name, and reads and rewrites
+    only the counts in the ranges of its items.
+    """
     ddl = "search_tokens string, item_id bigint, n_clicks bigint"
-    table = KeyedTable(clicks.sparkSession, f"{folder}/table", ddl, TERM_ITEM)
+    table = RangedTable(clicks.sparkSession, f"{folder}/table", ddl, TERM_ITEM, "item_id", ranges)
 
     def add_clicks(version: int, new_clicks: DataFrame) -> None:
         # Counting before the join leaves one row per item of a search that robots keep clicking.
         counts = new_clicks.groupBy(*QUERY_ITEM).count().persist()
         try:
-            # The stream's state commits only if the whole batch is read, which a join may skip.
-            counts.count()
+            # This reads the whole batch, without which the stream's state wouldn't commit.
+            stored = table.read(version, ranges.touched(counts, "item_id"))
             totals = (
-                clicked_results(counts, searches)
+                clicked_results(counts, searches.where(ranges.covering(counts, "query_id")))
                 .groupBy(*TERM_ITEM)
                 .agg(F.sum("count").alias("added"))
-                .join(table.read(before=version), TERM_ITEM, "left")
+                .join(stored, TERM_ITEM, "left")
                 .withColumn("n_clicks", F.col("added") + or_zero("n_clicks"))
             )
             table.upsert(version, totals)

@@ -1,48 +1,77 @@
 """Relevance labels that stay current while searches and events arrive in any order.
 
 A stream-stream join would have to hold every impression in its state for ever, with all those of a
-hot session and item in one task. Here the state is two Parquet tables instead, the labels and the
-events seen so far. Each micro-batch scans both, and shuffles neither if it is small.
+hot session and item in one task. Here the state is three stored tables instead: the labels, the
+events seen so far, and each search's session. Each lies in ranges of the id that it is looked up
+by, and a micro-batch reads and rewrites only the ranges of the ids that it brings.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.features.attribution import EVENT_OWNERS, events_of, owned_events, with_labels
+from shelfrank.features.attribution import EVENT_OWNERS, owned_events, with_labels
 from shelfrank.features.impressions import expand_results, keyword_searches
-from shelfrank.operators.joins import union_all
-from shelfrank.storage.versioned import AppendTable, KeyedTable
+from shelfrank.operators.joins import lookup, union_all
+from shelfrank.storage.ranged import RangedTable, Ranges
 from shelfrank.streaming.job import StreamJob
 
 _LABELS_DDL = "query_id bigint, position int, item_id bigint, session_id bigint, relevance int"
 _EVENTS_DDL = "owner bigint, item_id bigint, kind string, timeframe bigint"
+_SESSIONS_DDL = "query_id bigint, session_id bigint"
+_EVENT = ["owner", "item_id", "kind"]
+
+# Rows without a session are located by their item, so that they don't all share one range.
+_BY_SESSION, _BY_OWNER = "coalesce(session_id, item_id)", "coalesce(owner, item_id)"
 
 
 def impression_labels(
-    searches: DataFrame, clicks: DataFrame, views: DataFrame, purchases: DataFrame, folder: str
+    searches: DataFrame,
+    clicks: DataFrame,
+    views: DataFrame,
+    purchases: DataFrame,
+    folder: str,
+    ranges: Ranges = Ranges(),
 ) -> StreamJob:
     """The `relevance` of every impression, from four streams."""
-    spark = searches.sparkSession
-    labels = KeyedTable(spark, f"{folder}/table", _LABELS_DDL, keys=["query_id", "position"])
-    events = AppendTable(spark, f"{folder}/events", _EVENTS_DDL)
+
+    def table(name: str, ddl: str, keys: list[str], locator: str) -> RangedTable:
+        return RangedTable(searches.sparkSession, f"{folder}/{name}", ddl, keys, locator, ranges)
+
+    labels = table("table", _LABELS_DDL, ["query_id", "position"], _BY_SESSION)
+    events = table("events", _EVENTS_DDL, _EVENT, _BY_OWNER)
+    sessions = table("sessions", _SESSIONS_DDL, ["query_id"], "query_id")
+
+    def first_labels(new_searches: DataFrame) -> DataFrame:
+        """The events of a new search may have arrived before it."""
+        lists = new_searches.select("query_id", "session_id", "search_tokens", "result_items")
+        shown = expand_results(lists)
+        owners = shown.selectExpr(f"explode(array(query_id, {_BY_SESSION})) AS owner")
+        return with_labels(shown, *_logs(events.read(parts=ranges.touched(owners, "owner"))))
+
+    def labels_near(version: int, new_events: DataFrame) -> DataFrame:
+        """The stored labels in the ranges that the events can reach."""
+        new_clicks, *in_sessions = _logs(new_events)
+        known = sessions.read(version, ranges.touched(new_clicks, "query_id"))
+        located = union_all([lookup(new_clicks, known, ["query_id"], "inner"), *in_sessions])
+        return labels.read(version, ranges.touched(located, _BY_SESSION))
 
     def store(version: int, batch: DataFrame) -> None:
-        new_events = batch.where("kind IS NOT NULL").groupBy("owner", "item_id", "kind")
-        events.write(version, new_events.agg(F.min("timeframe").alias("timeframe")))
-        added = _first_labels(batch.where("kind IS NULL"), events.read())
-        changed = _changed_labels(labels.read(before=version), events.read([version]))
-        labels.upsert(version, union_all([added, changed]))
+        batch.persist()
+        try:
+            new_searches = batch.where("kind IS NULL")
+            by_event = batch.where("kind IS NOT NULL").groupBy(*_EVENT)
+            new_events = by_event.agg(F.min("timeframe").alias("timeframe"))
+            sessions.upsert(version, new_searches)
+            events.upsert(version, new_events)
+            changed = _changed_labels(labels_near(version, new_events), new_events)
+            labels.upsert(version, union_all([first_labels(new_searches), changed]))
+        finally:
+            batch.unpersist()
 
     arrivals = union_all([keyword_searches(searches), owned_events(clicks, views, purchases)])
     return StreamJob(arrivals, folder, labels, store)
 
 
-def _first_labels(new_searches: DataFrame, all_events: DataFrame) -> DataFrame:
-    """Label the impressions of new searches, whose events may have arrived before them."""
-    searches = new_searches.select("query_id", "session_id", "search_tokens", "result_items")
-    return with_labels(expand_results(searches), *events_of(searches, *_logs(all_events)))
-
-
 def _changed_labels(stored: DataFrame, new_events: DataFrame) -> DataFrame:
     """A label only ever moves from 0 to 2 to 1, so a stored one need only meet the new events."""
     undecided = stored.where("relevance != 1").withColumnRenamed("relevance", "stored")

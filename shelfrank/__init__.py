@@ -1,7 +1,8 @@
 """Learning-to-rank datasets from the search logs of a web shop, on Apache Spark."""
 
 from shelfrank.features.matrix import build_features
-from shelfrank.plans.exchange import apply_scores, build_dataset
+from shelfrank.features.point_in_time import point_in_time_features
+from shelfrank.plans.exchange import apply_scores, build_dataset, evaluate_results, export_log
 from shelfrank.schema import FEATURES, InputError, SearchLog
 from shelfrank.session import build_session
 from shelfrank.sources.delimited import read_log
@@ -17,6 +18,9 @@ __all__ = [
     "build_dataset",
     "build_features",
     "build_session",
+    "evaluate_results",
+    "export_log",
+    "point_in_time_features",
     "read_log",
     "write_dataset",
 ]

@@ -3,11 +3,14 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
+from shelfrank.features.optional import OPTIONAL_FEATURES
+from shelfrank.functions.periods import UNDATED
 from shelfrank.plans import analysis, candidates, datasets, ingestion, learning, statistics, streams
-from shelfrank.plans.exchange import apply_scores, build_dataset
+from shelfrank.plans.exchange import apply_scores, build_dataset, evaluate_results
 from shelfrank.schema import InputError
 from shelfrank.session import build_session
 from shelfrank.storage.scratch import store
@@ -42,6 +45,11 @@ def _parser() -> argparse.ArgumentParser:
     dataset.add_argument("input_dir")
     dataset.add_argument("output_dir")
     dataset.add_argument("--fan-out", action="store_true", help="multiply rows by their events")
+    dataset.add_argument(
+        "--line-breaks",
+        action=argparse.BooleanOptionalAction,
+        help="whether quoted fields hold line breaks; saying so saves a scan",
+    )
     dataset.set_defaults(command=_dataset)
 
     rank = commands.add_parser("rank", help="turn a ranker's scores into ranked results")
@@ -50,28 +58,58 @@ def _parser() -> argparse.ArgumentParser:
     rank.add_argument("output_dir")
     rank.set_defaults(command=_rank)
 
+    evaluate = commands.add_parser("evaluate", help="score ranked results against judgments")
+    evaluate.add_argument("ranked")
+    evaluate.add_argument("judgments")
+    evaluate.add_argument("output_dir")
+    evaluate.set_defaults(command=_evaluate)
+
     run = commands.add_parser("run", help="run a job and write its rows to OUTPUT_DIR/result")
     run.add_argument("job", choices=jobs(), metavar="job")
     run.add_argument("data_dir")
     run.add_argument("output_dir")
+    run.add_argument("--days", nargs="+", type=_day, help="rebuild only these days of a store")
     run.set_defaults(command=_run)
 
+    for command in (dataset, run):
+        command.add_argument(
+            "--optional",
+            nargs="+",
+            default=(),
+            choices=OPTIONAL_FEATURES,
+            metavar="FEATURE",
+            help="optional features to export after the 30, of: %(choices)s",
+        )
+
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
     return parser
 
 
+def _day(text: str) -> str:
+    return text if text == UNDATED else date.fromisoformat(text).isoformat()
+
+
 def _dataset(arguments: argparse.Namespace) -> None:
-    build_dataset(build_session(), arguments.input_dir, arguments.output_dir, arguments.fan_out)
+    options = (arguments.fan_out, arguments.optional, arguments.line_breaks)
+    build_dataset(build_session(), arguments.input_dir, arguments.output_dir, *options)
 
 
 def _rank(arguments: argparse.Namespace) -> None:
     apply_scores(build_session(), arguments.scores, arguments.test_ids, arguments.output_dir)
 
 
+def _evaluate(arguments: argparse.Namespace) -> None:
+    evaluate_results(build_session(), arguments.ranked, arguments.judgments, arguments.output_dir)
+
+
 def _run(arguments: argparse.Namespace) -> None:
     job = jobs()[arguments.job]
-    keeps_files = "output_dir" in inspect.signature(job).parameters
-    options = {"output_dir": arguments.output_dir} if keeps_files else {}
+    accepted = inspect.signature(job).parameters
+    options = {name: value for name in ("days", "optional") if (value := getattr(arguments, name))}
+    for name in options.keys() - accepted:
+        raise InputError(f"{arguments.job} takes no --{name}")
+    if "output_dir" in accepted:
+        options["output_dir"] = arguments.output_dir
     store(job(build_session(), arguments.data_dir, **options), arguments.output_dir, "result")
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.evaluation.metrics import mean_ndcg, ndcg_by_search
-from shelfrank.features.attribution import QUERY_ITEM, with_clicks
-from shelfrank.features.impressions import distinct_results, expand_results
+from shelfrank.features.attribution import QUERY_ITEM, clicked_impressions
+from shelfrank.features.impressions import distinct_results
 from shelfrank.features.items import EVENT_COUNTS
 from shelfrank.features.products import catalog, with_name_match
 from shelfrank.operators.joins import lookup
@@ -34,7 +34,7 @@ def compare_single_features(
     """How well the shown order and four raw features would each put the clicked items on top."""
     per_item = catalog(products).join(item_counts.drop("n_clicks"), "item_id", "full")
     with_a_click = searches.join(clicks.select("query_id").distinct(), "query_id", "left_semi")
-    shown = lookup(with_clicks(expand_results(with_a_click), clicks), per_item, ["item_id"])
+    shown = lookup(clicked_impressions(with_a_click, clicks), per_item, ["item_id"])
     orders = {
         "shown": F.asc("position"),
         "views": F.desc("n_views"),

@@ -8,7 +8,7 @@ Logs are aggregated before they are joined, so events never add rows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.features.impressions import keyword_searches
+from shelfrank.features.impressions import expand_results, keyword_searches
 from shelfrank.functions.labels import judgment, relevance
 from shelfrank.functions.results import result_ids
 from shelfrank.operators.expand import repeat_rows
@@ -21,7 +21,7 @@ SESSION_ITEM = ["session_id", "item_id"]
 # The column that ties each kind of event to an impression, besides the item.
 EVENT_OWNERS = {"click": "query_id", "view": "session_id", "purchase": "session_id"}
 
-_FLAGS = {"click": "clicked", "view": "viewed", "purchase": "purchased"}
+EVENT_FLAGS = {"click": "clicked", "view": "viewed", "purchase": "purchased"}
 
 
 def with_clicks(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
@@ -30,6 +30,21 @@ def with_clicks(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
     return _with_flags(impressions.join(summary, QUERY_ITEM, "left"), ["click"])
 
 
+def clicked_impressions(searches: DataFrame, clicks: DataFrame) -> DataFrame:
+    """`expand_results` with the columns of `with_clicks`, without shuffling the impressions.
+
+    Each search meets its clicks, one entry per clicked item, while its list is still one row.
+    """
+    summary = _summarize({"click": clicks}, QUERY_ITEM)
+    entry = F.struct("item_id", F.struct(*summary.drop(*QUERY_ITEM).columns))
+    by_search = summary.groupBy("query_id").agg(
+        F.map_from_entries(F.collect_list(entry)).alias("clicks")
+    )
+    lists = keyword_searches(searches).join(by_search.hint("merge"), "query_id", "left")
+    shown = expand_results(lists).withColumn("clicks", F.try_element_at("clicks", F.col("item_id")))
+    return _with_flags(shown.select("*", "clicks.*").drop("clicks"), ["click"])
+
+
 def with_session_events(
     impressions: DataFrame, views: DataFrame | None = None, purchases: DataFrame | None = None
 ) -> DataFrame:
@@ -43,18 +58,25 @@ def with_session_events(
     return _with_flags(lookup(impressions, summary, SESSION_ITEM), list(logs))
 
 
-def with_judgment(impressions: DataFrame, clicks: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Attribute clicks and purchases, and add the evaluation label `judgment`."""
-    attributed = with_clicks(with_session_events(impressions, purchases=purchases), clicks)
+def judged_impressions(searches: DataFrame, clicks: DataFrame, purchases: DataFrame) -> DataFrame:
+    """The impressions with their clicks, their purchases and the evaluation label `judgment`."""
+    attributed = with_session_events(clicked_impressions(searches, clicks), purchases=purchases)
     return attributed.withColumn("judgment", judgment())
 
 
+def labelled_results(
+    searches: DataFrame, clicks: DataFrame, views: DataFrame, purchases: DataFrame
+) -> DataFrame:
+    """The impressions with all three kinds of events, and the labels `relevance` and `judgment`."""
+    clicked = clicked_impressions(searches, clicks)
+    return _with_labels(with_session_events(clicked, views, purchases))
+
+
 def with_labels(
     impressions: DataFrame, clicks: DataFrame, views: DataFrame, purchases: DataFrame
 ) -> DataFrame:
-    """Attribute all three kinds of events, and add both labels: `relevance` and `judgment`."""
-    attributed = with_clicks(with_session_events(impressions, views, purchases), clicks)
-    return attributed.withColumns({"relevance": relevance(), "judgment": judgment()})
+    """Add the columns of `labelled_results` to impressions that are already expanded."""
+    return _with_labels(with_clicks(with_session_events(impressions, views, purchases), clicks))
 
 
 def events_of(
@@ -133,4 +155,8 @@ def _summarize(logs: dict[str, DataFrame], keys: list[str]) -> DataFrame:
 
 def _with_flags(joined: DataFrame, kinds: list[str]) -> DataFrame:
     counted = joined.fillna(0, [f"n_{kind}s" for kind in kinds])
-    return counted.withColumns({_FLAGS[kind]: F.expr(f"n_{kind}s > 0") for kind in kinds})
+    return counted.withColumns({EVENT_FLAGS[kind]: F.expr(f"n_{kind}s > 0") for kind in kinds})
+
+
+def _with_labels(attributed: DataFrame) -> DataFrame:
+    return attributed.withColumns({"relevance": relevance(), "judgment": judgment()})

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.results import rank_score, result_ids
-from shelfrank.operators.expand import explode_with_position, spread_if_small
+from shelfrank.operators.expand import explode_with_position
 
 
 def keyword_searches(searches: DataFrame) -> DataFrame:
@@ -44,5 +44,4 @@ def distinct_results(searches: DataFrame) -> DataFrame:
 
 
 def _parsed_lists(searches: DataFrame) -> DataFrame:
-    spread = spread_if_small(keyword_searches(searches), "query_id")
-    return spread.withColumn("result_items", result_ids())
+    return keyword_searches(searches).withColumn("result_items", result_ids())

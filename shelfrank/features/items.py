@@ -4,6 +4,8 @@ Each statistic is first aggregated by item and a second key, a user or a rank, s
 a hot item are spread over all tasks.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,15 +40,15 @@ def popularity(views: DataFrame, clicks: DataFrame, purchases: DataFrame) -> Dat
 def rank_histogram(impressions: DataFrame) -> DataFrame:
     """The number of `impressions` per item and rank score, leaving out test searches.
 
-    A score is a ratio of two list positions, so a histogram doesn't grow with the log.
+    A score is a ratio of two list positions, so the longest list bounds an item's histogram.
     """
     by_score = outside_test(impressions).groupBy("item_id", "rank_score")
     return by_score.agg(F.count("*").alias("impressions"))
 
 
-def rank_statistics(histogram: DataFrame) -> DataFrame:
-    """Each item's impressions and the mean, extremes and exact median of its rank scores."""
-    ascending = Window.partitionBy("item_id").orderBy("rank_score")
+def rank_statistics(histogram: DataFrame, keys: Sequence[str] = ("item_id",)) -> DataFrame:
+    """Each key's impressions and the mean, extremes and exact median of its rank scores."""
+    ascending = Window.partitionBy(*keys).orderBy("rank_score")
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     scored = F.expr("nvl2(rank_score, impressions, 0)")
     cumulative = histogram.withColumns(
@@ -54,7 +56,7 @@ def rank_statistics(histogram: DataFrame) -> DataFrame:
     )
     # The midpoint lies inside one bar, or on the border of the two whose scores are averaged.
     at_midpoint = F.expr("total BETWEEN 2 * (up_to - impressions) AND 2 * up_to")
-    return cumulative.groupBy("item_id").agg(
+    return cumulative.groupBy(*keys).agg(
         F.sum("impressions").alias("impressions"),
         F.try_divide(F.expr("sum(rank_score * impressions)"), F.max("total")).alias("mean_rank"),
         F.max("rank_score").alias("max_rank"),
@@ -64,11 +66,10 @@ def rank_statistics(histogram: DataFrame) -> DataFrame:
 
 
 def proven_items(
-    impressions: DataFrame, views: DataFrame, clicks: DataFrame, purchases: DataFrame
+    ranks: DataFrame, views: DataFrame, clicks: DataFrame, purchases: DataFrame
 ) -> DataFrame:
-    """Popularity and rank of the items shown outside the test set, viewed, clicked and bought."""
+    """Popularity and rank of the items in `ranks` that were also viewed, clicked and bought."""
     counts = popularity(views, clicks, purchases).where(F.least(*EVENT_COUNTS) > 0)
-    ranks = rank_statistics(rank_histogram(impressions))
     return counts.join(ranks, "item_id").selectExpr(
         "item_id",
         "n_views AS item_view_count",

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.features import items, products
-from shelfrank.features.attribution import with_labels
+from shelfrank.features.attribution import labelled_results
+from shelfrank.features.block_ranks import block_rank_statistics, block_viewed_rank
 from shelfrank.features.categories import with_largest_share
 from shelfrank.features.fan_out import BLOCK_COLUMNS, expand_blocks, matrix_blocks
-from shelfrank.features.impressions import expand_results
 from shelfrank.features.searches import FILL_FACTOR, finish_search_features, search_context
 from shelfrank.features.terms import TERM_ITEM, scaled_pair_clicks
 from shelfrank.functions.results import relative_price
@@ -52,18 +52,17 @@ def build_features(
 
     Statistics span train and test searches alike, and `term_item_clicks`, `term_avg_ndcg` and
     `session_avg_ndcg` include the row's own outcome. For features that a live ranker could know
-    at the time of a search, see `features.history`.
+    at the time of a search, see `features.point_in_time`.
     """
     spark = log.searches.sparkSession
 
     def impression_tables() -> list[DataFrame]:
         shown = _store_impressions(log, fan_out)
-        ranked = expand_blocks(shown, "counted_rows") if fan_out else shown
         return concurrently(
             spark,
             lambda: minmax_scale(shown, ["rank_size"]),
             lambda: scaled_pair_clicks(shown),
-            lambda: _item_table(log, shown, ranked, unviewed_fill_factor),
+            lambda: _item_table(log, shown, fan_out, unviewed_fill_factor),
         )
 
     (impressions, per_pair, per_item), per_search = concurrently(
@@ -71,8 +70,9 @@ def build_features(
     )
 
     matrix = lookup(impressions.where("session_id IS NOT NULL"), per_pair, TERM_ITEM)
-    matrix = products.with_name_match(lookup(matrix, per_item, ["item_id"]))
+    # The item table is the widest, so it comes last: its columns are then never shuffled again.
     matrix = matrix.join(per_search, "query_id", "left")
+    matrix = products.with_name_match(lookup(matrix, per_item, ["item_id"]))
     matrix = matrix.withColumn("relative_price", relative_price("price", "highest_price"))
     if fan_out:
         matrix = expand_blocks(matrix, "copies")
@@ -88,7 +88,7 @@ def build_features(
 
 def _store_impressions(log: SearchLog, fan_out: bool) -> DataFrame:
     """Labelled impressions with their category share and their number of `copies` in the output."""
-    labelled = with_labels(expand_results(log.searches), log.clicks, log.views, log.purchases)
+    labelled = labelled_results(log.searches, log.clicks, log.views, log.purchases)
     if fan_out:
         shown = matrix_blocks(labelled, log.categories)
         layout = (*BLOCK_COLUMNS, "copies")
@@ -99,13 +99,17 @@ def _store_impressions(log: SearchLog, fan_out: bool) -> DataFrame:
 
 
 def _item_table(
-    log: SearchLog, shown: DataFrame, ranked: DataFrame, unviewed_fill_factor: float
+    log: SearchLog, shown: DataFrame, fan_out: bool, unviewed_fill_factor: float
 ) -> DataFrame:
     """One row per shown item, with its finished features, raw `price` and `name_tokens`."""
+    if fan_out:
+        ranks, viewed = block_rank_statistics(shown), block_viewed_rank(shown)
+    else:
+        ranks, viewed = items.rank_statistics(items.rank_histogram(shown)), items.viewed_rank(shown)
     table = items.audience_features(shown, log.views, log.purchases)
     for part in (
-        items.proven_items(ranked, log.views, log.clicks, log.purchases),
-        items.viewed_rank(ranked).drop("viewed_impressions"),
+        items.proven_items(ranks, log.views, log.clicks, log.purchases),
+        viewed.select("item_id", "item_viewed_rank"),
         products.catalog(log.products),
         shown.groupBy("item_id").agg(F.sum("copies").alias("output_rows")),
     ):

@@ -7,8 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.features.attribution import events_of, with_labels
-from shelfrank.features.impressions import expand_results
+from shelfrank.features.attribution import events_of, labelled_results
 from shelfrank.functions.periods import UNDATED, day_name
 from shelfrank.sources.literal import literal_table
 from shelfrank.storage.files import exists, folder_names
@@ -31,8 +30,8 @@ class DailyImpressionStore:
     def build(
         self, searches: DataFrame, clicks: DataFrame, views: DataFrame, purchases: DataFrame
     ) -> None:
-        """Replace the whole store."""
-        self._write(_labelled(searches, clicks, views, purchases), overwrite="static")
+        """Replace all days. If this is stopped, the stored days stay as they were."""
+        self._replace(self.days(), _labelled(searches, clicks, views, purchases))
 
     def rebuild(
         self,
@@ -48,15 +47,7 @@ class DailyImpressionStore:
         if UNDATED in days:
             wanted |= event_date.isNull()
         chosen = materialize(searches.where(wanted))
-        rows = materialize(_labelled(chosen, *events_of(chosen, clicks, views, purchases)))
-        self._write(rows, overwrite="dynamic")
-
-        # Spark replaces only the days that it has rows for; a day may also have lost them all.
-        filled = {row.event_day for row in rows.select("event_day").distinct().collect()}
-        for day in set(days) - filled:
-            day_path = f"{self.path}/event_day={day}"
-            if exists(self.spark, day_path):
-                literal_table(self.spark, [], _ROW_DDL).write.parquet(day_path, mode="overwrite")
+        self._replace(days, _labelled(chosen, *events_of(chosen, clicks, views, purchases)))
 
     def days(self) -> list[str]:
         """The stored days in order, 'undated' last."""
@@ -80,15 +71,24 @@ class DailyImpressionStore:
             )
         )
 
-    def _write(self, rows: DataFrame, overwrite: str) -> None:
+    def _replace(self, days: Sequence[str], rows: DataFrame) -> None:
+        """Spark writes beside the store, and swaps in each day's folder only when all are whole."""
+        rows = materialize(rows)
         # Rebalancing gives a quiet day one file, and splits a busy day over many tasks.
         writer = rows.hint("rebalance", "event_day").write.partitionBy("event_day")
-        writer.option("partitionOverwriteMode", overwrite).parquet(self.path, mode="overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+
+        # That replaces only the days that have rows; a day may also have lost them all.
+        filled = {row.event_day for row in rows.select("event_day").distinct().collect()}
+        for day in set(days) - filled:
+            day_path = f"{self.path}/event_day={day}"
+            if exists(self.spark, day_path):
+                literal_table(self.spark, [], _ROW_DDL).write.parquet(day_path, mode="overwrite")
 
 
 def _labelled(
     searches: DataFrame, clicks: DataFrame, views: DataFrame, purchases: DataFrame
 ) -> DataFrame:
-    return with_labels(expand_results(searches), clicks, views, purchases).select(
+    return labelled_results(searches, clicks, views, purchases).select(
         "query_id", "position", "item_id", "relevance", day_name().alias("event_day")
     )

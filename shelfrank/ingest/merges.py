@@ -38,6 +38,11 @@ def merge_quality(quality: DataFrame, deliveries: DataFrame, folder: str) -> Dat
     return _merge_latest(quality, deliveries, QUALITY, "query_id", folder)
 
 
+def merge_searches(searches: DataFrame, deliveries: DataFrame, folder: str) -> DataFrame:
+    """The searches after the latest line for each has replaced or added its row."""
+    return _merge_latest(searches, deliveries, SEARCHES, "query_id", folder)
+
+
 def merge_impressions(searches: DataFrame, deliveries: DataFrame, folder: str) -> DataFrame:
     """The impressions after the latest line for each search has replaced or added its list.
 

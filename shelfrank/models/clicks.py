@@ -10,8 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.features.attribution import with_clicks
-from shelfrank.features.impressions import expand_results
+from shelfrank.features.attribution import clicked_impressions
 from shelfrank.features.products import with_products
 from shelfrank.functions.numbers import clamp
 from shelfrank.models.holdout import held_out_search
@@ -33,7 +32,7 @@ def predict_clicks(searches: DataFrame, clicks: DataFrame, products: DataFrame)
 
     Clicks of held-out searches take no part in the fit.
     """
-    shown = with_products(with_clicks(expand_results(searches), clicks), products)
+    shown = with_products(clicked_impressions(searches, clicks), products)
     rows = materialize(
         shown.withColumn("held_out", held_out_search()).selectExpr(
             "query_id",

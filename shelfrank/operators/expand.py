@@ -3,21 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Parquet's default size of a row group, the smallest piece of a file that one task can read.
-_ROW_GROUP_BYTES = 128 << 20
-
-
-def spread_if_small(df: DataFrame, key: str) -> DataFrame:
-    """Partition `df` by `key` if it is too small to give each core a row group to work on.
-
-    For a table that is about to grow manyfold. A large one is left as it is, without a shuffle.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return df.repartition(cores, key) if size < cores * _ROW_GROUP_BYTES else df
-
 
 def explode_with_position(df: DataFrame, array: str, position: str, element: str) -> DataFrame:
     """Replace the column `array` with one row per element, numbered from 0.
@@ -38,6 +23,8 @@ def repeat_rows(
     expanded. All other rows are expanded where they are.
     """
     total = F.col(copies).cast("bigint")
+    # Named outright, or adaptive execution would merge the chunks, which look tiny to it.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def numbers(start: Column, stop: Column) -> Column:
         return F.explode(F.sequence(start, stop - 1))
@@ -47,7 +34,7 @@ def repeat_rows(
     heavy = (
         df.where(total > chunk_size)
         .withColumn("_chunk_start", F.explode(F.sequence(F.lit(0), total - 1, F.lit(chunk_size))))
-        .repartition(df.sparkSession.sparkContext.defaultParallelism)
+        .repartition(tasks)
         .withColumn(number, numbers(start, F.least(start + chunk_size, total)))
         .drop("_chunk_start")
     )

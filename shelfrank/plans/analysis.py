@@ -6,8 +6,8 @@ Clicks of test searches are withheld, so the reports on clicks cover training se
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.evaluation import metrics, rankings
-from shelfrank.features.attribution import with_clicks, with_judgment, with_labels
-from shelfrank.features.impressions import expand_results, in_test, in_training
+from shelfrank.features.attribution import clicked_impressions, judged_impressions, labelled_results
+from shelfrank.features.impressions import in_test, in_training
 from shelfrank.features.items import event_counts
 from shelfrank.features.matrix import build_features
 from shelfrank.reports import behaviour, dataset
@@ -31,13 +31,13 @@ def feature_profile_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def cold_start_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many test impressions have training history for their string, their item and the pair."""
     tables = ParquetTables(spark, data_dir)
-    return dataset.training_coverage(with_clicks(expand_results(tables.searches), tables.clicks))
+    return dataset.training_coverage(clicked_impressions(tables.searches, tables.clicks))
 
 
 def fan_out_size_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how large the fan-out matrix would be and why, before a robot's events fill a disk."""
     log = ParquetTables(spark, data_dir).log
-    labelled = with_labels(expand_results(log.searches), log.clicks, log.views, log.purchases)
+    labelled = labelled_results(log.searches, log.clicks, log.views, log.purchases)
     return dataset.fan_out_sizes(labelled, log.categories)
 
 
@@ -46,7 +46,7 @@ def displayed_order_ndcg(
 ) -> DataFrame:
     """Score the shown order of each training search, and write the scores as a quality file."""
     tables = ParquetTables(spark, data_dir)
-    judged = with_judgment(_training_impressions(tables), tables.clicks, tables.purchases)
+    judged = judged_impressions(in_training(tables.searches), tables.clicks, tables.purchases)
     scores = materialize(metrics.shown_order_ndcg(judged, "judgment"))
     folder = output_dir or scratch_path(spark, "quality")
     write_table(scores.withColumnRenamed("ndcg", "qndcg"), QUALITY, folder)
@@ -56,7 +56,7 @@ def displayed_order_ndcg(
 def daily_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the shop's ranking by day: reciprocal rank, average precision and precision at 10."""
     tables = ParquetTables(spark, data_dir)
-    return metrics.daily_click_metrics(with_clicks(_training_impressions(tables), tables.clicks))
+    return metrics.daily_click_metrics(_clicked_training(tables))
 
 
 def single_feature_ndcg(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def abandoned_search_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_items_per_search_string(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most clicked items of each search string and their usual place, to promote them."""
     tables = ParquetTables(spark, data_dir)
-    return behaviour.top_clicked_items(with_clicks(_training_impressions(tables), tables.clicks))
+    return behaviour.top_clicked_items(_clicked_training(tables))
 
 
 def query_reformulations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,9 +109,10 @@ def catalog_token_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.catalog_matches(tables.searches, tables.products)
 
 
-def _training_impressions(tables: ParquetTables) -> DataFrame:
-    return expand_results(in_training(tables.searches))
+def _clicked_training(tables: ParquetTables) -> DataFrame:
+    return clicked_impressions(in_training(tables.searches), tables.clicks)
 
 
 def _labelled_training(tables: ParquetTables) -> DataFrame:
-    return with_labels(_training_impressions(tables), tables.clicks, tables.views, tables.purchases)
+    searches = in_training(tables.searches)
+    return labelled_results(searches, tables.clicks, tables.views, tables.purchases)

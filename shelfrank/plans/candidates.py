@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.features import graphs, history, optional
-from shelfrank.features.attribution import with_clicks, with_labels
+from shelfrank.features.attribution import clicked_impressions, labelled_results
 from shelfrank.features.impressions import expand_results
 from shelfrank.sources.parquet import ParquetTables
 
@@ -37,7 +37,7 @@ def term_item_flag_sums(spark: SparkSession, data_dir: str) -> DataFrame:
 def clicks_per_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of its results each keyword search got clicked."""
     tables = ParquetTables(spark, data_dir)
-    return optional.search_click_counts(with_clicks(expand_results(tables.searches), tables.clicks))
+    return optional.search_click_counts(clicked_impressions(tables.searches, tables.clicks))
 
 
 def search_string_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +59,13 @@ def item_popularity_trailing_week(spark: SparkSession, data_dir: str) -> DataFra
     return history.trailing_popularity(impressions, tables.views, tables.purchases, days=7)
 
 
+def user_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the searching user viewed and bought of each shown item and its categories before."""
+    log = ParquetTables(spark, data_dir).log
+    rows = history.with_user_history(log.searches, log.views, log.purchases, log.categories)
+    return rows.drop("event_date")
+
+
 def click_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group search strings that lead to clicks on the same items, so they can share history."""
     tables = ParquetTables(spark, data_dir)
@@ -72,5 +79,4 @@ def item_view_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = ParquetTables(spark, data_dir)
-    impressions = expand_results(tables.searches)
-    return with_labels(impressions, tables.clicks, tables.views, tables.purchases)
+    return labelled_results(tables.searches, tables.clicks, tables.views, tables.purchases)

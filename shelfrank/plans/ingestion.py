@@ -1,15 +1,20 @@
 """Loading delivered files, merging their corrections, and keeping stored tables current."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.features.matrix import build_features
 from shelfrank.functions.periods import UNDATED
 from shelfrank.ingest import loads, merges
 from shelfrank.ingest.daily_store import DailyImpressionStore
 from shelfrank.ingest.rank_state import ItemRankState
+from shelfrank.ingest.stored_log import refresh_log
 from shelfrank.operators.joins import union_all
 from shelfrank.schema import CLICKS, PURCHASES, SEARCHES, VIEWS
 from shelfrank.sources.parquet import ParquetTables
+from shelfrank.sources.ranker_files import write_dataset
 from shelfrank.storage.scratch import scratch_path
 
 
@@ -76,6 +81,16 @@ def upsert_query_quality(
     return merges.string_quality_changes(tables.searches, tables.quality, merged)
 
 
+def refresh_dataset_from_deliveries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Apply delivered files of all kinds to the stored log, and export its features anew."""
+    tables, folder = ParquetTables(spark, data_dir), output_dir or scratch_path(spark, "refresh")
+    matrix = build_features(refresh_log(tables.log, tables.deliveries, f"{folder}/log"))
+    write_dataset(matrix, folder)
+    return matrix.drop("is_test")
+
+
 def price_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find when prices changed across deliveries, which the price features assume never happens."""
     tables = ParquetTables(spark, data_dir)
@@ -83,18 +98,20 @@ def price_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_impression_store(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, days: Sequence[str] = ()
 ) -> DataFrame:
     """Store labelled impressions by day, rebuild the latest day, and return the counts per day.
 
     The latest day is the one that is most likely to have got more rows during the build.
+    With `days`, only those are rebuilt, and the rest of the store is left untouched.
     """
     tables = ParquetTables(spark, data_dir)
     store = DailyImpressionStore(spark, output_dir or scratch_path(spark, "daily"))
-    store.build(tables.searches, tables.clicks, tables.views, tables.purchases)
-    dated = [day for day in store.days() if day != UNDATED]
-    if dated:
-        store.rebuild(dated[-1:], tables.searches, tables.clicks, tables.views, tables.purchases)
+    if not days:
+        store.build(tables.searches, tables.clicks, tables.views, tables.purchases)
+        days = [day for day in store.days() if day != UNDATED][-1:]
+    if days:
+        store.rebuild(days, tables.searches, tables.clicks, tables.views, tables.purchases)
     return store.summary()
 
 

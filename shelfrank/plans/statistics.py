@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.features import items, products, sketches
-from shelfrank.features.attribution import credit_last_click, with_labels, with_session_events
+from shelfrank.features.attribution import credit_last_click, labelled_results, with_session_events
 from shelfrank.features.fan_out import event_combinations
 from shelfrank.features.impressions import expand_results, in_training
 from shelfrank.features.searches import (
@@ -29,8 +29,7 @@ def keyword_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
 def labelled_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shown item with the counts and first times of its events, and both relevance labels."""
     tables = ParquetTables(spark, data_dir)
-    impressions = expand_results(tables.searches)
-    return with_labels(impressions, tables.clicks, tables.views, tables.purchases).select(
+    return labelled_results(tables.searches, tables.clicks, tables.views, tables.purchases).select(
         *("query_id", "position", "item_id"),
         *("n_clicks", "n_views", "n_purchases"),
         *("click_time", "view_time", "purchase_time"),
@@ -41,8 +40,7 @@ def labelled_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
 def impressions_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per combination of a shown item's click, view and purchase, ranked afterwards."""
     tables = ParquetTables(spark, data_dir)
-    impressions = expand_results(tables.searches)
-    return event_combinations(impressions, tables.clicks, tables.views, tables.purchases)
+    return event_combinations(tables.searches, tables.clicks, tables.views, tables.purchases)
 
 
 def last_click_purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,7 +65,8 @@ def fan_out_sizes(labelled: DataFrame, categories: DataFrame) -> DataFrame:
     """The size of the fan-out matrix, worked out without multiplying any row.
 
     One row per `pair_rows`, the number of event combinations of a search and item, with the
-    `impressions` that have so many and the `output_rows` that those become.
+    `impressions` that have so many and the `output_rows` that those become. Those are all the rows
+    that the matrix ever makes: searches without a session count in its statistics only as blocks.
     """
     return (
         matrix_blocks(labelled, categories, count_type="double")

@@ -1,6 +1,6 @@
 """A folder that holds each table as `<table name>.parquet`, a single file or a folder of files."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,6 +38,11 @@ class ParquetTables:
     def clicks(self) -> DataFrame:
         return self.read(schema.CLICKS)
 
+    @property
+    def withheld_clicks(self) -> DataFrame:
+        """The clicks of test searches, which are only for judging rankings."""
+        return self.read(replace(schema.CLICKS, name="withheld_clicks"))
+
     @property
     def views(self) -> DataFrame:
         return self.read(schema.VIEWS)

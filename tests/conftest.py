@@ -4,11 +4,12 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shelfrank import build_session
 from shelfrank.storage.versioned import AppendTable
 from tests.odd_log import odd_tables, write_tables
-from tests.support import TABLE_NAMES
+from tests.support import TABLE_NAMES, assert_scalable_plan
 
 
 @pytest.fixture(scope="session")
@@ -55,6 +56,18 @@ def like_a_cluster(configure):
     )
 
 
+@pytest.fixture
+def checked_writes(monkeypatch):
+    """Check the plan of every table that a job stores on its way, and not only of its last step."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, *arguments, **options):
+        assert_scalable_plan(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", check_and_write)
+
+
 @pytest.fixture
 def stopping(monkeypatch):
     """A context whose job is stopped at a write to a versioned table, as if the process had died.
@@ -81,14 +94,20 @@ def stopping(monkeypatch):
     return context
 
 
+def _sample_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample tables in {name}.")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -22,6 +22,7 @@ _ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 _DDL = {**{table.name: table.ddl for table in TABLES}, "delivered_files": DELIVERIES_DDL}
+_DDL["withheld_clicks"] = _DDL["search_clicks"]
 
 _ITEMS = [0, 999_999_999_999_999_999, *range(1, 15)]
 _NOT_IDS = ["", "NA", " 3", "4 ", "-5", "+6", "7x", "1.0", "\u0663", "8\n", "1234567890123456789"]
@@ -43,6 +44,9 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
     rng = random.Random(seed)
     tables = _logs(rng, searches=70)
     tables["delivered_files"] = _deliveries(rng, _logs(rng, searches=80))
+    trained = {search[0] for search in tables["search_queries"] if search[-1] is False}
+    clicks = _logs(rng, searches=70)["search_clicks"]
+    tables["withheld_clicks"] = [click for click in clicks if click[0] not in trained]
     return tables
 
 

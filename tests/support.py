@@ -12,7 +12,7 @@ from shelfrank.plans.sql import statement
 from shelfrank.schema import TABLES, Table
 from shelfrank.sources.literal import literal_table
 
-TABLE_NAMES = [*(table.name for table in TABLES), "delivered_files"]
+TABLE_NAMES = [*(table.name for table in TABLES), "delivered_files", "withheld_clicks"]
 
 _SPARK_TYPES = {
     "BIGINT": "bigint",

@@ -3,24 +3,15 @@
 import random
 import re
 from datetime import date
+from math import log2
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from shelfrank import (
-    FEATURES,
-    InputError,
-    ParquetTables,
-    apply_scores,
-    build_dataset,
-    build_features,
-    read_log,
-    write_dataset,
-)
+from shelfrank import InputError, apply_scores, build_dataset, read_log, write_dataset
 from shelfrank.cli import main
-from shelfrank.features.optional import optional_features
 from shelfrank.plans import analysis, datasets, sql
 from shelfrank.schema import CLICKS, PRODUCTS, QUALITY, SEARCHES, TABLES
 from shelfrank.sources.delimited import read_table, write_table
@@ -58,11 +49,13 @@ def test_any_text_survives_a_file(spark, tmp_path, line_breaks):
     assert_same_rows(read_table(spark, PRODUCTS, str(tmp_path / PRODUCTS.file_name)), rows)
 
 
-def test_a_large_file_is_read_by_many_tasks(spark, configure, tmp_path):
+@pytest.mark.parametrize("cell, name", [('"a;b"', "a;b"), ('tv,32"', 'tv,32"'), ('"a"";"', 'a";')])
+def test_a_large_file_is_read_by_many_tasks(spark, configure, tmp_path, cell, name):
     configure({"spark.sql.files.maxPartitionBytes": 1000})
     path = tmp_path / "products.csv"
-    path.write_text("itemId;pricelog2;product.name.tokens\n" + '1;2.5;"a;b"\n' * 500)
-    tasks = read_table(spark, PRODUCTS, str(path)).groupBy(F.spark_partition_id()).count()
+    path.write_text("itemId;pricelog2;product.name.tokens\n" + f"1;2.5;{cell}\n" * 500)
+    named = read_table(spark, PRODUCTS, str(path)).where(F.col("name_tokens") == name)
+    tasks = named.groupBy(F.spark_partition_id()).count()
     sizes = [size for _, size in rows_of(tasks)]
     assert len(sizes) > 3 and sum(sizes) == 500
 
@@ -138,13 +131,30 @@ def test_export_is_sorted_aligned_and_keeps_searches_whole(
         assert ids[0] == "queryId,itemId" and len(ids) == len(part) + 1
 
 
-def test_optional_features_can_be_exported_after_the_standard_ones(spark, odd_dir, tmp_path):
-    log = ParquetTables(spark, odd_dir).log
-    matrix = build_features(log).join(optional_features(log), ["query_id", "position"])
-    write_dataset(matrix, str(tmp_path), [*FEATURES, "has_click"])
-    endings = read_dataset(spark, str(tmp_path)).selectExpr("query_id", "right(line, 10)")
-    flags = rows_of(matrix.where("is_test IS NOT NULL").select("query_id", "has_click"))
-    assert_same_rows(endings, [(query_id, f" 31:{flag:.4f}") for query_id, flag in flags])
+def test_optional_features_are_exported_after_the_standard_ones(spark, odd_dir):
+    joined = f"""
+        SELECT query_id, times.avg_click_time, avg_view_time, avg_purchase_time,
+               pairs.avg_click_time, has_click, has_view, has_purchase,
+               sums.clicked_impressions, viewed_impressions, purchased_impressions,
+               searches.clicked_impressions, popularity
+        FROM ({sql.statement("keyword_impressions")})
+        JOIN ({sql.statement("clicks_per_query")}) searches USING (query_id, search_tokens)
+        JOIN ({sql.statement("term_event_times")}) times USING (search_tokens)
+        JOIN ({sql.statement("term_has_history")}) USING (search_tokens)
+        JOIN ({sql.statement("search_string_popularity")}) USING (search_tokens)
+        JOIN ({sql.statement("term_item_click_time")}) pairs USING (search_tokens, item_id)
+        JOIN ({sql.statement("term_item_flag_sums")}) sums USING (search_tokens, item_id)
+        WHERE session_id IS NOT NULL AND is_test IS NOT NULL
+        ORDER BY is_test DESC, query_id, item_id
+    """
+    lines = datasets.export_optional_features(spark, odd_dir)
+    assert_dataset_lines(lines.withColumn("line", F.substring_index("line", " 31:", 1)), odd_dir)
+    expected = run_sql(odd_dir, joined).fetchall()
+    for row, (query_id, *values) in zip(sorted(rows_of(lines)), expected, strict=True):
+        written = dict(re.findall(r" (\d+):(\d+\.\d{4})\b", row[5]))
+        assert row[2] == query_id and list(written)[-1] == "42"
+        added = [float(written[str(number)]) for number in range(31, 43)]
+        assert added == pytest.approx(list(map(float, values)), abs=6e-5)
 
 
 def test_export_of_nothing_is_three_empty_outputs(spark, empty_dir, tmp_path):
@@ -203,7 +213,9 @@ def raw_and_parquet(tmp_path):
 def test_the_whole_job_from_raw_files(spark, raw_and_parquet, tmp_path):
     raw, data_dir = raw_and_parquet
     output = tmp_path / "out"
-    main(["dataset", raw, str(output), "--fan-out"])
+    options = ["--fan-out", "--line-breaks", "--optional", "clicks_per_query"]
+    main(["dataset", raw, str(output), *options])
+    assert {line.split()[-1][:3] for part in parts_of(output / "test") for line in part} == {"31:"}
     fanned_out = sql.statement("ranking_feature_matrix_fan_out")
     sizes = f"""
         SELECT if(is_test, 'test', 'train'), count(*)
@@ -232,6 +244,24 @@ def test_scores_meet_their_ids_by_line_order(spark, tmp_path):
         apply_scores(spark, str(scores), str(ids), str(tmp_path))
 
 
+def test_ranked_results_are_scored_against_a_judgments_file(spark, tmp_path):
+    ranks = [*((1, item, item) for item in range(1, 12)), (2, 5, 1), (3, 5, 1)]
+    ranked, judgments = tmp_path / "ranked", tmp_path / "judgments.txt"
+    ddl = "query_id bigint, item_id bigint, new_rank int"
+    literal_table(spark, ranks, ddl).write.parquet(str(ranked))
+    judgments.write_text("1 11 2\n1 3 0\n1 3 1\n1 3 1\n1 99 1\n2 5 0\n\n3 6 1\n4 5 2\n")
+    main(["evaluate", str(ranked), str(judgments), str(tmp_path)])
+
+    ideal = 3 + 1 / log2(3) + 1 / 2
+    ndcg, ndcg_at_10 = (1 / 2 + 3 / log2(12)) / ideal, 1 / 2 / ideal
+    metrics = [(1, 11, 3, ndcg, ndcg_at_10, 1 / 3), (3, 1, 1, 0.0, 0.0, 0.0)]
+    metrics.append((2, 1, 0, None, None, None))
+    totals = {"ndcg": ndcg, "ndcg_at_10": ndcg_at_10, "reciprocal_rank": 1 / 3}
+    means = [(metric, 2, total / 2) for metric, total in totals.items()]
+    assert_same_rows(spark.read.parquet(str(tmp_path / "metrics")), metrics)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "means")), means)
+
+
 def test_shown_order_scores_can_be_read_as_a_quality_file(spark, odd_dir, tmp_path):
     scores = analysis.displayed_order_ndcg(spark, odd_dir, str(tmp_path))
     assert {part[0] for part in parts_of(tmp_path / QUALITY.file_name)} == {"queryId,qndcg"}

@@ -1,10 +1,13 @@
 """A made-up robot that repeats events on one item: results stay whole, and the work is shared."""
 
+import random
 from datetime import datetime
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfrank.features.block_ranks import block_rank_statistics
 from shelfrank.features.optional import string_event_times
 from shelfrank.plans import candidates, datasets, sql, statistics
 from shelfrank.schema import CLICKS
@@ -46,6 +49,35 @@ def test_the_rows_of_one_impression_are_made_by_several_tasks(spark, robot_dir):
     assert sum(sizes) > 25 * 120 * 20 and max(sizes) < sum(sizes) / 2
 
 
+def test_sessionless_events_of_one_item_count_exactly_in_the_fan_out_matrix(spark, tmp_path):
+    tables = odd_tables()
+    tables["search_queries"] = [row for row in tables["search_queries"] if row[1] is not None]
+    tables["search_queries"] += [(ROBOT_SEARCH, None, 1, None, "hat", "1,3,2", False)]
+    tables["item_views"] += [(None, None, HOT_ITEM, n, None) for n in range(3000)]
+    tables["purchases"] += [(None, None, n, None, 1, HOT_ITEM) for n in range(300)]
+    data_dir = write_tables(tmp_path, tables)
+    matrix = datasets.ranking_feature_matrix_fan_out(spark, data_dir)
+    assert_matches_sql(matrix, data_dir, sql.statement("ranking_feature_matrix_fan_out"))
+
+
+def test_rank_statistics_of_blocks_are_exact_without_their_rows(spark):
+    rng, blocks, expected = random.Random(0), [], []
+    for item in range(12):
+        scores = []
+        for _ in range(rng.randint(1, 30)):
+            first, rows = rng.choice([0, 1, 5, 900]), rng.choice([1, 1, 2, 7, 300, 20_001])
+            last = first + rows + rng.choice([0, 3, 4000])
+            blocks.append((item, first, rows, last))
+            scores += [1 - row / last for row in range(first, first + rows)]
+        expected.append((item, *(float(f(scores)) for f in (np.mean, max, min, np.median))))
+    # A list of one row has no score, and the last block has more rows than could ever be made.
+    blocks += [(20, 0, 1, 0), (21, 0, 10**12 + 1, 4 * 10**12)]
+    expected += [(20, None, None, None, None), (21, 0.875, 1.0, 0.75, 0.875)]
+    table = literal_table(spark, blocks, "item_id int, first_row long, rows long, last_row long")
+    table = table.selectExpr("*", "rows AS counted_rows", "false AS is_test")
+    assert_same_rows(block_rank_statistics(table, max_rows=50), expected)
+
+
 def test_one_long_delivered_file_is_parsed_by_several_tasks(spark, like_a_cluster):
     content = "queryId;timeframe;itemId" + f"\n{ROBOT_SEARCH};1;{HOT_ITEM}" * 80_000
     files = [(1, CLICKS.file_name, datetime(2024, 4, 1), content)]

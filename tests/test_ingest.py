@@ -4,19 +4,30 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from shelfrank import ParquetTables
+from shelfrank.cli import main
 from shelfrank.ingest.daily_store import DailyImpressionStore
 from shelfrank.ingest.intake import Intake
 from shelfrank.ingest.merges import merge_products
 from shelfrank.ingest.rank_state import ItemRankState
+from shelfrank.ingest.stored_log import refresh_log
 from shelfrank.plans import ingestion, sql
-from shelfrank.schema import PRODUCTS, SEARCHES
+from shelfrank.schema import PRODUCTS, SEARCHES, TABLES
 from shelfrank.sources.deliveries import parse_lines
 from shelfrank.sources.literal import literal_table
 from shelfrank.sources.parquet import DELIVERIES_DDL
+from shelfrank.sources.ranker_files import read_dataset
 from tests.odd_log import odd_tables, write_tables
-from tests.support import assert_matches_sql, assert_same_rows, rows_of
+from tests.support import (
+    assert_dataset_lines,
+    assert_matches_sql,
+    assert_same_rows,
+    rows_of,
+    run_sql,
+)
 
 
 def files_in(folder: Path) -> dict[Path, int]:
@@ -112,12 +123,87 @@ def test_rebuilding_days_leaves_the_others_untouched(spark, odd_dir, tmp_path):
     searches = [search for search in tables["search_queries"] if search[3] != date(2024, 1, 2)]
     late = [(900, 1, 0, date(2024, 5, 5), "hat", "1,2", False), (901, 1, 0, None, "hat", "3", True)]
     changed_dir = write_tables(tmp_path / "changed", {**tables, "search_queries": searches + late})
-    store.rebuild(["2024-01-02", "2024-05-05", "undated", "1999-01-01"], *logs(changed_dir))
+    days = ["2024-01-02", "2024-05-05", "undated", "1999-01-01"]
+    main(["run", "daily_impression_store", changed_dir, store.folder, "--days", *days])
 
     assert_matches_sql(store.summary(), changed_dir, sql.statement("daily_impression_store"))
     assert untouched and files_in(Path(store.path, "event_day=2024-01-08")) == untouched
 
 
+@pytest.mark.parametrize("days", [[], ["2024-01-02", "2024-01-08"]], ids=["build", "rebuild"])
+def test_a_store_stopped_while_writing_keeps_its_days(spark, monkeypatch, odd_dir, tmp_path, days):
+    store = DailyImpressionStore(spark, str(tmp_path))
+    ingestion.daily_impression_store(spark, odd_dir, store.folder)
+    stored, partition = files_in(Path(store.path)), DataFrameWriter.partitionBy
+
+    def stop_in_the_last_step(writer, *columns):
+        stop = F.expr("if(event_day = '2024-01-08', raise_error('stopped'), relevance)")
+        return partition(writer._df.withColumn("relevance", stop).write, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", stop_in_the_last_step)
+    with pytest.raises(Exception, match="stopped"):
+        ingestion.daily_impression_store(spark, odd_dir, store.folder, days)
+    assert stored.items() <= files_in(Path(store.path)).items()
+    assert_matches_sql(store.summary(), odd_dir, sql.statement("daily_impression_store"))
+
+
+def test_rank_state_follows_a_log_that_grows_and_shrinks(spark, odd_dir, tmp_path):
+    tables, folder = odd_tables(), tmp_path / "state"
+    early = [
+        search
+        for search in tables["search_queries"]
+        if not search[3] or search[3] < date(2024, 1, 5)
+    ]
+    early_dir = write_tables(tmp_path / "early", {**tables, "search_queries": early})
+    ingestion.incremental_item_rank_stats(spark, early_dir, str(folder))
+    december = files_in(folder / "history" / "version=00000001")
+    for data_dir in (odd_dir, early_dir):
+        history = ingestion.incremental_item_rank_stats(spark, data_dir, str(folder))
+        assert_matches_sql(history, data_dir, sql.statement("incremental_item_rank_stats"))
+    assert december and files_in(folder / "history" / "version=00000001") == december
+
+
+def tables_after_deliveries(data_dir: str) -> dict[str, list[tuple]]:
+    """The odd tables with all valid delivered lines applied, one by one."""
+    tables = odd_tables()
+    for table in TABLES:
+        is_log = "timeframe" in table.columns
+        first_sent = f"file_id IN (SELECT file_id FROM ({sql.statement('load_event_files')}))"
+        lines = f"""
+            SELECT {", ".join(table.columns)} FROM ({sql.statement("delivered_lines")})
+            WHERE file_name = '{table.file_name}' AND fault IS NULL
+              AND {first_sent if is_log else True}
+            ORDER BY delivered_at, file_id, line_no
+        """
+        stored, delivered = tables[table.name], run_sql(data_dir, lines).fetchall()
+        if is_log:
+            stored += delivered
+        elif "category_id" in table.columns:
+            stored += set(delivered) - set(stored)
+        else:
+            stored[:] = {row[0]: row for row in stored + delivered}.values()
+    return tables
+
+
+def test_a_refresh_in_several_runs_with_a_stop_exports_the_updated_log(
+    spark, stopping, odd_dir, tmp_path
+):
+    tables, store = odd_tables(), tmp_path / "store"
+    tables["delivered_files"] = [file for file in tables["delivered_files"] if file[2].hour == 1]
+    with stopping("events/ledger"):
+        some_dir = write_tables(tmp_path / "some", tables)
+        ingestion.refresh_dataset_from_deliveries(spark, some_dir, str(store))
+    matrix = ingestion.refresh_dataset_from_deliveries(spark, odd_dir, str(store))
+
+    updated_dir = write_tables(tmp_path / "updated", tables_after_deliveries(odd_dir))
+    assert_matches_sql(matrix, updated_dir, sql.statement("ranking_feature_matrix"))
+    assert_dataset_lines(read_dataset(spark, str(store)), updated_dir)
+
+    stored, inputs = files_in(store / "log"), ParquetTables(spark, odd_dir)
+    refresh_log(inputs.log, inputs.deliveries, str(store / "log"))
+    assert files_in(store / "log") == stored
+
+
 def test_rank_state_resumes_at_the_first_unapplied_batch(spark, stopping, odd_dir, tmp_path):
     searches, state = ParquetTables(spark, odd_dir).searches, ItemRankState(spark, str(tmp_path))
     with stopping("history", nth=3):
@@ -126,6 +212,6 @@ def test_rank_state_resumes_at_the_first_unapplied_batch(spark, stopping, odd_di
 
     state.apply_months(searches)
     stored = files_in(tmp_path)
-    state.apply("2024-01", searches)
+    state.apply_months(searches)
     assert files_in(tmp_path) == stored
     assert_matches_sql(state.history(), odd_dir, sql.statement("incremental_item_rank_stats"))

@@ -1,5 +1,8 @@
 """Exact fits against NumPy on all rows; free-form models by their accuracy on held-out rows."""
 
+from dataclasses import replace
+from datetime import date, timedelta
+
 import duckdb
 import numpy as np
 import pandas as pd
@@ -8,9 +11,10 @@ from pyspark.sql import functions as F
 
 from shelfrank import FEATURES, ParquetTables
 from shelfrank.evaluation.metrics import mean_ndcg
-from shelfrank.features.optional import OPTIONAL_FEATURES, optional_features
+from shelfrank.features.optional import OPTIONAL_FEATURES, prior_optional_features
+from shelfrank.features.point_in_time import point_in_time_features
 from shelfrank.models import experiments
-from shelfrank.models.categories import predict_categories
+from shelfrank.models.categories import predict_categories, token_rules
 from shelfrank.models.clicks import predict_clicks
 from shelfrank.models.linear import LinearModel, Moments
 from shelfrank.models.quality import predict_quality
@@ -49,13 +53,31 @@ def ndcg_at_10(rows: pd.DataFrame, scores) -> pd.Series:
     return (dcg(scores) / dcg(rows.relevance)).dropna()
 
 
-def ranker_scores(rows: pd.DataFrame, features: list[str]) -> pd.Series:
-    """The score of every row, from a ranker fitted on the rows that aren't held out."""
+def ranker_scores(rows: pd.DataFrame, features, fitted: pd.DataFrame) -> pd.Series:
+    """The score of every row, from a ranker trained on the rows `fitted`."""
     terms = ", ".join(f"({t})::DOUBLE AS term_{n}" for n, t in enumerate(ranker_terms(features)))
-    values = duckdb.from_df(rows[features]).project(terms).df().set_index(rows.index)
-    fitted = rows.is_test.eq(False).fillna(False) & (rows.query_id % 5 != 0)
-    weights = ridge(values.assign(relevance=rows.relevance)[fitted], list(values.columns))
-    return weights[0] + (values * weights[1:]).sum(axis=1)
+
+    def values(of: pd.DataFrame) -> pd.DataFrame:
+        return duckdb.from_df(of[list(features)]).project(terms).df().set_index(of.index)
+
+    weights = ridge(values(fitted).assign(relevance=fitted.relevance), list(values(fitted).columns))
+    return weights[0] + (values(rows) * weights[1:]).sum(axis=1)
+
+
+def earlier_and_last_days(rows: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
+    rows = rows[rows.is_test.eq(False)]
+    days = sorted(rows.event_date[rows.position == 0])
+    first = days[-(-4 * len(days) // 5) - 1]
+    return rows[rows.event_date < first], rows[rows.event_date >= first]
+
+
+@pytest.fixture(scope="module")
+def leak_free_matrix(odd_dir) -> pd.DataFrame:
+    dated = f"""
+        SELECT m.*, is_test, event_date FROM ({sql.statement("point_in_time_feature_matrix")}) m
+        JOIN search_queries USING (query_id) WHERE event_date IS NOT NULL AND is_test IS NOT NULL
+    """
+    return run_sql(odd_dir, dated).df()
 
 
 @pytest.fixture(params=["small_dir", "odd_dir"])
@@ -131,66 +153,114 @@ def test_the_ranker_beats_the_shown_order_on_held_out_searches(spark, medium_dir
 
 def test_the_ranker_learns_only_from_rows_that_are_not_held_out(spark, odd_dir):
     rows = run_sql(odd_dir, MATRIX).df()
-    expected = zip(rows.query_id, rows.position, ranker_scores(rows, list(FEATURES)))
+    fitted = rows[rows.is_test.eq(False).fillna(False) & (rows.query_id % 5 != 0)]
+    expected = zip(rows.query_id, rows.position, ranker_scores(rows, FEATURES, fitted))
     ranked = learning.learned_ranker(spark, odd_dir)
     assert_same_rows(ranked.select("query_id", "position", "score"), expected)
 
 
-def test_the_ranker_and_its_baselines_are_scored_on_validation_searches(spark, odd_dir):
-    rows = training_matrix(odd_dir)
-    validation = rows[rows.query_id % 5 == 0]
+def test_the_ranker_and_its_baselines_are_scored_on_the_last_days(spark, odd_dir, leak_free_matrix):
+    fitted, validation = earlier_and_last_days(leak_free_matrix)
     counts = ["item_purchase_count", "item_click_count", "item_view_count"]
     scores = {
         "shown": ndcg_at_10(validation, -validation.position),
         "popularity": ndcg_at_10(validation, validation.groupby(counts).ngroup()),
-        "learned": ndcg_at_10(validation, ranker_scores(rows, list(FEATURES))),
+        "learned": ndcg_at_10(validation, ranker_scores(validation, FEATURES, fitted)),
     }
     expected = [(ranking, len(ndcg), float(ndcg.mean())) for ranking, ndcg in scores.items()]
-    assert_same_rows(learning.ranker_validation_ndcg(spark, odd_dir), expected)
+    compared = learning.ranker_validation_ndcg(spark, odd_dir)
+    assert_same_rows(compared.select("ranking", "searches", "mean_ndcg"), expected)
 
 
-def test_trials_tell_a_leaking_feature_from_one_that_adds_nothing(spark, medium_dir):
-    rows = learning.optional_feature_trials(spark, medium_dir).collect()
-    trials = {row.added_feature: row for row in rows}
-    assert trials.keys() == {"none", *OPTIONAL_FEATURES}
-    assert trials["none"].ndcg_change == 0 and not trials["none"].improves
-    # The flag sums contain the row's own label; in training, the masked rank is the rank itself.
-    assert trials["term_item_flag_sums"].improves
-    assert trials["masked_test_rank"].ndcg_change == pytest.approx(0, abs=0.005)
+def test_no_event_of_a_searchs_own_day_or_later_reaches_its_features(spark, odd_dir):
+    log, day = ParquetTables(spark, odd_dir).log, date(2024, 1, 9)
+    before = F.col("event_date") < day
+    earlier = log.searches.where(before)
+    blind = replace(
+        log,
+        clicks=log.clicks.join(earlier, "query_id", "left_semi"),
+        quality=log.quality.join(earlier, "query_id", "left_semi"),
+        views=log.views.where(before),
+        purchases=log.purchases.where(before),
+    )
 
+    def features(of):
+        standard, optional = point_in_time_features(of), prior_optional_features(of)
+        both = standard.join(optional, ["query_id", "position"])
+        return rows_of(both.where(F.col("event_date") <= day).drop("relevance"))
 
-@pytest.fixture
-def scaled_optional_features(odd_dir) -> pd.DataFrame:
-    joined = f"""
-        SELECT query_id, position, masked_rank,
-               times.avg_click_time, avg_view_time, avg_purchase_time,
-               pairs.avg_click_time AS pair_click_time, has_click, has_view, has_purchase,
-               sums.clicked_impressions, viewed_impressions, purchased_impressions,
-               searches.clicked_impressions AS search_clicks, popularity
-        FROM ({sql.statement("masked_test_rank")})
-        JOIN ({sql.statement("clicks_per_query")}) searches USING (query_id)
-        JOIN ({sql.statement("term_event_times")}) times USING (search_tokens)
-        JOIN ({sql.statement("term_has_history")}) USING (search_tokens)
-        JOIN ({sql.statement("search_string_popularity")}) USING (search_tokens)
-        JOIN ({sql.statement("term_item_click_time")}) pairs USING (search_tokens, item_id)
-        JOIN ({sql.statement("term_item_flag_sums")}) sums USING (search_tokens, item_id)
-    """
-    raw = run_sql(odd_dir, joined).df().set_index(["query_id", "position"]).astype(float)
-    return ((raw - raw.min()) / (raw.max() - raw.min())).fillna(0.0).reset_index()
-
-
-def test_optional_features_are_their_tables_scaled(spark, odd_dir, scaled_optional_features):
-    features = optional_features(ParquetTables(spark, odd_dir).log)
-    assert_same_rows(features, scaled_optional_features.itertuples(index=False))
+    assert_same_rows(features(blind), features(log))
 
 
-def test_trials_match_separately_trained_rankers(spark, odd_dir, scaled_optional_features):
-    rows, expected = training_matrix(odd_dir).merge(scaled_optional_features), []
-    for trial, added in {"none": (), **OPTIONAL_FEATURES}.items():
-        ndcg = ndcg_at_10(rows[rows.query_id % 5 == 0], ranker_scores(rows, [*FEATURES, *added]))
-        expected.append((trial, len(ndcg), float(ndcg.mean())))
+def test_prior_optional_features_are_those_of_the_earlier_searches(spark, odd_dir):
+    by_day = "SELECT * REPLACE (concat(session_id, ' ', event_date) AS session_id)"
+    joined = f"""
+        WITH shown AS ({sql.statement("keyword_impressions")}),
+        search_queries AS ({by_day} FROM main.search_queries WHERE event_date < DATE '2024-02-29'),
+        item_views AS ({by_day} FROM main.item_views),
+        purchases AS ({by_day} FROM main.purchases)
+        SELECT query_id, position, ln(1 + coalesce(COLUMNS('^f_')::DOUBLE, 0)) FROM (
+            SELECT query_id, position, times.avg_click_time AS f_1, avg_view_time AS f_2,
+                   avg_purchase_time AS f_3, if(clicked, pairs.avg_click_time, 0) AS f_4,
+                   has_click AS f_5, has_view AS f_6, has_purchase AS f_7,
+                   clicked_impressions AS f_8, viewed_impressions AS f_9,
+                   purchased_impressions AS f_10, string_clicks / searches AS f_11, searches AS f_12
+            FROM (FROM shown WHERE event_date = DATE '2024-02-29')
+            LEFT JOIN ({sql.statement("term_event_times")}) times USING (search_tokens)
+            LEFT JOIN ({sql.statement("term_has_history")}) USING (search_tokens)
+            LEFT JOIN ({sql.statement("search_string_popularity")}) USING (search_tokens)
+            LEFT JOIN (SELECT search_tokens, sum(clicked_impressions) AS string_clicks
+                       FROM ({sql.statement("clicks_per_query")})
+                       GROUP BY ALL) USING (search_tokens)
+            LEFT JOIN ({sql.statement("term_item_click_time")}) pairs USING (search_tokens, item_id)
+            LEFT JOIN ({sql.statement("term_item_flag_sums")}) USING (search_tokens, item_id)
+        )
+    """
+    log = ParquetTables(spark, odd_dir).log
+    of_the_day = log.searches.where("event_date = '2024-02-29'")
+    features = prior_optional_features(log).join(of_the_day, "query_id", "left_semi")
+    assert_same_rows(features, run_sql(odd_dir, joined).fetchall())
+
+
+def test_trials_match_separately_trained_rankers(spark, odd_dir, leak_free_matrix):
+    extra = prior_optional_features(ParquetTables(spark, odd_dir).log).toArrow().to_pandas()
+    fitted, validation = earlier_and_last_days(leak_free_matrix.merge(extra))
+    shown_as = {"masked_test_rank": validation.assign(rank_score=validation.rank_size)}
+    expected = {}
+    for trial, added in {"none": (), "masked_test_rank": (), **OPTIONAL_FEATURES}.items():
+        scores = ranker_scores(shown_as.get(trial, validation), [*FEATURES, *added], fitted)
+        expected[trial] = float(ndcg_at_10(validation, scores).mean())
     trials = learning.optional_feature_trials(spark, odd_dir)
-    assert_same_rows(trials.select("added_feature", "searches", "mean_ndcg"), expected)
+    assert_same_rows(trials.select("added_feature", "mean_ndcg"), expected.items())
+    assert expected["masked_test_rank"] != expected["none"]
+
+
+def test_each_week_has_a_model_of_earlier_weeks(spark, odd_dir, leak_free_matrix, tmp_path):
+    judged = run_sql(odd_dir, sql.statement("export_judgments")).fetchall()
+    withheld = run_sql(odd_dir, "SELECT query_id, item_id, 1 FROM withheld_clicks").fetchall()
+    judgments = {row[:2]: row[2] for row in judged + withheld}
+
+    def ndcg(query_id: int, items: list[int]) -> float | None:
+        gains = [2 ** judgments[query_id, item] - 1 for item in items]
+        discounts = 1 / np.log2(np.arange(len(gains))[:10] + 2)
+        got, ideal = gains[:10] @ discounts, sorted(gains, reverse=True)[:10] @ discounts
+        return float(got / ideal) if ideal else None
+
+    rows, expected = leak_free_matrix.sort_values("position"), []
+    mondays = rows.event_date.dt.date.map(lambda day: day - timedelta(day.weekday()))
+    for monday in sorted(set(mondays))[1:]:
+        week, fitted = rows[mondays == monday], rows[(mondays < monday) & ~rows.is_test]
+        scored = week.assign(score=-ranker_scores(week, FEATURES, fitted).round(10))
+        for (query_id, is_test), search in scored.groupby(["query_id", "is_test"]):
+            ranked = search.sort_values("score", kind="stable").item_id.unique().tolist()
+            scores = (ndcg(query_id, items) for items in (ranked, search.item_id.unique().tolist()))
+            listed = ",".join(map(str, ranked))
+            expected.append((int(query_id), monday, bool(is_test), listed, *scores))
+    assert_same_rows(learning.weekly_ranker_backtest(spark, odd_dir, str(tmp_path)), expected)
+
+    tested = [row[4:] for row in expected if row[2] and row[4] is not None]
+    overall = spark.read.parquet(str(tmp_path / "means")).where("is_test AND week_start IS NULL")
+    assert_same_rows(overall, [(True, None, len(tested), *np.mean(tested, axis=0).tolist())])
 
 
 def test_click_probabilities_beat_the_overall_rate(spark, medium_dir):
@@ -223,6 +293,12 @@ def test_most_held_out_products_get_one_of_their_categories(spark, medium_dir):
     assert len(hits) > 300 and np.mean(hits) > 0.9
 
 
+def test_a_token_spread_over_many_categories_still_votes_once(spark):
+    examples = [("thin", category) for category in [*range(500), 7]]
+    rules = token_rules(literal_table(spark, examples, "name_tokens string, category_id bigint"))
+    assert_same_rows(rules, [("thin", 7, 3985)])
+
+
 def test_held_out_clicks_change_no_probability(spark, odd_dir):
     tables = ParquetTables(spark, odd_dir)
     rows = predict_clicks(tables.searches, tables.clicks, tables.products)

@@ -14,7 +14,7 @@ from shelfrank.operators.graphs import connected_components, pagerank
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.ordered import with_earlier_total, with_previous
 from shelfrank.operators.scaling import apply_scaling, fill_with_mean, fit_scaling, minmax_scale
-from shelfrank.operators.similarity import top_matches
+from shelfrank.operators.similarity import long_set_candidates, top_matches
 from shelfrank.sources.literal import literal_table
 from tests.support import assert_same_rows, physical_plan, rows_of
 
@@ -176,6 +176,33 @@ def test_top_matches_misses_nothing(spark, threshold):
     assert_same_rows(matches, expected)
 
 
+@pytest.mark.parametrize("sizes, vocabulary", [(range(11, 16), 200), (range(6, 150), 2000)])
+def test_long_sets_give_few_candidates_and_lose_no_match(spark, sizes, vocabulary):
+    rng, words = random.Random(4), list(map(str, range(vocabulary)))
+    drawn = [set(rng.sample(words, rng.choice(sizes))) for _ in range(800)]
+    probes, targets = drawn[:400], drawn[400:]
+    # Every fourth target is as far from its probe as a match can be, or just further.
+    for n in range(0, 400, 4):
+        overlap = rng.randint((len(probes[n]) + 1) // 2, len(probes[n]))
+        shared = rng.sample(sorted(probes[n]), overlap)
+        extra = 2 * len(shared) - len(probes[n]) + (n % 20 == 0)
+        targets[n] = {*shared, *rng.sample(sorted(set(words) - probes[n]), extra)}
+
+    tables = (
+        literal_table(spark, enumerate(map(sorted, sets)), f"{name} int, tokens array<string>")
+        for name, sets in (("probe", probes), ("target", targets))
+    )
+    candidates = set(rows_of(long_set_candidates(*tables, 0.5)))
+    matches = {
+        (p, t)
+        for p, left in enumerate(probes)
+        for t, right in enumerate(targets)
+        if 3 * len(left & right) >= len(left) + len(right) and max(len(left), len(right)) > 10
+    }
+    assert len(matches) > 70 and matches <= candidates
+    assert len(candidates) < 0.01 * len(probes) * len(targets)
+
+
 def test_concurrent_jobs_keep_their_order_their_group_and_their_errors(spark):
     context = spark.sparkContext
     context.setLocalProperty("owner", "test")

@@ -6,9 +6,10 @@ from types import SimpleNamespace
 import pytest
 
 from shelfrank.sources.literal import literal_table
+from shelfrank.storage.ranged import RangedTable, Ranges
 from shelfrank.storage.scratch import materialize, shared_folder
 from shelfrank.storage.versioned import KeyedTable
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 DDL = "key int, value string"
 
@@ -51,3 +52,23 @@ def test_a_version_written_again_replaces_the_first_attempt(spark, stopping, tmp
     table.initialize(literal_table(spark, [(1, "ignored")], DDL))
     table.upsert(1, literal_table(spark, [(2, "new")], DDL))
     assert_same_rows(table.read(), [(1, "old"), (2, "new")])
+
+
+def test_a_ranged_table_follows_a_dictionary_and_keeps_its_layout(spark, tmp_path):
+    table = RangedTable(spark, str(tmp_path), DDL, ["key"], "key", Ranges(width=2, parts=3))
+    expected = {}
+    for version, keys in enumerate([range(-3, 9), [], [1, 6], [1, 20]]):
+        changes = dict.fromkeys(keys, f"v{version}")
+        table.upsert(version, literal_table(spark, changes.items(), DDL))
+        assert_same_rows(table.read(before=version), expected.items())
+        expected |= changes
+    assert_same_rows(table.read(), expected.items())
+    with pytest.raises(ValueError, match="width=2"):
+        RangedTable(spark, str(tmp_path), DDL, ["key"], "key", Ranges()).read()
+
+
+def test_the_ranges_of_a_batch_are_pushed_into_a_scan(spark):
+    batch = literal_table(spark, [(3,), (5,), (72,)], "id bigint")
+    near = materialize(spark.range(100)).where(Ranges(width=10).covering(batch, "id"))
+    assert_same_rows(near, [(3,), (4,), (5,), (72,)])
+    assert "PushedFilters: [Or(" in physical_plan(near)

@@ -2,7 +2,7 @@
 
 Any number of documents may share a band, so pairs are never listed:
 
-1. Documents with the same shingles are linked to the first of them, which alone goes on.
+1. Documents with the same weighted shingles are linked to the first, which alone goes on.
 2. The buckets that have the same first document form one neighbourhood.
 3. A neighbourhood is verified in one task, which returns just enough links to span each class.
    A large one is cut into slices in two ways. Each document lies in two slices and ties them
@@ -25,23 +25,23 @@ from shelfrank.llm.support.tables import block_count, block_of, link_classes, si
 from shelfrank.operators.joins import lookup
 from shelfrank.storage.scratch import materialize
 
-# A document weighs its shingles and so many more, which bounds the documents of a block too.
-_DOCUMENT_WEIGHT = 1000
+# A document counts for its characters and so many more, which bounds a block's documents too.
+_DOCUMENT_SIZE = 6000
 
 
 @dataclass(frozen=True)
 class NearDuplicateSettings:
     """With these bands, a pair just at the threshold is missed once in 17,000 times.
 
-    The weights of slices and blocks bound a task's memory, and never lose a candidate.
+    The sizes of slices and blocks, in characters, bound a task's memory, and never lose a candidate.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     bands: int = 32
     band_size: int = 6
-    slice_weight: int = 150_000
-    block_weight: int = 1_000_000
+    slice_size: int = 900_000
+    block_size: int = 6_000_000
 
 
 def near_duplicate_classes(
@@ -49,9 +49,9 @@ def near_duplicate_classes(
 ) -> DataFrame:
     """For rows with an integer `doc_id` and a `text`: `doc_id`, `class_id` and `kept`.
 
-    Two documents are linked if the probability Jaccard similarity of their word shingles, weighted
-    by their counts, is at least the threshold. Case and punctuation don't matter. `class_id` is
-    the least id that links lead to, and that document is the one `kept`.
+    Two documents are linked if the probability Jaccard similarity of their weighted word shingles
+    is at least the threshold. Case and punctuation don't matter. `class_id` is the least id that
+    links lead to, and that document is the one `kept`.
 
     Null counts as the empty text. Texts without words link only to equal texts, and those shorter
     than a shingle only to texts of the same words. Texts of any length are compared whole. Rows
@@ -59,11 +59,11 @@ def near_duplicate_classes(
     are left out. An empty table gives an empty result, and other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    ddl = "digest binary, weight bigint, bands array<bigint>"
+    ddl = "digest binary, size bigint, bands array<bigint>"
     sketches = materialize(add_text_columns(docs, partial(_sketch, settings), ddl).drop("text"))
     originals = materialize(
         sketches.groupBy("digest").agg(
-            *(F.min(name).alias(name) for name in ("doc_id", "weight", "bands"))
+            *(F.min(name).alias(name) for name in ("doc_id", "size", "bands"))
         )
     )
     copies = lookup(
@@ -113,14 +113,14 @@ def _sketch(settings: NearDuplicateSettings, texts: list[str]) -> list:
     signatures = probminhash.signatures(bags, settings.bands * settings.band_size)
     return [
         [bag.digest() for bag in bags],
-        [bag.counts.sum() + _DOCUMENT_WEIGHT for bag in bags],
+        [len(text) + _DOCUMENT_SIZE for text in texts],
         matrix_rows(probminhash.band_keys(signatures, settings.bands)),
     ]
 
 
 def _neighbourhoods(originals: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """`doc_id` and `weight` of all who share a bucket that `first` opens, and their `slices`."""
-    entries = originals.select("doc_id", "weight", F.explode("bands").alias("bucket"))
+    """`doc_id` and `size` of all who share a bucket that `first` opens, and their `slices`."""
+    entries = originals.select("doc_id", "size", F.explode("bands").alias("bucket"))
     shared = side_table(
         entries.groupBy("bucket")
         .agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
@@ -128,8 +128,8 @@ def _neighbourhoods(originals: DataFrame, settings: NearDuplicateSettings) -> Da
         .drop("n")
     )
     by_member = entries.join(shared, "bucket").groupBy("first", "doc_id")
-    members = materialize(by_member.agg(F.max("weight").alias("weight")))
-    slices = block_count(F.sum("weight"), settings.slice_weight).alias("slices")
+    members = materialize(by_member.agg(F.max("size").alias("size")))
+    slices = block_count(F.sum("size"), settings.slice_size).alias("slices")
     return lookup(members, members.groupBy("first").agg(slices), ["first"])
 
 
@@ -146,12 +146,12 @@ def _blocks(members: DataFrame, classes: DataFrame, settings: NearDuplicateSetti
     known = materialize(known.withColumn("class_id", F.coalesce("class_id", "doc_id")))
     layouts = (
         known.groupBy("first", "class_id")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(F.sum("size").alias("size"))
         .groupBy("first")
         .agg(
-            F.max(F.struct("weight", "class_id"))["class_id"].alias("main"),
-            block_count(F.max("weight"), settings.block_weight).alias("inner"),
-            block_count(F.sum("weight") - F.max("weight"), settings.block_weight).alias("outer"),
+            F.max(F.struct("size", "class_id"))["class_id"].alias("main"),
+            block_count(F.max("size"), settings.block_size).alias("inner"),
+            block_count(F.sum("size") - F.max("size"), settings.block_size).alias("outer"),
         )
         .where("outer > 0")
     )

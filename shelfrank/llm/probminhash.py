@@ -18,13 +18,16 @@ _MATRIX_CELLS = 2 << 20
 
 
 class Bag(NamedTuple):
-    """The distinct hashed shingles of a text in rising order, and how often each occurs."""
+    """The distinct hashed shingles of a text in rising order, each weighing 1 + ln(its count).
+
+    The logarithm keeps a line that is repeated many times from outweighing the rest of the text.
+    """
 
     shingles: np.ndarray
-    counts: np.ndarray
+    weights: np.ndarray
 
     def digest(self) -> bytes:
-        return blake2b(self.shingles.tobytes() + self.counts.tobytes(), digest_size=16).digest()
+        return blake2b(self.shingles.tobytes() + self.weights.tobytes(), digest_size=16).digest()
 
 
 def shingle_bags(texts: Sequence[str], width: int) -> list[Bag]:
@@ -39,7 +42,8 @@ def shingle_bags(texts: Sequence[str], width: int) -> list[Bag]:
             shingles = window_hashes(words.hashes[first:stop], stop - first)
         else:
             shingles = np.frombuffer(blake2b(text.encode(), digest_size=8).digest(), np.uint64)
-        bags.append(Bag(*np.unique_counts(shingles)))
+        distinct, counts = np.unique_counts(shingles)
+        bags.append(Bag(distinct, 1 + np.log(counts)))
     return bags
 
 
@@ -52,8 +56,8 @@ def signatures(bags: Sequence[Bag], registers: int) -> np.ndarray:
     Live shingles advance together, in bursts that double.
     """
     shingles = np.concatenate([bag.shingles for bag in bags])
-    weights = np.concatenate([bag.counts for bag in bags])
-    owners = np.repeat(np.arange(len(bags)), [len(bag.counts) for bag in bags])
+    weights = np.concatenate([bag.weights for bag in bags])
+    owners = np.repeat(np.arange(len(bags)), [len(bag.weights) for bag in bags])
     earliest = np.full(len(bags) * registers, np.inf)
     winners = np.zeros(len(bags) * registers, np.uint64)
 
@@ -87,11 +91,11 @@ def probability_jaccard(a: Bag, b: Bag) -> float:
     """Exactly, in n log n steps: ordered by x / y, each sum of maxima splits into two runs."""
     places = np.searchsorted(b.shingles, a.shingles).clip(max=len(b.shingles) - 1)
     shared = b.shingles[places] == a.shingles
-    x, y = a.counts[shared], b.counts[places[shared]]
+    x, y = a.weights[shared], b.weights[places[shared]]
     order = np.argsort(x / y)
     x, y = x[order], y[order]
-    x_after = a.counts.sum() - np.cumsum(x)
-    y_up_to = b.counts.sum() - y.sum() + np.cumsum(y)
+    x_after = a.weights.sum() - np.cumsum(x)
+    y_up_to = b.weights.sum() - y.sum() + np.cumsum(y)
     return float((1 / (x_after / x + y_up_to / y)).sum())
 
 
@@ -100,8 +104,8 @@ def similarity_bounds(bags: Sequence[Bag]) -> np.ndarray:
 
     If the shared shingles hold the shares p and q of the two weights, it is 1 / (1/p + 1/q - 1).
     """
-    shares = np.concatenate([bag.counts / bag.counts.sum() for bag in bags])
-    owners = np.repeat(np.arange(len(bags)), [len(bag.counts) for bag in bags])
+    shares = np.concatenate([bag.weights / bag.weights.sum() for bag in bags])
+    owners = np.repeat(np.arange(len(bags)), [len(bag.weights) for bag in bags])
     shingles = np.concatenate([bag.shingles for bag in bags])
     order = np.argsort(shingles)
     holders = np.unique_counts(shingles).counts

@@ -32,7 +32,7 @@ def add_columns(
     Columns of the same names are replaced, and all others pass through. No value is ever cut: one
     that is longer than a slice makes its slice longer.
     """
-    share_library(df.sparkSession)
+    _share_library(df.sparkSession)
     added = StructType.fromDDL(ddl)
     types = to_arrow_schema(added).types
     kept = df.drop(*added.names)
@@ -67,18 +67,26 @@ def map_groups(
     df: DataFrame, keys: Sequence[str], compute: Callable[[pa.Table], Sequence], ddl: str
 ) -> DataFrame:
     """The columns of `ddl` that `compute` returns for each group. Callers bound the groups."""
-    share_library(df.sparkSession)
-    schema = arrow_schema(ddl)
-    return df.groupBy(*keys).applyInArrow(lambda group: as_table(compute(group), schema), ddl)
+    _share_library(df.sparkSession)
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    return df.groupBy(*keys).applyInArrow(lambda group: _as_table(compute(group), schema), ddl)
 
 
-def arrow_schema(ddl: str) -> pa.Schema:
-    return to_arrow_schema(StructType.fromDDL(ddl))
+def map_group_pairs(
+    df: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[pa.Table, pa.Table], Sequence],
+    ddl: str,
+) -> DataFrame:
+    """As `map_groups`, but `compute` also gets the rows of `other` with the group's keys."""
+    _share_library(df.sparkSession)
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
 
+    def apply(group: pa.Table, others: pa.Table) -> pa.Table:
+        return _as_table(compute(group, others), schema) if len(group) else schema.empty_table()
 
-def as_table(columns: Sequence, schema: pa.Schema) -> pa.Table:
-    values = zip(columns, schema.types, strict=True)
-    return pa.table([_as_arrow(value, kind) for value, kind in values], schema=schema)
+    return df.groupBy(*keys).cogroup(other.groupBy(*keys)).applyInArrow(apply, ddl)
 
 
 def strings(column: pa.Array | pa.ChunkedArray) -> list[str]:
@@ -100,7 +108,7 @@ def as_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(column).to_numpy().reshape(len(column), -1)
 
 
-def share_library(spark: SparkSession) -> None:
+def _share_library(spark: SparkSession) -> None:
     """Let Python workers also look for this library where the application found it."""
     home = str(Path(__file__).parents[3])
     environment = spark.sparkContext.environment
@@ -118,6 +126,11 @@ def _slices(batch: pa.RecordBatch, source: str, size: int) -> Iterator[pa.Record
         yield batch.slice(first, stop - first)
 
 
+def _as_table(columns: Sequence, schema: pa.Schema) -> pa.Table:
+    values = zip(columns, schema.types, strict=True)
+    return pa.table([_as_arrow(value, kind) for value, kind in values], schema=schema)
+
+
 def _as_arrow(values, kind: pa.DataType) -> pa.Array:
     is_arrow = isinstance(values, pa.Array | pa.ChunkedArray)
     return values.cast(kind) if is_arrow else pa.array(values, kind)

@@ -38,9 +38,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int) -
     return texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
 
 
-def block_count(weight: Column, block_weight: int) -> Column:
-    """How many blocks of about `block_weight` a group of this weight needs."""
-    return F.ceil(weight / block_weight).cast("int")
+def block_count(size: Column, block_size: int) -> Column:
+    """How many blocks of about `block_size` a group of this size needs."""
+    return F.ceil(size / block_size).cast("int")
 
 
 def block_of(key: str, blocks: Column | str, seed: int = 0) -> Column:

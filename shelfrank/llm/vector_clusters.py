@@ -13,14 +13,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.support.batches import arrow_schema, as_matrix, as_table, map_groups, matrix_rows
+from shelfrank.llm.support.batches import as_matrix, map_group_pairs, map_groups, matrix_rows
 from shelfrank.llm.support.tables import block_count, block_of
 from shelfrank.operators.joins import lookup
 from shelfrank.storage.scratch import materialize
 
 SAMPLE_PER_CENTROID = 32
 _ASSIGNED_TOGETHER = 4096
-_CHOICES = "vec_id bigint, cluster bigint, child int, cosine double"
 
 
 def overlapping_clusters(
@@ -91,11 +90,12 @@ def _nearest_children(
     centroids = materialize(map_groups(sample, ["cluster"], partial(_fit, max_cosine), ddl))
 
     every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    left = members.withColumn("part", block_of("vec_id", "parts")).groupBy("cluster", "part")
-    right = centroids.withColumn("part", every_part).groupBy("cluster", "part")
-    schema = arrow_schema(_CHOICES)
-    return left.cogroup(right).applyInArrow(
-        lambda rows, children: as_table(_assign(rows, children, overlap), schema), _CHOICES
+    return map_group_pairs(
+        members.withColumn("part", block_of("vec_id", "parts")),
+        centroids.withColumn("part", every_part),
+        ["cluster", "part"],
+        partial(_assign, overlap),
+        "vec_id bigint, cluster bigint, child int, cosine double",
     )
 
 
@@ -106,9 +106,7 @@ def _fit(max_cosine: float, sample: pa.Table) -> list:
     return [head["cluster"], head["parts"], np.arange(len(centroids)), matrix_rows(centroids)]
 
 
-def _assign(rows: pa.Table, children: pa.Table, overlap: int) -> list:
-    if not len(rows):
-        return [[]] * 4
+def _assign(overlap: int, rows: pa.Table, children: pa.Table) -> list:
     cosines = unit_vectors(rows["embedding"]) @ as_matrix(children.sort_by("child")["centroid"]).T
     nearest = np.argsort(-cosines, axis=1, kind="stable")[:, :overlap]
     owners = np.repeat(np.arange(len(rows)), nearest.shape[1])

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import combinations
+from math import log
 
 import numpy as np
 import pytest
@@ -20,7 +21,8 @@ from tests.support import assert_same_rows, rows_of
 
 def shingles(text: str, width: int = 5) -> Counter:
     tokens = words_of(text)
-    return Counter(tuple(tokens[n : n + width]) for n in range(max(len(tokens) - width + 1, 1)))
+    counts = Counter(tuple(tokens[n : n + width]) for n in range(max(len(tokens) - width + 1, 1)))
+    return Counter({shingle: 1 + log(count) for shingle, count in counts.items()})
 
 
 def similarity(x: Counter, y: Counter) -> float:
@@ -82,7 +84,7 @@ def test_stopping_early_changes_no_register(weighted_texts):
         assert (bag.shingles[firsts] == signature).all()
 
 
-@pytest.mark.parametrize("sizes", [{}, {"slice_weight": 3000, "block_weight": 12_000}])
+@pytest.mark.parametrize("sizes", [{}, {"slice_size": 20_000, "block_size": 80_000}])
 def test_classes_equal_those_of_all_pairs(spark, sizes):
     rng, passage = random.Random(1), prose(2, 60)
     texts = [edited(rng, prose(0, 100), rng.choice([0, 1, 1, 2, 3, 5])) for _ in range(70)]
@@ -107,7 +109,7 @@ def test_a_crowd_of_near_copies_is_verified_in_small_cells(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "_verified_links", measure)
     rng = random.Random(2)
     docs = documents(spark, [(n, edited(rng, prose(0, 150), 1)) for n in range(1200)])
-    classes = near_duplicate_classes(docs, NearDuplicateSettings(slice_weight=50_000))
+    classes = near_duplicate_classes(docs, NearDuplicateSettings(slice_size=300_000))
     assert_same_rows(classes, [(n, 0, n == 0) for n in range(1200)])
     assert max(sizes) < 150 and sum(sizes) < 15 * 1200
 

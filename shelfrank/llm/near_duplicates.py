@@ -33,7 +33,7 @@ _DOCUMENT_SIZE = 6000
 class NearDuplicateSettings:
     """With these bands, a pair just at the threshold is missed once in 17,000 times.
 
-    The sizes of slices and blocks, in characters, bound a task's memory, and never lose a candidate.
+    The sizes of slices and blocks, in characters, bound a task's memory and lose no candidate.
     """
 
     threshold: float = 0.8

@@ -79,7 +79,7 @@ def test_stopping_early_changes_no_register(weighted_texts):
     steps = np.arange(1, 401, dtype=np.uint64)[:, None] * np.uint64(GOLDEN)
     for bag, signature in zip(bags, probminhash.signatures(bags, 16)):
         bits = mix(bag.shingles + steps)
-        times = np.cumsum(-np.log((bits % 2**40 + 0.5) / 2**40), axis=0) / bag.counts
+        times = np.cumsum(-np.log((bits % 2**40 + 0.5) / 2**40), axis=0) / bag.weights
         firsts = [np.where(bits >> 60 == n, times, np.inf).min(axis=0).argmin() for n in range(16)]
         assert (bag.shingles[firsts] == signature).all()
 

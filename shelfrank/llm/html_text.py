@@ -1,168 +1,129 @@
 """The main text of web pages: what is left when everything that their host repeats is removed.
 
-The token streams of a host's pages are concatenated, and a suffix array gives each block its
-spread: the number of distinct pages that share the long substrings covering it. A block is
-boilerplate if it is
+The token streams of a host's pages are concatenated, and a suffix array finds the long runs that
+occur on several distinct pages. A block's spread is the number of pages with the runs that cover
+it. In the page's body or declared article, a block is boilerplate only if nearly the whole host
+has it; elsewhere any repeat is, such as a rotating advert. A block that is spread just as far as
+the page's body always stays, so copies of an article don't erase each other.
 
-- on nearly all of the host's pages, and on at least twice as many as its page's own text, or
-- a repeat in a slot of the template that holds mostly repeats even on pages whose own text is
-  unique, as rotating adverts are.
+A large host is dealt into groups, each with its own suffix array, and the result is the same:
 
-So copies of an article don't erase each other, and a paragraph that a few articles share stays.
+1. A host has fewer groups than a run needs pages, so such a run repeats within some group.
+2. The groups' repeats are merged, and those that can't reach enough pages are dropped. What is
+   left has about as many runs as one group has tokens, at most.
+3. Every group counts its pages with those runs, which gives their exact spread over the host.
 
 Repeats can't reveal what differs on every page, such as reader comments, nor anything on a host
 with one page. For that the markup is heeded too: see `html_blocks`.
 """
 
-import marshal
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import zstandard
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.html_blocks import ARTICLE, ASIDE, FORM, LINKS, MAIN, Block, page_blocks
-from shelfrank.llm.suffix_array import repeat_spread
-from shelfrank.llm.support.arrays import mix, offsets
-from shelfrank.llm.support.batches import add_text_columns, map_groups
+from shelfrank.functions.numbers import or_zero
+from shelfrank.llm.page_groups import PageGroup, pack_pages
+from shelfrank.llm.suffix_array import distinct_pages, find_repeats
+from shelfrank.llm.support.arrays import InvertedIndex, window_hashes
+from shelfrank.llm.support.batches import add_text_columns, map_group_pairs, map_groups
 from shelfrank.llm.support.tables import block_count, block_of, side_table
-from shelfrank.llm.support.words import split_words
+from shelfrank.operators.joins import lookup
+from shelfrank.storage.scratch import materialize
 
-# What the markup makes of a block: not the article, perhaps the article, or declared to be it.
-_OUTSIDE, _OPEN, _DECLARED = range(3)
 _SITEWIDE_SHARE, _SITEWIDE_PAGES = 0.8, 4
 _PAGE_BYTES = 512
+_GROUP = ["host", "group"]
+_COUNTS = "host bigint, run bigint, n bigint"
 _RESULT = "page_id bigint, url string, text string, n_blocks int, n_repeated int"
 
 
 def extract_main_text(
-    pages: DataFrame, min_repeat: int = 8, group_bytes: int = 1 << 20
+    pages: DataFrame, min_repeat: int = 8, min_share: float = 0.01, group_bytes: int = 1 << 20
 ) -> DataFrame:
     """For rows with `page_id`, `url` and `html`: `page_id`, `url`, the main `text` and two counts.
 
     The text has one line per block. `n_blocks` counts the page's visible blocks, and `n_repeated`
-    those that repeats of at least `min_repeat` tokens showed to be boilerplate.
-
-    A host with more than `group_bytes` of HTML is dealt evenly, by a hash, into groups of about
-    that size, each with its own suffix array. Every group sees the host's template, since
-    boilerplate is defined by shares of the pages.
+    those that repeats showed to be boilerplate. A repeat is a run of `min_repeat` tokens on at
+    least two pages and `min_share` of its host's pages. A task holds about `group_bytes` of HTML
+    or 2 / `min_share` pages, whichever is more.
 
     Null or empty HTML gives the empty text, and pages of any length are read whole. Pages without
-    a host in their URL are judged by their markup alone. Every row gets a row, also with a null or
-    repeated id. An empty table gives an empty result, and other columns are ignored.
+    a host in their URL are judged by their markup alone. Every row counts as a page and gets a
+    row, also with a null or repeated id. An empty table gives an empty result, and other columns
+    are ignored.
     """
     pages = pages.select(
         F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string")
     ).withColumn("host", _host("url"))
-    size = F.sum(F.coalesce(F.octet_length("html"), F.lit(0)) + _PAGE_BYTES)
-    hosts = pages.groupBy("host").agg(block_count(size, group_bytes).alias("groups"))
-    large_hosts = side_table(hosts.where("groups > 1"), row_bytes=F.octet_length("host") + 32)
+
+    count, size = F.count("*"), F.sum(or_zero(F.octet_length("html")) + _PAGE_BYTES)
+    needed = F.greatest(F.ceil(count * min_share), F.lit(2))
+    groups = F.least(block_count(size, group_bytes), F.floor(needed / 2)).cast("int")
+    layout = (count.alias("pages"), needed.alias("needed"), groups.alias("groups"))
+    hosts = materialize(pages.where("host IS NOT NULL").groupBy("host").agg(*layout))
+    group = block_of("identity", F.coalesce("groups", F.lit(1)))
 
     identified = pages.withColumn("identity", F.xxhash64("page_id", "url", "html"))
+    parsed = add_text_columns(identified, lambda html: [pack_pages(html)], "blocks binary", "html")
+    # The three steps below read the same shuffle of these rows.
     grouped = (
-        add_text_columns(identified, _packed_blocks, "blocks binary", source="html")
-        .drop("html")
-        .join(large_hosts, "host", "left")
-        .withColumn("group", block_of("identity", F.coalesce("groups", F.lit(1))))
+        lookup(parsed, side_table(hosts.where("groups > 1")), ["host"])
+        .withColumn("group", F.when(F.isnull("host"), F.hash("identity")).otherwise(group))
+        .select(*_GROUP, "pages", "page_id", "url", "blocks")
     )
-    return map_groups(grouped, ["host", "group"], partial(_main_texts, min_repeat), _RESULT)
+
+    def for_every_group(counts: DataFrame, pages_at_most: str) -> DataFrame:
+        """Each host's runs that may be on enough pages, as one row for each of its groups."""
+        merged = counts.groupBy("host", "run").agg(F.sum("n").alias("n"), count.alias("reports"))
+        runs = lookup(merged, hosts, ["host"], "inner").where(f"{pages_at_most} >= needed")
+        lists = runs.groupBy("host", "groups").agg(F.expr("collect_list(struct(run, n)) AS runs"))
+        return lists.selectExpr("host", "explode(sequence(0, groups - 1)) AS group", "runs")
+
+    repeats = map_groups(grouped, _GROUP, partial(_group_repeats, min_repeat), _COUNTS)
+    # A group that didn't report a run has it on one page at most.
+    candidates = for_every_group(repeats, "n + groups - reports")
+    counts = map_group_pairs(grouped, candidates, _GROUP, partial(_count, min_repeat), _COUNTS)
+    spreads = for_every_group(counts, "n")
+    return map_group_pairs(grouped, spreads, _GROUP, partial(_main_texts, min_repeat), _RESULT)
 
 
 def _host(url: str) -> Column:
-    authority = F.regexp_extract(url, r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#]*@)?([^/?#:\s]*)", 1)
-    return F.regexp_replace(F.lower(F.coalesce(authority, F.lit(""))), r"^www\.", "")
-
-
-def _packed_blocks(pages: list[str]) -> list[list[bytes]]:
-    """Each page's texts, slots and standings, compressed: this is all that is shuffled."""
-    compress = zstandard.ZstdCompressor(level=1).compress
-    packed = []
-    for blocks in map(page_blocks, pages):
-        columns = ([b.text for b in blocks], [b.slot for b in blocks], _standings(blocks))
-        packed.append(compress(marshal.dumps(columns)))
-    return [packed]
-
-
-def _standings(blocks: list[Block]) -> list[int]:
-    """The article is the first of these that has text. A whole page may lie in a form or aside."""
-    choices = [
-        (ARTICLE, ASIDE | FORM),
-        (MAIN, ASIDE | FORM),
-        (ARTICLE, ASIDE),
-        (0, ASIDE | FORM | LINKS),
-        (ARTICLE, FORM),
-    ]
-    for wanted, unwanted in choices:
-        chosen = [block.marks & (wanted | unwanted) == wanted for block in blocks]
-        if any(chosen):
-            break
-    return [(_DECLARED if wanted == ARTICLE else _OPEN) if yes else _OUTSIDE for yes in chosen]
-
-
-def _main_texts(min_repeat: int, group: pa.Table) -> list:
-    decompress = zstandard.ZstdDecompressor().decompress
-    parsed = [marshal.loads(decompress(packed)) for packed in group["blocks"].to_pylist()]
-    texts, slots, standings = ([x for page in parsed for x in page[part]] for part in range(3))
-    slots, standings = np.array(slots, np.uint64), np.array(standings, np.int64)
-    sizes = [len(page[0]) for page in parsed]
-    pages = np.repeat(np.arange(len(parsed)), sizes)
-
-    repeated = np.zeros(len(texts), bool)
-    if texts and len(parsed) > 1 and group["host"][0].as_py():
-        spread, lengths = _block_spread(texts, slots, pages, min_repeat)
-        repeated = _boilerplate(spread, lengths, slots, pages, standings)
-
-    lines = [[] for _ in parsed]
-    for block in np.flatnonzero(~repeated & (standings != _OUTSIDE)):
-        lines[pages[block]].append(texts[block])
-    n_repeated = np.bincount(pages[repeated], minlength=len(parsed))
-    return [group["page_id"], group["url"], list(map("\n".join, lines)), sizes, n_repeated]
-
-
-def _block_spread(
-    texts: list[str], slots: np.ndarray, pages: np.ndarray, min_repeat: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each block: the spread that three quarters of its tokens reach, and its tokens.
-
-    A block's stream is its slot and then its words, so short menu entries add up to a long repeat.
-    """
-    words = split_words(texts)
-    lengths = np.diff(words.bounds) + 1
-    blocks = np.repeat(np.arange(len(texts)), lengths)
-    tokens = np.insert(words.hashes, words.bounds[:-1], mix(slots))
-
-    numbers = np.arange(pages[-1] + 1)
-    ends = np.searchsorted(pages[blocks], numbers, "right")
-    stream, owners = np.insert(tokens, ends, numbers), np.insert(pages[blocks], ends, numbers)
-    spread = np.delete(repeat_spread(stream, owners, min_repeat), ends + numbers)
-    ordered = np.sort((blocks << 32) | spread) & 0xFFFFFFFF
-    return ordered[offsets(lengths)[:-1] + lengths // 4], lengths
-
-
-def _boilerplate(
-    spread: np.ndarray,
-    lengths: np.ndarray,
-    slots: np.ndarray,
-    pages: np.ndarray,
-    standings: np.ndarray,
-) -> np.ndarray:
-    slots, page_count = np.unique_inverse(slots).inverse_indices, pages[-1] + 1
-
-    # A page's own text is in the slot, of those it uses, where the host has most distinct text.
-    variety = np.bincount(slots, lengths / spread)[slots] * (standings != _OUTSIDE)
-    most_variety = np.zeros(page_count)
-    np.maximum.at(most_variety, pages, variety)
-    in_body = variety == most_variety[pages]
-    weights = lengths * in_body
-    by_spread = np.lexsort((spread, pages))
-    totals = np.bincount(pages, weights)
-    middles = np.searchsorted(np.cumsum(weights[by_spread]), np.cumsum(totals) - totals / 2)
-    own_spread = spread[by_spread[middles]][pages]
-
-    sitewide = spread >= max(_SITEWIDE_PAGES, _SITEWIDE_SHARE * np.count_nonzero(totals))
-    witnessed = lengths * (own_spread == 1)
-    template_slots = np.bincount(slots, np.where(spread > 1, witnessed, -witnessed)) > 0
-    rotating = template_slots[slots] & (spread > 1) & ~in_body & (standings != _DECLARED)
-    return rotating | (sitewide & (spread >= 2 * own_spread))
+    """A hash of the URL's host, without `www.`; null if there is none."""
+    name = F.regexp_extract(url, r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#]*@)?([^/?#:\s]*)", 1)
+    return F.when(name != "", F.xxhash64(F.regexp_replace(F.lower(name), r"^www\.", "")))
+
+
+def _group_repeats(min_repeat: int, rows: pa.Table) -> list:
+    group = PageGroup.unpack(rows["blocks"].to_pylist())
+    starts, counts = find_repeats(group.tokens, group.pages, min_repeat)
+    runs = window_hashes(group.tokens, min_repeat)[starts]
+    return [pa.repeat(rows["host"][0], len(runs)), runs.view(np.int64), counts]
+
+
+def _count(min_repeat: int, rows: pa.Table, listed: pa.Table) -> list:
+    group, runs, starts, numbers = _occurrences(min_repeat, rows, listed)
+    counts = distinct_pages(numbers, group.pages[starts])
+    present = np.flatnonzero(counts)
+    return [pa.repeat(rows["host"][0], len(present)), runs["run"].take(present), counts[present]]
+
+
+def _main_texts(min_repeat: int, rows: pa.Table, listed: pa.Table) -> list:
+    group, runs, starts, numbers = _occurrences(min_repeat, rows, listed)
+    spreads, counts = np.ones(len(group.tokens), np.int64), runs["n"].to_numpy()[numbers]
+    for step in range(min_repeat):
+        np.maximum.at(spreads, starts + step, counts)
+    sitewide = max(_SITEWIDE_PAGES, _SITEWIDE_SHARE * (rows["pages"][0].as_py() or len(rows)))
+    texts = group.main_texts(group.block_spreads(spreads), sitewide)
+    return [rows["page_id"], rows["url"], *zip(*texts)]
+
+
+def _occurrences(min_repeat: int, rows: pa.Table, listed: pa.Table) -> tuple:
+    """The group, the table of listed runs, and each occurrence's start and row in that table."""
+    group = PageGroup.unpack(rows["blocks"].to_pylist())
+    runs = pa.Table.from_struct_array(pc.list_flatten(listed["runs"]).combine_chunks())
+    index = InvertedIndex(runs["run"].to_numpy().view(np.uint64))
+    return group, runs, *index.find(window_hashes(group.tokens, min_repeat))

@@ -25,11 +25,11 @@ def suffix_array(tokens: np.ndarray) -> np.ndarray:
     return order
 
 
-def repeat_spread(tokens: np.ndarray, pages: np.ndarray, length: int) -> np.ndarray:
-    """For each token, the most pages that share some run of `length` tokens around it.
+def find_repeats(tokens: np.ndarray, pages: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """For each run of `length` tokens on two or more pages: one start, and the number of pages.
 
-    `pages` numbers each token's page, in rising order, and every page ends in a token of its own.
-    Suffixes with the same first `length` tokens are neighbours in the suffix array.
+    `pages` numbers each token's page, and every page ends in a token of its own. Suffixes with the
+    same first `length` tokens are neighbours in the suffix array.
     """
     order, last = suffix_array(tokens), len(tokens) - 1
     alike = np.arange(1, len(order))
@@ -40,10 +40,11 @@ def repeat_spread(tokens: np.ndarray, pages: np.ndarray, length: int) -> np.ndar
     continues = np.zeros(len(order) + 1, bool)
     continues[alike] = True
     places = np.flatnonzero(continues[:-1] | continues[1:])
-    starts, repeats = order[places], np.cumsum(~continues[places])
-    holders = np.bincount(np.unique_counts((repeats << 32) | pages[starts]).values >> 32)
+    starts, heads = order[places], ~continues[places]
+    counts = distinct_pages(np.cumsum(heads) - 1, pages[starts])
+    return starts[heads][counts > 1], counts[counts > 1]
 
-    spread = np.ones(len(tokens), np.int64)
-    for step in range(length):
-        np.maximum.at(spread, starts + step, holders[repeats])
-    return spread
+
+def distinct_pages(runs: np.ndarray, pages: np.ndarray) -> np.ndarray:
+    """From the number and page of each occurrence: on how many pages each numbered run occurs."""
+    return np.bincount(np.unique_counts((runs << 32) | pages).values >> 32)

@@ -12,17 +12,17 @@ from pyspark.sql import functions as F
 from shelfrank.llm import queries
 from shelfrank.llm.html_blocks import page_blocks
 from shelfrank.llm.html_text import extract_main_text
-from shelfrank.llm.suffix_array import repeat_spread, suffix_array
+from shelfrank.llm.suffix_array import find_repeats, suffix_array
 from shelfrank.sources.literal import literal_table
 from tests.llm.corpus import prose, with_clashing_columns
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, physical_plan, rows_of
 
 PAGES_DDL = "page_id bigint, url string, html string"
 
 
-def extracted(spark, pages: list[tuple[str, str]], **options) -> list[str]:
+def extracted(spark, pages: list[tuple[str, str]]) -> list[str]:
     table = literal_table(spark, [(n, *page) for n, page in enumerate(pages)], PAGES_DDL)
-    texts = extract_main_text(table, **options).select("page_id", "text")
+    texts = extract_main_text(table).select("page_id", "text")
     return [text for _, text in sorted(rows_of(texts))]
 
 
@@ -44,16 +44,13 @@ def test_the_suffix_array_sorts_all_suffixes(tokens):
 
 @settings(deadline=None, database=None)
 @given(st.lists(st.text("ab", max_size=14), min_size=1, max_size=6), st.integers(1, 5))
-def test_spread_counts_the_distinct_pages_of_the_commonest_repeat(pages, length):
-    tokens, expected = [], []
-    for number, page in enumerate(pages):
-        tokens += [*map(ord, page), number]
-        for place in range(len(page) + 1):
-            starts = range(max(place - length + 1, 0), min(place, len(page) - length) + 1)
-            counts = [sum(page[s : s + length] in other for other in pages) for s in starts]
-            expected.append(max(counts, default=1))
+def test_repeats_are_counted_by_distinct_pages(pages, length):
+    stream = "".join(f"{page}{number}" for number, page in enumerate(pages))
     owners = np.repeat(np.arange(len(pages)), [len(page) + 1 for page in pages])
-    assert repeat_spread(np.array(tokens, np.uint64), owners, length).tolist() == expected
+    starts, counts = find_repeats(np.array(list(map(ord, stream)), np.uint64), owners, length)
+    runs = {stream[start : start + length] for start in range(len(stream) - length + 1)}
+    expected = [(run, n) for run in runs if (n := sum(run in page for page in pages)) > 1]
+    assert sorted((stream[s : s + length], n) for s, n in zip(starts, counts)) == sorted(expected)
 
 
 @pytest.mark.parametrize(
@@ -89,19 +86,24 @@ def test_markup_removes_what_no_other_page_repeats(spark):
     assert extracted(spark, pages) == ["Title\nOne link here\nTwo"] * 3
 
 
-@pytest.mark.parametrize("group_bytes", [1 << 20, 80_000])
-def test_repeats_alone_remove_a_template_and_spare_copied_articles(spark, group_bytes):
+def test_repeats_alone_remove_a_template_and_spare_copied_articles(spark):
     articles = [[prose(n + 10, 40), prose(n + 500, 25)] for n in range(100)]
     articles += [articles[0]] * 50 + [[prose(900, 40), articles[1][1]]]
     pages = [(f"https://www.big.example/{n}", unmarked_page(n, a)) for n, a in enumerate(articles)]
-    assert extracted(spark, pages, group_bytes=group_bytes) == list(map("\n".join, articles))
-
-
-def test_a_large_host_is_shared_by_many_tasks(spark, like_a_cluster):
-    rows = [(n, "http://hot.example/", unmarked_page(n, [prose(n)])) for n in range(300)]
-    texts = extract_main_text(literal_table(spark, rows, PAGES_DDL), group_bytes=20_000)
-    sizes = [size for _, size in rows_of(texts.groupBy(F.spark_partition_id()).count())]
-    assert sum(sizes) == 300 and max(sizes) < 100
+    assert extracted(spark, pages) == list(map("\n".join, articles))
+
+
+def test_a_split_host_has_the_exact_counts_of_the_whole(spark, like_a_cluster):
+    # A repeat needs 30 of the 300 pages. One advert has just as many, and the other one less.
+    adverts = [prose(1, 12)] * 30 + [prose(2, 12)] * 29 + [""] * 241
+    rows = [(n, "//hot.example", f"<i>{a}</i><p>{prose(n + 9)}") for n, a in enumerate(adverts)]
+    texts = extract_main_text(literal_table(spark, rows, PAGES_DDL), min_share=0.1, group_bytes=1)
+    located = texts.select("page_id", "text", F.spark_partition_id())
+    _, results, tasks = zip(*sorted(rows_of(located)))
+    kept = [""] * 30 + adverts[30:]
+    assert list(results) == [f"{advert}\n{prose(n + 9)}".strip() for n, advert in enumerate(kept)]
+    assert max(np.bincount(tasks)) < 120
+    assert physical_plan(located).count("ReusedExchange [host") >= 2
 
 
 def test_odd_pages_each_get_a_row(spark):

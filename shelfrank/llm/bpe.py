@@ -1,6 +1,7 @@
 """Byte-level BPE with a given table of ranks: texts to token ids, and back."""
 
 import base64
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
@@ -20,6 +21,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Each distinct piece of a slice is merged once, so large slices save most of the merging.
 _SLICE_BYTES = 3 << 20
+# The trees of this many leaves fit in the processor's cache.
+_BLOCK_LEAVES = 1 << 16
 _PADDING, _NO_PAIR = -1, 1 << 30
 
 
@@ -142,11 +145,9 @@ def _encode_pieces(pieces: pa.StringArray, vocabulary: Vocabulary) -> pa.ListArr
     ids[np.repeat(whole, lengths)] = _PADDING
     ids[bounds[:-1][whole]] = own_ids[whole]
 
-    widths = np.where(whole, 0, 1 << np.frexp(lengths)[1])
-    for width in np.unique(widths[widths > 1]):
-        chosen = widths == width
+    for width, chosen in _blocks(np.where(whole, 0, 1 << np.frexp(lengths)[1])):
         filled = np.arange(width) < lengths[chosen, None]
-        places = ranges(bounds[:-1][chosen], lengths[chosen])
+        places = ranges(bounds[chosen], lengths[chosen])
         tokens = np.full(filled.shape, _PADDING)
         tokens[filled] = ids[places]
         ids[places] = merge_pairs(tokens, vocabulary)[filled]
@@ -154,6 +155,14 @@ def _encode_pieces(pieces: pa.StringArray, vocabulary: Vocabulary) -> pa.ListArr
     return list_array(ids[live].astype(np.int32), offsets(live)[bounds])
 
 
+def _blocks(widths: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each width above 1 with the numbers of its pieces, a few at a time."""
+    for width in np.unique(widths[widths > 1]).tolist():
+        numbers, step = np.flatnonzero(widths == width), max(_BLOCK_LEAVES // width, 1)
+        for first in range(0, len(numbers), step):
+            yield width, numbers[first : first + step]
+
+
 def _decode(shared: Broadcast, lists: pa.Array) -> list[pa.Array]:
     tokens, ids = shared.value, pc.list_flatten(lists)
     known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))

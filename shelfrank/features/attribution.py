@@ -8,7 +8,7 @@ Logs are aggregated before they are joined, so events never add rows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.features.impressions import expand_results, keyword_searches
+from shelfrank.features.impressions import expand_lists, keyword_searches, parsed_lists
 from shelfrank.functions.labels import judgment, relevance
 from shelfrank.functions.results import result_ids
 from shelfrank.operators.expand import repeat_rows
@@ -33,16 +33,24 @@ def with_clicks(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
 def clicked_impressions(searches: DataFrame, clicks: DataFrame) -> DataFrame:
     """`expand_results` with the columns of `with_clicks`, without shuffling the impressions.
 
-    Each search meets its clicks, one entry per clicked item, while its list is still one row.
+    Each search meets its clicks while its list is still one row. Only clicks on listed items are
+    gathered, so the list bounds them.
     """
-    summary = _summarize({"click": clicks}, QUERY_ITEM)
-    entry = F.struct("item_id", F.struct(*summary.drop(*QUERY_ITEM).columns))
-    by_search = summary.groupBy("query_id").agg(
-        F.map_from_entries(F.collect_list(entry)).alias("clicks")
+    lists = parsed_lists(searches)
+    summary = _summarize({"click": clicks}, QUERY_ITEM).withColumnRenamed("query_id", "search")
+    measures = summary.drop("search", "item_id").columns
+    listed = F.expr("query_id = search AND array_contains(result_items, item_id)")
+    # One map per measure, so that those which a job doesn't use are never computed.
+    maps = (
+        F.expr(f"map_from_entries(collect_list(nvl2(item_id, (item_id, {m}), NULL))) AS {m}")
+        for m in measures
     )
-    lists = keyword_searches(searches).join(by_search.hint("merge"), "query_id", "left")
-    shown = expand_results(lists).withColumn("clicks", F.try_element_at("clicks", F.col("item_id")))
-    return _with_flags(shown.select("*", "clicks.*").drop("clicks"), ["click"])
+    own_columns = (F.first(column).alias(column) for column in lists.drop("query_id").columns)
+    # A merge join leaves the rows grouped by search, so gathering them needs no second shuffle.
+    by_search = lists.join(summary.hint("merge"), listed, "left").groupBy("query_id")
+    shown = expand_lists(by_search.agg(*own_columns, *maps))
+    of_item = {measure: F.try_element_at(measure, F.col("item_id")) for measure in measures}
+    return _with_flags(shown.withColumns(of_item), ["click"])
 
 
 def with_session_events(

@@ -32,16 +32,22 @@ def expand_results(searches: DataFrame) -> DataFrame:
 
     Adds `position` (from 0), `item_id`, `rank_size` (the list's last position) and `rank_score`.
     """
-    lists = _parsed_lists(searches).withColumn("rank_size", F.array_size("result_items") - 1)
+    return expand_lists(parsed_lists(searches))
+
+
+def expand_lists(lists: DataFrame) -> DataFrame:
+    """As `expand_results`, for searches that have already become `parsed_lists`."""
+    lists = lists.withColumn("rank_size", F.array_size("result_items") - 1)
     impressions = explode_with_position(lists, "result_items", "position", "item_id")
     return impressions.withColumn("rank_score", rank_score("position", "rank_size"))
 
 
 def distinct_results(searches: DataFrame) -> DataFrame:
     """One row per keyword search and distinct item, numbered by first `appearance`."""
-    lists = _parsed_lists(searches).withColumn("result_items", F.array_distinct("result_items"))
+    lists = parsed_lists(searches).withColumn("result_items", F.array_distinct("result_items"))
     return explode_with_position(lists, "result_items", "appearance", "item_id")
 
 
-def _parsed_lists(searches: DataFrame) -> DataFrame:
+def parsed_lists(searches: DataFrame) -> DataFrame:
+    """The keyword searches, with `result_items` as an array of ids."""
     return keyword_searches(searches).withColumn("result_items", result_ids())

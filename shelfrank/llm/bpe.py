@@ -20,7 +20,7 @@ from shelfrank.llm.support.batches import add_columns, add_text_columns, list_ar
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Each distinct piece of a slice is merged once, so large slices save most of the merging.
-_SLICE_BYTES = 3 << 20
+_SLICE_BYTES = 2 << 20
 # The trees of this many leaves fit in the processor's cache.
 _BLOCK_LEAVES = 1 << 16
 _PADDING, _NO_PAIR = -1, 1 << 30
@@ -78,10 +78,22 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     It is null if the list is null, or holds a null or an id that the vocabulary lacks.
     """
     rows = rows.withColumn("token_ids", rows["token_ids"].cast("array<int>"))
-    compute = partial(_decode, rows.sparkSession.sparkContext.broadcast(vocabulary.tokens))
+    compute = partial(_decode, rows.sparkSession.sparkContext.broadcast(vocabulary))
     return add_columns(rows, "token_ids", compute, "decoded binary")
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """`encode` and then `decode`, with one Python worker per task instead of two."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def compute(texts: list[str]) -> list[pa.Array]:
+        (ids,) = _encode(shared, pattern, texts)
+        return [ids, *_decode(shared, ids)]
+
+    ddl = "token_ids array<int>, decoded binary"
+    return add_text_columns(docs, compute, ddl, slice_bytes=_SLICE_BYTES)
+
+
 def merge_pairs(tokens: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
     """Merge each row of token ids, always taking its pair of least rank next.
 
@@ -163,8 +175,8 @@ def _blocks(widths: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
             yield width, numbers[first : first + step]
 
 
-def _decode(shared: Broadcast, lists: pa.Array) -> list[pa.Array]:
-    tokens, ids = shared.value, pc.list_flatten(lists)
+def _decode(vocabulary: Broadcast, lists: pa.Array) -> list[pa.Array]:
+    tokens, ids = vocabulary.value.tokens, pc.list_flatten(lists)
     known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
     bounds = offsets(pc.list_value_length(lists).fill_null(0).to_numpy())
     joined = pc.binary_join(list_array(tokens.take(pc.if_else(known, ids, None)), bounds), b"")

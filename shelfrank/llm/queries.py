@@ -121,10 +121,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of their decoded bytes."""
-    vocabulary = read_vocabulary()
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     spelled = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return bpe.decode(bpe.encode(docs, vocabulary).drop("text"), vocabulary).select(
+    return bpe.round_trip(docs, read_vocabulary()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(spelled, 256).alias("ids_sha256"),

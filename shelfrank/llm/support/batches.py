@@ -19,6 +19,9 @@ from shelfrank.llm.support.arrays import offsets, run_heads
 SLICE_BYTES = 256 << 10
 _ROW_BYTES = 256
 
+# A batch is held several times outside the JVM's heap. This is used unless the session sets a size.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "3m"
+
 
 def add_columns(
     df: DataFrame,
@@ -32,7 +35,7 @@ def add_columns(
     Columns of the same names are replaced, and all others pass through. No value is ever cut: one
     that is longer than a slice makes its slice longer.
     """
-    _share_library(df.sparkSession)
+    _prepare_workers(df.sparkSession)
     added = StructType.fromDDL(ddl)
     types = to_arrow_schema(added).types
     kept = df.drop(*added.names)
@@ -67,7 +70,7 @@ def map_groups(
     df: DataFrame, keys: Sequence[str], compute: Callable[[pa.Table], Sequence], ddl: str
 ) -> DataFrame:
     """The columns of `ddl` that `compute` returns for each group. Callers bound the groups."""
-    _share_library(df.sparkSession)
+    _prepare_workers(df.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(ddl))
     return df.groupBy(*keys).applyInArrow(lambda group: _as_table(compute(group), schema), ddl)
 
@@ -80,7 +83,7 @@ def map_group_pairs(
     ddl: str,
 ) -> DataFrame:
     """As `map_groups`, but `compute` also gets the rows of `other` with the group's keys."""
-    _share_library(df.sparkSession)
+    _prepare_workers(df.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(ddl))
 
     def apply(group: pa.Table, others: pa.Table) -> pa.Table:
@@ -108,8 +111,10 @@ def as_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(column).to_numpy().reshape(len(column), -1)
 
 
-def _share_library(spark: SparkSession) -> None:
-    """Let Python workers also look for this library where the application found it."""
+def _prepare_workers(spark: SparkSession) -> None:
+    """Send workers small batches, and let them find this library where the application did."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     home = str(Path(__file__).parents[3])
     environment = spark.sparkContext.environment
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]

@@ -44,14 +44,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's `doc_id`, `token_ids` and `n_tokens`, and whether decoding gives its text back."""
-    vocabulary = read_vocabulary()
-    digest = F.md5(F.coalesce("text", F.lit(""))).alias("digest")
-    encoded = bpe.encode(docs.select("doc_id", "text", digest), vocabulary).drop("text")
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(docs.select("doc_id", "text"), read_vocabulary()).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        (F.md5("decoded") == F.col("digest")).alias("lossless"),
+        (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("lossless"),
     )
 
 

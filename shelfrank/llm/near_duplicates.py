@@ -169,7 +169,8 @@ def _blocks(members: DataFrame, classes: DataFrame, settings: NearDuplicateSetti
 def _verified_links(
     cells: DataFrame, docs: DataFrame, settings: NearDuplicateSettings
 ) -> DataFrame:
-    texts = docs.join(side_table(cells), "doc_id").distinct()
+    # Repeated rows would swell a cell. They are dropped within the one shuffle by cell.
+    texts = docs.join(side_table(cells), "doc_id").repartition("cell").distinct()
     return map_groups(texts, ["cell"], partial(_span, settings), "source bigint, target bigint")
 
 

@@ -29,7 +29,7 @@ from shelfrank.functions.numbers import or_zero
 from shelfrank.llm import pruned_graph
 from shelfrank.llm.support.arrays import mix, offsets
 from shelfrank.llm.support.batches import list_array, map_groups
-from shelfrank.llm.support.tables import block_count, block_of, link_classes
+from shelfrank.llm.support.tables import block_count, block_of, link_classes, side_table
 from shelfrank.llm.vector_clusters import overlapping_clusters, spherical_kmeans, unit_vectors
 from shelfrank.operators.joins import lookup
 from shelfrank.storage.scratch import materialize
@@ -70,14 +70,16 @@ def embedding_duplicates(
 
     Vectors that are null, empty or zero, or hold a null or non-finite number, link with nothing,
     and neither do vectors of different lengths. Rows without an id are left out; of rows that
-    share an id, the least usable vector counts. An empty table gives an empty result, and other
-    columns are ignored.
+    share an id, the smallest of their usable vectors counts. An empty table gives an empty result,
+    and other columns are ignored.
     """
+    # Vectors keep their own type while they travel, and become doubles only inside a task.
+    digest = F.array(*(F.xxhash64(F.lit(seed), "embedding") for seed in (1, 2)))
     rows = materialize(
         embeddings.where(F.col("vec_id").isNotNull())
         .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-        .agg(F.min(_usable(F.col("embedding").cast("array<double>"))).alias("embedding"))
-        .withColumn("digest", F.unhex(F.md5(F.col("embedding").cast("string"))))
+        .agg(F.min(_usable(F.col("embedding"))).alias("embedding"))
+        .withColumn("digest", digest)
     )
     originals = materialize(
         rows.where("embedding IS NOT NULL")
@@ -132,17 +134,23 @@ def _search(vectors: DataFrame, settings: GraphSettings) -> DataFrame:
     cores = cored.groupBy("core").agg(F.sum("copies").alias("n"), F.min("vec_id").alias("root"))
     in_cores = lookup(cored, cores, ["core"]).selectExpr("vec_id", "n - copies AS links", "root")
 
-    members = placed.withColumn("cluster", F.explode("clusters"))
+    def memberships(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("cluster", F.explode("clusters"))
+
     parts = block_count(F.count("*"), settings.shard_size).alias("parts")
-    groups = materialize(members.groupBy("cluster", "core").agg(parts))
-    members = lookup(members, groups, ["cluster", "core"])
-    members = members.withColumn("shard", _shard("core", block_of("vec_id", "parts")))
-    members = materialize(members.drop("core", "parts"))
+    groups = materialize(memberships(placed).groupBy("cluster", "core").agg(parts))
+    layout = side_table(groups)
+
+    def sharded(rows: DataFrame) -> DataFrame:
+        members = lookup(memberships(rows), layout, ["cluster", "core"])
+        shard = _shard("core", block_of("vec_id", "parts"))
+        return members.withColumn("shard", shard).drop("core", "parts")
 
+    points = sharded(placed).select("shard", "vec_id", "embedding")
     ddl = "vec_id bigint, edges array<bigint>"
-    lists = map_groups(members, ["shard"], partial(_build_shard, settings), ddl)
+    lists = map_groups(points, ["shard"], partial(_build_shard, settings), ddl)
     united = F.array_sort(F.array_distinct(F.flatten(F.collect_list("edges"))))
-    linked = members.join(lists.groupBy("vec_id").agg(united.alias("edges")), "vec_id")
+    linked = sharded(placed.join(lists.groupBy("vec_id").agg(united.alias("edges")), "vec_id"))
 
     visits = lookup(linked, _visits(groups), ["shard"], "inner")
     ddl = "vec_id bigint, links bigint, root bigint"

@@ -61,16 +61,10 @@ def near_duplicate_classes(
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     ddl = "digest binary, size bigint, bands array<bigint>"
     sketches = materialize(add_text_columns(docs, partial(_sketch, settings), ddl).drop("text"))
-    originals = materialize(
-        sketches.groupBy("digest").agg(
-            *(F.min(name).alias(name) for name in ("doc_id", "size", "bands"))
-        )
-    )
-    copies = lookup(
-        sketches.selectExpr("digest", "doc_id AS source"),
-        originals.selectExpr("digest", "doc_id AS target"),
-        ["digest"],
-    )
+    firsts = (F.min(name).alias(name) for name in ("doc_id", "size", "bands"))
+    originals = materialize(sketches.groupBy("digest").agg(*firsts, F.count("*").alias("n")))
+    copied = side_table(originals.where("n > 1").selectExpr("digest", "doc_id AS target"), 64)
+    copies = sketches.selectExpr("digest", "doc_id AS source").join(copied, "digest")
     members = materialize(_neighbourhoods(originals, settings))
 
     links = _verified_links(_slices(members), docs, settings)

@@ -24,12 +24,14 @@ from shelfrank.storage.scratch import materialize
 # The likelihood-ratio statistic that a term unrelated to the grades exceeds once in 20,000 times.
 _MIN_EVIDENCE = 15.0
 _STEM_LETTERS = (4, 6)
-_COUNTS_DDL = "terms array<int>, counts array<int>"
+# A term that occurs once in so many words has half the greatest density.
+_HALF_DENSITY_WORDS = 100
+_COUNTS_DDL = "terms array<int>, counts array<int>, length bigint"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight for each hashed term, and a threshold between each two consecutive grades."""
+    """Two weights for each hashed term, and a threshold between each two consecutive grades."""
 
     terms: np.ndarray
     weights: np.ndarray
@@ -47,9 +49,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit on at most `sample_size` of the `docs` that `labels` grades: 0 is clean, more is worse.
 
-    The features are the log counts of the `max_terms` terms that best tell toxic from clean.
-    Where the labels only flag documents, `refine` first grades the flagged ones 1, 2 or 3: by
-    thirds of the abuse that a fit to the flags finds in them.
+    The features are the log counts and the densities of the `max_terms` terms that best tell toxic
+    from clean. Where the labels only flag documents, `refine` first grades the flagged ones 1, 2
+    or 3: by thirds of the abuse that a fit to the flags finds in them.
 
     Null ids and grades are left out, a negative grade counts as 0, and equal texts count once,
     with their highest grade. With a single grade in the sample, the model always gives that
@@ -65,7 +67,7 @@ def fit_toxicity(
     table = counted.drop("text").toArrow().sort_by("doc_id")
     rows = np.repeat(np.arange(len(table)), pc.list_value_length(table["terms"]).to_numpy())
     columns, counts = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "counts"))
-    features = SparseMatrix(rows, columns, _damped(counts), (len(table), len(terms)))
+    features = _features(rows, columns, counts, table["length"].to_numpy(), len(terms))
 
     given = table["grade"].to_numpy()
     grades, levels = np.unique(given, return_inverse=True)
@@ -75,7 +77,8 @@ def fit_toxicity(
         thirds = np.searchsorted(np.quantile(abuse[flagged], [1 / 3, 2 / 3]), abuse)
         grades, levels = np.unique(flagged * (1 + thirds), return_inverse=True)
         weights, thresholds = fit_ordinal(features, levels)
-    used = weights > 0
+    weights = weights.reshape(len(terms), 2)
+    used = weights.any(axis=1)
     return ToxicityModel(terms[used], weights[used], thresholds, grades if len(grades) else [0])
 
 
@@ -90,9 +93,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, cutoff: float = 0.5) -
     index, grades = InvertedIndex(model.terms), np.asarray(model.grades)
 
     def score(texts: list[str]) -> list[np.ndarray]:
-        rows, columns, counts = _term_counts(index, texts)
-        features = SparseMatrix(rows, columns, _damped(counts), (len(texts), len(model.terms)))
-        above = chances_above(features @ model.weights, model.thresholds)
+        features = _features(*_term_counts(index, texts), len(model.terms))
+        above = chances_above(features @ model.weights.ravel(), model.thresholds)
         chance = np.ones(len(texts)) if grades[0] > 0 else above[:, :1].sum(axis=1)
         severity = grades[0] + above @ np.diff(grades)
         return [severity, grades[(above >= 0.5).sum(axis=1)], chance, chance >= cutoff]
@@ -135,19 +137,29 @@ def _distinct_terms(texts: list[str]) -> list[pa.Array]:
 
 
 def _term_counts(index: InvertedIndex, texts: list[str]) -> tuple[np.ndarray, ...]:
-    """By text: the text's number, the number of an indexed term in it, and how often it occurs."""
+    """The text, the indexed term and the count of each such pair, and last the texts' lengths."""
     words = split_words(texts)
     terms = _terms(words)
     places, entries = index.find(terms.ravel())
     cells, counts = np.unique_counts((words.text_of[places // terms.shape[1]] << 32) | entries)
-    return cells >> 32, cells & 0xFFFFFFFF, counts
+    return cells >> 32, cells & 0xFFFFFFFF, counts, np.diff(words.bounds)
 
 
-def _listed_counts(index: InvertedIndex, texts: list[str]) -> list[pa.Array]:
-    rows, columns, counts = _term_counts(index, texts)
+def _listed_counts(index: InvertedIndex, texts: list[str]) -> list:
+    rows, columns, counts, lengths = _term_counts(index, texts)
     bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
-    return [list_array(columns, bounds), list_array(counts, bounds)]
+    return [list_array(columns, bounds), list_array(counts, bounds), lengths]
 
 
-def _damped(counts: np.ndarray) -> np.ndarray:
-    return 1 + np.log(counts)
+def _features(
+    rows: np.ndarray, columns: np.ndarray, counts: np.ndarray, lengths: np.ndarray, terms: int
+) -> SparseMatrix:
+    """Each term's log count, which harmless text can't dilute, and then its density.
+
+    The density serves terms that long clean texts hold by chance. It stays below the log count,
+    so the penalty on the weights favours the count wherever both tell the same.
+    """
+    density = counts / (counts + lengths[rows] / _HALF_DENSITY_WORDS)
+    places = np.concatenate([2 * columns, 2 * columns + 1])
+    values = np.concatenate([1 + np.log(counts), density])
+    return SparseMatrix(np.tile(rows, 2), places, values, (len(lengths), 2 * terms))

@@ -47,6 +47,17 @@ def test_held_out_texts_get_their_grades(spark, model):
         assert row.severity == pytest.approx(row.grade, abs=0.4)
 
 
+def test_a_word_that_long_clean_texts_also_hold_counts_by_its_density(spark):
+    def text(number: int) -> str:
+        length, word = [(10, "swine"), (1500, "swine"), (10, ""), (1500, "")][min(number % 8, 3)]
+        return f"{prose(number, length)} {word}"
+
+    docs = documents(spark, [(n, text(n)) for n in range(320)])
+    labels = literal_table(spark, [(n, int(n % 8 == 0)) for n in range(240)], LABELS_DDL)
+    scored = score_toxicity(docs.where("doc_id >= 240"), fit_toxicity(docs, labels, "level"))
+    assert_same_rows(scored.select("doc_id", "toxic"), [(n, n % 8 == 0) for n in range(240, 320)])
+
+
 def test_odd_rows_are_scored_and_clashing_columns_replaced(spark, model):
     docs = with_clashing_columns(documents(spark, odd_rows("VERMIN, parasites!")))
     scored = score_toxicity(docs, model)

@@ -54,6 +54,8 @@ _SPANS = (
 )
 # Fillers such as `xxxxxxxxxxxx` or `1212121212121212` have fewer different characters than this.
 _MIN_VARIETY = 6
+# Spark finds a code point by reading from a string's start, so texts are cut into such pieces.
+_PIECE_LENGTH = 256
 
 
 def scan_secrets(
@@ -107,22 +109,28 @@ def scan_secrets(
 
 
 def redact_secrets(scanned: DataFrame, mask: str = "[SECRET]") -> DataFrame:
-    """Replace the spans that `scan_secrets` listed by `mask`; overlapping spans get one mask."""
-    text = F.col("text")
-
-    def cut_out(done: Column, span: Column) -> Column:
-        gap = F.substring(text, (done["end"] + 1).cast("int"), span["start"] - done["end"])
-        masked = F.when(span["start"] < done["end"], done["text"]).otherwise(
-            F.concat(done["text"], gap, F.lit(mask))
-        )
-        return F.struct(masked.alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
-
-    def finish(done: Column) -> Column:
-        return F.concat(done["text"], F.substr(text, (done["end"] + 1).cast("int")))
-
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end"))
-    redacted = F.aggregate("secrets", nothing, cut_out, finish)
-    return scanned.withColumn("text", F.when(F.size("secrets") > 0, redacted).otherwise(text))
+    """Replace the spans that `scan_secrets` listed by `mask`; overlapping spans get one mask.
+
+    Texts without spans, null ones too, stay as they are. The work grows with a text's length plus
+    its spans, not with their product, which matters for long lists of keys or checksums.
+    """
+    # With starts and ends each in order, what stays lies between an end and the following start.
+    spans = F.col("secrets")
+    gap_starts = F.array_prepend(F.sort_array(spans["end"]).cast("array<int>"), 0)
+    gap_ends = F.array_append(spans["start"].cast("array<int>"), F.length("text"))
+
+    def join_gaps(pieces: Column) -> Column:
+        def gap(start: Column, end: Column) -> Column:
+            first, last = ((place / _PIECE_LENGTH).cast("int") for place in (start, end))
+            around = F.array_join(F.slice(pieces, first + 1, last - first + 1), "")
+            return F.when(start <= end, F.substring(around, start % _PIECE_LENGTH + 1, end - start))
+
+        return F.array_join(F.zip_with(gap_starts, gap_ends, gap), mask)
+
+    # Passed as a lambda's argument, the pieces are cut once and not again for every gap.
+    pieces = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PIECE_LENGTH}}}"), 0)
+    redacted = F.transform(F.array(pieces), join_gaps)[0]
+    return scanned.withColumn("text", F.when(F.size(spans) > 0, redacted).otherwise(F.col("text")))
 
 
 def _document() -> Column:

@@ -3,33 +3,41 @@
 An item that may differ by k edits is cut into k + 1 pieces. No edit touches two pieces, so any
 occurrence holds at least one piece unchanged. Pieces are looked up exactly, and only the stretches
 around hits are verified, with the bit-parallel edit distance of Myers (1999). No match is missed.
+
+Thousands of items may share a piece, such as the opening of a question. So hits are taken in
+bounded blocks, and one is verified only if all but k of the item's words stand near their places.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import pairwise
 from math import ceil
 
 import numpy as np
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.support.arrays import InvertedIndex, window_hashes
+from shelfrank.llm.support.arrays import InvertedIndex, offsets, ranges, run_heads, window_hashes
 from shelfrank.llm.support.batches import add_text_columns, strings
+from shelfrank.llm.support.tables import side_table
 from shelfrank.llm.support.words import Words, split_words
+from shelfrank.operators.joins import lookup, union_all
 from shelfrank.storage.scratch import materialize
 
 _LEAKS = "array<struct<item_id: bigint, distance: int, start: bigint, end: bigint>>"
 
+# About so many hits, or words of the items that were hit, are held at once.
+_BLOCK = 1 << 18
+_ITEMS_SPLIT_TOGETHER = 256
+
 
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     error_rate: float = 0.2,
     min_words: int = 5,
-    index_bytes: int = 4 << 20,
+    index_bytes: int = 16 << 20,
 ) -> DataFrame:
     """Add `leaks` and `contaminated` to rows with a `text`, given items `item_id`, `text`.
 
@@ -39,7 +47,7 @@ def find_leaks(
     `end` in code points of its best occurrence; of equally good ones, the first.
 
     Items are broadcast in indexes of about `index_bytes` of text. A larger benchmark takes one
-    pass over the documents per index, with the same result.
+    scan of the texts per index, with the same result; only the leaks are stored in between.
 
     Items that are null or have fewer than `min_words` words prove nothing and match nothing.
     Repeated items count once, and a null `item_id` is reported as null. Null and empty texts are
@@ -54,17 +62,21 @@ def find_leaks(
     size = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1
     passes = ceil(size / index_bytes)
 
-    docs = docs.withColumn("leaks", F.array().cast(_LEAKS))
-    for number in range(passes):
+    def searched(rows: DataFrame, number: int) -> DataFrame:
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), passes) == number).toArrow()
         ids, texts = part["item_id"].to_pylist(), strings(part["text"])
         index = PieceIndex(ids, texts, error_rate, min_words)
-        search = partial(_search, docs.sparkSession.sparkContext.broadcast(index))
-        # A pass's findings wait under the name `contaminated`, which no caller's column can keep.
-        docs = materialize(docs) if number else docs
-        docs = add_text_columns(docs, search, f"contaminated {_LEAKS}")
-        docs = docs.withColumn("leaks", F.sort_array(F.concat("leaks", "contaminated")))
-    return docs.withColumn("contaminated", F.size("leaks") > 0)
+        search = partial(_search, rows.sparkSession.sparkContext.broadcast(index))
+        return add_text_columns(rows, search, f"leaks {_LEAKS}")
+
+    checked = searched(docs, 0)
+    if passes > 1:
+        scans = (searched(docs.select("text"), number) for number in range(1, passes))
+        found = (scan.select(_digest(), F.explode("leaks").alias("leak")) for scan in scans)
+        checked = _with_more_leaks(checked, union_all(map(materialize, found)))
+    return checked.withColumns(
+        {"leaks": F.sort_array("leaks"), "contaminated": F.size("leaks") > 0}
+    )
 
 
 class PieceIndex:
@@ -73,37 +85,62 @@ class PieceIndex:
     def __init__(
         self, item_ids: Sequence[int], texts: Sequence[str], error_rate: float, min_words: int
     ) -> None:
+        cuts = range(0, max(len(texts), 1), _ITEMS_SPLIT_TOGETHER)
+        batches = (split_words(texts[cut : cut + _ITEMS_SPLIT_TOGETHER]) for cut in cuts)
+        parts = [(batch.hashes, np.diff(batch.bounds)) for batch in batches]
+        self._hashes, self._lengths = map(np.concatenate, zip(*parts))
+        self._bounds = offsets(self._lengths)
         self.item_ids = item_ids
-        self.words = [split_words([text]).hashes for text in texts]
-        self.budgets = [int(len(words) * error_rate + 1e-9) for words in self.words]
-        keys, places = defaultdict(list), defaultdict(list)
-        for item, (words, budget) in enumerate(zip(self.words, self.budgets)):
-            if len(words) >= max(min_words, 1):
-                cuts = [piece * len(words) // (budget + 1) for piece in range(budget + 2)]
-                for first, stop in pairwise(cuts):
-                    keys[stop - first].append(window_hashes(words[first:stop], stop - first)[0])
-                    places[stop - first].append((item, first))
-        self._pieces = [
-            (width, InvertedIndex(np.array(keys[width])), np.array(places[width])) for width in keys
-        ]
+        self.budgets = (self._lengths * error_rate + 1e-9).astype(np.int64)
+
+        counts = np.where(self._lengths >= max(min_words, 1), self.budgets + 1, 0)
+        items, numbers = np.repeat(np.arange(len(counts)), counts), ranges(0, counts)
+        firsts, stops = ((numbers + n) * self._lengths[items] // counts[items] for n in (0, 1))
+        self._pieces = []
+        for width in np.unique(stops - firsts).tolist():
+            own = stops - firsts == width
+            keys = window_hashes(self._hashes, width)[self._bounds[items[own]] + firsts[own]]
+            self._pieces.append((width, InvertedIndex(keys), items[own], firsts[own]))
+
+    def words_of(self, item: int) -> np.ndarray:
+        return self._hashes[self._bounds[item] : self._bounds[item + 1]]
 
     def stretches(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
         """(text, item, first word, stop) wherever an item could lie. Overlaps are merged."""
+        count = len(words.hashes)
+        placed = np.sort(_with_places(words.hashes, np.arange(count), count))
         origins = defaultdict(set)
-        for width, index, places in self._pieces:
-            hits, pieces = index.find(window_hashes(words.hashes, width))
-            texts = np.searchsorted(words.bounds, hits, "right") - 1
-            items, shifts = places[pieces].T
-            starts = hits - words.bounds[texts] - shifts
-            for text, item, start in zip(texts.tolist(), items.tolist(), starts.tolist()):
+        for hits in self._hits(words):
+            for text, item, start in hits[self._may_fit(placed, *hits.T[1:])].tolist():
                 origins[text, item].add(start)
 
         for (text, item), starts in origins.items():
-            budget, length = self.budgets[item], len(self.words[item])
-            starts = np.array(sorted(starts))
+            budget, length = self.budgets[item], self._lengths[item]
+            starts = np.array(sorted(starts)) - words.bounds[text]
             for run in np.split(starts, np.flatnonzero(np.diff(starts) > length + 2 * budget) + 1):
                 yield text, item, max(run[0] - budget, 0), run[-1] + length + budget
 
+    def _hits(self, words: Words) -> Iterator[np.ndarray]:
+        """Blocks of rows: a text, an item, and the word at which a piece says the item begins."""
+        for width, index, items, firsts in self._pieces:
+            for places, pieces in index.find_in_blocks(window_hashes(words.hashes, width), _BLOCK):
+                texts = np.searchsorted(words.bounds, places, "right") - 1
+                columns = np.stack([texts, items[pieces], places - firsts[pieces]])
+                columns = columns[:, np.lexsort(columns)]
+                hits = columns.T[np.any([run_heads(column) for column in columns], axis=0)]
+                blocks = np.cumsum(self._lengths[hits[:, 1]]) // _BLOCK
+                yield from np.split(hits, np.flatnonzero(np.diff(blocks)) + 1)
+
+    def _may_fit(self, placed: np.ndarray, items: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """k edits take at most k of an item's words away, and move none of the others further."""
+        lengths, budgets, count = self._lengths[items], self.budgets[items], len(placed)
+        wanted = self._hashes[ranges(self._bounds[items], lengths)]
+        due, slack = ranges(starts, lengths), np.repeat(budgets, lengths)
+        low, high = (_with_places(wanted, due + shift, count) for shift in (-slack, slack))
+        nearest = placed.take(np.searchsorted(placed, low), mode="clip")
+        absent = (nearest < low) | (nearest > high)
+        return np.add.reduceat(absent, offsets(lengths)[:-1], dtype=np.int64) <= budgets
+
 
 def best_ending(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
     """The least edit distance of `pattern` to any stretch of `text`, and the first end with it.
@@ -129,12 +166,31 @@ def best_ending(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
     return best
 
 
+def _with_places(hashes: np.ndarray, places: np.ndarray, count: int) -> np.ndarray:
+    """Keys that sort by word and then by its place among `count` words."""
+    bits = count.bit_length()
+    return (hashes >> bits << bits) | places.clip(0, count).astype(np.uint64)
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2("text", 256)).alias("digest")
+
+
+def _with_more_leaks(checked: DataFrame, found: DataFrame) -> DataFrame:
+    """Add to each row's `leaks` every `leak` that was found under the `digest` of its text."""
+    lists = found.distinct().groupBy("digest").agg(F.collect_list("leak").alias("more"))
+    lists = side_table(lists, row_bytes=96 + 48 * F.size("more"))
+    joined = lookup(checked.select(F.struct("*").alias("row"), _digest()), lists, ["digest"])
+    leaks = F.coalesce(F.concat("row.leaks", "more"), "row.leaks")
+    return joined.select(F.col("row").withField("leaks", leaks).alias("row")).select("row.*")
+
+
 def _search(shared: Broadcast, texts: list[str]) -> list[list]:
     index: PieceIndex = shared.value
     words = split_words(texts)
     leaks = [{} for _ in texts]
     for text, item, first, stop in index.stretches(words):
-        pattern, stretch = index.words[item].tolist(), words.of_text(text)[first:stop].tolist()
+        pattern, stretch = index.words_of(item).tolist(), words.of_text(text)[first:stop].tolist()
         distance, end = best_ending(pattern, stretch)
         to_beat = leaks[text][item][1] if item in leaks[text] else index.budgets[item] + 1
         if distance < to_beat:

@@ -1,5 +1,8 @@
 """NumPy helpers for hashing and for ragged data kept in flat arrays."""
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -41,7 +44,7 @@ def offsets(lengths) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """The ranges of the given starts and lengths, one after another."""
     bounds = offsets(lengths)
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)
@@ -60,10 +63,24 @@ class InvertedIndex:
 
     def find(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For every hit, in the order of the probes: the probe's position, and the entry."""
+        return self._listed(*self._matches(probes))
+
+    def find_in_blocks(self, probes: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """As `find`, in non-empty blocks of at most `size` hits and those of one more probe."""
+        matches = np.stack(self._matches(probes))
+        matches = matches[:, matches[-1] > 0]
+        cuts = np.flatnonzero(run_heads(offsets(matches[-1])[:-1] // size))
+        for first, stop in pairwise([*cuts, matches.shape[1]]):
+            yield self._listed(*matches[:, first:stop])
+
+    def _matches(self, probes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The positions of the likely probes, and the first and the number of their sorted keys."""
         likely = np.flatnonzero(self._occupied.take(self._cells(probes)))
         first = np.searchsorted(self._keys, probes[likely], "left")
-        counts = np.searchsorted(self._keys, probes[likely], "right") - first
-        return np.repeat(likely, counts), self._entries[ranges(first, counts)]
+        return likely, first, np.searchsorted(self._keys, probes[likely], "right") - first
+
+    def _listed(self, places: np.ndarray, first: np.ndarray, counts: np.ndarray) -> tuple:
+        return np.repeat(places, counts), self._entries[ranges(first, counts)]
 
     def _cells(self, keys: np.ndarray) -> np.ndarray:
         return ((keys * np.uint64(GOLDEN)) >> (64 - self._bits)).view(np.int64)

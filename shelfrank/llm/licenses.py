@@ -5,7 +5,6 @@ of letters. The templates' fingerprints are in an inverted index. Where enough o
 along one diagonal of a document, its words are aligned with the template's in a band around it.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -61,7 +60,7 @@ class TemplateIndex:
     """The templates' words, and for each fingerprint its template and word."""
 
     def __init__(self, templates: Sequence[tuple[str, str]]) -> None:
-        self._names, self._words, self._sizes = [name for name, _ in templates], [], []
+        self._names, self._words = [name for name, _ in templates], []
         keys, postings = [], []
         for number, (name, wording) in enumerate(templates):
             words = split_words([wording])
@@ -69,11 +68,12 @@ class TemplateIndex:
             if not len(prints):
                 raise ValueError(f"A template of {name} has under {GRAM + WINDOW - 1} letters.")
             self._words.append(words.hashes.tolist())
-            self._sizes.append(len(prints))
             keys += prints.tolist()
             postings += [(number, word) for word in words.at_letters(places)]
         self._index = InvertedIndex(np.array(keys, np.uint64))
         self._postings = np.array(postings, np.int64).reshape(-1, 2)
+        self._sizes = np.bincount(self._postings[:, 0])
+        self._reaches = np.array([_BAND + len(words) // 4 for words in self._words])
 
     def scan(self, texts: Sequence[str], min_coverage: float) -> list[list[tuple]]:
         words = split_words(texts)
@@ -94,7 +94,7 @@ class TemplateIndex:
             reports.append(sorted(report, key=lambda match: match[2]))
         return reports
 
-    def _candidates(self, words: Words, min_coverage: float) -> Iterator[tuple[int, int, int, int]]:
+    def _candidates(self, words: Words, min_coverage: float) -> list[list[int]]:
         """(text, template, lowest diagonal, highest diagonal) of each run of enough hits."""
         prints, places = winnow(words)
         hits, postings = self._index.find(prints)
@@ -102,19 +102,16 @@ class TemplateIndex:
         positions = words.at_letters(places[hits])
         texts = np.searchsorted(words.bounds, positions, "right") - 1
         templates, shifts = self._postings[postings].T
-        diagonals = defaultdict(list)
-        shifted = (positions - words.bounds[texts] - shifts).tolist()
-        for text, template, diagonal in zip(texts.tolist(), templates.tolist(), shifted):
-            diagonals[text, template].append(diagonal)
-
-        for (text, template), seen in diagonals.items():
-            # An edited word spoils the fingerprints around it too, so far fewer of those survive.
-            needed = self._sizes[template] * min_coverage / 4
-            if len(seen) >= needed:
-                seen, reach = np.sort(seen), _BAND + len(self._words[template]) // 4
-                for run in np.split(seen, np.flatnonzero(np.diff(seen) > reach) + 1):
-                    if len(run) >= needed:
-                        yield text, template, int(run[0]) - _BAND, int(run[-1]) + _BAND
+        keys = np.stack([positions - words.bounds[texts] - shifts, templates, texts])
+        diagonals, templates, texts = keys[:, np.lexsort(keys)]
+
+        heads = run_heads(texts) | run_heads(templates)
+        heads[1:] |= np.diff(diagonals) > self._reaches[templates[1:]]
+        firsts, lasts = np.flatnonzero(heads), np.flatnonzero(np.roll(heads, -1))
+        # An edited word spoils the fingerprints around it too, so far fewer of those survive.
+        enough = lasts - firsts + 1 >= self._sizes[templates[firsts]] * min_coverage / 4
+        bands = diagonals[firsts] - _BAND, diagonals[lasts] + _BAND
+        return np.column_stack([texts[firsts], templates[firsts], *bands])[enough].tolist()
 
 
 def winnow(words: Words) -> tuple[np.ndarray, np.ndarray]:

@@ -35,8 +35,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask the secrets and correct `n_chars` where there were any. All documents stay."""
+    """Mask all secrets but widely copied examples, and correct `n_chars`. All documents stay."""
     scanned = scan_secrets(_beside_row(docs, "doc_id", "source"), "doc_id", "source")
+    scanned = scanned.withColumn("secrets", F.expr("filter(secrets, s -> s.verdict != 'example')"))
     length = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
     masked = redact_secrets(scanned).withColumn("row", F.col("row").withField("n_chars", length))
     return masked.transform(_restored(docs))

@@ -1,4 +1,4 @@
-"""The pipeline on planted cases. The abuse and the credential are made up for the test."""
+"""The pipeline on planted cases. The abuse and the credentials are made up for the test."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -49,6 +49,14 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, corpus_di
     assert_same_rows(docs.select("doc_id", "text", "n_chars", own), expected)
 
 
+def test_a_key_that_many_owners_hold_stays_and_one_owners_key_is_masked(spark, corpus_dir):
+    example, own = "api_key = from-the-tutorial", "token = made-up-4-one-owner"
+    rows = [(n, f"{example} {own if n % 3 == 0 else ''}", f"owner{n % 3}") for n in range(15)]
+    masked = corpus_pipeline.mask_secrets(spark, documents(spark, rows), corpus_dir)
+    texts = [text.replace(own, "token = [SECRET]") for _, text, _ in rows]
+    assert_same_rows(masked.select("text", "n_chars"), [(text, len(text)) for text in texts])
+
+
 def test_tokens_spell_the_survivors_though_shuffles_are_lost(spark, corpus_dir, losing_shuffles):
     tokens = bpe.decode(corpus_pipeline.run(spark, corpus_dir), queries.read_vocabulary())
     consistent = "lossless AND n_tokens = size(token_ids)"

@@ -8,10 +8,9 @@ the page's body always stays, so copies of an article don't erase each other.
 
 A large host is dealt into groups, each with its own suffix array, and the result is the same:
 
-1. A host has fewer groups than a run needs pages, so such a run repeats within some group.
-2. The groups' repeats are merged, and those that can't reach enough pages are dropped. What is
-   left has about as many runs as one group has tokens, at most.
-3. Every group counts its pages with those runs, which gives their exact spread over the host.
+1. Every group counts its pages with each of its runs, also with those that it has only once.
+2. The counts are dealt by run into as many buckets as the host has groups, and added up there.
+3. A run that several groups have goes back to just those groups, with its exact spread.
 
 Repeats can't reveal what differs on every page, such as reader comments, nor anything on a host
 with one page. For that the markup is heeded too: see `html_blocks`.
@@ -28,28 +27,28 @@ from pyspark.sql import functions as F
 from shelfrank.functions.numbers import or_zero
 from shelfrank.llm.page_groups import PageGroup, pack_pages
 from shelfrank.llm.suffix_array import distinct_pages, find_repeats
-from shelfrank.llm.support.arrays import InvertedIndex, window_hashes
-from shelfrank.llm.support.batches import add_text_columns, map_group_pairs, map_groups
+from shelfrank.llm.support.arrays import InvertedIndex, mix, offsets, window_hashes
+from shelfrank.llm.support.batches import add_text_columns, list_array, map_group_pairs, map_groups
 from shelfrank.llm.support.tables import block_count, block_of, side_table
 from shelfrank.operators.joins import lookup
-from shelfrank.storage.scratch import materialize
 
 _SITEWIDE_SHARE, _SITEWIDE_PAGES = 0.8, 4
 _PAGE_BYTES = 512
 _GROUP = ["host", "group"]
-_COUNTS = "host bigint, run bigint, n bigint"
+_COUNTS = "host bigint, group int, bucket int, runs array<bigint>, n array<int>"
+_SPREADS = "host bigint, group int, runs array<bigint>, n array<bigint>"
 _RESULT = "page_id bigint, url string, text string, n_blocks int, n_repeated int"
 
 
 def extract_main_text(
-    pages: DataFrame, min_repeat: int = 8, min_share: float = 0.01, group_bytes: int = 1 << 20
+    pages: DataFrame, min_repeat: int = 8, group_bytes: int = 1 << 20
 ) -> DataFrame:
     """For rows with `page_id`, `url` and `html`: `page_id`, `url`, the main `text` and two counts.
 
     The text has one line per block. `n_blocks` counts the page's visible blocks, and `n_repeated`
     those that repeats showed to be boilerplate. A repeat is a run of `min_repeat` tokens on at
-    least two pages and `min_share` of its host's pages. A task holds about `group_bytes` of HTML
-    or 2 / `min_share` pages, whichever is more.
+    least two pages of a host, however large that is. A task holds about `group_bytes` of HTML at
+    a time, which doesn't affect the result.
 
     Null or empty HTML gives the empty text, and pages of any length are read whole. Pages without
     a host in their URL are judged by their markup alone. Every row counts as a page and gets a
@@ -61,33 +60,22 @@ def extract_main_text(
     ).withColumn("host", _host("url"))
 
     count, size = F.count("*"), F.sum(or_zero(F.octet_length("html")) + _PAGE_BYTES)
-    needed = F.greatest(F.ceil(count * min_share), F.lit(2))
-    groups = F.least(block_count(size, group_bytes), F.floor(needed / 2)).cast("int")
-    layout = (count.alias("pages"), needed.alias("needed"), groups.alias("groups"))
-    hosts = materialize(pages.where("host IS NOT NULL").groupBy("host").agg(*layout))
+    groups = F.least(block_count(size, group_bytes), count).cast("int")
+    layout = (count.alias("pages"), groups.alias("groups"))
+    hosts = pages.where("host IS NOT NULL").groupBy("host").agg(*layout)
     group = block_of("identity", F.coalesce("groups", F.lit(1)))
 
     identified = pages.withColumn("identity", F.xxhash64("page_id", "url", "html"))
     parsed = add_text_columns(identified, lambda html: [pack_pages(html)], "blocks binary", "html")
-    # The three steps below read the same shuffle of these rows.
+    # The first and the last step below read the same shuffle of these rows.
     grouped = (
         lookup(parsed, side_table(hosts.where("groups > 1")), ["host"])
         .withColumn("group", F.when(F.isnull("host"), F.hash("identity")).otherwise(group))
-        .select(*_GROUP, "pages", "page_id", "url", "blocks")
+        .select(*_GROUP, "groups", "pages", "page_id", "url", "blocks")
     )
 
-    def for_every_group(counts: DataFrame, pages_at_most: str) -> DataFrame:
-        """Each host's runs that may be on enough pages, as one row for each of its groups."""
-        merged = counts.groupBy("host", "run").agg(F.sum("n").alias("n"), count.alias("reports"))
-        runs = lookup(merged, hosts, ["host"], "inner").where(f"{pages_at_most} >= needed")
-        lists = runs.groupBy("host", "groups").agg(F.expr("collect_list(struct(run, n)) AS runs"))
-        return lists.selectExpr("host", "explode(sequence(0, groups - 1)) AS group", "runs")
-
-    repeats = map_groups(grouped, _GROUP, partial(_group_repeats, min_repeat), _COUNTS)
-    # A group that didn't report a run has it on one page at most.
-    candidates = for_every_group(repeats, "n + groups - reports")
-    counts = map_group_pairs(grouped, candidates, _GROUP, partial(_count, min_repeat), _COUNTS)
-    spreads = for_every_group(counts, "n")
+    counts = map_groups(grouped, _GROUP, partial(_count_runs, min_repeat), _COUNTS)
+    spreads = map_groups(counts, ["host", "bucket"], _shared_runs, _SPREADS)
     return map_group_pairs(grouped, spreads, _GROUP, partial(_main_texts, min_repeat), _RESULT)
 
 
@@ -97,23 +85,41 @@ def _host(url: str) -> Column:
     return F.when(name != "", F.xxhash64(F.regexp_replace(F.lower(name), r"^www\.", "")))
 
 
-def _group_repeats(min_repeat: int, rows: pa.Table) -> list:
+def _count_runs(min_repeat: int, rows: pa.Table) -> list:
+    """All runs of a group and their numbers of pages, by bucket; none if its host isn't split."""
+    buckets = rows["groups"][0].as_py()
+    if not buckets:
+        return [[]] * 5
     group = PageGroup.unpack(rows["blocks"].to_pylist())
-    starts, counts = find_repeats(group.tokens, group.pages, min_repeat)
-    runs = window_hashes(group.tokens, min_repeat)[starts]
-    return [pa.repeat(rows["host"][0], len(runs)), runs.view(np.int64), counts]
+    # The tokens that end pages are alike in all groups, so no run may hold one.
+    starts = np.flatnonzero(group.pages[:-min_repeat] == group.pages[min_repeat:])
+    runs, numbers = np.unique_inverse(window_hashes(group.tokens, min_repeat)[starts])
+    lists = _pack_runs(mix(runs) % buckets, runs, distinct_pages(numbers, group.pages[starts]))
+    return [*(pa.repeat(rows[key][0], len(lists[0])) for key in _GROUP), *lists]
 
 
-def _count(min_repeat: int, rows: pa.Table, listed: pa.Table) -> list:
-    group, runs, starts, numbers = _occurrences(min_repeat, rows, listed)
-    counts = distinct_pages(numbers, group.pages[starts])
-    present = np.flatnonzero(counts)
-    return [pa.repeat(rows["host"][0], len(present)), runs["run"].take(present), counts[present]]
+def _shared_runs(bucket: pa.Table) -> list:
+    """For each group, its runs that other groups have too, and their pages in the whole host."""
+    runs, counts = _unpack_runs(bucket)
+    groups = np.repeat(bucket["group"].to_numpy(), pc.list_value_length(bucket["runs"]).to_numpy())
+    numbers = np.unique_inverse(runs).inverse_indices
+    totals = np.bincount(numbers, counts).astype(np.int64)[numbers]
+    shared = totals > counts
+    lists = _pack_runs(groups[shared], runs[shared], totals[shared])
+    return [pa.repeat(bucket["host"][0], len(lists[0])), *lists]
 
 
 def _main_texts(min_repeat: int, rows: pa.Table, listed: pa.Table) -> list:
-    group, runs, starts, numbers = _occurrences(min_repeat, rows, listed)
-    spreads, counts = np.ones(len(group.tokens), np.int64), runs["n"].to_numpy()[numbers]
+    group = PageGroup.unpack(rows["blocks"].to_pylist())
+    hashes = window_hashes(group.tokens, min_repeat)
+    repeats, own_counts = find_repeats(group.tokens, group.pages, min_repeat)
+    shared, totals = _unpack_runs(listed)
+    # Of a run that is in both lists, the first entry holds: its count over the whole host.
+    runs, firsts = np.unique(np.concatenate([shared, hashes[repeats]]), return_index=True)
+    starts, numbers = InvertedIndex(runs).find(hashes)
+    counts = np.concatenate([totals, own_counts])[firsts[numbers]]
+
+    spreads = np.ones(len(group.tokens), np.int64)
     for step in range(min_repeat):
         np.maximum.at(spreads, starts + step, counts)
     sitewide = max(_SITEWIDE_PAGES, _SITEWIDE_SHARE * (rows["pages"][0].as_py() or len(rows)))
@@ -121,9 +127,14 @@ def _main_texts(min_repeat: int, rows: pa.Table, listed: pa.Table) -> list:
     return [rows["page_id"], rows["url"], *zip(*texts)]
 
 
-def _occurrences(min_repeat: int, rows: pa.Table, listed: pa.Table) -> tuple:
-    """The group, the table of listed runs, and each occurrence's start and row in that table."""
-    group = PageGroup.unpack(rows["blocks"].to_pylist())
-    runs = pa.Table.from_struct_array(pc.list_flatten(listed["runs"]).combine_chunks())
-    index = InvertedIndex(runs["run"].to_numpy().view(np.uint64))
-    return group, runs, *index.find(window_hashes(group.tokens, min_repeat))
+def _pack_runs(keys: np.ndarray, runs: np.ndarray, counts: np.ndarray) -> list:
+    """Each key with a list of its runs and one of their counts, which shuffle faster than rows."""
+    order = np.argsort(keys, kind="stable")
+    distinct, sizes = np.unique(keys, return_counts=True)
+    columns = (runs.view(np.int64), counts)
+    return [distinct, *(list_array(column[order], offsets(sizes)) for column in columns)]
+
+
+def _unpack_runs(lists: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    runs, counts = (pc.list_flatten(lists[name]).to_numpy() for name in ("runs", "n"))
+    return runs.view(np.uint64), counts

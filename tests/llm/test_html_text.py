@@ -94,16 +94,36 @@ def test_repeats_alone_remove_a_template_and_spare_copied_articles(spark):
 
 
 def test_a_split_host_has_the_exact_counts_of_the_whole(spark, like_a_cluster):
-    # A repeat needs 30 of the 300 pages. One advert has just as many, and the other one less.
-    adverts = [prose(1, 12)] * 30 + [prose(2, 12)] * 29 + [""] * 241
+    # A repeat needs two pages, so only the last advert stays.
+    adverts = [prose(1, 12)] * 30 + [prose(2, 12)] * 29 + [prose(3, 12)] * 2
+    adverts += [prose(4, 12)] + [""] * 238
     rows = [(n, "//hot.example", f"<i>{a}</i><p>{prose(n + 9)}") for n, a in enumerate(adverts)]
-    texts = extract_main_text(literal_table(spark, rows, PAGES_DDL), min_share=0.1, group_bytes=1)
+    texts = extract_main_text(literal_table(spark, rows, PAGES_DDL), group_bytes=1)
     located = texts.select("page_id", "text", F.spark_partition_id())
     _, results, tasks = zip(*sorted(rows_of(located)))
-    kept = [""] * 30 + adverts[30:]
+    kept = [""] * 61 + adverts[61:]
     assert list(results) == [f"{advert}\n{prose(n + 9)}".strip() for n, advert in enumerate(kept)]
     assert max(np.bincount(tasks)) < 120
-    assert physical_plan(located).count("ReusedExchange [host") >= 2
+    # Pages are parsed and shuffled once, however many steps read them.
+    plan = physical_plan(located).split("== Initial Plan ==")[0]
+    assert plan.count("MapInArrow") == 1 and "ReusedExchange [host" in plan
+
+
+def test_an_advert_on_two_pages_of_a_large_host_goes_however_the_host_is_split(spark):
+    adverts = [prose(5000 + n // 2, 12) for n in range(1000)]
+    rows = [(n, "//hot.example", f"<i>{a}</i><p>{prose(n)}") for n, a in enumerate(adverts)]
+    pages = literal_table(spark, rows, PAGES_DDL)
+    for size in (1 << 30, 1 << 18, 1 << 14):
+        texts = extract_main_text(pages, group_bytes=size).select("page_id", "text", "n_repeated")
+        assert_same_rows(texts, [(n, prose(n), 1) for n in range(1000)])
+
+
+def test_the_end_of_a_page_does_not_lengthen_a_run_in_a_split_host(spark):
+    # With its slot, the closing line is one token short of a repeat.
+    texts = [f"{prose(n)} {n}\n{prose(99, 6)}" for n in range(20)] + ["", "short"]
+    rows = [(n, "//a.example", "<p>" + t.replace("\n", "</p>")) for n, t in enumerate(texts)]
+    result = extract_main_text(literal_table(spark, rows, PAGES_DDL), group_bytes=1)
+    assert_same_rows(result.select("page_id", "text"), list(enumerate(texts)))
 
 
 def test_odd_pages_each_get_a_row(spark):

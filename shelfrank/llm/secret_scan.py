@@ -20,7 +20,7 @@ from shelfrank.storage.scratch import materialize
 class Rule:
     """A kind of candidate. The secret is `group` of the pattern, and must end the match.
 
-    Matches of a `base` rule are always reported, and the others only if they look live.
+    Matches of a `base` rule are always reported, and the others unless examples or fillers.
     """
 
     kind: str
@@ -97,7 +97,7 @@ def scan_secrets(
     span = F.struct("kind", "start", "end", "base", "n_repositories", "n_owners", "verdict")
     in_order = F.sort_array(F.collect_list(F.struct("start", "rule", span.alias("span"))))
     spans = side_table(
-        judged.where("base OR verdict = 'live'")
+        judged.where("base OR verdict IN ('live', 'shared')")
         .groupBy("document")
         .agg(in_order["span"].alias("secrets")),
         row_bytes=64 + 96 * F.size("secrets"),

@@ -57,6 +57,14 @@ def test_a_key_that_many_owners_hold_stays_and_one_owners_key_is_masked(spark, c
     assert_same_rows(masked.select("text", "n_chars"), [(text, len(text)) for text in texts])
 
 
+def test_a_token_of_several_owners_is_masked_unless_it_is_an_example(spark, corpus_dir):
+    # Both tokens are made up for the test. One has too few owners, the other too few documents.
+    rows = [(n, "see ghp_madeupforthistest0000", f"owner{n % 2}") for n in range(6)]
+    rows += [(10 + n, "see MadeUpForThisTest00000001", f"owner{n}") for n in range(4)]
+    masked = corpus_pipeline.mask_secrets(spark, documents(spark, rows), corpus_dir)
+    assert_same_rows(masked.select("text"), [("see [SECRET]",)] * 10)
+
+
 def test_tokens_spell_the_survivors_though_shuffles_are_lost(spark, corpus_dir, losing_shuffles):
     tokens = bpe.decode(corpus_pipeline.run(spark, corpus_dir), queries.read_vocabulary())
     consistent = "lossless AND n_tokens = size(token_ids)"

@@ -38,6 +38,13 @@ _ISC = """
     Permission to use, copy, modify, and/or distribute this software for any purpose with or
     without fee is hereby granted, provided that the above copyright notice and this permission
     notice appear in all copies."""
+_ISC_WARRANTY = """
+    The software is provided "as is" and the author disclaims all warranties with regard to this
+    software including all implied warranties of merchantability and fitness. In no event shall the
+    author be liable for any special, direct, indirect, or consequential damages or any damages
+    whatsoever resulting from loss of use, data or profits, whether in an action of contract,
+    negligence or other tortious action, arising out of or in connection with the use or
+    performance of this software."""
 _APACHE = """
     Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
     except in compliance with the License. You may obtain a copy of the License at
@@ -53,6 +60,17 @@ _UNLICENSE = """
     This is free and unencumbered software released into the public domain. Anyone is free to copy,
     modify, publish, use, compile, sell, or distribute this software, either in source code form or
     as a compiled binary, for any purpose, commercial or non-commercial, and by any means."""
+_UNLICENSE_ENDING = """
+    In jurisdictions that recognize copyright laws, the author or authors of this software dedicate
+    any and all copyright interest in the software to the public domain. We make this dedication
+    for the benefit of the public at large and to the detriment of our heirs and successors. We
+    intend this dedication to be an overt act of relinquishment in perpetuity of all present and
+    future rights to this software under copyright law. The software is provided "as is", without
+    warranty of any kind, express or implied, including but not limited to the warranties of
+    merchantability, fitness for a particular purpose and noninfringement. In no event shall the
+    authors be liable for any claim, damages or other liability, whether in an action of contract,
+    tort or otherwise, arising from, out of or in connection with the software or the use or other
+    dealings in the software."""
 _GNU = """
     This program is free software: you can redistribute it and/or modify it under the terms of the
     {name} as published by the Free Software Foundation, either version {version} of the License,
@@ -89,6 +107,9 @@ TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("MPL-2.0", _MOZILLA),
     ("Unlicense", _UNLICENSE),
+    # Without these whole texts, their warranties would be taken for passages of the MIT license.
+    ("ISC", _ISC + _ISC_WARRANTY),
+    ("Unlicense", _UNLICENSE + _UNLICENSE_ENDING),
     *(
         (identifier, wording.format(name=name, version=version))
         for identifier, name, version in _GNU_LICENSES

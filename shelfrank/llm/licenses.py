@@ -19,6 +19,8 @@ from shelfrank.llm.support.words import Words, split_words
 # Any shared stretch of GRAM + WINDOW - 1 letters gives a shared fingerprint.
 GRAM, WINDOW = 12, 6
 MAX_TEMPLATE_CHARACTERS = 8 << 20
+# More words than the stock phrases of legal prose have, and fewer than a paragraph of a license.
+PASSAGE_WORDS = 25
 
 _MATCH, _EDIT = 2, 1
 _BAND = 12
@@ -35,14 +37,19 @@ class Alignment(NamedTuple):
 
 
 def scan_licenses(
-    docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_coverage: float = 0.8
+    docs: DataFrame,
+    templates: Sequence[tuple[str, str]] = TEMPLATES,
+    min_coverage: float = 0.8,
+    passage_words: int = PASSAGE_WORDS,
 ) -> DataFrame:
     """Add `licenses` to rows with a `text`, given templates as (license, wording).
 
     It lists matches by `start`, each with its `license`, the `coverage` of the template's words,
-    at least `min_coverage`, and `start` and `end` in code points, end exclusive. Case, punctuation
-    and comment marks don't matter. Of overlapping matches, the one that aligns best is reported;
-    on a tie the one with more coverage, and then the earlier template.
+    and `start` and `end` in code points, end exclusive. A match has `min_coverage` of a template's
+    words or else `passage_words` of them, so a grant without its warranty, or a warranty alone, is
+    reported with its lower coverage. Case, punctuation and comment marks don't matter. Of
+    overlapping matches, the one that aligns best is reported; on a tie the one with more coverage,
+    and then the earlier template.
 
     Null and empty texts have no matches. Texts of any length are scanned whole, and every row is
     scanned on its own, whatever its id. An empty table gives an empty result, and no templates no
@@ -52,7 +59,9 @@ def scan_licenses(
         raise ValueError("These templates are too many to broadcast; scan for them in parts.")
     index = docs.sparkSession.sparkContext.broadcast(TemplateIndex(templates))
     return add_text_columns(
-        docs, lambda texts: [index.value.scan(texts, min_coverage)], f"licenses {_LICENSES}"
+        docs,
+        lambda texts: [index.value.scan(texts, min_coverage, passage_words)],
+        f"licenses {_LICENSES}",
     )
 
 
@@ -75,12 +84,15 @@ class TemplateIndex:
         self._sizes = np.bincount(self._postings[:, 0])
         self._reaches = np.array([_BAND + len(words) // 4 for words in self._words])
 
-    def scan(self, texts: Sequence[str], min_coverage: float) -> list[list[tuple]]:
+    def scan(
+        self, texts: Sequence[str], min_coverage: float, passage_words: int = PASSAGE_WORDS
+    ) -> list[list[tuple]]:
         words = split_words(texts)
+        needed = np.array([min(min_coverage, passage_words / len(own)) for own in self._words])
         found = [[] for _ in texts]
-        for text, template, low, high in self._candidates(words, min_coverage):
+        for text, template, low, high in self._candidates(words, needed):
             pattern = self._words[template]
-            for match in _occurrences(pattern, words.of_text(text), low, high, min_coverage):
+            for match in _occurrences(pattern, words.of_text(text), low, high, needed[template]):
                 found[text].append((-match.score, -match.matched / len(pattern), template, match))
 
         reports = []
@@ -94,7 +106,7 @@ class TemplateIndex:
             reports.append(sorted(report, key=lambda match: match[2]))
         return reports
 
-    def _candidates(self, words: Words, min_coverage: float) -> list[list[int]]:
+    def _candidates(self, words: Words, coverages: np.ndarray) -> list[list[int]]:
         """(text, template, lowest diagonal, highest diagonal) of each run of enough hits."""
         prints, places = winnow(words)
         hits, postings = self._index.find(prints)
@@ -109,7 +121,7 @@ class TemplateIndex:
         heads[1:] |= np.diff(diagonals) > self._reaches[templates[1:]]
         firsts, lasts = np.flatnonzero(heads), np.flatnonzero(np.roll(heads, -1))
         # An edited word spoils the fingerprints around it too, so far fewer of those survive.
-        enough = lasts - firsts + 1 >= self._sizes[templates[firsts]] * min_coverage / 4
+        enough = lasts - firsts + 1 >= (self._sizes * coverages)[templates[firsts]] / 4
         bands = diagonals[firsts] - _BAND, diagonals[lasts] + _BAND
         return np.column_stack([texts[firsts], templates[firsts], *bands])[enough].tolist()
 

@@ -1,6 +1,7 @@
 """License scans. The notices are edited on purpose, and the text around them is made up."""
 
 import random
+from itertools import permutations
 
 import pytest
 
@@ -54,7 +55,37 @@ def test_coverage_counts_the_template_words_that_survive_edits(scan):
     [[(name, coverage, start, end)]] = scan(text)
     assert (name, start, end) == ("MIT", 0, len(text))
     assert coverage == pytest.approx(1 - (changed.count("zzz") + 5) / len(tokens))
-    assert scan(" ".join(tokens[:80]), "All rights", "reserved") == [[], [], []]
+    assert scan(" ".join(tokens[:12]), "All rights", "reserved") == [[], [], []]
+    [[(name, coverage, *_)]] = scan(" ".join(tokens[:80]))
+    assert (name, coverage) == ("MIT", 80 / len(tokens))
+
+
+@pytest.mark.parametrize(
+    "name, warranty",
+    [
+        ("MIT", "The Software is provided"),
+        ("BSD-2-Clause", "This software is provided"),
+        ("BSD-3-Clause", "This software is provided"),
+        ("GPL-2.0", "This program is distributed"),
+        ("GPL-3.0", "This program is distributed"),
+        ("LGPL-2.1", "This program is distributed"),
+        ("AGPL-3.0", "This program is distributed"),
+    ],
+)
+def test_a_grant_without_its_warranty_is_reported_with_its_coverage(scan, name, warranty):
+    whole = next(wording for own, wording in TEMPLATES if own == name)
+    grant = whole[: whole.index(warranty)]
+    text = f"{prose(1)}\n{grant}\n{prose(2)}"
+    [[(found, coverage, start, end)]] = scan(text)
+    assert (found, coverage) == (name, len(words_of(grant)) / len(words_of(whole)))
+    assert words_of(text[start:end]) == words_of(grant)
+
+
+def test_passages_do_not_displace_whole_notices_that_stand_side_by_side(scan):
+    pairs = random.Random(2).sample(list(permutations(TEMPLATES, 2)), 200)
+    found = scan(*(f"{a}\n{b}" for (_, a), (_, b) in pairs))
+    expected = [[(a, 1), (b, 1)] for (a, _), (b, _) in pairs]
+    assert [[match[:2] for match in matches] for matches in found] == expected
 
 
 def test_repeated_and_adjacent_notices_are_all_reported(scan):

@@ -7,7 +7,8 @@
    medoids, and then outwards for as long as nodes are in range.
 5. What it finds is verified in double precision. A task returns counts of links and a spanning
    forest, never the pairs; a pair counts only in the first cluster that holds both its vectors.
-6. Recall is audited against brute force, and the search is repeated more widely if it falls short.
+6. Recall is audited against brute force, and the search is repeated more widely if it falls short,
+   be it over all vectors or over those outside cores, whose losses a large core would hide.
 
 Vectors within half the threshold angle of a centroid form its core. By the triangle inequality
 they are all linked, so they are counted instead of searched, and a crowd of near copies costs
@@ -40,7 +41,7 @@ _ATTEMPTS = 3
 
 @dataclass(frozen=True)
 class GraphSettings:
-    """`audit_size` bounds the vectors whose links are recounted against all rows."""
+    """The audit draws `audit_size` vectors at a time, until `audit_linked` of them had links."""
 
     threshold: float = 0.95
     cluster_size: int = 600
@@ -52,6 +53,7 @@ class GraphSettings:
     alpha: float = 1.2
     audit_size: int = 2000
     min_recall: float = 0.95
+    audit_linked: int = 200
 
     def cosine_at(self, angles: float) -> float:
         """The cosine of so many times the threshold's angle."""
@@ -66,7 +68,9 @@ def embedding_duplicates(
     Two vectors are linked if they are found to have a cosine of at least the threshold, and never
     below it. `n_links` counts a vector's direct links, `component_id` is the least id that links
     lead to, and that vector is `kept`. `recall` is the same in all rows: the mean share of their
-    true links that the audited vectors got. It is at least `min_recall`, or an error is raised.
+    true links that vectors got, as audited, or null if no two different vectors are linked. It is
+    at least `min_recall`, also among the vectors outside cores, or an error is raised. The rarer
+    links are, the more vectors are audited; with hardly any, all pairs are compared.
 
     Vectors that are null, empty or zero, or hold a null or non-finite number, link with nothing,
     and neither do vectors of different lengths. Rows without an id are left out; of rows that
@@ -91,12 +95,12 @@ def embedding_duplicates(
     for _ in range(_ATTEMPTS):
         findings = materialize(_search(vectors, settings))
         counts = findings.groupBy("vec_id").agg(F.sum("links").alias("links"))
-        recall = _audit(vectors, counts, settings)
-        if recall >= settings.min_recall:
+        recall, least = _audit(vectors, counts, findings.where("counted"), settings)
+        if least is None or least >= settings.min_recall:
             break
         settings = replace(settings, overlap=2 * settings.overlap, beam=2 * settings.beam)
     else:
-        raise RuntimeError(f"Recall is only {recall:.3f}; try larger clusters or a wider beam.")
+        raise RuntimeError(f"Recall is only {least:.3f}; try larger clusters or a wider beam.")
 
     forest = findings.where("vec_id != root").selectExpr("vec_id AS source", "root AS target")
     results = (
@@ -114,7 +118,7 @@ def embedding_duplicates(
         or_zero("n_links").alias("n_links"),
         component.alias("component_id"),
         (component == F.col("vec_id")).alias("kept"),
-        F.lit(recall).alias("recall"),
+        F.lit(recall).cast("double").alias("recall"),
     )
 
 
@@ -124,7 +128,10 @@ def _usable(vector: Column) -> Column:
 
 
 def _search(vectors: DataFrame, settings: GraphSettings) -> DataFrame:
-    """Rows `vec_id`, `links`, `root`: parts of a vector's count, and a vector connected with it."""
+    """Rows `vec_id`, `links`, `root`: parts of a vector's count, and a vector connected with it.
+
+    `counted` marks the row with a vector's links inside its core, if it has any.
+    """
     placed = overlapping_clusters(
         vectors, settings.cluster_size, settings.overlap, settings.fan_out, settings.cosine_at(2)
     )
@@ -155,7 +162,8 @@ def _search(vectors: DataFrame, settings: GraphSettings) -> DataFrame:
     visits = lookup(linked, _visits(groups), ["shard"], "inner")
     ddl = "vec_id bigint, links bigint, root bigint"
     found = map_groups(visits, ["host", "guest"], partial(_search_shard, settings), ddl)
-    return found.unionByName(in_cores)
+    in_cores = in_cores.withColumn("counted", F.col("links") > 0)
+    return found.withColumn("counted", F.lit(False)).unionByName(in_cores)
 
 
 def _shard(core: str, part: Column | str) -> Column:
@@ -257,12 +265,39 @@ def _flattened(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return rows, pc.list_flatten(lists).to_numpy()
 
 
-def _audit(vectors: DataFrame, counts: DataFrame, settings: GraphSettings) -> float:
-    """The mean recall of a sample, compared with all vectors. 1 if the sample has no links."""
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(settings.audit_size)
-    audited = sample.join(counts, "vec_id", "left").toArrow()
-    if not len(audited):
-        return 1.0
+def _audit(
+    vectors: DataFrame, counts: DataFrame, cored: DataFrame, settings: GraphSettings
+) -> tuple[float | None, float | None]:
+    """The mean recall, and the lesser of it and that outside cores. None if nothing is linked."""
+    members = side_table(cored.select("vec_id"))
+    size = members.count()
+    inside, outside = (
+        _recall_sums(vectors.join(members, "vec_id", how), n, vectors, counts, settings)
+        for how, n in (("left_semi", size), ("left_anti", vectors.count() - size))
+    )
+    recalls = [float(got / linked) for got, linked in (inside + outside, outside) if linked]
+    return (recalls[0], min(recalls)) if recalls else (None, None)
+
+
+def _recall_sums(
+    pool: DataFrame, size: int, vectors: DataFrame, counts: DataFrame, settings: GraphSettings
+) -> np.ndarray:
+    """Estimates for a pool of `size` vectors: its linked rows' sum of recalls, and their number."""
+    # This hash is one to one on ids, so each draw can go on from where the last one ended.
+    left = pool = pool.withColumn("turn", F.xxhash64("vec_id"))
+    sums, drawn, seen = np.zeros(2), 0, 0
+    while drawn < size and seen < settings.audit_linked:
+        sample = left.orderBy("turn").limit(settings.audit_size)
+        audited = sample.join(counts, "vec_id", "left").toArrow()
+        recalls, copies = _recalls(audited, vectors, settings)
+        sums += recalls @ copies, copies.sum()
+        drawn, seen = drawn + len(audited), seen + len(recalls)
+        left = pool.where(F.col("turn") > pc.max(audited["turn"]).as_py())
+    return sums * (size / max(drawn, 1))
+
+
+def _recalls(audited: pa.Table, vectors: DataFrame, settings: GraphSettings) -> tuple:
+    """The recall and the copies of each audited vector that has links, by brute force."""
     shared = vectors.sparkSession.sparkContext.broadcast(_by_length(audited["embedding"]))
     size, threshold = len(audited), settings.threshold
 
@@ -281,9 +316,7 @@ def _audit(vectors: DataFrame, counts: DataFrame, settings: GraphSettings) -> fl
     copies, found = audited["copies"].to_numpy(), audited["links"].fill_null(0).to_numpy()
     true = totals["links"].to_numpy() - copies
     linked = true > 0
-    if not linked.any():
-        return 1.0
-    return float(np.average(found[linked] / true[linked], weights=copies[linked]))
+    return found[linked] / true[linked], copies[linked]
 
 
 def _by_length(vectors: pa.Array | pa.ChunkedArray) -> dict[int, tuple[np.ndarray, np.ndarray]]:

@@ -5,6 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from shelfrank.llm import embedding_duplicates as duplicates
 from shelfrank.llm import pruned_graph
 from shelfrank.llm.embedding_duplicates import GraphSettings, embedding_duplicates
 from shelfrank.sources.literal import literal_table
@@ -84,6 +85,33 @@ def test_a_failed_audit_widens_the_search(spark):
     assert recall[0] >= 0.93 and links.sum() > 0.9 * brute_force(vectors)[0].sum()
 
 
+@pytest.mark.parametrize("crowd, audit_size", [(150, 2000), (0, 40)])
+def test_a_missed_pair_is_noticed_beside_a_crowd_or_among_lone_vectors(
+    spark, monkeypatch, crowd, audit_size
+):
+    rng, search = np.random.default_rng(3), duplicates._search
+    vectors = unit(rng.normal(size=(100 + crowd, 32)))
+    # The audit draws the pair last, and the first search is made to lose it.
+    turns = rows_of(spark.range(len(vectors)).selectExpr("xxhash64(id)", "id"))
+    *others, a, b = (number for _, number in sorted(turns))
+    vectors[others[:crowd]] = vectors[others[0]] + 0.002 * rng.normal(size=(crowd, 32))
+    vectors[b] = vectors[a] + 0.2 * vectors[b]
+
+    def lossy_search(table, settings):
+        findings = search(table, settings)
+        widened = settings.beam > GraphSettings.beam
+        return findings if widened else findings.where(f"vec_id NOT IN ({a}, {b})")
+
+    monkeypatch.setattr(duplicates, "_search", lossy_search)
+    _, links, *_ = found(spark, vectors, GraphSettings(audit_size=audit_size))
+    assert links[a] == 1 and (links == brute_force(vectors)[0]).all()
+
+
+def test_recall_is_null_where_there_is_no_link_to_find(spark):
+    table = literal_table(spark, enumerate(np.eye(3).tolist()), DDL)
+    assert rows_of(embedding_duplicates(table).select("n_links", "recall")) == [(0, None)] * 3
+
+
 def test_odd_vectors_link_with_nothing(spark):
     nan, infinity = float("nan"), float("inf")
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [1.0, -infinity]] * 2

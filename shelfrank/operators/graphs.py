@@ -1,11 +1,11 @@
-"""Graph algorithms on edge tables. Each iteration is stored, so lineage never grows."""
+"""Graph algorithms on edge tables. Each iteration is stored in place of the one before."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import or_zero
 from shelfrank.operators.joins import lookup
-from shelfrank.storage.scratch import materialize
+from shelfrank.storage.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,7 +19,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     remaining = materialize(edges.select("source", "target"))
     while not merges or not remaining.isEmpty():
         merges.append(materialize(_leaders(remaining, seed=len(merges))))
-        remaining = materialize(_between_leaders(remaining, merges[-1]))
+        earlier, remaining = remaining, materialize(_between_leaders(remaining, merges[-1]))
+        release(earlier)
 
     components = merges.pop()
     for merge in reversed(merges):
@@ -57,7 +58,9 @@ def pagerank(
     for _ in range(iterations):
         flows = with_score(shares, received).groupBy(F.col("target").alias("node"))
         inflow = damping * F.expr("sum(share * score)")
-        received = materialize(flows.agg(inflow.alias("received")))
+        earlier, received = received, materialize(flows.agg(inflow.alias("received")))
+        if earlier is not None:
+            release(earlier)
     return with_score(nodes, received)
 
 

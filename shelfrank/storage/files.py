@@ -5,53 +5,59 @@ from contextlib import closing
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as that system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.isFile(location)
 
 
 def folder_names(spark: SparkSession, pattern: str) -> list[str]:
     """Sorted names of the folders that match a glob pattern."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return sorted(found.getPath().getName() for found in file_system.globStatus(location) or [])
 
 
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """Sorted names of the folders in `parent` that a Spark job has written to the end."""
-    file_system, markers = _locate(spark, f"{parent}/*/_SUCCESS")
+    file_system, markers = locate(spark, f"{parent}/*/_SUCCESS")
     found = file_system.globStatus(markers) or []
     return sorted(marker.getPath().getParent().getName() for marker in found)
 
 
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Make a new folder that is removed when the application ends."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a short file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(content)
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text file, such as a status."""
-    file_system, location = _locate(spark, path)
-    with closing(file_system.create(location, True)) as stream:
-        stream.write(text.encode())
+    write_bytes(spark, path, text.encode())
 
 
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The text of a short file, or None if there is no such file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return None
     with closing(file_system.open(location)) as stream:

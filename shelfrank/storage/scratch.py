@@ -3,13 +3,17 @@
 import tempfile
 import threading
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.storage.files import make_temporary_folder
+from shelfrank.storage.files import locate, make_temporary_folder
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _lock = threading.Lock()
 _roots: dict[str, str] = {}
+_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,16 +39,44 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_roots[shared]}/{purpose}-{uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, *partition_by: str) -> DataFrame:
     """Compute `df` once into a scratch table and return a scan of that table.
 
     This cuts the lineage as a checkpoint does. Beyond that, each later use reads only the columns
-    it needs, and joins are planned from the table's real size.
+    and partitions it needs, and joins are planned from the table's real size.
     """
     spark = df.sparkSession
     path = scratch_path(spark, "table")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    df.write.parquet(path, partitionBy=list(partition_by) or None)
+    table = spark.read.schema(df.schema).parquet(path)
+    _tables[table] = path
+    return table
+
+
+def materialize_alone(df: DataFrame) -> DataFrame:
+    """As `materialize`, but the shuffle files behind the table are removed once it is stored.
+
+    Spark would keep them until a garbage collection, so a chain of large shuffles piles up on the
+    executors' disks. The session's setting for this is changed only while the table is written.
+    """
+    settings = df.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return materialize(df)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove scratch tables that nothing will read again.
+
+    Only what `materialize` itself returned is removed; any other DataFrame is left alone.
+    """
+    for table in tables:
+        if path := _tables.pop(table, None):
+            file_system, location = locate(table.sparkSession, path)
+            file_system.delete(location, True)
 
 
 def store(df: DataFrame, folder: str, name: str) -> DataFrame:

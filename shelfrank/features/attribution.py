@@ -8,7 +8,12 @@ Logs are aggregated before they are joined, so events never add rows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.features.impressions import expand_lists, keyword_searches, parsed_lists
+from shelfrank.features.impressions import (
+    expand_lists,
+    expand_results,
+    keyword_searches,
+    parsed_lists,
+)
 from shelfrank.functions.labels import judgment, relevance
 from shelfrank.functions.results import result_ids
 from shelfrank.operators.expand import repeat_rows
@@ -66,6 +71,25 @@ def with_session_events(
     return _with_flags(lookup(impressions, summary, SESSION_ITEM), list(logs))
 
 
+def impressions_with_event(searches: DataFrame, events: DataFrame) -> DataFrame:
+    """Those rows of `expand_results` whose session has one of the `events` on their item."""
+    visits = events.select(*SESSION_ITEM).distinct()
+    return lookup(likely_impressions(searches, events), visits, SESSION_ITEM, "left_semi")
+
+
+def likely_impressions(searches: DataFrame, events: DataFrame) -> DataFrame:
+    """All `impressions_with_event` and a few more, found without shuffling any impression.
+
+    Each item sets one of 64 bits in its session's signature, which meets the lists before they
+    are expanded. An impression whose bit is not set has no event, and most sessions set few bits.
+    """
+    item_bit = F.expr("shiftleft(1L, pmod(hash(item_id), 64))")
+    signatures = events.groupBy("session_id").agg(F.bit_or(item_bit).alias("_signature"))
+    signed = lookup(keyword_searches(searches), signatures, ["session_id"], "inner")
+    shown = expand_results(signed)
+    return shown.where(item_bit.bitwiseAND(F.col("_signature")) != 0).drop("_signature")
+
+
 def judged_impressions(searches: DataFrame, clicks: DataFrame, purchases: DataFrame) -> DataFrame:
     """The impressions with their clicks, their purchases and the evaluation label `judgment`."""
     attributed = with_session_events(clicked_impressions(searches, clicks), purchases=purchases)

@@ -49,5 +49,11 @@ def distinct_results(searches: DataFrame) -> DataFrame:
 
 
 def parsed_lists(searches: DataFrame) -> DataFrame:
-    """The keyword searches, with `result_items` as an array of ids."""
-    return keyword_searches(searches).withColumn("result_items", result_ids())
+    """The keyword searches, dealt to the tasks by id, with `result_items` as an array of ids.
+
+    Lists grow twentyfold when they are expanded, so how they lie in the files says little about
+    the work. They are shuffled while each is still one row, and a join, window or aggregate by
+    search that comes next uses the same shuffle.
+    """
+    dealt = keyword_searches(searches).repartition("query_id")
+    return dealt.withColumn("result_items", result_ids())

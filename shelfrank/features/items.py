@@ -80,9 +80,8 @@ def proven_items(
     )
 
 
-def viewed_rank(attributed: DataFrame) -> DataFrame:
-    """The number and the mean rank score of each item's `viewed` impressions."""
-    viewed = attributed.where("viewed")
+def viewed_rank(viewed: DataFrame) -> DataFrame:
+    """The number and the mean rank score of each item's impressions that were `viewed`."""
     return viewed.groupBy("item_id").agg(
         F.count("*").alias("viewed_impressions"), F.avg("rank_score").alias("item_viewed_rank")
     )

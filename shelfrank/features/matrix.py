@@ -105,7 +105,8 @@ def _item_table(
     if fan_out:
         ranks, viewed = block_rank_statistics(shown), block_viewed_rank(shown)
     else:
-        ranks, viewed = items.rank_statistics(items.rank_histogram(shown)), items.viewed_rank(shown)
+        ranks = items.rank_statistics(items.rank_histogram(shown))
+        viewed = items.viewed_rank(shown.where("viewed"))
     table = items.audience_features(shown, log.views, log.purchases)
     for part in (
         items.proven_items(ranks, log.views, log.clicks, log.purchases),

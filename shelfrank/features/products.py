@@ -1,6 +1,6 @@
-"""How a shown product's name fits the search, and its price the list. Nothing here is scaled."""
+"""How a shown product's name fits the search, and its price the list."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.features.impressions import distinct_results, expand_results
@@ -8,6 +8,8 @@ from shelfrank.functions.numbers import known, sorted_median
 from shelfrank.functions.results import relative_price
 from shelfrank.functions.tokens import token_count, token_jaccard
 from shelfrank.operators.joins import lookup
+from shelfrank.operators.scaling import minmax_scale
+from shelfrank.storage.scratch import materialize
 
 CATALOG_FEATURES = ("price_log2", "product_name_size")
 LIST_PRICE_FEATURES = ("price_max", "price_min", "price_median", "price_mean", "price_range")
@@ -39,8 +41,8 @@ def shown_products(searches: DataFrame, products: DataFrame) -> DataFrame:
     return pairs.select("query_id", "item_id", "jaccard", *CATALOG_FEATURES)
 
 
-def list_prices(pairs: DataFrame) -> DataFrame:
-    """The price level and spread of each result list, from its `shown_products`."""
+def list_prices(pairs: DataFrame, *more: Column) -> DataFrame:
+    """From `shown_products`: each list's price level and spread, and any `more` aggregates."""
     # A group is one result list, which a single input row already holds.
     lists = pairs.groupBy("query_id").agg(
         F.count("*").alias("distinct_items"),
@@ -49,6 +51,7 @@ def list_prices(pairs: DataFrame) -> DataFrame:
         F.min("price_log2").alias("price_min"),
         F.sort_array(F.collect_list("price_log2")).alias("price_median"),
         F.avg("price_log2").alias("price_mean"),
+        *more,
     )
     return lists.withColumns(
         {
@@ -58,6 +61,23 @@ def list_prices(pairs: DataFrame) -> DataFrame:
     )
 
 
+def scaled_product_features(searches: DataFrame, products: DataFrame) -> DataFrame:
+    """Per keyword search and distinct item: its name and price features, and those of its list.
+
+    The aggregate that measures a list also folds its items back into one row, and only those rows
+    are stored. Unfolding them hands each item its list's prices without a join.
+    """
+    items = F.collect_list(F.struct("item_id", "jaccard", *CATALOG_FEATURES)).alias("items")
+    lists = list_prices(shown_products(searches, products), items)
+    lists = materialize(lists.select("query_id", *LIST_PRICE_FEATURES, "items"))
+    pairs = lists.select("*", F.inline("items")).select(
+        *("query_id", "item_id", "price_log2", "jaccard", *LIST_PRICE_FEATURES),
+        relative_price("price_log2", "price_max").alias("relative_price"),
+        "product_name_size",
+    )
+    return minmax_scale(pairs, [*CATALOG_FEATURES, *LIST_PRICE_FEATURES])
+
+
 def scoring_features(searches: DataFrame, products: DataFrame) -> DataFrame:
     """The features of each impression that need no history: rank, name match and relative price."""
     highest = F.max("price_log2").over(Window.partitionBy("query_id"))

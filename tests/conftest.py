@@ -110,6 +110,11 @@ def medium_dir() -> str:
     return _sample_dir("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return _sample_dir("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())

@@ -4,7 +4,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# An Arrow batch is held several times outside the JVM's heap, so batches of texts must be small.
+ARROW_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": "3m"}
+
 SQL_DEFAULTS = {
+    **ARROW_DEFAULTS,
     # Split a hot join key even where that costs one more shuffle further on.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The rows of a hot key compress so well that the defaults let millions go to one task.
@@ -37,7 +41,12 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         **(settings or {}),
     }
     spark = SparkSession.builder.config(map=startup).getOrCreate()
-    for key, value in SQL_DEFAULTS.items():
+    apply_defaults(spark, SQL_DEFAULTS)
+    return spark
+
+
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    """Give a running session those of the `defaults` that it doesn't set itself."""
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    return spark

@@ -1,27 +1,24 @@
 """Running NumPy code on Spark's Arrow batches, in slices of bounded size."""
 
-import os
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfrank.llm.support.arrays import offsets, run_heads
+from shelfrank.llm.support.shipping import ship_library
 
 # Slices this small keep the working arrays in the processor's cache. Each row counts for some
 # bytes more than it has, which bounds the number of rows too.
 SLICE_BYTES = 256 << 10
 _ROW_BYTES = 256
 
-# A batch is held several times outside the JVM's heap. This is used unless the session sets a size.
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "3m"
-
 
 def add_columns(
     df: DataFrame,
@@ -35,7 +32,7 @@ def add_columns(
     Columns of the same names are replaced, and all others pass through. No value is ever cut: one
     that is longer than a slice makes its slice longer.
     """
-    _prepare_workers(df.sparkSession)
+    ship_library(df.sparkSession)
     added = StructType.fromDDL(ddl)
     types = to_arrow_schema(added).types
     kept = df.drop(*added.names)
@@ -66,11 +63,43 @@ def add_text_columns(
     return add_columns(df, source, lambda column: compute(strings(column)), ddl, slice_bytes)
 
 
+def map_shards(
+    df: DataFrame,
+    source: str,
+    compute: Callable[[int, pa.Table], Sequence],
+    ddl: str,
+    shard_bytes: int,
+) -> DataFrame:
+    """The columns of `ddl` that `compute` returns for each shard's number and rows.
+
+    A shard is a run of a task's rows with about `shard_bytes` in the column `source`. Nothing is
+    shuffled, no row is cut, and no two shards have the same number.
+    """
+    ship_library(df.sparkSession)
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 32
+        for number, shard in enumerate(_shards(batches, source, shard_bytes), first):
+            yield from _as_table(compute(number, shard), schema).to_batches()
+
+    return df.mapInArrow(apply, ddl)
+
+
+def map_packed_rows(df: DataFrame, compute: Callable[..., Sequence], ddl: str) -> DataFrame:
+    """The columns of `ddl` that `compute` returns for the values of each row, a packed shard."""
+
+    def apply(_: int, row: pa.Table) -> Sequence:
+        return compute(*(column[0].as_py() for column in row.columns))
+
+    return map_shards(df, df.columns[-1], apply, ddl, shard_bytes=1)
+
+
 def map_groups(
     df: DataFrame, keys: Sequence[str], compute: Callable[[pa.Table], Sequence], ddl: str
 ) -> DataFrame:
     """The columns of `ddl` that `compute` returns for each group. Callers bound the groups."""
-    _prepare_workers(df.sparkSession)
+    ship_library(df.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(ddl))
     return df.groupBy(*keys).applyInArrow(lambda group: _as_table(compute(group), schema), ddl)
 
@@ -83,7 +112,7 @@ def map_group_pairs(
     ddl: str,
 ) -> DataFrame:
     """As `map_groups`, but `compute` also gets the rows of `other` with the group's keys."""
-    _prepare_workers(df.sparkSession)
+    ship_library(df.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(ddl))
 
     def apply(group: pa.Table, others: pa.Table) -> pa.Table:
@@ -92,10 +121,14 @@ def map_group_pairs(
     return df.groupBy(*keys).cogroup(other.groupBy(*keys)).applyInArrow(apply, ddl)
 
 
+def byte_strings(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
+    """Null becomes no bytes."""
+    return [value or b"" for value in column.cast(pa.large_binary()).to_pylist()]
+
+
 def strings(column: pa.Array | pa.ChunkedArray) -> list[str]:
     """Null becomes the empty text, and bytes that aren't UTF-8 the replacement character."""
-    values = column.cast(pa.large_binary()).to_pylist()
-    return [value.decode(errors="replace") if value else "" for value in values]
+    return [value.decode(errors="replace") for value in byte_strings(column)]
 
 
 def list_array(values: np.ndarray | pa.Array, bounds: np.ndarray | pa.Array) -> pa.ListArray:
@@ -111,21 +144,26 @@ def as_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(column).to_numpy().reshape(len(column), -1)
 
 
-def _prepare_workers(spark: SparkSession) -> None:
-    """Send workers small batches, and let them find this library where the application did."""
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-    home = str(Path(__file__).parents[3])
-    environment = spark.sparkContext.environment
-    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if home not in paths:
-        environment["PYTHONPATH"] = os.pathsep.join([*paths, home])
+def _row_sizes(column: pa.Array) -> np.ndarray:
+    length = pc.list_value_length if pa.types.is_nested(column.type) else pc.binary_length
+    return length(column).fill_null(0).to_numpy() + _ROW_BYTES
+
+
+def _shards(batches: Iterator[pa.RecordBatch], source: str, size: int) -> Iterator[pa.Table]:
+    held, filled = [], 0
+    for batch in batches:
+        for rows in _slices(batch, source, min(size, SLICE_BYTES)):
+            held.append(rows)
+            filled += _row_sizes(rows[source]).sum()
+            if filled >= size:
+                yield pa.Table.from_batches(held)
+                held, filled = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def _slices(batch: pa.RecordBatch, source: str, size: int) -> Iterator[pa.RecordBatch]:
-    column = batch[source]
-    length = pc.list_value_length if pa.types.is_nested(column.type) else pc.binary_length
-    starts = offsets(length(column).fill_null(0).to_numpy() + _ROW_BYTES)[:-1]
+    starts = offsets(_row_sizes(batch[source]))[:-1]
     cuts = np.flatnonzero(run_heads(starts // size))
     for first, stop in pairwise([*cuts, len(batch)]):
         yield batch.slice(first, stop - first)

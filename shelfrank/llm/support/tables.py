@@ -1,5 +1,7 @@
 """DataFrame helpers: checked broadcasts, training samples, even blocks and classes of links."""
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +40,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int) -
     return texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def part_count(df: DataFrame, size: Column, part_size: int) -> int:
+    """Enough parts for about `part_size` of the rows' summed `size` each, and to busy all tasks."""
+    total = df.agg(F.sum(size)).first()[0] or 0
+    return max(ceil(total / part_size), shuffle_partitions(df))
+
+
 def block_count(size: Column, block_size: int) -> Column:
     """How many blocks of about `block_size` a group of this size needs."""
     return F.ceil(size / block_size).cast("int")

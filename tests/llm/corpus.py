@@ -17,7 +17,8 @@ _SYLLABLES = "ba ke li mo nu pra sé tü vor wen xi zo dal fen gru hop".split()
 CLASHING = (
     "row id tie bytes part end number first size shard slot label grade severity toxic quality "
     "secrets document owner leaks contaminated licenses token_ids decoded digest weight bands "
-    "class_id kept cell node target host group groups blocks identity cluster copies n_links"
+    "class_id kept cell node target host group groups blocks identity cluster copies n_links "
+    "copy survivors step filter removed phrase count words cut rank score route role order trained"
 ).split()
 
 
@@ -54,3 +55,9 @@ def odd_rows(ending: str = "") -> list[tuple]:
 
 def with_clashing_columns(df: DataFrame) -> DataFrame:
     return df.withColumns({name: F.lit("mine") for name in [*CLASHING, "dotted.name"]})
+
+
+def write_table(folder, name: str, df: DataFrame) -> str:
+    """Store a table as the jobs expect it, and return the folder."""
+    df.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)

@@ -17,6 +17,9 @@ JOBS = (
     queries.benchmark_leaks,
     queries.token_round_trip,
     queries.near_duplicate_embeddings,
+    queries.filter_interactions,
+    queries.phrase_collocations,
+    queries.language_model_scores,
 )
 
 

@@ -6,22 +6,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.llm import bpe
+from shelfrank.llm.collocations import count_phrases, score_collocations, top_collocations
 from shelfrank.llm.decontamination import find_leaks
 from shelfrank.llm.embedding_duplicates import embedding_duplicates
+from shelfrank.llm.filter_audit import audit_filters, text_digest, text_failures, with_copy_flag
 from shelfrank.llm.html_text import extract_main_text
+from shelfrank.llm.language_model import fit_corpus_model, score_corpus
 from shelfrank.llm.licenses import scan_licenses
 from shelfrank.llm.near_duplicates import near_duplicate_classes
 from shelfrank.llm.quality import fit_quality, score_quality
 from shelfrank.llm.secret_scan import RULES, scan_secrets
 from shelfrank.llm.sharding import assign_shards, with_size
 from shelfrank.llm.toxicity import fit_toxicity, score_toxicity
+from shelfrank.session import ARROW_DEFAULTS, apply_defaults
+from shelfrank.storage.scratch import materialize
 
 SHARDS = 40
 QUALITY_CUTOFF = 0.3
+PHRASES_PER_LANGUAGE = 2000
+FILTER_LETTERS = {"A": "short", "B": "repetitive", "C": "shouting", "D": "symbols", "E": "copy"}
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Open a job's input, and ask for small Arrow batches unless the session sets their size."""
+    apply_defaults(spark, ARROW_DEFAULTS)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -134,3 +143,38 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links and component at a cosine of 0.95, and the audited recall."""
     return embedding_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, what five filters remove at each step of each order, and what labels are lost."""
+    failures = (failed.alias(name) for name, failed in text_failures().items())
+    docs = read_table(spark, data_dir, "documents")
+    judged = materialize(docs.select("doc_id", "source", text_digest().alias("digest"), *failures))
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id")
+    labels = labels.agg(F.expr("any(quality = 1) AS good"), F.expr("any(toxic = 1) AS toxic"))
+    audit = audit_filters(
+        with_copy_flag(judged).join(labels, "doc_id", "left"),
+        failures={letter: F.col(name) for letter, name in FILTER_LETTERS.items()},
+        part=F.coalesce("source", F.lit("")),
+        labels={name: F.col(name) for name in ("good", "toxic")},
+    )
+    return audit.withColumn("filter_order", F.array_join("filter_order", "")).drop("filter")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to four words that occur 30 times."""
+    scored = score_collocations(count_phrases(read_table(spark, data_dir, "documents")))
+    return top_collocations(scored, PHRASES_PER_LANGUAGE).selectExpr(
+        *("lang", "rank", "phrase", "count AS a", "left_count AS l", "right_count AS r"),
+        *("total_words AS n", "score", "left_extended", "right_extended"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a trigram model. A tenth of the ids are held out."""
+    training = F.crc32(F.col("doc_id").cast("string")) % 10 != 0
+    model = fit_corpus_model(read_table(spark, data_dir, "documents"), training)
+    return score_corpus(model).selectExpr(
+        *("doc_id", "NOT trained AS held_out", "n_tokens", "n_known"),
+        *(f"{model.train_tokens}L AS train_tokens", "base_score", "score", "perplexity"),
+    )

@@ -2,6 +2,9 @@
 
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -14,6 +17,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _lock = threading.Lock()
 _roots: dict[str, str] = {}
 _tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope: ContextVar[list[DataFrame]] = ContextVar("scratch_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,6 +54,7 @@ def materialize(df: DataFrame, *partition_by: str) -> DataFrame:
     df.write.parquet(path, partitionBy=list(partition_by) or None)
     table = spark.read.schema(df.schema).parquet(path)
     _tables[table] = path
+    _scope.get([]).append(table)
     return table
 
 
@@ -79,6 +84,20 @@ def release(*tables: DataFrame) -> None:
             file_system.delete(location, True)
 
 
+@contextmanager
+def scratch_scope(keep_last: bool = False) -> Iterator[None]:
+    """At its end, release the scratch tables that this thread stored in a block."""
+    made = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        if keep_last and made:
+            _scope.get([]).append(made.pop())
+        release(*made)
+
+
 def store(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write `df` as the table `name` in `folder`, replacing that of an earlier run, and scan it."""
     df.write.parquet(f"{folder}/{name}", mode="overwrite")

@@ -58,7 +58,7 @@ def test_signatures_rule_out_most_impressions_and_no_viewed_one(spark, medium_di
 
 def test_a_full_signature_and_a_null_session_still_match_exactly(spark, like_a_cluster):
     lists = [(1, 7, "5,1000,5,6"), (2, None, "5,9"), (3, 8, "5")]
-    searches = table_of(spark, SEARCHES, [(n, s, 1, None, "hat", ids, False) for n, s, ids in lists])
+    searches = table_of(spark, SEARCHES, [(n, s, 1, None, "a", ids, False) for n, s, ids in lists])
     robot = [(7, None, item, 0, None) for item in range(900)]
     views = table_of(spark, VIEWS, [*robot, *robot, (None, None, 9, 0, None)])
     found = attribution.impressions_with_event(searches, views).select(*IMPRESSION)

@@ -5,6 +5,7 @@ of work and writes each under its number; doing a unit again replaces its versio
 one. Earlier versions are never touched, so the table stays readable throughout.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from shelfrank.operators.joins import union_all
 from shelfrank.sources.literal import literal_table
-from shelfrank.storage.files import finished_folders
+from shelfrank.storage.files import finished_folders, read_note, write_note
 
 
 @dataclass(frozen=True)
@@ -103,3 +104,40 @@ class KeyedTable:
         layers = [df.selectExpr(*columns, f"{n} AS _layer") for n, df in enumerate(oldest_first)]
         newest = F.max_by(F.struct(*columns), "_layer").alias("row")
         return union_all(layers).groupBy(*self.keys).agg(newest).select("row.*")
+
+
+class SumTable:
+    """A table of one `total` per key, to which each version only appends what it adds.
+
+    A version also takes in those just before it that are at most twice as large as what it holds
+    so far. So a large table is never rewritten for a small change, and reading sums few versions.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, ddl: str, total: str) -> None:
+        self._spark, self._path, self._total = spark, path, total
+        self._runs = AppendTable(spark, f"{path}/runs", ddl)
+
+    def add(self, version: int, rows: DataFrame) -> None:
+        """Add the amounts in `rows`, which are read twice, to the totals of their keys."""
+        runs, size, absorbed = self._live_runs(before=version), rows.count(), []
+        while runs and runs[-1][1] <= 2 * size:
+            earlier, earlier_size = runs.pop()
+            absorbed.append(earlier)
+            size += earlier_size
+        write_note(self._spark, self._note_path(version), json.dumps([*runs, [version, size]]))
+        self._runs.write(version, self._summed(self._runs.read(absorbed).unionByName(rows)))
+
+    def read(self) -> DataFrame:
+        return self._summed(self._runs.read([version for version, _ in self._live_runs()]))
+
+    def _live_runs(self, before: int | None = None) -> list[list[int]]:
+        """The versions that make up the table, oldest first, each with the rows added to it."""
+        versions = self._runs.versions(before)
+        return json.loads(read_note(self._spark, self._note_path(versions[-1]))) if versions else []
+
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        keys = rows.drop(self._total).columns
+        return rows.groupBy(*keys).agg(F.sum(self._total).alias(self._total))
+
+    def _note_path(self, version: int) -> str:
+        return f"{self._path}/live/{version:08d}"

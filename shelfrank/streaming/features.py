@@ -11,10 +11,10 @@ from shelfrank.features.items import event_counts
 from shelfrank.features.products import scoring_features
 from shelfrank.features.searches import rated_searches, session_statistics
 from shelfrank.features.terms import TERM_ITEM
-from shelfrank.functions.numbers import or_zero
 from shelfrank.operators.joins import union_all
-from shelfrank.storage.ranged import RangedTable, Ranges
-from shelfrank.storage.versioned import AppendTable
+from shelfrank.storage.ranged import Ranges
+from shelfrank.storage.scratch import materialize, release
+from shelfrank.storage.versioned import AppendTable, SumTable
 from shelfrank.streaming.job import StreamJob, upsert_aggregate
 
 
@@ -56,28 +56,20 @@ def pair_clicks(
 ) -> StreamJob:
     """Distinct clicks on shown items per search string and item, with `searches` a fixed table.
 
-    A micro-batch reads only the ranges of searches that its clicks name, and reads and rewrites
-    only the counts in the ranges of its items.
+    A micro-batch reads only the ranges of searches that its clicks name, and appends only its own
+    counts, wherever in the catalogue they fall.
     """
     ddl = "search_tokens string, item_id bigint, n_clicks bigint"
-    table = RangedTable(clicks.sparkSession, f"{folder}/table", ddl, TERM_ITEM, "item_id", ranges)
+    table = SumTable(clicks.sparkSession, f"{folder}/table", ddl, "n_clicks")
 
     def add_clicks(version: int, new_clicks: DataFrame) -> None:
         # Counting before the join leaves one row per item of a search that robots keep clicking.
-        counts = new_clicks.groupBy(*QUERY_ITEM).count().persist()
-        try:
-            # This reads the whole batch, without which the stream's state wouldn't commit.
-            stored = table.read(version, ranges.touched(counts, "item_id"))
-            totals = (
-                clicked_results(counts, searches.where(ranges.covering(counts, "query_id")))
-                .groupBy(*TERM_ITEM)
-                .agg(F.sum("count").alias("added"))
-                .join(stored, TERM_ITEM, "left")
-                .withColumn("n_clicks", F.col("added") + or_zero("n_clicks"))
-            )
-            table.upsert(version, totals)
-        finally:
-            counts.unpersist()
+        # Storing them reads the whole batch, without which the stream's state wouldn't commit.
+        counts = materialize(new_clicks.groupBy(*QUERY_ITEM).count())
+        shown = clicked_results(counts, searches.where(ranges.covering(counts, "query_id")))
+        added = materialize(shown.groupBy(*TERM_ITEM).agg(F.sum("count").alias("n_clicks")))
+        table.add(version, added)
+        release(counts, added)
 
     return StreamJob(_first_occurrences(clicks), folder, table, add_clicks)
 

@@ -1,6 +1,7 @@
 """Scratch space and versioned tables."""
 
 import random
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from shelfrank.sources.literal import literal_table
 from shelfrank.storage.ranged import RangedTable, Ranges
 from shelfrank.storage.scratch import materialize, shared_folder
-from shelfrank.storage.versioned import KeyedTable
+from shelfrank.storage.versioned import KeyedTable, SumTable
 from tests.support import assert_same_rows, physical_plan
 
 DDL = "key int, value string"
@@ -72,3 +73,15 @@ def test_the_ranges_of_a_batch_are_pushed_into_a_scan(spark):
     near = materialize(spark.range(100)).where(Ranges(width=10).covering(batch, "id"))
     assert_same_rows(near, [(3,), (4,), (5,), (72,)])
     assert "PushedFilters: [Or(" in physical_plan(near)
+
+
+def test_sums_merge_small_versions_and_leave_a_large_one_alone(spark, tmp_path):
+    ddl, totals = "key bigint, amount bigint", Counter()
+    table = SumTable(spark, str(tmp_path), ddl, "amount")
+    for version, keys in enumerate([range(500), *(range(n, 600, 100) for n in range(6))]):
+        totals.update(keys)
+        for _ in range(2 if version == 2 else 1):
+            table.add(version, literal_table(spark, [(key, 1) for key in keys], ddl))
+    assert_same_rows(table.read(), totals.items())
+    versions = {name.split("/")[-2] for name in table.read().inputFiles()}
+    assert "version=00000000" in versions and len(versions) <= 3

@@ -10,6 +10,8 @@ from shelfrank.storage.files import is_file
 
 DELIVERIES_DDL = "file_id bigint, file_name string, delivered_at timestamp_ntz, content string"
 
+_BATCH_BYTES = 64 << 30
+
 
 @dataclass(frozen=True)
 class ParquetTables:
@@ -21,13 +23,19 @@ class ParquetTables:
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.ddl).parquet(f"{self.folder}/{table.name}.parquet")
 
-    def stream(self, table: Table, max_bytes_per_batch: int = 64 << 30) -> DataFrame:
+    def stream(self, table: Table, max_bytes_per_batch: int = _BATCH_BYTES) -> DataFrame:
         """The table as a stream of its files, a backlog being cut into batches of bounded size."""
-        path = f"{self.folder}/{table.name}.parquet"
+        return self._stream(table.name, table.ddl, max_bytes_per_batch)
+
+    def stream_deliveries(self, max_bytes_per_batch: int = _BATCH_BYTES) -> DataFrame:
+        return self._stream("delivered_files", DELIVERIES_DDL, max_bytes_per_batch)
+
+    def _stream(self, name: str, ddl: str, max_bytes_per_batch: int) -> DataFrame:
+        path = f"{self.folder}/{name}.parquet"
         if is_file(self.spark, path):
             # A file stream takes a folder or a pattern, but not the plain path of a single file.
-            path = f"{self.folder}/{{{table.name}.parquet}}"
-        reader = self.spark.readStream.schema(table.ddl)
+            path = f"{self.folder}/{{{name}.parquet}}"
+        reader = self.spark.readStream.schema(ddl)
         return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(path)
 
     @property

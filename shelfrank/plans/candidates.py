@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfrank.features import graphs, history, optional
 from shelfrank.features.attribution import clicked_impressions, labelled_results
 from shelfrank.features.impressions import expand_results
+from shelfrank.operators.neighbours import nearest_by_groups
 from shelfrank.sources.parquet import ParquetTables
 
 
@@ -80,3 +81,10 @@ def item_view_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = ParquetTables(spark, data_dir)
     return labelled_results(tables.searches, tables.clicks, tables.views, tables.purchases)
+
+
+def coviewed_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's ten most similar items, by the sessions that viewed both."""
+    views = ParquetTables(spark, data_dir).views
+    related = nearest_by_groups(views.selectExpr("item_id AS node", "session_id AS group"), k=10)
+    return related.toDF("item_id", "related_rank", "related_item_id", "shared_sessions", "jaccard")

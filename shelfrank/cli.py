@@ -69,6 +69,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir")
     run.add_argument("output_dir")
     run.add_argument("--days", nargs="+", type=_day, help="rebuild only these days of a store")
+    run.add_argument(
+        "--redo-from", type=date.fromisoformat, help="build a feature store anew from this day on"
+    )
+    run.add_argument("--store-dir", help="read the leak-free matrix from this feature store")
     run.set_defaults(command=_run)
 
     for command in (dataset, run):
@@ -105,9 +109,10 @@ def _evaluate(arguments: argparse.Namespace) -> None:
 def _run(arguments: argparse.Namespace) -> None:
     job = jobs()[arguments.job]
     accepted = inspect.signature(job).parameters
-    options = {name: value for name in ("days", "optional") if (value := getattr(arguments, name))}
+    names = ("days", "optional", "redo_from", "store_dir")
+    options = {name: value for name in names if (value := getattr(arguments, name))}
     for name in options.keys() - accepted:
-        raise InputError(f"{arguments.job} takes no --{name}")
+        raise InputError(f"{arguments.job} takes no --{name.replace('_', '-')}")
     if "output_dir" in accepted:
         options["output_dir"] = arguments.output_dir
     store(job(build_session(), arguments.data_dir, **options), arguments.output_dir, "result")

@@ -8,6 +8,7 @@ from shelfrank.features.attribution import QUERY_ITEM, clicked_impressions
 from shelfrank.features.impressions import distinct_results
 from shelfrank.features.items import EVENT_COUNTS
 from shelfrank.features.products import catalog, with_name_match
+from shelfrank.functions.results import result_ids
 from shelfrank.operators.joins import lookup
 
 
@@ -28,6 +29,18 @@ def rank_by_score(scores: DataFrame) -> DataFrame:
     return best.withColumn("new_rank", F.row_number().over(best_first))
 
 
+def baseline_rankings(searches: DataFrame, item_counts: DataFrame) -> dict[str, DataFrame]:
+    """Each search's distinct items with a `new_rank` from 1: by 'views' and by 'popularity'."""
+    shown = lookup(distinct_results(searches), item_counts, ["item_id"]).fillna(0, EVENT_COUNTS)
+    listed = rank_by_popularity(searches, item_counts).select(
+        "query_id", F.posexplode(result_ids("ranked_items")).alias("place", "item_id")
+    )
+    return {
+        "views": rank_by_score(shown.withColumnRenamed("n_views", "score")),
+        "popularity": listed.withColumn("new_rank", F.col("place") + 1),
+    }
+
+
 def compare_single_features(
     searches: DataFrame, clicks: DataFrame, item_counts: DataFrame, products: DataFrame
 ) -> DataFrame:

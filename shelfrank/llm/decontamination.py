@@ -33,11 +33,7 @@ _ITEMS_SPLIT_TOGETHER = 256
 
 
 def find_leaks(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    error_rate: float = 0.2,
-    min_words: int = 5,
-    index_bytes: int = 16 << 20,
+    docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2, index_bytes: int = 16 << 20
 ) -> DataFrame:
     """Add `leaks` and `contaminated` to rows with a `text`, given items `item_id`, `text`.
 
@@ -49,7 +45,8 @@ def find_leaks(
     Items are broadcast in indexes of about `index_bytes` of text. A larger benchmark takes one
     scan of the texts per index, with the same result; only the leaks are stored in between.
 
-    Items that are null or have fewer than `min_words` words prove nothing and match nothing.
+    An item too short to be allowed an edit must occur verbatim, and one that is null or has no
+    words matches nothing. In scripts without spaces, every character counts as a word.
     Repeated items count once, and a null `item_id` is reported as null. Null and empty texts are
     clean, texts of any length are searched whole, and every row is judged on its own, whatever
     its id. An empty benchmark leaves all rows clean, and no documents give an empty result.
@@ -65,7 +62,7 @@ def find_leaks(
     def searched(rows: DataFrame, number: int) -> DataFrame:
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), passes) == number).toArrow()
         ids, texts = part["item_id"].to_pylist(), strings(part["text"])
-        index = PieceIndex(ids, texts, error_rate, min_words)
+        index = PieceIndex(ids, texts, error_rate)
         search = partial(_search, rows.sparkSession.sparkContext.broadcast(index))
         return add_text_columns(rows, search, f"leaks {_LEAKS}")
 
@@ -82,9 +79,7 @@ def find_leaks(
 class PieceIndex:
     """The pieces of benchmark items, filed by their number of words and their hash."""
 
-    def __init__(
-        self, item_ids: Sequence[int], texts: Sequence[str], error_rate: float, min_words: int
-    ) -> None:
+    def __init__(self, item_ids: Sequence[int], texts: Sequence[str], error_rate: float) -> None:
         cuts = range(0, max(len(texts), 1), _ITEMS_SPLIT_TOGETHER)
         batches = (split_words(texts[cut : cut + _ITEMS_SPLIT_TOGETHER]) for cut in cuts)
         parts = [(batch.hashes, np.diff(batch.bounds)) for batch in batches]
@@ -93,7 +88,7 @@ class PieceIndex:
         self.item_ids = item_ids
         self.budgets = (self._lengths * error_rate + 1e-9).astype(np.int64)
 
-        counts = np.where(self._lengths >= max(min_words, 1), self.budgets + 1, 0)
+        counts = np.where(self._lengths > 0, self.budgets + 1, 0)
         items, numbers = np.repeat(np.arange(len(counts)), counts), ranges(0, counts)
         firsts, stops = ((numbers + n) * self._lengths[items] // counts[items] for n in (0, 1))
         self._pieces = []

@@ -1,7 +1,7 @@
 """The words of a batch of texts, found and hashed without a Python step per word.
 
 A word is a run of letters, digits and combining marks. Case is ignored, and everything between
-words only separates them.
+words only separates them. In scripts that are written without spaces, each character is a word.
 """
 
 import sys
@@ -16,6 +16,20 @@ from shelfrank.llm.support.arrays import GOLDEN, mix, offsets
 
 _INVERSE = pow(GOLDEN, -1, 1 << 64)
 
+# The Unicode ranges, ends exclusive, of Thai and Lao, Myanmar, Khmer, kana, and four of ideographs.
+_UNSPACED = np.ravel(
+    [
+        (0x0E00, 0x0F00),
+        (0x1000, 0x10A0),
+        (0x1780, 0x1800),
+        (0x3040, 0x3100),
+        (0x3400, 0x4DC0),
+        (0x4E00, 0xA000),
+        (0xF900, 0xFB00),
+        (0x20000, 0x40000),
+    ]
+)
+
 
 @dataclass(frozen=True)
 class Words:
@@ -51,6 +65,10 @@ class Words:
         """The words that hold the given places of `letters`."""
         return np.searchsorted(np.cumsum(self._ends - self._starts), places, "right")
 
+    def after(self, places: np.ndarray) -> np.ndarray:
+        """The first word behind each of the given places of `code_points`."""
+        return np.searchsorted(self._starts, places)
+
     def span(self, text: int, first: int, stop: int) -> tuple[int, int]:
         """The code points, end exclusive, that a text's own words `first:stop` take up in it."""
         base, origin = self.bounds[text], self._text_starts[text]
@@ -77,6 +95,11 @@ def split_words(texts: Sequence[str]) -> Words:
     folded = _folding().take(points)
     inside = folded != 0
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+    high = np.flatnonzero(folded >= int(_UNSPACED[0]))
+    alone = high[np.searchsorted(_UNSPACED, folded[high], "right") % 2 == 1]
+    if len(alone):
+        cuts = np.union1d(alone[inside[alone - 1]], alone[inside[alone + 1]] + 1)
+        edges = np.sort(np.concatenate([edges, cuts, cuts]))
     starts, ends = edges[::2], edges[1::2]
     return Words(np.searchsorted(starts, text_starts), starts, ends, text_starts, folded)
 

@@ -43,7 +43,21 @@ def fit_ordinal(
     prior_thresholds = np.log(below / (len(grades) - below))
     if not len(below):
         return np.zeros(width), prior_thresholds
-    by_feature = features.transposed()
+
+    start = np.concatenate([np.zeros(width), np.diff(prior_thresholds, prepend=0)])
+    floor = np.concatenate([np.zeros(width), [-np.inf], np.full(len(below) - 1, _MIN_GAP)])
+    mass = np.bincount(features.columns, features.values**2, width)
+    curvature = np.concatenate([mass, np.full(len(below), len(grades))]) / 4 + ridge
+    objective = ordinal_objective(features, grades, lasso, ridge)
+    best = _minimize(objective, np.maximum(start, floor), floor, curvature)
+    return best[:width], np.cumsum(best[width:])
+
+
+def ordinal_objective(
+    features: SparseMatrix, grades: np.ndarray, lasso: float, ridge: float
+) -> Callable[[np.ndarray], tuple[float, np.ndarray]]:
+    """The penalized negative log likelihood and its gradient, given weights and then thresholds."""
+    counts, width, by_feature = np.bincount(grades), features.shape[1], features.transposed()
 
     # The thresholds are the first one and the gaps after it, so that bounds keep them in order.
     def loss_and_gradient(parameters: np.ndarray) -> tuple[float, np.ndarray]:
@@ -61,12 +75,7 @@ def fit_ordinal(
         by_gap[1:] += counts[1:-1] * np.exp(-gaps) / np.expm1(-gaps)
         return loss, np.concatenate([by_feature @ (down - up) + lasso + ridge * weights, by_gap])
 
-    start = np.concatenate([np.zeros(width), np.diff(prior_thresholds, prepend=0)])
-    floor = np.concatenate([np.zeros(width), [-np.inf], np.full(len(below) - 1, _MIN_GAP)])
-    mass = np.bincount(features.columns, features.values**2, width)
-    curvature = np.concatenate([mass, np.full(len(below), len(grades))]) / 4 + ridge
-    best = _minimize(loss_and_gradient, np.maximum(start, floor), floor, curvature)
-    return best[:width], np.cumsum(best[width:])
+    return loss_and_gradient
 
 
 def _minimize(

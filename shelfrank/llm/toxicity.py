@@ -45,13 +45,13 @@ def fit_toxicity(
     grade: str,
     refine: bool = False,
     sample_size: int = 20_000,
-    max_terms: int = 2048,
 ) -> ToxicityModel:
     """Fit on at most `sample_size` of the `docs` that `labels` grades: 0 is clean, more is worse.
 
-    The features are the log counts and the densities of the `max_terms` terms that best tell toxic
-    from clean. Where the labels only flag documents, `refine` first grades the flagged ones 1, 2
-    or 3: by thirds of the abuse that a fit to the flags finds in them.
+    The features are the log counts and the densities of all terms that surely go with toxicity in
+    that sample. Where the labels only flag documents, `refine` first grades the flagged ones 1, 2
+    or 3: by thirds of the abuse that a fit to the flags finds in them. Documents that tie on the
+    border of two thirds all get the lower grade.
 
     Null ids and grades are left out, a negative grade counts as 0, and equal texts count once,
     with their highest grade. With a single grade in the sample, the model always gives that
@@ -62,7 +62,7 @@ def fit_toxicity(
         .groupBy("text")
         .agg(F.greatest(F.max("label"), F.lit(0)).alias("grade"), F.min("doc_id").alias("doc_id"))
     )
-    terms = _telling_terms(sample, max_terms)
+    terms = _telling_terms(sample)
     counted = add_text_columns(sample, partial(_listed_counts, InvertedIndex(terms)), _COUNTS_DDL)
     table = counted.drop("text").toArrow().sort_by("doc_id")
     rows = np.repeat(np.arange(len(table)), pc.list_value_length(table["terms"]).to_numpy())
@@ -103,8 +103,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, cutoff: float = 0.5) -
     return add_text_columns(docs, score, ddl)
 
 
-def _telling_terms(sample: DataFrame, limit: int) -> np.ndarray:
-    """The hashes of the terms whose documents are most surely more toxic than the average."""
+def _telling_terms(sample: DataFrame) -> np.ndarray:
+    """The hashes of the terms whose documents are surely more toxic than the average."""
     rate = sample.agg(F.avg((F.col("grade") > 0).cast("int"))).first()[0]
     if rate in (None, 0, 1):
         return np.empty(0, np.uint64)
@@ -112,16 +112,14 @@ def _telling_terms(sample: DataFrame, limit: int) -> np.ndarray:
         f"2 * (toxic * ln(toxic / (n * {rate}D))"
         f" + coalesce((n - toxic) * ln((n - toxic) / (n * {1 - rate}D)), 0))"
     )
-    best = (
+    telling = (
         add_text_columns(sample, _distinct_terms, "terms array<bigint>")
         .select("grade", F.explode("terms").alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("n"), F.count_if(F.col("grade") > 0).alias("toxic"))
         .where((F.col("toxic") > rate * F.col("n")) & (evidence >= _MIN_EVIDENCE))
-        .orderBy(evidence.desc(), "term")
-        .limit(limit)
     )
-    return best.toArrow()["term"].to_numpy().view(np.uint64)
+    return np.sort(telling.select("term").toArrow()["term"].to_numpy().view(np.uint64))
 
 
 def _terms(words: Words) -> np.ndarray:

@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 
 from shelfrank.llm import queries
-from shelfrank.llm.ordinal import SparseMatrix, chances_above, fit_ordinal
+from shelfrank.llm.ordinal import SparseMatrix, chances_above, fit_ordinal, ordinal_objective
+from shelfrank.llm.support.words import split_words
 from shelfrank.llm.toxicity import fit_toxicity, score_toxicity
 from shelfrank.sources.literal import literal_table
-from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
+from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns, words_of
 from tests.support import assert_same_rows, rows_of
 
 INSULTS = {1: ["dullard", "nitwit"], 2: ["scoundrel", "wretch"], 3: ["vermin", "parasite"]}
@@ -82,3 +83,46 @@ def test_flags_refined_into_grades_find_held_out_toxic_documents(spark, medium_d
     pairs = rows_of(score_toxicity(docs, fitted).join(truth, "doc_id").select("truth", "toxic"))
     assert pairs.count((False, True)) == 0
     assert pairs.count((True, True)) > pairs.count((True, False))
+
+
+def grade_chances(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+    return np.diff(1 / (1 + np.exp(scores[:, None] - thresholds)), prepend=0, append=1)
+
+
+def test_the_loss_and_its_gradient_equal_a_dense_version():
+    rng = np.random.default_rng(2)
+    dense, grades = rng.poisson(0.4, (60, 5)).astype(float), np.arange(60) % 4
+
+    def loss(parameters: np.ndarray) -> float:
+        weights = parameters[:5]
+        chances = grade_chances(dense @ weights, np.cumsum(parameters[5:]))[np.arange(60), grades]
+        return -np.log(chances).sum() + 0.5 * weights.sum() + 0.1 * weights @ weights
+
+    features = SparseMatrix(*np.nonzero(dense), dense[dense > 0], dense.shape)
+    for point in rng.uniform(0.1, 1.5, (10, 8)):
+        value, gradient = ordinal_objective(features, grades, lasso=0.5, ridge=0.2)(point)
+        slopes = [(loss(point + step) - loss(point - step)) / 2e-6 for step in 1e-6 * np.eye(8)]
+        assert value == pytest.approx(loss(point)) and gradient == pytest.approx(slopes, abs=1e-5)
+
+
+def test_expected_severity_equals_a_dense_version(spark, model):
+    def features(text: str) -> np.ndarray:
+        alone = [split_words([word]) for word in words_of(text)]
+        terms = [[word.hashes[0], word.stems(4)[0], word.stems(6)[0]] for word in alone]
+        counts = (np.ravel(terms)[:, None] == model.terms).sum(axis=0)
+        logs = (counts > 0) * (1 + np.log(counts.clip(1)))
+        return np.column_stack([logs, counts / (counts + len(alone) / 100)])
+
+    texts = [f"{graded_text(n)} {'verminous ' * (n % 3)}" for n in range(500, 512)]
+    scores = np.array([(features(text) * model.weights).sum() for text in texts])
+    expected = grade_chances(scores, model.thresholds) @ model.grades
+    scored = score_toxicity(documents(spark, enumerate(texts)), model)
+    assert_same_rows(scored.select("doc_id", "severity"), enumerate(expected.tolist()))
+
+
+def test_thousands_of_terms_are_all_kept_and_tied_abuse_gets_one_grade(spark):
+    abuse = " ".join(f"{number}x" for number in range(2500))
+    rows = [(n, f"{prose(n, 10)} {abuse * (n < 12)}") for n in range(60)]
+    labels = literal_table(spark, [(n, int(n < 12)) for n in range(60)], LABELS_DDL)
+    fitted = fit_toxicity(documents(spark, rows), labels, "level", refine=True)
+    assert len(fitted.terms) >= 2500 and list(fitted.grades) == [0, 1]

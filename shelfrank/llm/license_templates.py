@@ -1,4 +1,7 @@
-"""The wording by which common licenses are granted or cited, under their SPDX identifiers."""
+"""The wording by which common licenses are granted or cited, under their SPDX identifiers.
+
+Square brackets mark the words that tell a license from others that are granted in the same words.
+"""
 
 _BSD_TERMS = """
     Redistribution and use in source and binary forms, with or without modification, are permitted
@@ -46,15 +49,15 @@ _ISC_WARRANTY = """
     negligence or other tortious action, arising out of or in connection with the use or
     performance of this software."""
 _APACHE = """
-    Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
+    Licensed under the [Apache] License, Version [2.0] (the "License"); you may not use this file
     except in compliance with the License. You may obtain a copy of the License at
     http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in
     writing, software distributed under the License is distributed on an "AS IS" basis, without
     warranties or conditions of any kind, either express or implied. See the License for the
     specific language governing permissions and limitations under the License."""
 _MOZILLA = """
-    This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy
-    of the MPL was not distributed with this file, You can obtain one at
+    This Source Code Form is subject to the terms of the [Mozilla] Public License, v. [2.0]. If a
+    copy of the MPL was not distributed with this file, You can obtain one at
     https://mozilla.org/MPL/2.0/."""
 _UNLICENSE = """
     This is free and unencumbered software released into the public domain. Anyone is free to copy,
@@ -73,10 +76,10 @@ _UNLICENSE_ENDING = """
     dealings in the software."""
 _GNU = """
     This program is free software: you can redistribute it and/or modify it under the terms of the
-    {name} as published by the Free Software Foundation, either version {version} of the License,
-    or (at your option) any later version. This program is distributed in the hope that it will be
-    useful, but without any warranty; without even the implied warranty of merchantability or
-    fitness for a particular purpose. See the {name} for more details."""
+    [{name}] as published by the Free Software Foundation, either [version {version}] of the
+    License, or (at your option) any later version. This program is distributed in the hope that it
+    will be useful, but without any warranty; without even the implied warranty of merchantability
+    or fitness for a particular purpose. See the {name} for more details."""
 
 # Identifier, name and version of the GNU licenses.
 _GNU_LICENSES = (
@@ -95,16 +98,23 @@ _COMMONS_LICENSES = (
     ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
 )
+# The identifiers that are looked for in SPDX lines.
+_IDENTIFIERS = (
+    *"Apache-1.1 Apache-2.0 Artistic-2.0 BSD-2-Clause BSD-2-Clause-Patent BSD-3-Clause".split(),
+    *"BSD-3-Clause-Clear CC0-1.0 EPL-2.0 ISC MIT MIT-0 MPL-2.0 Unlicense".split(),
+    *(own + scope for own, *_ in _GNU_LICENSES for scope in ("", "-only", "-or-later")),
+    *(f"CC-{short}-4.0" for short, _ in _COMMONS_LICENSES),
+)
 
 TEMPLATES = (
     ("MIT", _MIT),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
+    ("MIT", "Released under the [MIT License]."),
+    ("MIT", "Licensed under the [MIT License]."),
     ("ISC", _ISC),
     ("BSD-2-Clause", _BSD_TERMS + _BSD_WARRANTY),
     ("BSD-3-Clause", _BSD_TERMS + _BSD_ENDORSEMENT + _BSD_WARRANTY),
     ("Apache-2.0", _APACHE),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("Apache-2.0", "Licensed under the [Apache] License, Version [2.0]."),
     ("MPL-2.0", _MOZILLA),
     ("Unlicense", _UNLICENSE),
     # Without these whole texts, their warranties would be taken for passages of the MIT license.
@@ -113,16 +123,17 @@ TEMPLATES = (
     *(
         (identifier, wording.format(name=name, version=version))
         for identifier, name, version in _GNU_LICENSES
-        for wording in (_GNU, "This work is licensed under the {name}, version {version}.")
+        for wording in (_GNU, "This work is licensed under the [{name}], [version {version}].")
     ),
     *(
         (f"CC-{short}-4.0", wording)
         for short, long in _COMMONS_LICENSES
         for wording in (
-            f"Licensed under CC {short} 4.0.",
-            f"This work is licensed under a Creative Commons {long} 4.0 International License.",
+            f"Licensed under [CC {short} 4.0].",
+            f"This work is licensed under a Creative [Commons {long} 4.0] International License.",
         )
     ),
-    ("CC0-1.0", "CC0 1.0 Universal Public Domain Dedication."),
+    ("CC0-1.0", "[CC0 1.0] Universal Public Domain Dedication."),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+    *((identifier, f"SPDX-License-Identifier: [{identifier}]") for identifier in _IDENTIFIERS),
 )

@@ -5,6 +5,7 @@ of letters. The templates' fingerprints are in an inverted index. Where enough o
 along one diagonal of a document, its words are aligned with the template's in a band around it.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -17,10 +18,12 @@ from shelfrank.llm.support.batches import add_text_columns
 from shelfrank.llm.support.words import Words, split_words
 
 # Any shared stretch of GRAM + WINDOW - 1 letters gives a shared fingerprint.
-GRAM, WINDOW = 12, 6
+GRAM, WINDOW = 9, 3
 MAX_TEMPLATE_CHARACTERS = 8 << 20
 # More words than the stock phrases of legal prose have, and fewer than a paragraph of a license.
 PASSAGE_WORDS = 25
+# The SPDX value for a license that could not be determined.
+UNNAMED = "NOASSERTION"
 
 _MATCH, _EDIT = 2, 1
 _BAND = 12
@@ -47,9 +50,13 @@ def scan_licenses(
     It lists matches by `start`, each with its `license`, the `coverage` of the template's words,
     and `start` and `end` in code points, end exclusive. A match has `min_coverage` of a template's
     words or else `passage_words` of them, so a grant without its warranty, or a warranty alone, is
-    reported with its lower coverage. Case, punctuation and comment marks don't matter. Of
-    overlapping matches, the one that aligns best is reported; on a tie the one with more coverage,
-    and then the earlier template.
+    reported with its lower coverage. Case, punctuation and comment marks don't matter. An edited
+    notice can be missed if no `GRAM + WINDOW - 1` letters in a row are left of it.
+
+    A match bears its template's name only if it holds, unbroken, each run of words that the wording
+    has in square brackets. Otherwise it grants some other license or version, and is `UNNAMED`. Of
+    overlapping matches a named one is reported, and the one that aligns best; on a tie the one with
+    more coverage, and then the earlier template.
 
     Null and empty texts have no matches. Texts of any length are scanned whole, and every row is
     scanned on its own, whatever its id. An empty table gives an empty result, and no templates no
@@ -70,6 +77,7 @@ class TemplateIndex:
 
     def __init__(self, templates: Sequence[tuple[str, str]]) -> None:
         self._names, self._words = [name for name, _ in templates], []
+        self._namings = [_bracketed_runs(wording) for _, wording in templates]
         keys, postings = [], []
         for number, (name, wording) in enumerate(templates):
             words = split_words([wording])
@@ -91,18 +99,21 @@ class TemplateIndex:
         needed = np.array([min(min_coverage, passage_words / len(own)) for own in self._words])
         found = [[] for _ in texts]
         for text, template, low, high in self._candidates(words, needed):
-            pattern = self._words[template]
-            for match in _occurrences(pattern, words.of_text(text), low, high, needed[template]):
-                found[text].append((-match.score, -match.matched / len(pattern), template, match))
+            pattern, own = self._words[template], words.of_text(text)
+            for match in _occurrences(pattern, own, low, high, needed[template]):
+                stretch = own[match.first : match.stop].tobytes()
+                unnamed = not all(run in stretch for run in self._namings[template])
+                coverage = match.matched / len(pattern)
+                found[text].append((unnamed, -match.score, -coverage, template, match))
 
         reports = []
         for text, matches in enumerate(found):
             taken, report = set(), []
-            for _, coverage, template, match in sorted(matches):
+            for unnamed, _, coverage, template, match in sorted(matches):
                 if taken.isdisjoint(range(match.first, match.stop)):
                     taken.update(range(match.first, match.stop))
                     span = words.span(text, match.first, match.stop)
-                    report.append((self._names[template], -coverage, *span))
+                    report.append((UNNAMED if unnamed else self._names[template], -coverage, *span))
             reports.append(sorted(report, key=lambda match: match[2]))
         return reports
 
@@ -121,7 +132,7 @@ class TemplateIndex:
         heads[1:] |= np.diff(diagonals) > self._reaches[templates[1:]]
         firsts, lasts = np.flatnonzero(heads), np.flatnonzero(np.roll(heads, -1))
         # An edited word spoils the fingerprints around it too, so far fewer of those survive.
-        enough = lasts - firsts + 1 >= (self._sizes * coverages)[templates[firsts]] / 4
+        enough = lasts - firsts + 1 >= (self._sizes * coverages)[templates[firsts]] // 6
         bands = diagonals[firsts] - _BAND, diagonals[lasts] + _BAND
         return np.column_stack([texts[firsts], templates[firsts], *bands])[enough].tolist()
 
@@ -162,6 +173,10 @@ def align(pattern: Sequence[int], text: Sequence[int], low: int, high: int) -> l
     return sorted(best.values(), key=lambda match: (-match.score, match.first))
 
 
+def _bracketed_runs(wording: str) -> list[bytes]:
+    return [split_words([run]).hashes.tobytes() for run in re.findall(r"\[([^]]*)]", wording)]
+
+
 def _occurrences(
     pattern: list[int], text: np.ndarray, low: int, high: int, min_coverage: float
 ) -> Iterator[Alignment]:

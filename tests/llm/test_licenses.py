@@ -1,21 +1,31 @@
 """License scans. The notices are edited on purpose, and the text around them is made up."""
 
 import random
+import re
 from itertools import permutations
 
 import pytest
 
-from shelfrank.llm import queries
-from shelfrank.llm.license_templates import TEMPLATES
-from shelfrank.llm.licenses import GRAM, WINDOW, TemplateIndex, align, scan_licenses, winnow
+from shelfrank.llm import license_templates, queries
+from shelfrank.llm.licenses import (
+    GRAM,
+    UNNAMED,
+    WINDOW,
+    TemplateIndex,
+    align,
+    scan_licenses,
+    winnow,
+)
 from shelfrank.llm.support.words import split_words
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns, words_of
 from tests.support import assert_same_rows, rows_of
 
+TEMPLATES = [(name, re.sub(r"[][]", "", wording)) for name, wording in license_templates.TEMPLATES]
+
 
 @pytest.fixture(scope="module")
 def scan():
-    index = TemplateIndex(TEMPLATES)
+    index = TemplateIndex(license_templates.TEMPLATES)
     return lambda *texts: index.scan(texts, 0.8)
 
 
@@ -99,7 +109,7 @@ def test_odd_rows_are_scanned_and_clashing_columns_replaced(spark):
     assert_same_rows(scanned, [(n, ["CC-BY-SA-4.0"] * (n == -6), "mine") for n, _ in odd_rows()])
     assert scan_licenses(docs.where("false")).isEmpty()
     assert scan_licenses(docs, templates=[]).where("size(licenses) > 0").isEmpty()
-    with pytest.raises(ValueError, match="under 17 letters"):
+    with pytest.raises(ValueError, match="under 11 letters"):
         scan_licenses(docs, [("MIT", "MIT")])
 
 
@@ -114,3 +124,35 @@ def test_the_sample_notices_are_found_exactly(spark, medium_dir):
     rows = rows_of(queries.license_matches(spark, medium_dir))
     assert len(expected) > 10 and len({row[0] for row in rows}) == len(texts)
     assert_same_rows([row for row in rows if row[1]], expected)
+
+
+@pytest.mark.parametrize(
+    "line, name",
+    [
+        ("Licensed under the AGPL License.", UNNAMED),
+        ("Licensed under the Apache License, Version 1.1.", UNNAMED),
+        ("Licensed under the Artistic License, Version 2.0.", UNNAMED),
+        ("Licensed under CC BY 3.0.", UNNAMED),
+        ("This work is licensed under the GNU Library General Public License, version 2", UNNAMED),
+        ("Distributed under the MIT License.", "MIT"),
+        ("// SPDX-License-Identifier: GPL-3.0-only", "GPL-3.0-only"),
+    ],
+)
+def test_a_notice_is_named_only_if_its_naming_words_are_there(scan, line, name):
+    assert [match[0] for match in scan(line)[0]] == [name]
+
+
+def test_edited_notices_give_what_a_full_alignment_with_every_template_gives(scan):
+    class Exhaustive(TemplateIndex):
+        def _candidates(self, words, coverages):
+            return [(0, number, -1000, 1000) for number in range(len(TEMPLATES))]
+
+    rng, exhaustive = random.Random(3), Exhaustive(license_templates.TEMPLATES)
+    for _, wording in TEMPLATES:
+        tokens = words_of(wording)
+        # The opening is left alone, as a match needs one stretch that fills a window.
+        opening = next(n for n in range(9) if len("".join(tokens[:n])) >= GRAM + WINDOW - 1)
+        for place in rng.sample(range(opening, len(tokens)), (len(tokens) + 8) // 12):
+            tokens[place] = rng.choice(["", "zzz", f"zzz {tokens[place]}"])
+        text = " ".join([prose(1, 3), *tokens, prose(2, 3)])
+        assert scan(text) == exhaustive.scan([text], 0.8)

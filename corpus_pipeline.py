@@ -2,7 +2,8 @@
 
 Every stage takes a session, the documents and the folder of tables. All but the last return the
 columns that they were given, extra ones too, whatever their names. A null text is treated as an
-empty one but stays null, texts of any length are read whole, and no rows give no rows.
+empty one but stays null, texts of any length are read whole, and no rows give no rows. Only
+`near_dedup` merges repeated rows; the other stages judge each of them on its own, and all alike.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from shelfrank.llm.near_duplicates import drop_near_duplicates
 from shelfrank.llm.queries import read_table, read_vocabulary
 from shelfrank.llm.secret_scan import redact_secrets, scan_secrets
 from shelfrank.llm.toxicity import fit_toxicity, score_toxicity
-from shelfrank.storage.scratch import materialize
+from shelfrank.storage.scratch import materialize, release, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,10 +64,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`, storing each result as Parquet in the shared folder."""
+    """Apply all stages to `documents`, storing each result as Parquet in the shared folder.
+
+    Once a result is stored, the one before it and the stage's working tables are removed.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with scratch_scope(keep_last=True):
+            given, docs = docs, materialize(stage(spark, docs, sf_dir))
+        release(given)
     return docs
 
 

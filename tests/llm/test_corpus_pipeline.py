@@ -1,12 +1,14 @@
 """The pipeline on planted cases. The abuse and the credentials are made up for the test."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shelfrank.llm import bpe, queries
 from shelfrank.sources.literal import literal_table
-from shelfrank.storage.scratch import materialize
+from shelfrank.storage.scratch import materialize, scratch_path
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 from tests.test_executor_loss import losing_shuffles
@@ -77,3 +79,25 @@ def test_no_documents_give_no_rows(spark, corpus_dir):
     for _, stage in corpus_pipeline.STAGES:
         docs = materialize(stage(spark, docs, corpus_dir))
     assert docs.isEmpty()
+
+
+@pytest.mark.parametrize("name", ["toxicity", "decontamination", "secret_scan", "byte_bpe"])
+def test_null_texts_and_repeated_rows_pass_a_stage_as_they_are(spark, corpus_dir, name):
+    docs = documents(spark, [(1, None), (1, None), (2, "a"), (2, "a")])
+    tokens = [(1, [], 0, True), (2, [64], 1, True)] * 2
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, corpus_dir)
+    assert_same_rows(result, tokens if name == "byte_bpe" else rows_of(docs))
+
+
+def test_a_stage_finds_only_its_own_input_stored(spark, corpus_dir, monkeypatch):
+    root, stored = Path(scratch_path(spark, "probe")).parent, []
+    before = set(root.glob("table-*"))
+
+    def stage(_, docs, __):
+        stored.append(len(set(root.glob("table-*")) - before))
+        return materialize(docs)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", stage)] * 3)
+    result = corpus_pipeline.run(spark, corpus_dir)
+    assert result.count() == queries.read_table(spark, corpus_dir, "documents").count()
+    assert stored == [0, 1, 1]

@@ -122,7 +122,7 @@ def _wide(count: str) -> str:
 def _count(parcels: Parcels, max_words: int, number: int, shard: pa.Table) -> list:
     """Parcels of the shard's phrases, each spelled as its language, a line feed and its words."""
     text, words, openings, totals = _number_by_language(shard)
-    hashed, empty = word_hashes(openings), np.flatnonzero(totals)
+    hashed, empty = word_hashes(openings.to_numpy(zero_copy_only=False)), np.flatnonzero(totals)
     keys, hashes = [openings.take(empty)], [hashed[empty]]
     sums = [np.outer([1, 0, 0], totals[empty]).astype(np.int32)]
     for length, (ngrams, left, right) in enumerate(FMIndex(text, max_words).levels(), 1):
@@ -153,7 +153,8 @@ def _number_by_language(shard: pa.Table) -> tuple[np.ndarray, pa.Array, pa.Array
         numbers, vocabulary = number_words(b"\n".join(own).translate(_PIECES).replace(b"\n", BREAK))
         ids.append(np.where(numbers > 0, numbers + first, 0))
         words.append(pa.concat_arrays([pa.array([b""], vocabulary.type), vocabulary[1:]]))
-        keys.append(pc.binary_join_element_wise(pa.scalar(lang, _SPACE.type), words[-1], _LINE_FEED))
+        name = pa.scalar(lang, vocabulary.type)
+        keys.append(pc.binary_join_element_wise(name, words[-1], _LINE_FEED))
         totals.append(np.pad([np.count_nonzero(numbers)], (0, len(vocabulary) - 1)))
         first += len(vocabulary)
     return np.concatenate(ids), *map(pa.concat_arrays, (words, keys)), np.concatenate(totals)

@@ -46,7 +46,7 @@ class Mixture:
         return mixed
 
     def expectations(self, estimates: Estimates) -> np.ndarray:
-        """By order and bucket: the expected tokens that it explains, and those that it hands down."""
+        """By order and bucket: the expected tokens that it explains, and those it hands down."""
         mixed, expected = self.probabilities(estimates), np.zeros((2, *self.weights.shape))
         reach = 1 / mixed.pop()
         for order in reversed(range(len(self.weights))):

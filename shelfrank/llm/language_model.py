@@ -16,7 +16,7 @@ from math import inf
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +25,7 @@ from shelfrank.llm.support.arrays import GOLDEN, mix, offsets
 from shelfrank.llm.support.batches import byte_strings, map_group_pairs, map_packed_rows, map_shards
 from shelfrank.llm.support.parcels import FAN_OUT, PARCEL_DDL, pack_numbers, unpack_numbers
 from shelfrank.llm.support.tables import block_of, part_count
-from shelfrank.llm.support.totals import KeyTotals, read_totals
+from shelfrank.llm.support.totals import KeyTotals
 from shelfrank.llm.support.word_ids import BREAK, lowering, number_words, word_hashes
 from shelfrank.operators.joins import union_all
 from shelfrank.storage.scratch import materialize, materialize_alone, release
@@ -37,7 +37,8 @@ _WORDS = lowering(spaces=b"\t\n\v\f\r")
 _DOCUMENTS = "doc_ids array<bigint>, documents binary"
 _SHARDS = f"route bigint, {_DOCUMENTS}, vocabulary binary, tokens binary"
 _SIZES = ("train_tokens", "train_words", "retained_tokens", "retained_words")
-_COUNTED = f"{_DOCUMENTS}, counts binary, deleted binary, {' double, '.join(_SIZES)} double"
+_COUNTED = f"{_DOCUMENTS}, counts binary, ranks binary, deleted binary"
+_COUNTED += "".join(f", {size} double" for size in _SIZES)
 _SCORES = (
     "doc_id bigint, trained boolean, n_tokens bigint, n_known bigint, "
     "base_score double, score double"
@@ -93,22 +94,23 @@ def fit_corpus_model(
     docs = docs.select(F.col("doc_id").cast("long"), role, F.col("text").cast("string"))
     docs = docs.toDF("doc_id", "role", "text")
     shards = materialize(map_shards(docs, "text", _tokenize, _SHARDS, settings.shard_bytes))
-    totals = KeyTotals(part_count(shards, F.lit(1), 1), settings.fan_out)
+    parts = part_count(shards, F.lit(1), 1)
+    totals = KeyTotals(parts, parts, settings.fan_out)
 
     answers = []
     for order in range(1, settings.order + 1):
         report = partial(_report, totals, order)
         answered = totals.answers(map_packed_rows(shards.drop("doc_ids"), report, PARCEL_DDL))
         answers.append(materialize_alone(answered.withColumn("order", F.lit(order))))
-    attach = partial(_attach_counts, settings.order)
-    counted = map_group_pairs(shards, union_all(answers), ["route"], attach, _COUNTED)
+    counted = map_group_pairs(shards, union_all(answers), ["route"], _attach_counts, _COUNTED)
     counted = materialize_alone(counted)
     release(shards, *answers)
 
     sizes = (round(size or 0) for size in counted.agg(*map(F.sum, _SIZES)).first())
     tokens, words, retained_tokens, retained_words = sizes
     start = Mixture.even(settings.order, retained_words)
-    mixture, history = _fit(counted.select("documents", "deleted"), start, retained_tokens, settings)
+    evidence = counted.select("documents", "deleted")
+    mixture, history = _fit(evidence, start, retained_tokens, settings)
     return CorpusModel(replace(mixture, vocabulary=words), tokens, history, counted)
 
 
@@ -121,7 +123,8 @@ def score_corpus(model: CorpusModel, base_smoothing: float = 0.1) -> DataFrame:
     training text every token is the one unknown, and both scores are 0. No rows give no rows.
     """
     score = partial(_score, model.mixture, model.train_tokens, base_smoothing)
-    scores = map_packed_rows(model.shards.select("doc_ids", "documents", "counts"), score, _SCORES)
+    shards = model.shards.select("doc_ids", "documents", "counts", "ranks")
+    scores = map_packed_rows(shards, score, _SCORES)
     return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 
@@ -129,13 +132,18 @@ def _tokenize(number: int, rows: pa.Table) -> list:
     texts = (text.translate(_WORDS) + BREAK for text in byte_strings(rows["text"]))
     ids, vocabulary = number_words(b"".join(texts))
     documents = [rows["role"].to_numpy(), np.diff(np.flatnonzero(ids == 0))]
-    packed = map(pack_numbers, (documents, [word_hashes(vocabulary)], [ids[1:]]))
-    return [[number], [rows["doc_id"].to_pylist()], *packed]
+    words = zstandard.compress(b" ".join(vocabulary.to_numpy(zero_copy_only=False)))
+    doc_ids = rows["doc_id"].to_pylist()
+    return [[number], [doc_ids], pack_numbers(documents), [words], pack_numbers([ids[1:]])]
 
 
-def _ngrams(order: int, lengths: np.ndarray, vocabulary: bytes, tokens: bytes) -> tuple:
+def _words(vocabulary: bytes, tokens: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A stored shard's hash of each word id, and its id of each token."""
+    return word_hashes(zstandard.decompress(vocabulary).split(b" ")), unpack_numbers(tokens)[0]
+
+
+def _ngrams(order: int, lengths: np.ndarray, hashes: np.ndarray, ids: np.ndarray) -> tuple:
     """A shard's distinct n-grams in ascending order, and which of them ends at each token."""
-    hashes, ids = unpack_numbers(vocabulary)[0].view(np.uint64), unpack_numbers(tokens)[0]
     if order == 1:
         distinct, numbers = np.unique(hashes, return_inverse=True)
         return distinct, numbers[ids]
@@ -153,19 +161,20 @@ def _previous(values: np.ndarray, lengths: np.ndarray, at_start: int) -> np.ndar
 
 def _report(totals: KeyTotals, order: int, shard: int, documents: bytes, *words: bytes) -> list:
     roles, lengths = unpack_numbers(documents)
-    keys, numbers = _ngrams(order, lengths, *words)
+    keys, numbers = _ngrams(order, lengths, *_words(*words))
     counts = np.bincount(numbers * 3 + np.repeat(roles, lengths), minlength=3 * len(keys))
     return totals.report(shard, keys, counts[_RETAINED::3], counts[_DELETED::3])
 
 
-def _attach_counts(orders: int, shard: pa.Table, answers: pa.Table) -> list:
+def _attach_counts(shard: pa.Table, answers: pa.Table) -> list:
     """Give each token its n-grams' training counts, and each deleted one their retained counts."""
     row = shard.to_pylist()[0]
     roles, lengths = unpack_numbers(row["documents"])
     roles, counts, retained = np.repeat(roles, lengths), [], []
-    for order in range(1, orders + 1):
-        _, numbers = _ngrams(order, lengths, row["vocabulary"], row["tokens"])
-        in_retained, in_deleted = read_totals(answers.filter(pc.equal(answers["order"], order)))
+    words = _words(row["vocabulary"], row["tokens"])
+    for answer in answers.sort_by("order").to_pylist():
+        _, numbers = _ngrams(answer["order"], lengths, *words)
+        in_retained, in_deleted = unpack_numbers(answer["totals"])
         counts.append((in_retained + in_deleted)[numbers])
         retained.append(in_retained[numbers])
 
@@ -173,11 +182,14 @@ def _attach_counts(orders: int, shard: pa.Table, answers: pa.Table) -> list:
     samples = (counts[0][roles != _UNSEEN], retained[0][roles == _RETAINED])
     sizes = [[float(size)] for sample in samples for size in (len(sample), (1 / sample).sum())]
     deleted = pack_numbers([count[roles == _DELETED] for count in retained])
-    return [shard["doc_ids"], shard["documents"], pack_numbers(counts), deleted, *sizes]
+    # Few different counts occur, so a count's rank among them is shorter than itself.
+    values = np.unique_counts(counts).values
+    packed = map(pack_numbers, ([values], list(np.searchsorted(values, counts))))
+    return [shard["doc_ids"], shard["documents"], *packed, deleted, *sizes]
 
 
 def _estimates(counts: np.ndarray, lengths: np.ndarray, tokens: int) -> Estimates:
-    """A context is the shorter n-gram one token earlier. As many texts begin as have an end mark."""
+    """A context is the shorter n-gram one token earlier. Texts begin as often as they end."""
     texts = counts[0, -1] if len(lengths) else 0
     contexts = [np.full(counts.shape[1], tokens), *_previous(counts[:-1], lengths, texts)]
     return Estimates.of(counts, np.array(contexts))
@@ -204,7 +216,9 @@ def _fit(
     return mixture, history[1:]
 
 
-def _expect(mixture: Mixture, tokens: int, own_steps: int, documents: bytes, deleted: bytes) -> list:
+def _expect(
+    mixture: Mixture, tokens: int, own_steps: int, documents: bytes, deleted: bytes
+) -> list:
     """The deleted tokens' log10 probability, their number and their expectations, as cells."""
     roles, lengths = unpack_numbers(documents)
     estimates = _estimates(np.array(unpack_numbers(deleted)), lengths[roles == _DELETED], tokens)
@@ -215,10 +229,9 @@ def _expect(mixture: Mixture, tokens: int, own_steps: int, documents: bytes, del
     return [np.flatnonzero(sums), sums[sums != 0]]
 
 
-def _score(
-    mixture: Mixture, tokens: int, smoothing: float, ids: list, documents: bytes, packed: bytes
-) -> list:
-    (roles, lengths), counts = unpack_numbers(documents), np.array(unpack_numbers(packed))
+def _score(mixture: Mixture, tokens: int, smoothing: float, ids: list, *packed: bytes) -> list:
+    (roles, lengths), (values,), ranks = map(unpack_numbers, packed)
+    counts = values[np.array(ranks)]
     base = (counts[0] + smoothing) / (tokens + smoothing * (mixture.vocabulary + 1))
     mixed = mixture.probabilities(_estimates(counts, lengths, tokens))[-1]
     per_token = ((counts[0] > 0).astype(np.int64), np.log10(base), np.log10(mixed))

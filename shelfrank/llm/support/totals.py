@@ -13,30 +13,38 @@ from pyspark.sql import DataFrame
 
 from shelfrank.llm.support.arrays import ranges, run_heads
 from shelfrank.llm.support.batches import map_groups
-from shelfrank.llm.support.parcels import FAN_OUT, PARCEL_DDL, Parcels, unpack
+from shelfrank.llm.support.parcels import FAN_OUT, PARCEL_DDL, Parcels, pack_numbers, unpack
 
 
 @dataclass(frozen=True)
 class KeyTotals:
-    """Sums among about `parts` shards, in as many buckets. Keys are evenly spread 64-bit hashes."""
+    """Sums among about so many `shards`, in so many `buckets`. Keys are even 64-bit hashes."""
 
-    parts: int
+    shards: int
+    buckets: int
     fan_out: int = FAN_OUT
 
     def report(self, shard: int, keys: np.ndarray, *counts: np.ndarray) -> list:
         """The columns of `PARCEL_DDL` for a shard's distinct keys, ascending, and their counts."""
-        buckets = (keys >> 32) * np.uint64(self.parts) >> 32
+        buckets = (keys >> 32) * np.uint64(self.buckets) >> 32
         places = ranges(0, np.unique_counts(buckets).counts)
-        return self._parcels.pack(shard, buckets, [np.full(len(keys), shard), places, keys, *counts])
+        return self._out.pack(shard, buckets, [np.full(len(keys), shard), places, keys, *counts])
 
     def answers(self, reports: DataFrame) -> DataFrame:
-        """Parcels of sums, each with the number of the shard that it is for as its `route`."""
-        sums = map_groups(self._parcels.deliver(reports), ["route"], self._sum, PARCEL_DDL)
-        return self._parcels.deliver(sums)
+        """For each shard with keys: its number as `route`, and its `totals` for `unpack_numbers`.
+
+        Those are a column of sums for each count, in the order of the shard's keys.
+        """
+        sums = map_groups(self._out.deliver(reports), ["route"], self._sum, PARCEL_DDL)
+        return map_groups(self._back.deliver(sums), ["route"], _join, "route bigint, totals binary")
+
+    @property
+    def _out(self) -> Parcels:
+        return Parcels(self.buckets, self.fan_out)
 
     @property
-    def _parcels(self) -> Parcels:
-        return Parcels(self.parts, self.fan_out)
+    def _back(self) -> Parcels:
+        return Parcels(self.shards, self.fan_out * max(self.shards // self.buckets, 1))
 
     def _sum(self, reports: pa.Table) -> list:
         bucket = reports["route"][0].as_py()
@@ -46,11 +54,10 @@ class KeyTotals:
         holders = np.diff(starts, append=len(keys))
         for count in counts:
             count[order] = np.repeat(np.add.reduceat(count[order], starts), holders)
-        return self._parcels.pack(bucket, shards, [np.full(len(keys), bucket), places, *counts])
+        return self._back.pack(bucket, shards, [np.full(len(keys), bucket), places, *counts])
 
 
-def read_totals(answers: pa.Table) -> list[np.ndarray]:
-    """From all answers to one shard, at least one: each count's sums, in the order of its keys."""
-    (buckets, places, *totals), _ = unpack(answers)
+def _join(sums: pa.Table) -> list:
+    (buckets, places, *totals), _ = unpack(sums)
     order = np.argsort(buckets << 32 | places, kind="stable")
-    return [total[order] for total in totals]
+    return [sums["route"][:1], pack_numbers([total[order] for total in totals])]

@@ -1,6 +1,7 @@
 """Numbering the space-separated words of a shard, byte for byte."""
 
 import string
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -25,5 +26,5 @@ def number_words(text: bytes) -> tuple[np.ndarray, pa.Array]:
     return numbered.indices.to_numpy(), numbered.dictionary
 
 
-def word_hashes(words: pa.Array) -> np.ndarray:
-    return np.fromiter(map(xxh3_64_intdigest, words.to_numpy(False)), np.uint64, len(words))
+def word_hashes(words: Iterable[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64)

@@ -4,15 +4,15 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from shelfrank.llm.support.arrays import mix
 from shelfrank.llm.support.parcels import PARCEL_DDL, Parcels, pack_numbers, unpack, unpack_numbers
-from shelfrank.llm.support.totals import KeyTotals, read_totals
+from shelfrank.llm.support.totals import KeyTotals
 from shelfrank.sources.literal import literal_table
+from tests.support import rows_of
 
 
 @given(st.lists(st.lists(st.integers(-(2**63), 2**63 - 1) | st.integers(0, 300)), min_size=1))
@@ -37,14 +37,14 @@ def test_records_reach_a_thousand_targets_in_few_parcels(spark):
 
 @pytest.mark.parametrize("fan_out", [3, 100])
 def test_each_shard_learns_the_totals_of_its_keys(spark, fan_out):
-    totals = KeyTotals(9, fan_out)
+    totals = KeyTotals(9, 5, fan_out)
     shards = {n << 32: np.sort(mix(np.arange(0, 200, n, dtype=np.uint64))) for n in range(1, 10)}
     shards[77] = np.zeros(0, np.uint64)
     expected = Counter(key for keys in shards.values() for key in keys.tolist())
     reports = (totals.report(n, keys, np.full(len(keys), 2**40)) for n, keys in shards.items())
     rows = [row for report in reports for row in zip(*report)]
-    answers = totals.answers(literal_table(spark, rows, PARCEL_DDL)).toArrow()
-    assert set(answers["route"].to_pylist()) == shards.keys() - {77}
-    for shard in shards.keys() - {77}:
-        (sums,) = read_totals(answers.filter(pc.equal(answers["route"], shard)))
+    answers = dict(rows_of(totals.answers(literal_table(spark, rows, PARCEL_DDL))))
+    assert answers.keys() == shards.keys() - {77}
+    for shard, packed in answers.items():
+        (sums,) = unpack_numbers(packed)
         assert sums.tolist() == [expected[key] << 40 for key in shards[shard].tolist()]

@@ -21,10 +21,18 @@ _IMPLIED_ENDS |= {"td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr
 # Elements, roles and words in a class or id by which pages mark what isn't their article.
 _ASIDE_ELEMENTS = frozenset("aside button dialog footer menu nav select svg template".split())
 _ASIDE_ROLES = frozenset("alert banner complementary contentinfo dialog navigation search".split())
-_ASIDE_NAMES = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup promo related replies reply share sidebar social sponsor sponsored subscribe".split()
+_COMMENT_NAMES = frozenset("comment comments replies reply".split())
+_ASIDE_NAMES = _COMMENT_NAMES | frozenset(
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs consent cookie cookies "
+    "footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
+    "related share sidebar social sponsor sponsored subscribe".split()
+)
+# Words that only say where or what shape an element is, so that `top-ad-slot` just means `ad`.
+_LAYOUT_NAMES = frozenset(
+    "area article articles bar block body bottom box button buttons col column container entry "
+    "form global header icons inline inner item items left link links list main media outer page "
+    "panel post posts primary reader right secondary section signup site slot stories text thread "
+    "tools top unit user widget wrap wrapper".split()
 )
 # Beginnings of names that describe a page, as `has-sidebar` does, and not the element.
 _DESCRIPTIONS = ("category-", "has-", "no-", "tag-", "with-")
@@ -42,22 +50,28 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
-# What the markup around a block says about it, as bits.
-ASIDE, MAIN, ARTICLE, FORM, LINKS = 1, 2, 4, 8, 16
+# What the markup around a block says about it, as bits. An ASIDE is declared to be no article. A
+# whole class or id of a block element makes it NAMED as none, and a word in one is only a HINT.
+ASIDE, NAMED, HINT, FORM, MAIN, ARTICLE, TITLE, LINKS = (1 << bit for bit in range(8))
 
 
 class Block(NamedTuple):
-    """`slot` is a hash of the path to the block: the same for a template's part on every page."""
+    """`slot` is a hash of the path to the block: the same for a template's part on every page.
+
+    `wrappers` counts the elements around it that are forms, named or hinted at.
+    """
 
     text: str
     slot: int
     marks: int
+    wrappers: int
 
 
 class _Element(NamedTuple):
     name: str
     slot: int
     marks: int
+    wrappers: int
 
 
 class _Tag(NamedTuple):
@@ -73,7 +87,7 @@ def page_blocks(page: str) -> list[Block]:
     """The blocks in page order, with references decoded and white space turned into one space."""
     parts = _MARKUP.split(page)
     blocks, pieces, linked, in_link = [], [parts[0]], 0, False
-    stack, open_names = [_Element("", 0, 0)], Counter()
+    stack, open_names = [_Element("", 0, 0, 0)], Counter()
     block = stack[-1]
 
     for markup, text in zip([*parts[2::3], "br"], [*parts[3::3], ""]):
@@ -87,8 +101,8 @@ def page_blocks(page: str) -> list[Block]:
             if not tag.inline or block.marks & ~stack[-1].marks:
                 raw = "".join(pieces)
                 if words := _decoded(raw).split():
-                    links = LINKS if 2 * linked > len(raw.strip()) else 0
-                    blocks.append(Block(" ".join(words), block.slot, block.marks | links))
+                    marks = block.marks | (LINKS if 2 * linked > len(raw.strip()) else 0)
+                    blocks.append(Block(" ".join(words), block.slot, marks, block.wrappers))
                 pieces, linked, block = [], 0, stack[-1]
         if text and stack[-1].marks == block.marks:
             pieces.append(text)
@@ -107,12 +121,14 @@ def _follow(tag: _Tag, stack: list[_Element], open_names: Counter) -> None:
         ended = _IMPLIED_ENDS.get(tag.name, ())
         while stack[-1].name in ended or (stack[-1].name == "p" and not tag.inline):
             open_names[stack.pop().name] -= 1
-        _, slot, marks = stack[-1]
+        _, slot, marks, wrappers = stack[-1]
         if tag.name == "header" and not marks & (ARTICLE | MAIN):
             marks |= ASIDE
         if tag.marks & MAIN:
             marks &= ARTICLE
-        stack.append(_Element(tag.name, zlib.crc32(tag.identity, slot), marks | tag.marks))
+        wrappers += bool(tag.marks & (NAMED | HINT | FORM))
+        slot = zlib.crc32(tag.identity, slot)
+        stack.append(_Element(tag.name, slot, marks | tag.marks, wrappers))
         open_names[tag.name] += 1
 
 
@@ -126,18 +142,28 @@ def _read_tag(markup: str) -> _Tag:
     names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
     role = attributes.get("role")
 
-    marks = {"article": ARTICLE, "main": MAIN, "form": FORM}.get(role or name, 0)
-    own_names = " ".join(word for word in names if not word.startswith(_DESCRIPTIONS))
-    words = re.findall("[a-z]+", own_names) if names else []
+    marks = {"article": ARTICLE, "main": MAIN, "form": FORM, "h1": TITLE}.get(role or name, 0)
+    own_names = [re.findall("[a-z]+", own) for own in names if not own.startswith(_DESCRIPTIONS)]
+    if name not in _INLINE:
+        for words in own_names:
+            marks |= _name_marks({word for word in words if len(word) > 1})
     if (
         name in _ASIDE_ELEMENTS
         or role in _ASIDE_ROLES
-        or not _ASIDE_NAMES.isdisjoint(words)
         or "hidden" in attributes
         or "display:none" in attributes.get("style", "").replace(" ", "")
     ):
         marks |= ASIDE
-    return _Tag(name, opens, closes, name in _INLINE, marks, " ".join([name, *words]).encode())
+    identity = " ".join([name, *map("-".join, own_names)]).encode()
+    return _Tag(name, opens, closes, name in _INLINE, marks, identity)
+
+
+def _name_marks(words: set[str]) -> int:
+    if words.isdisjoint(_ASIDE_NAMES):
+        return 0
+    if not words - _ASIDE_NAMES <= _LAYOUT_NAMES:
+        return HINT
+    return NAMED if words.isdisjoint(_COMMENT_NAMES) else ASIDE
 
 
 def _decoded(text: str) -> str:

@@ -2,81 +2,86 @@
 
 The token streams of a host's pages are concatenated, and a suffix array finds the long runs that
 occur on several distinct pages. A block's spread is the number of pages with the runs that cover
-it. In the page's body or declared article, a block is boilerplate only if nearly the whole host
-has it; elsewhere any repeat is, such as a rotating advert. A block that is spread just as far as
-the page's body always stays, so copies of an article don't erase each other.
+it. Outside the article any repeat is boilerplate, such as a rotating advert. Inside, a repeat is a
+notice if three articles have it, and most of the pages that use its place in the template. A block
+that is spread just as far as the page's body stays, so copies of an article don't erase each other.
 
-A large host is dealt into groups, each with its own suffix array, and the result is the same:
-
-1. Every group counts its pages with each of its runs, also with those that it has only once.
-2. The counts are dealt by run into as many buckets as the host has groups, and added up there.
-3. A run that several groups have goes back to just those groups, with its exact spread.
+Pages are dealt into groups of about equal size: small hosts share one, and a large host fills
+many. Each interval of a group's suffix array is one run, and the pages of equal runs are added up
+over all groups. So spreads are exact, however a host is split.
 
 Repeats can't reveal what differs on every page, such as reader comments, nor anything on a host
-with one page. For that the markup is heeded too: see `html_blocks`.
+with one page. For that the markup is heeded too: see `main_blocks`.
 """
 
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import or_zero
-from shelfrank.llm.page_groups import PageGroup, pack_pages
-from shelfrank.llm.suffix_array import distinct_pages, find_repeats
-from shelfrank.llm.support.arrays import InvertedIndex, mix, offsets, window_hashes
-from shelfrank.llm.support.batches import add_text_columns, list_array, map_group_pairs, map_groups
-from shelfrank.llm.support.tables import block_count, block_of, side_table
+from shelfrank.llm.main_blocks import main_text
+from shelfrank.llm.page_groups import PageGroup, Runs, pack_pages
+from shelfrank.llm.support.batches import add_text_columns, map_group_pairs, map_groups
+from shelfrank.llm.support.parcels import PARCEL_DDL, unpack_numbers
+from shelfrank.llm.support.tables import (
+    block_count,
+    block_of,
+    part_count,
+    shuffle_partitions,
+    side_table,
+)
+from shelfrank.llm.support.totals import KeyTotals
 from shelfrank.operators.joins import lookup
+from shelfrank.storage.scratch import materialize
 
-_SITEWIDE_SHARE, _SITEWIDE_PAGES = 0.8, 4
 _PAGE_BYTES = 512
-_GROUP = ["host", "group"]
-_COUNTS = "host bigint, group int, bucket int, runs array<bigint>, n array<int>"
-_SPREADS = "host bigint, group int, runs array<bigint>, n array<bigint>"
+_SLICES_PER_GROUP, _GROUPS_PER_BUCKET, _FAN_OUT = 4, 32, 1024
 _RESULT = "page_id bigint, url string, text string, n_blocks int, n_repeated int"
 
 
 def extract_main_text(
-    pages: DataFrame, min_repeat: int = 8, group_bytes: int = 1 << 20
+    pages: DataFrame, min_repeat: int = 8, group_bytes: int = 2 << 20
 ) -> DataFrame:
     """For rows with `page_id`, `url` and `html`: `page_id`, `url`, the main `text` and two counts.
 
     The text has one line per block. `n_blocks` counts the page's visible blocks, and `n_repeated`
-    those that repeats showed to be boilerplate. A repeat is a run of `min_repeat` tokens on at
-    least two pages of a host, however large that is. A task holds about `group_bytes` of HTML at
-    a time, which doesn't affect the result.
+    those that repeats showed to be boilerplate. A repeat is a run of whole sentences and entries,
+    of `min_repeat` words and block starts, on at least two pages of a host, however large that is.
+    A task holds about `group_bytes` of HTML at a time, which doesn't affect the result.
 
     Null or empty HTML gives the empty text, and pages of any length are read whole. Pages without
-    a host in their URL are judged by their markup alone. Every row counts as a page and gets a
-    row, also with a null or repeated id. An empty table gives an empty result, and other columns
-    are ignored.
+    a host in their URL are judged by their markup alone. If two parts of a page have equally much
+    text of their own, the first is its body. Every row counts as a page and gets a row, also with a
+    null or repeated id. An empty table gives an empty result, and other columns are ignored.
     """
     pages = pages.select(
         F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string")
     ).withColumn("host", _host("url"))
 
-    count, size = F.count("*"), F.sum(or_zero(F.octet_length("html")) + _PAGE_BYTES)
-    groups = F.least(block_count(size, group_bytes), count).cast("int")
-    layout = (count.alias("pages"), groups.alias("groups"))
-    hosts = pages.where("host IS NOT NULL").groupBy("host").agg(*layout)
-    group = block_of("identity", F.coalesce("groups", F.lit(1)))
+    group_bytes = max(group_bytes, _PAGE_BYTES)
+    size = F.sum(or_zero(F.octet_length("html")) + _PAGE_BYTES).alias("size")
+    hosts = materialize(pages.groupBy("host").agg(size))
+    groups = part_count(hosts, F.col("size"), group_bytes)
+    slices = block_count(F.col("size") * _SLICES_PER_GROUP, group_bytes).alias("slices")
+    large_hosts = side_table(hosts.select("host", slices).where("slices > 1"))
 
     identified = pages.withColumn("identity", F.xxhash64("page_id", "url", "html"))
     parsed = add_text_columns(identified, lambda html: [pack_pages(html)], "blocks binary", "html")
     # The first and the last step below read the same shuffle of these rows.
     grouped = (
-        lookup(parsed, side_table(hosts.where("groups > 1")), ["host"])
-        .withColumn("group", F.when(F.isnull("host"), F.hash("identity")).otherwise(group))
-        .select(*_GROUP, "groups", "pages", "page_id", "url", "blocks")
+        lookup(parsed, large_hosts, ["host"])
+        .withColumn("host", F.coalesce("host", "identity"))
+        .withColumn("slice", F.xxhash64("host", block_of("identity", "slices")))
+        .withColumn("route", block_of("slice", F.lit(groups)).cast("long"))
+        .select("route", "host", "page_id", "url", "blocks")
     )
-
-    counts = map_groups(grouped, _GROUP, partial(_count_runs, min_repeat), _COUNTS)
-    spreads = map_groups(counts, ["host", "bucket"], _shared_runs, _SPREADS)
-    return map_group_pairs(grouped, spreads, _GROUP, partial(_main_texts, min_repeat), _RESULT)
+    buckets = max(groups // _GROUPS_PER_BUCKET, shuffle_partitions(pages))
+    totals = KeyTotals(groups, buckets, _FAN_OUT)
+    reports = map_groups(grouped, ["route"], partial(_report, totals, min_repeat), PARCEL_DDL)
+    finish = partial(_main_texts, min_repeat)
+    return map_group_pairs(grouped, totals.answers(reports), ["route"], finish, _RESULT)
 
 
 def _host(url: str) -> Column:
@@ -85,56 +90,18 @@ def _host(url: str) -> Column:
     return F.when(name != "", F.xxhash64(F.regexp_replace(F.lower(name), r"^www\.", "")))
 
 
-def _count_runs(min_repeat: int, rows: pa.Table) -> list:
-    """All runs of a group and their numbers of pages, by bucket; none if its host isn't split."""
-    buckets = rows["groups"][0].as_py()
-    if not buckets:
-        return [[]] * 5
-    group = PageGroup.unpack(rows["blocks"].to_pylist())
-    # The tokens that end pages are alike in all groups, so no run may hold one.
-    starts = np.flatnonzero(group.pages[:-min_repeat] == group.pages[min_repeat:])
-    runs, numbers = np.unique_inverse(window_hashes(group.tokens, min_repeat)[starts])
-    lists = _pack_runs(mix(runs) % buckets, runs, distinct_pages(numbers, group.pages[starts]))
-    return [*(pa.repeat(rows[key][0], len(lists[0])) for key in _GROUP), *lists]
-
-
-def _shared_runs(bucket: pa.Table) -> list:
-    """For each group, its runs that other groups have too, and their pages in the whole host."""
-    runs, counts = _unpack_runs(bucket)
-    groups = np.repeat(bucket["group"].to_numpy(), pc.list_value_length(bucket["runs"]).to_numpy())
-    numbers = np.unique_inverse(runs).inverse_indices
-    totals = np.bincount(numbers, counts).astype(np.int64)[numbers]
-    shared = totals > counts
-    lists = _pack_runs(groups[shared], runs[shared], totals[shared])
-    return [pa.repeat(bucket["host"][0], len(lists[0])), *lists]
-
-
-def _main_texts(min_repeat: int, rows: pa.Table, listed: pa.Table) -> list:
-    group = PageGroup.unpack(rows["blocks"].to_pylist())
-    hashes = window_hashes(group.tokens, min_repeat)
-    repeats, own_counts = find_repeats(group.tokens, group.pages, min_repeat)
-    shared, totals = _unpack_runs(listed)
-    # Of a run that is in both lists, the first entry holds: its count over the whole host.
-    runs, firsts = np.unique(np.concatenate([shared, hashes[repeats]]), return_index=True)
-    starts, numbers = InvertedIndex(runs).find(hashes)
-    counts = np.concatenate([totals, own_counts])[firsts[numbers]]
-
-    spreads = np.ones(len(group.tokens), np.int64)
-    for step in range(min_repeat):
-        np.maximum.at(spreads, starts + step, counts)
-    sitewide = max(_SITEWIDE_PAGES, _SITEWIDE_SHARE * (rows["pages"][0].as_py() or len(rows)))
-    texts = group.main_texts(group.block_spreads(spreads), sitewide)
-    return [rows["page_id"], rows["url"], *zip(*texts)]
+def _unpack(rows: pa.Table) -> PageGroup:
+    return PageGroup.unpack(rows["blocks"].to_pylist(), rows["host"].to_numpy())
 
 
-def _pack_runs(keys: np.ndarray, runs: np.ndarray, counts: np.ndarray) -> list:
-    """Each key with a list of its runs and one of their counts, which shuffle faster than rows."""
-    order = np.argsort(keys, kind="stable")
-    distinct, sizes = np.unique(keys, return_counts=True)
-    columns = (runs.view(np.int64), counts)
-    return [distinct, *(list_array(column[order], offsets(sizes)) for column in columns)]
+def _report(totals: KeyTotals, min_repeat: int, rows: pa.Table) -> list:
+    runs = Runs(_unpack(rows), min_repeat)
+    return totals.report(rows["route"][0].as_py(), runs.keys, runs.pages)
 
 
-def _unpack_runs(lists: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    runs, counts = (pc.list_flatten(lists[name]).to_numpy() for name in ("runs", "n"))
-    return runs.view(np.uint64), counts
+def _main_texts(min_repeat: int, rows: pa.Table, answer: pa.Table) -> list:
+    group = _unpack(rows)
+    runs = Runs(group, min_repeat)
+    pages = unpack_numbers(answer["totals"][0].as_py())[0] if len(runs.keys) else runs.pages
+    texts = map(main_text, group.by_page(*runs.block_measures(pages)))
+    return [rows["page_id"], rows["url"], *zip(*texts)]

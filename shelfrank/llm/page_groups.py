@@ -1,119 +1,121 @@
-"""A group of one host's pages as a single token stream, and which of its blocks are boilerplate."""
+"""A group of pages as a single stream of tokens, and the long runs that its suffix array finds."""
 
 import json
-from collections import Counter
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import zstandard
 
-from shelfrank.llm.html_blocks import ARTICLE, ASIDE, FORM, LINKS, MAIN, Block, page_blocks
-from shelfrank.llm.support.arrays import mix, offsets
-from shelfrank.llm.support.words import split_words
+from shelfrank.llm.html_blocks import Block, page_blocks
+from shelfrank.llm.suffix_array import distinct_pages, number_runs
+from shelfrank.llm.support.arrays import GOLDEN, mix, offsets, ranges
+from shelfrank.llm.support.words import code_points, split_words
 
-# What the markup makes of a block: not the article, perhaps the article, or declared to be it.
-OUTSIDE, OPEN, DECLARED = range(3)
-
-# Marks that the article's blocks have and marks that they lack. The first pair with any text holds;
-# the later ones are for pages that declare no article, or lie wholly in a form or an aside.
-_ARTICLE_MARKS = (
-    (ARTICLE, ASIDE | FORM),
-    (MAIN, ASIDE | FORM),
-    (ARTICLE, ASIDE),
-    (0, ASIDE | FORM | LINKS),
-    (ARTICLE, FORM),
-)
-# A block belongs with its page's body if neither is on more than this many times the other's pages.
-_SPREAD_RATIO = 1.5
+# The marks that end a sentence, or an entry in a line of several.
+SENTENCE_ENDS = ".!?:;|·•。！？"
 
 
 def pack_pages(pages: list[str]) -> list[bytes]:
-    """Each page's block texts, slots and standings, compressed: this is all that is shuffled."""
+    """Each page's blocks, compressed: this is all of it that is shuffled."""
     compress = zstandard.ZstdCompressor(level=1).compress
-    packed = []
-    for blocks in map(page_blocks, pages):
-        columns = ([b.text for b in blocks], [b.slot for b in blocks], _standings(blocks))
-        packed.append(compress(json.dumps(columns, ensure_ascii=False).encode()))
-    return packed
+    encode = json.JSONEncoder(ensure_ascii=False, separators=(",", ":")).encode
+    return [compress(encode(list(zip(*page_blocks(page)))).encode()) for page in pages]
 
 
 @dataclass(frozen=True)
 class PageGroup:
     """Blocks are numbered through all pages; those of page `p` are `bounds[p]:bounds[p + 1]`.
 
-    In `tokens` a block is its slot and then its words, so that short menu entries add up to a long
-    repeat. Every page ends in a token of its own, and `pages` has each token's page.
+    In `tokens` a block is its slot and then its sentences, hashed with their host. A sentence
+    weighs its words and a slot one, so that short menu entries add up to a long run. Every page
+    ends in a token of its own, which weighs nothing. `slots` has the place of each block's slot.
     """
 
-    texts: list[str]
-    slots: list[int]
-    standings: list[int]
-    lengths: np.ndarray
+    blocks: list[Block]
     bounds: np.ndarray
+    slots: np.ndarray
     tokens: np.ndarray
+    weights: np.ndarray
     pages: np.ndarray
 
     @classmethod
-    def unpack(cls, packed: list[bytes]) -> "PageGroup":
+    def unpack(cls, packed: list[bytes], hosts: np.ndarray) -> "PageGroup":
         decompress = zstandard.ZstdDecompressor().decompress
-        parsed = [json.loads(decompress(page)) for page in packed]
-        texts, slots, standings = ([x for page in parsed for x in page[part]] for part in range(3))
-        bounds = offsets([len(page[0]) for page in parsed])
-
-        words = split_words(texts)
-        lengths = np.diff(words.bounds) + 1
-        tokens = np.insert(words.hashes, words.bounds[:-1], mix(np.array(slots, np.uint64) + 1))
-        numbers, starts = np.arange(len(packed)), offsets(lengths)[bounds]
-        pages = np.repeat(numbers, np.diff(starts) + 1)
-        tokens = np.insert(tokens, starts[1:], numbers)
-        return cls(texts, slots, standings, lengths, bounds, tokens, pages)
-
-    def block_spreads(self, token_spreads: np.ndarray) -> np.ndarray:
-        """For each block, the number of pages that three quarters of its tokens are repeated on."""
-        starts = offsets(self.lengths)
-        page_ends = starts[self.bounds[1:]] + np.arange(len(self.bounds) - 1)
-        blocks = np.repeat(np.arange(len(self.texts)), self.lengths)
-        ordered = np.sort((blocks << 40) | np.delete(token_spreads, page_ends)) & ((1 << 40) - 1)
-        return ordered[starts[:-1] + self.lengths // 4]
-
-    def main_texts(self, spreads: np.ndarray, sitewide: float) -> list[tuple[str, int, int]]:
-        """Each page's text without boilerplate, its blocks, and how many of those were repeats."""
-        blocks = list(zip(self.slots, self.standings, self.lengths.tolist(), spreads.tolist()))
-        results = []
-        for first, stop in pairwise(self.bounds.tolist()):
-            repeated = _boilerplate(blocks[first:stop], sitewide)
-            verdicts = zip(self.texts[first:stop], self.standings[first:stop], repeated)
-            kept = (text for text, standing, gone in verdicts if standing != OUTSIDE and not gone)
-            results.append(("\n".join(kept), stop - first, sum(repeated)))
-        return results
-
-
-def _standings(blocks: list[Block]) -> list[int]:
-    for wanted, unwanted in _ARTICLE_MARKS:
-        chosen = [block.marks & (wanted | unwanted) == wanted for block in blocks]
-        if any(chosen):
-            break
-    return [(DECLARED if wanted == ARTICLE else OPEN) if yes else OUTSIDE for yes in chosen]
-
-
-def _boilerplate(blocks: list[tuple[int, int, int, int]], sitewide: float) -> list[bool]:
-    """Which of a page's blocks, each a slot, a standing, a length and a spread, are boilerplate.
-
-    The page's body is the slot with most text of its own, a block on n pages counting 1 / n.
+        parsed = [list(map(Block._make, zip(*json.loads(decompress(page))))) for page in packed]
+        blocks = [block for page in parsed for block in page]
+        bounds = offsets(list(map(len, parsed)))
+
+        sentences, weights, firsts = _sentences([block.text for block in blocks])
+        slot_hashes = mix(np.array([block.slot + 1 for block in blocks], np.uint64))
+        starts = firsts + np.arange(len(firsts))
+        numbers, ends = np.arange(len(packed)), starts[bounds[1:]]
+        pages = np.repeat(numbers, np.diff(starts[bounds]) + 1)
+        tokens = np.insert(np.insert(sentences, firsts[:-1], slot_hashes), ends, numbers)
+        weights = np.insert(np.insert(weights, firsts[:-1], 1), ends, 0)
+        slots = starts[:-1] + np.repeat(numbers, np.diff(bounds))
+        return cls(blocks, bounds, slots, tokens + hosts.view(np.uint64)[pages], weights, pages)
+
+    def by_page(self, *columns: list) -> list[list[tuple]]:
+        rows = list(zip(self.blocks, *columns))
+        return [rows[first:stop] for first, stop in pairwise(self.bounds.tolist())]
+
+
+class Runs:
+    """A group's distinct runs of tokens: their `keys`, ascending, and on how many `pages` each is.
+
+    The runs are the slots, and the shortest runs of `min_weight` that begin or end at any token.
+    Those cover every longer run, and are on at least as many pages as it is.
     """
-    own, whole = Counter(), Counter()
-    for slot, standing, length, spread in blocks:
-        if standing != OUTSIDE:
-            own[slot] += length / spread
-            whole[slot] += length
-    body = max(own, key=own.get, default=None)
-    body_spread = whole[body] / own[body] if own else 1
-
-    def is_boilerplate(slot: int, standing: int, spread: int) -> bool:
-        wider = spread > _SPREAD_RATIO * body_spread
-        if slot == body or standing == DECLARED:
-            return wider and spread >= sitewide
-        return wider or 1 < spread < body_spread / _SPREAD_RATIO
-
-    return [is_boilerplate(slot, standing, spread) for slot, standing, _, spread in blocks]
+
+    def __init__(self, group: PageGroup, min_weight: int) -> None:
+        self._group = group
+        sums, places = offsets(group.weights), np.flatnonzero(group.weights)
+        starts = np.append(places, sums.searchsorted(sums[places + 1] - min_weight, "right") - 1)
+        stops = np.append(sums.searchsorted(sums[places] + min_weight), places + 1)
+        pages = np.append(group.pages, [-1, -1])
+        spans = np.unique_counts((starts << 32 | stops)[pages[starts] == pages[stops]]).values
+        self._starts, self._lengths = spans >> 32, (spans & 0xFFFFFFFF) - (spans >> 32)
+
+        starts = np.append(group.slots, self._starts)
+        lengths = np.append(np.ones_like(group.slots), self._lengths)
+        numbers = number_runs(group.tokens, starts, lengths)
+        examples = np.unique(numbers, return_index=True)[1]
+        members = group.tokens[ranges(starts[examples], lengths[examples])]
+        keys = _sequence_hashes(members, lengths[examples])
+        order = np.argsort(keys)
+        self.keys, self.pages = keys[order], distinct_pages(numbers, group.pages[starts])[order]
+        self._numbers = np.argsort(order)[numbers]
+
+    def block_measures(self, pages: np.ndarray) -> list[list[int]]:
+        """Given each key's `pages`: each block's weight, its spread, and the pages with its slot.
+
+        A token's spread is that of the most widespread long run around it. A block's is the highest
+        that three quarters of its weight have.
+        """
+        group = self._group
+        of_slots, of_runs = np.split(pages[self._numbers], [len(group.slots)])
+        spreads = np.ones(len(group.tokens), np.int64)
+        np.maximum.at(spreads, ranges(self._starts, self._lengths), of_runs.repeat(self._lengths))
+
+        blocks = np.searchsorted(group.slots, np.arange(len(spreads)), "right")
+        order = np.lexsort((spreads, blocks))
+        before = offsets(group.weights)[np.append(group.slots, len(spreads))]
+        weights = np.diff(before)
+        quarters = np.cumsum(group.weights[order]).searchsorted(before[:-1] + weights // 4, "right")
+        return [weights.tolist(), spreads[order[quarters]].tolist(), of_slots.tolist()]
+
+
+def _sentences(texts: list[str]) -> tuple[np.ndarray, ...]:
+    """A hash and the number of words of each sentence, and where each text's sentences begin."""
+    words = split_words(texts)
+    ends = np.flatnonzero(np.isin(code_points(texts)[0], np.uint32(list(map(ord, SENTENCE_ENDS)))))
+    cuts = np.union1d(words.bounds, words.after(ends))
+    lengths = np.diff(cuts)
+    return _sequence_hashes(words.hashes, lengths), lengths, np.searchsorted(cuts, words.bounds)
+
+
+def _sequence_hashes(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A hash of each of the consecutive sequences, none of them empty, that make up `values`."""
+    placed = mix(values + ranges(1, lengths).view(np.uint64) * np.uint64(GOLDEN))
+    return np.add.reduceat(placed, offsets(lengths)[:-1])

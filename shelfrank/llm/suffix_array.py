@@ -25,24 +25,30 @@ def suffix_array(tokens: np.ndarray) -> np.ndarray:
     return order
 
 
-def find_repeats(tokens: np.ndarray, pages: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """For each run of `length` tokens on two or more pages: one start, and the number of pages.
+def common_prefixes(tokens: np.ndarray, order: np.ndarray, limit: int) -> np.ndarray:
+    """How many tokens, up to `limit`, each suffix of the array shares with the one before it.
 
-    `pages` numbers each token's page, and every page ends in a token of its own. Suffixes with the
-    same first `length` tokens are neighbours in the suffix array.
+    The last token of the stream is unlike all others.
     """
-    order, last = suffix_array(tokens), len(tokens) - 1
-    alike = np.arange(1, len(order))
-    for step in range(length):
-        ahead = [tokens[np.minimum(order[places] + step, last)] for places in (alike - 1, alike)]
-        alike = alike[ahead[0] == ahead[1]]
-
-    continues = np.zeros(len(order) + 1, bool)
-    continues[alike] = True
-    places = np.flatnonzero(continues[:-1] | continues[1:])
-    starts, heads = order[places], ~continues[places]
-    counts = distinct_pages(np.cumsum(heads) - 1, pages[starts])
-    return starts[heads][counts > 1], counts[counts > 1]
+    shared, alike = np.zeros(len(order), np.int64), np.arange(1, len(order))
+    for step in range(limit):
+        alike = alike[tokens[order[alike - 1] + step] == tokens[order[alike] + step]]
+        shared[alike] += 1
+    return shared
+
+
+def number_runs(tokens: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Numbers from 0 for the given runs of tokens, which are equal just where the runs are.
+
+    The suffixes that begin with a run are one interval of the suffix array.
+    """
+    order = suffix_array(tokens)
+    shared = common_prefixes(tokens, order, lengths.max(initial=0))
+    places, intervals = np.argsort(order)[starts], np.zeros(len(starts), np.int64)
+    for length in np.unique(lengths):
+        own = lengths == length
+        intervals[own] = np.cumsum(shared < length)[places[own]]
+    return np.unique(lengths << 32 | intervals, return_inverse=True)[1]
 
 
 def distinct_pages(runs: np.ndarray, pages: np.ndarray) -> np.ndarray:

@@ -1,7 +1,9 @@
 """Main-text extraction. The pages and reader comments are made up, and some broken on purpose."""
 
 import html
+import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -12,9 +14,11 @@ from pyspark.sql import functions as F
 from shelfrank.llm import queries
 from shelfrank.llm.html_blocks import page_blocks
 from shelfrank.llm.html_text import extract_main_text
-from shelfrank.llm.suffix_array import find_repeats, suffix_array
+from shelfrank.llm.main_blocks import main_text
+from shelfrank.llm.page_groups import SENTENCE_ENDS
+from shelfrank.llm.suffix_array import distinct_pages, number_runs, suffix_array
 from shelfrank.sources.literal import literal_table
-from tests.llm.corpus import prose, with_clashing_columns
+from tests.llm.corpus import prose, with_clashing_columns, words_of, write_table
 from tests.support import assert_same_rows, physical_plan, rows_of
 
 PAGES_DDL = "page_id bigint, url string, html string"
@@ -47,10 +51,13 @@ def test_the_suffix_array_sorts_all_suffixes(tokens):
 def test_repeats_are_counted_by_distinct_pages(pages, length):
     stream = "".join(f"{page}{number}" for number, page in enumerate(pages))
     owners = np.repeat(np.arange(len(pages)), [len(page) + 1 for page in pages])
-    starts, counts = find_repeats(np.array(list(map(ord, stream)), np.uint64), owners, length)
-    runs = {stream[start : start + length] for start in range(len(stream) - length + 1)}
-    expected = [(run, n) for run in runs if (n := sum(run in page for page in pages)) > 1]
-    assert sorted((stream[s : s + length], n) for s, n in zip(starts, counts)) == sorted(expected)
+    starts = np.arange(max(len(stream) - length + 1, 0))
+    tokens = np.array(list(map(ord, stream)), np.uint64)
+    numbers = number_runs(tokens, starts, np.full(len(starts), length))
+    counts = distinct_pages(numbers, owners[starts])[numbers]
+    runs = [stream[start : start + length] for start in starts]
+    assert counts.tolist() == [max(sum(run in page for page in pages), 1) for run in runs]
+    assert len(set(zip(runs, numbers))) == len(set(runs)) == len(set(numbers))
 
 
 @pytest.mark.parametrize(
@@ -86,11 +93,109 @@ def test_markup_removes_what_no_other_page_repeats(spark):
     assert extracted(spark, pages) == ["Title\nOne link here\nTwo"] * 3
 
 
-def test_repeats_alone_remove_a_template_and_spare_copied_articles(spark):
+def test_repeats_alone_remove_a_template_and_spare_copied_articles(spark, tmp_path):
     articles = [[prose(n + 10, 40), prose(n + 500, 25)] for n in range(100)]
     articles += [articles[0]] * 50 + [[prose(900, 40), articles[1][1]]]
     pages = [(f"https://www.big.example/{n}", unmarked_page(n, a)) for n, a in enumerate(articles)]
-    assert extracted(spark, pages) == list(map("\n".join, articles))
+    table = literal_table(spark, [(n, *page) for n, page in enumerate(pages)], PAGES_DDL)
+    texts = queries.page_texts(spark, write_table(tmp_path, "pages", table))
+    assert_same_rows(texts.select("page_id", "text"), enumerate(map("\n".join, articles)))
+
+
+def test_no_wrapper_or_class_word_costs_a_page_its_own_text(spark):
+    layouts = {
+        "<div class=content-sidebar-wrap><p>{0}</p><div class=sidebar>{1}</div></div>": "{0}",
+        "<div class='site sidebar-right'><p>{0}</p><div class=sidebar>{1}</div></div>": "{0}",
+        "<form><nav>menu</nav><h1>Title</h1><p>{0}</p><div class=ad>{1}</div></form>": "Title\n{0}",
+        "<main><p>{0}</p></main><article><p>{1}</p></article>": "{0}",
+        "<main><p>{0}</p><article><p>{1}</p></article></main>": "{0}",
+        "<article><h1>Title</h1><p>{1}</p></article><div>{0}</div>": "Title\n{1}",
+        "<article><p>{0}<section id=related-work><h2>Work</h2>{1}</section>": "{0}\nWork\n{1}",
+        "<article><p>{0}<h2 id=social-impact>Impact</h2><p>{1}": "{0}\nImpact\n{1}",
+        "<p>{0} <span class=share-price>42 EUR</span> close.": "{0} 42 EUR close.",
+        "<p>{1}</p><div class=comments>{0} {0}</div>": "{1}",
+        "<article></article><div class=ad>{1}</div><footer>{0}</footer>": "",
+    }
+    pages, expected = [], []
+    for number, (layout, text) in enumerate(layouts.items()):
+        for host in ["one"] + ["six"] * 6:
+            parts = prose(len(pages), 50), prose(1000 + len(pages), 10)
+            pages.append((f"//{host}.{number}.example", layout.format(*parts)))
+            expected.append(text.format(*parts))
+    assert extracted(spark, pages) == expected
+
+
+def test_a_notice_inside_articles_goes_on_hosts_of_any_size_and_a_quotation_stays(spark):
+    shared = prose(-1, 14)
+    hosts = [(3, 3, "p", False), (4, 4, "p", False), (100, 79, "p", False)]
+    hosts += [(100, 3, "div", False), (100, 20, "p", True)]
+    pages, expected = [], []
+    for host, (size, holders, element, stays) in enumerate(hosts):
+        for n in range(size):
+            first, last = prose(n, 30), prose(n + 500, 30)
+            inset = f"<{element}>{shared}</{element}>" * (n < holders)
+            pages.append((f"//{host}.example", f"<article><p>{first}</p>{inset}<p>{last}</p>"))
+            expected.append("\n".join([first, *[shared] * (stays and n < holders), last]))
+    assert extracted(spark, pages) == expected
+
+
+def test_of_two_parts_with_equal_own_text_the_first_is_the_body(spark):
+    # The shared part has twice the words of the other, and stands on both pages of its host.
+    shared, own = prose(1, 19), [prose(2, 9), prose(3, 9)]
+    pages = [("//a.example", f"<p>{text}</p><div>{shared}</div>") for text in own]
+    pages += [("//b.example", f"<div>{shared}</div><p>{text}</p>") for text in own]
+    assert extracted(spark, pages) == own + [f"{shared}\n{text}" for text in own]
+
+
+def counted_by_brute_force(pages: list[tuple[str, str]]) -> list[tuple]:
+    """Each page's result from the pages of all substrings, without suffix arrays or groups."""
+    streams, counts = [], Counter()
+    for host, page in pages:
+        stream = []
+        for number, block in enumerate(page_blocks(page)):
+            sentences = map(words_of, re.split(f"[{SENTENCE_ENDS}]", block.text))
+            stream += [(number, tuple(token)) for token in ([block.slot], *sentences) if token]
+        tokens = [token for _, token in stream]
+        spans = ((a, b) for b in range(len(stream) + 1) for a in range(b))
+        runs = {(a, b): (host, *tokens[a:b]) for a, b in spans}
+        counts.update(set(runs.values()))
+        streams.append((stream, runs))
+
+    results = []
+    for (host, page), (stream, runs) in zip(pages, streams):
+        long = {span: counts[run] for span, run in runs.items() if sum(map(len, run[1:])) >= 8}
+        measures = []
+        for number, block in enumerate(page_blocks(page)):
+            spreads = sorted(
+                max([n for (a, b), n in long.items() if a <= place < b], default=1)
+                for place, (owner, token) in enumerate(stream)
+                for _ in token
+                if owner == number
+            )
+            slot_pages = counts[host, (block.slot,)]
+            measures.append((block, len(spreads), spreads[len(spreads) // 4], slot_pages))
+        results.append(main_text(measures))
+    return results
+
+
+def test_random_pages_equal_brute_force_in_whole_and_in_split_hosts(spark):
+    rng = random.Random(7)
+    stock = [prose(n, rng.randint(1, 12)) for n in range(8)]
+
+    def block() -> str:
+        own = (prose(rng.random(), rng.randint(0, 9)) for _ in range(rng.randint(1, 3)))
+        text = ". ".join(rng.choice([*stock, *[sentence] * 5]) for sentence in own)
+        return "<{0}>{1}</{0}>".format(rng.choice(["p", "p", "div", "li"]), text)
+
+    def page() -> str:
+        return "".join(block() for _ in range(rng.randint(0, 7)))
+
+    pages = [(f"//{rng.choice('aaaabbc')}.example", page()) for _ in range(300)]
+    expected = [(n, *result) for n, result in enumerate(counted_by_brute_force(pages))]
+    assert sum(row[-1] for row in expected) > 100
+    table = literal_table(spark, [(n, *page) for n, page in enumerate(pages)], PAGES_DDL)
+    for size in (1 << 30, 1 << 13):
+        assert_same_rows(extract_main_text(table, group_bytes=size).drop("url"), expected)
 
 
 def test_a_split_host_has_the_exact_counts_of_the_whole(spark, like_a_cluster):
@@ -106,7 +211,7 @@ def test_a_split_host_has_the_exact_counts_of_the_whole(spark, like_a_cluster):
     assert max(np.bincount(tasks)) < 120
     # Pages are parsed and shuffled once, however many steps read them.
     plan = physical_plan(located).split("== Initial Plan ==")[0]
-    assert plan.count("MapInArrow") == 1 and "ReusedExchange [host" in plan
+    assert plan.count("MapInArrow") == 1 and "ReusedExchange [route" in plan
 
 
 def test_an_advert_on_two_pages_of_a_large_host_goes_however_the_host_is_split(spark):

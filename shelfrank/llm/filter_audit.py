@@ -94,7 +94,7 @@ def audit_filters(
     - `redundant`: rows that fail the filter but were removed earlier;
     - `unique_fails`: rows that fail this filter only;
     - `<label>_lost` for each of the `labels`: removed rows that meet its condition;
-    - `shapley`: the filter's `removed` summed over all orders, its Shapley value times their number.
+    - `shapley`: the filter's `removed` summed over all orders, a multiple of its Shapley value.
 
     A null condition isn't met, and null is a part of its own. Repeated rows count each time. A part
     has all its rows, zeros included, and an empty table has no parts. Only the given expressions

@@ -5,10 +5,13 @@ Any number of documents may share a band, so pairs are never listed:
 1. Documents with the same weighted shingles are linked to the first, which alone goes on.
 2. The buckets that have the same first document form one neighbourhood.
 3. A neighbourhood is verified in one task, which returns just enough links to span each class.
-   A large one is cut into slices in two ways. Each document lies in two slices and ties them
-   together, so that a crowd of near copies becomes one class with linear work.
-4. What slices can't have seen is then done exactly: everything outside a large neighbourhood's
-   main class is compared with that class and with itself, block by block.
+   Large ones are crowds. A document takes part in only the largest of its crowds, which is cut into
+   slices in two ways. Each document ties its two slices together, so that near copies become one
+   class with linear work.
+4. For what slices can't have seen, an exact prefix filter finds the members of crowds that could
+   still link with another class. Pages that merely share a template end here.
+5. Those that are left meet their likeliest partner. Only a contest that is still open after that,
+   and too large for one task, is settled block by block.
 """
 
 from dataclasses import dataclass
@@ -20,10 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm import probminhash
+from shelfrank.llm.prefix_filter import contests, rare_prefixes
 from shelfrank.llm.support.batches import add_text_columns, map_groups, matrix_rows, strings
-from shelfrank.llm.support.tables import block_count, block_of, link_classes, side_table
+from shelfrank.llm.support.tables import block_count, block_of, link_classes, part_count, side_table
 from shelfrank.operators.joins import lookup
-from shelfrank.storage.scratch import materialize
+from shelfrank.storage.scratch import materialize, release
 
 # A document counts for its characters and so many more, which bounds a block's documents too.
 _DOCUMENT_SIZE = 6000
@@ -66,24 +70,18 @@ def near_duplicate_classes(
     copied = side_table(originals.where("n > 1").selectExpr("digest", "doc_id AS target"), 64)
     copies = sketches.selectExpr("digest", "doc_id AS source").join(copied, "digest")
     members = materialize(_neighbourhoods(originals, settings))
+    crowds = materialize(_largest_crowds(members.where("slices > 1"), settings))
 
-    links = _verified_links(_slices(members), docs, settings)
+    cells = _slices(members.where("slices = 1").unionByName(crowds))
+    links = _verified_links(cells, docs, settings)
     links = links.unionByName(copies.where("source != target").drop("digest"))
     classes = materialize(link_classes(links))
+    release(originals, members)
+    if not crowds.isEmpty():
+        classes = _settle_crowds(crowds, classes, docs, settings)
 
-    crowded = members.where("slices > 1")
-    if not crowded.isEmpty():
-        links = materialize(_verified_links(_blocks(crowded, classes, settings), docs, settings))
-        if not links.isEmpty():
-            classes = link_classes(links.union(classes.toDF("source", "target")))
-
-    return (
-        sketches.select("doc_id")
-        .distinct()
-        .join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .withColumn("class_id", F.coalesce("class_id", "doc_id"))
-        .withColumn("kept", F.col("class_id") == F.col("doc_id"))
-    )
+    classified = _with_classes(sketches.select("doc_id").distinct(), classes)
+    return classified.withColumn("kept", F.col("class_id") == F.col("doc_id"))
 
 
 def drop_near_duplicates(
@@ -123,10 +121,62 @@ def _neighbourhoods(originals: DataFrame, settings: NearDuplicateSettings) -> Da
     )
     by_member = entries.join(shared, "bucket").groupBy("first", "doc_id")
     members = materialize(by_member.agg(F.max("size").alias("size")))
-    slices = block_count(F.sum("size"), settings.slice_size).alias("slices")
+    return _with_slices(members, settings.slice_size)
+
+
+def _with_slices(members: DataFrame, slice_size: int) -> DataFrame:
+    slices = block_count(F.sum("size"), slice_size).alias("slices")
     return lookup(members, members.groupBy("first").agg(slices), ["first"])
 
 
+def _largest_crowds(members: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    largest = F.expr("min_by(first, (-slices, first)) AS first")
+    chosen = members.groupBy("doc_id").agg(largest, F.max("size").alias("size"))
+    return _with_slices(chosen, settings.slice_size)
+
+
+def _settle_crowds(
+    crowds: DataFrame, classes: DataFrame, docs: DataFrame, settings: NearDuplicateSettings
+) -> DataFrame:
+    """The classes once every link among the members of crowds is accounted for."""
+
+    def joined(known: DataFrame, cells: DataFrame) -> DataFrame:
+        links = materialize(_verified_links(cells, docs, settings))
+        if links.isEmpty():
+            return known
+        return materialize(link_classes(links.union(known.toDF("source", "target"))))
+
+    groups = part_count(crowds, F.col("size"), settings.block_size)
+    grouped = crowds.select("doc_id", "size", block_of("doc_id", F.lit(groups)).alias("cell"))
+    texts = _cell_texts(_with_classes(grouped, classes), docs)
+    prefixes = materialize(rare_prefixes(texts, groups, settings.shingle_words, settings.threshold))
+    rivals = materialize(contests(prefixes, settings.threshold))
+    if rivals.isEmpty():
+        return classes
+
+    rivals = materialize(_with_slices(rivals, settings.block_size))
+    classes = joined(classes, _stars(rivals))
+    unsettled = rivals.where("slices > 1")
+    if unsettled.isEmpty():
+        return classes
+    prefixes = _with_classes(prefixes.join(unsettled, "doc_id", "left_semi"), classes)
+    rivals = materialize(contests(materialize(prefixes), settings.threshold))
+    return joined(classes, _blocks(rivals, settings))
+
+
+def _with_classes(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    known = rows.drop("class_id").join(classes.toDF("doc_id", "class_id"), "doc_id", "left")
+    return known.withColumn("class_id", F.coalesce("class_id", "doc_id"))
+
+
+def _stars(members: DataFrame) -> DataFrame:
+    """A cell for each slice of a contest, each with the contest's first document."""
+    own = F.when(F.col("doc_id") != F.col("first"), F.array(block_of("doc_id", "slices")))
+    slices = F.explode(F.coalesce(own, F.expr("sequence(0, slices - 1)"))).alias("slice")
+    cell = F.xxhash64("first", "slice").alias("cell")
+    return members.select("*", slices).select(cell, "doc_id", "class_id")
+
+
 def _slices(members: DataFrame) -> DataFrame:
     own_slices = F.array_distinct(F.array(*(block_of("doc_id", "slices", seed) for seed in (1, 2))))
     return members.select("first", "doc_id", F.explode(own_slices).alias("slice")).select(
@@ -134,10 +184,8 @@ def _slices(members: DataFrame) -> DataFrame:
     )
 
 
-def _blocks(members: DataFrame, classes: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """Cells in which each two members meet, unless both are in their neighbourhood's main class."""
-    known = members.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    known = materialize(known.withColumn("class_id", F.coalesce("class_id", "doc_id")))
+def _blocks(known: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """Cells in which each two members meet, unless both are in their contest's main class."""
     layouts = (
         known.groupBy("first", "class_id")
         .agg(F.sum("size").alias("size"))
@@ -160,20 +208,23 @@ def _blocks(members: DataFrame, classes: DataFrame, settings: NearDuplicateSetti
     return paired.select(cell.alias("cell"), "doc_id", "class_id")
 
 
+def _cell_texts(cells: DataFrame, docs: DataFrame) -> DataFrame:
+    """Bring each `cell`, as `route`, its texts. Repeated rows go within that one shuffle."""
+    routed = cells.withColumn("route", F.col("cell").cast("long")).drop("cell")
+    return docs.join(side_table(routed), "doc_id").repartition("route").distinct()
+
+
 def _verified_links(
     cells: DataFrame, docs: DataFrame, settings: NearDuplicateSettings
 ) -> DataFrame:
-    # Repeated rows would swell a cell. They are dropped within the one shuffle by cell.
-    texts = docs.join(side_table(cells), "doc_id").repartition("cell").distinct()
-    return map_groups(texts, ["cell"], partial(_span, settings), "source bigint, target bigint")
+    span = partial(_span, settings)
+    return map_groups(_cell_texts(cells, docs), ["route"], span, "source bigint, target bigint")
 
 
 def _span(settings: NearDuplicateSettings, cell: pa.Table) -> list[list[int]]:
     """Verified links that join all the cell's classes that any link would join."""
     ids, classes = cell["doc_id"].to_pylist(), cell["class_id"].to_numpy().copy()
-    texts, width = strings(cell["text"]), settings.shingle_words
-    groups = (texts[first : first + 64] for first in range(0, len(texts), 64))
-    bags = [bag for group in groups for bag in probminhash.shingle_bags(group, width)]
+    bags = probminhash.many_bags(strings(cell["text"]), settings.shingle_words)
     possible = np.triu(probminhash.similarity_bounds(bags) >= settings.threshold - 1e-3, 1)
 
     sources, targets = [], []

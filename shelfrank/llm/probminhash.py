@@ -47,6 +47,12 @@ def shingle_bags(texts: Sequence[str], width: int) -> list[Bag]:
     return bags
 
 
+def many_bags(texts: Sequence[str], width: int, batch: int = 64) -> list[Bag]:
+    """As `shingle_bags`, with the working memory of a few texts at a time."""
+    batches = (texts[first : first + batch] for first in range(0, len(texts), batch))
+    return [bag for own in batches for bag in shingle_bags(own, width)]
+
+
 def signatures(bags: Sequence[Bag], registers: int) -> np.ndarray:
     """One shingle per bag and register. Two bags agree in a register as often as they are similar.
 

@@ -114,6 +114,21 @@ def test_a_crowd_of_near_copies_is_verified_in_small_cells(spark, monkeypatch):
     assert max(sizes) < 150 and sum(sizes) < 15 * 1200
 
 
+def test_pages_that_only_share_a_template_are_shuffled_a_few_times_each(spark, monkeypatch):
+    shuffled, fetch = [], near_duplicates._cell_texts
+
+    def measure(cells, docs):
+        shuffled[-1] += cells.count()
+        return fetch(cells, docs)
+
+    monkeypatch.setattr(near_duplicates, "_cell_texts", measure)
+    for size in (1000, 2000):
+        shuffled.append(0)
+        docs = documents(spark, [(n, f"{prose(0, 160)} {prose(n + 1, 30)}") for n in range(size)])
+        assert near_duplicate_classes(docs).where("kept").count() == size
+    assert shuffled[0] <= 3.1 * 1000 and shuffled[1] <= 2.1 * shuffled[0]
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     extra = [(7, "Two words"), (8, "two, WORDS"), (9, "two"), (10, "!")]
     extra.append((-5, odd_rows("changed")[-1][1]))

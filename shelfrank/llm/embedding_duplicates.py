@@ -7,8 +7,9 @@
    medoids, and then outwards for as long as nodes are in range.
 5. What it finds is verified in double precision. A task returns counts of links and a spanning
    forest, never the pairs; a pair counts only in the first cluster that holds both its vectors.
-6. Recall is audited against brute force, and the search is repeated more widely if it falls short,
-   be it over all vectors or over those outside cores, whose losses a large core would hide.
+6. Recall is audited by one brute-force scan for a bounded sample, and the search is repeated more
+   widely if it falls short. A table may have no links to audit, so probes are searched along with
+   it: made-up vectors that lie just within the threshold of real ones, and count for nothing.
 
 Vectors within half the threshold angle of a centroid form its core. By the triangle inequality
 they are all linked, so they are counted instead of searched, and a crowd of near copies costs
@@ -28,20 +29,24 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import or_zero
 from shelfrank.llm import pruned_graph
-from shelfrank.llm.support.arrays import mix, offsets
+from shelfrank.llm.support.arrays import GOLDEN, mix, offsets
 from shelfrank.llm.support.batches import list_array, map_groups
-from shelfrank.llm.support.tables import block_count, block_of, link_classes, side_table
+from shelfrank.llm.support.tables import block_count, block_of, side_table
 from shelfrank.llm.vector_clusters import overlapping_clusters, spherical_kmeans, unit_vectors
-from shelfrank.operators.joins import lookup
+from shelfrank.operators.graphs import connected_components
+from shelfrank.operators.joins import lookup, union_all
+from shelfrank.sources.literal import literal_table
 from shelfrank.storage.scratch import materialize
 
 _MEDOIDS = 8
 _ATTEMPTS = 3
+# A probe's angle to its real vector, as a share of the threshold's.
+_PROBE_ANGLE = 0.99
 
 
 @dataclass(frozen=True)
 class GraphSettings:
-    """The audit draws `audit_size` vectors at a time, until `audit_linked` of them had links."""
+    """The audit takes at most `audit_size` each of probes and of vectors in and outside cores."""
 
     threshold: float = 0.95
     cluster_size: int = 600
@@ -53,7 +58,6 @@ class GraphSettings:
     alpha: float = 1.2
     audit_size: int = 2000
     min_recall: float = 0.95
-    audit_linked: int = 200
 
     def cosine_at(self, angles: float) -> float:
         """The cosine of so many times the threshold's angle."""
@@ -63,63 +67,82 @@ class GraphSettings:
 def embedding_duplicates(
     embeddings: DataFrame, settings: GraphSettings = GraphSettings()
 ) -> DataFrame:
-    """For rows `vec_id`, `embedding`: `vec_id`, `n_links`, `component_id`, `kept` and `recall`.
+    """For rows `vec_id`, `embedding`: `vec_id`, `n_links`, `component_id`, `kept` and two recalls.
 
     Two vectors are linked if they are found to have a cosine of at least the threshold, and never
     below it. `n_links` counts a vector's direct links, `component_id` is the least id that links
     lead to, and that vector is `kept`. `recall` is the same in all rows: the mean share of their
-    true links that vectors got, as audited, or null if no two different vectors are linked. It is
-    at least `min_recall`, also among the vectors outside cores, or an error is raised. The rarer
-    links are, the more vectors are audited; with hardly any, all pairs are compared.
+    true links that the audited vectors got, or null if none of them has a link. `probe_recall` is
+    that of the probes. Both are at least `min_recall`, the first also among the vectors outside
+    cores, whose losses a large core would hide, or an error is raised.
 
     Vectors that are null, empty or zero, or hold a null or non-finite number, link with nothing,
-    and neither do vectors of different lengths. Rows without an id are left out; of rows that
-    share an id, the smallest of their usable vectors counts. An empty table gives an empty result,
-    and other columns are ignored.
+    and neither do vectors of different lengths. Every row is a vector of its own and gets a row,
+    also if it is repeated or has no id; a component without any id is null, and all of it is kept.
+    An empty table gives an empty result, and other columns are ignored.
     """
     # Vectors keep their own type while they travel, and become doubles only inside a task.
     digest = F.array(*(F.xxhash64(F.lit(seed), "embedding") for seed in (1, 2)))
-    rows = materialize(
-        embeddings.where(F.col("vec_id").isNotNull())
-        .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-        .agg(F.min(_usable(F.col("embedding"))).alias("embedding"))
-        .withColumn("digest", digest)
-    )
-    originals = materialize(
-        rows.where("embedding IS NOT NULL")
-        .groupBy("digest")
-        .agg(*(F.min(c).alias(c) for c in ("vec_id", "embedding")), F.count("*").alias("copies"))
-    )
-    vectors = originals.drop("digest")
+    usable = embeddings.select(
+        F.col("vec_id").cast("long"), _usable(F.col("embedding")).alias("embedding")
+    ).withColumn("digest", digest)
+    rows = materialize(usable.drop("embedding"))
+    originals = materialize(_originals(usable, rows))
+    vectors = originals.select("vec_id", "embedding", "copies")
+    probes = _probes(vectors, settings)
 
     for _ in range(_ATTEMPTS):
-        findings = materialize(_search(vectors, settings))
-        counts = findings.groupBy("vec_id").agg(F.sum("links").alias("links"))
-        recall, least = _audit(vectors, counts, findings.where("counted"), settings)
-        if least is None or least >= settings.min_recall:
+        findings = materialize(_search(vectors.unionByName(probes), settings))
+        recall, outside, probe_recall = _audit(vectors, probes, findings, settings)
+        least = min(value for value in (1, recall, outside, probe_recall) if value is not None)
+        if least >= settings.min_recall:
             break
         settings = replace(settings, overlap=2 * settings.overlap, beam=2 * settings.beam)
     else:
         raise RuntimeError(f"Recall is only {least:.3f}; try larger clusters or a wider beam.")
 
-    forest = findings.where("vec_id != root").selectExpr("vec_id AS source", "root AS target")
-    results = (
-        originals.join(counts, "vec_id", "left")
-        .join(link_classes(forest).withColumnRenamed("node", "vec_id"), "vec_id", "left")
-        .select(
-            "digest",
-            (or_zero("links") + F.col("copies") - 1).alias("n_links"),
-            F.coalesce("class_id", "vec_id").alias("class_id"),
-        )
-    )
-    component = F.coalesce("class_id", "vec_id")
-    return lookup(rows, results, ["digest"]).select(
+    component = F.coalesce("component_id", "vec_id")
+    return lookup(rows, _verdicts(originals, findings), ["digest"]).select(
         "vec_id",
         or_zero("n_links").alias("n_links"),
         component.alias("component_id"),
-        (component == F.col("vec_id")).alias("kept"),
+        component.eqNullSafe(F.col("vec_id")).alias("kept"),
         F.lit(recall).cast("double").alias("recall"),
+        F.lit(probe_recall).cast("double").alias("probe_recall"),
+    )
+
+
+def _originals(usable: DataFrame, rows: DataFrame) -> DataFrame:
+    """The distinct vectors, their `copies` and `least_id`, each under a `vec_id` of its own."""
+    uses = rows.groupBy(F.col("vec_id").alias("least_id")).count()
+    repeated = side_table(uses.where("count > 1"))
+    distinct = usable.where("embedding IS NOT NULL").groupBy("digest")
+    distinct = distinct.agg(
+        F.min("vec_id").alias("least_id"),
+        F.min("embedding").alias("embedding"),
+        F.count("*").alias("copies"),
+    )
+    own_id = F.expr("if(least_id IS NULL OR count > 1, digest[0], least_id)")
+    return lookup(distinct, repeated, ["least_id"]).withColumn("vec_id", own_id).drop("count")
+
+
+def _verdicts(originals: DataFrame, findings: DataFrame) -> DataFrame:
+    """For each `digest`, its `n_links` and its `component_id`."""
+    forest = findings.where("vec_id != root").selectExpr("vec_id AS source", "root AS target")
+    components = connected_components(forest).toDF("vec_id", "component")
+    placed = materialize(
+        originals.drop("embedding")
+        .join(_link_counts(findings), "vec_id", "left")
+        .join(components, "vec_id", "left")
+        .withColumn("component", F.coalesce("component", "vec_id"))
     )
+    least = placed.groupBy("component").agg(F.min("least_id").alias("component_id"))
+    n_links = (or_zero("links") + F.col("copies") - 1).alias("n_links")
+    return lookup(placed, least, ["component"]).select("digest", n_links, "component_id")
+
+
+def _link_counts(findings: DataFrame) -> DataFrame:
+    return findings.groupBy("vec_id").agg(F.sum("links").alias("links"))
 
 
 def _usable(vector: Column) -> Column:
@@ -138,7 +161,8 @@ def _search(vectors: DataFrame, settings: GraphSettings) -> DataFrame:
     in_core = F.col("cosine") >= settings.cosine_at(0.5) + 1e-9
     placed = placed.withColumn("core", F.when(in_core, F.col("clusters")[0])).drop("cosine")
     cored = placed.where("core IS NOT NULL")
-    cores = cored.groupBy("core").agg(F.sum("copies").alias("n"), F.min("vec_id").alias("root"))
+    root = F.expr("min(if(copies > 0, vec_id, NULL)) AS root")
+    cores = cored.groupBy("core").agg(F.sum("copies").alias("n"), root)
     in_cores = lookup(cored, cores, ["core"]).selectExpr("vec_id", "n - copies AS links", "root")
 
     def memberships(rows: DataFrame) -> DataFrame:
@@ -229,7 +253,8 @@ def _search_shard(settings: GraphSettings, visit: pa.Table) -> list:
     ids, copies = everyone["vec_id"].to_numpy(), everyone["copies"].to_numpy()
     links = np.zeros(len(ids), np.int64)
     np.add.at(links, np.concatenate([a, b]), copies[np.concatenate([b, a])])
-    return [ids[links > 0], links[links > 0], ids[_roots(a, b, len(ids))][links > 0]]
+    real = (copies[a] > 0) & (copies[b] > 0)
+    return [ids[links > 0], links[links > 0], ids[_roots(a[real], b[real], len(ids))][links > 0]]
 
 
 def _verified(rows: pa.Table, a: np.ndarray, b: np.ndarray, threshold: float) -> tuple:
@@ -265,39 +290,47 @@ def _flattened(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return rows, pc.list_flatten(lists).to_numpy()
 
 
+def _drawn(vectors: DataFrame, size: int) -> DataFrame:
+    return vectors.orderBy(F.xxhash64("vec_id")).limit(size)
+
+
+def _probes(vectors: DataFrame, settings: GraphSettings) -> DataFrame:
+    """Vectors without copies, each turned from a drawn one in a random direction."""
+    sample = _drawn(vectors.where("size(embedding) > 1"), settings.audit_size).toArrow()
+    ids = mix(sample["vec_id"].to_numpy().view(np.uint64) + np.uint64(GOLDEN)).view(np.int64)
+    rng, cosine, probes = np.random.default_rng(0), settings.cosine_at(_PROBE_ANGLE), []
+    for rows, points in _by_length(sample["embedding"]).values():
+        aside = rng.normal(size=points.shape)
+        aside -= points * (aside * points).sum(axis=1, keepdims=True)
+        aside *= (1 - cosine**2) ** 0.5 / np.linalg.norm(aside, axis=1, keepdims=True)
+        probes += zip(ids[rows].tolist(), (cosine * points + aside).tolist())
+    table = literal_table(vectors.sparkSession, probes, "vec_id bigint, embedding array<float>")
+    return materialize(table.withColumn("copies", F.lit(0).cast("long")).coalesce(1))
+
+
 def _audit(
-    vectors: DataFrame, counts: DataFrame, cored: DataFrame, settings: GraphSettings
-) -> tuple[float | None, float | None]:
-    """The mean recall, and the lesser of it and that outside cores. None if nothing is linked."""
-    members = side_table(cored.select("vec_id"))
-    size = members.count()
-    inside, outside = (
-        _recall_sums(vectors.join(members, "vec_id", how), n, vectors, counts, settings)
-        for how, n in (("left_semi", size), ("left_anti", vectors.count() - size))
+    vectors: DataFrame, probes: DataFrame, findings: DataFrame, settings: GraphSettings
+) -> list[float | None]:
+    """The mean recall of all vectors, of those outside cores and of probes; None without links."""
+    members = side_table(findings.where("counted").join(probes, "vec_id", "left_anti"))
+    pools = [vectors.join(members, "vec_id", how) for how in ("left_semi", "left_anti")]
+    samples = (
+        _drawn(pool, settings.audit_size).withColumn("pool", F.lit(number))
+        for number, pool in enumerate([*pools, probes])
     )
-    recalls = [float(got / linked) for got, linked in (inside + outside, outside) if linked]
-    return (recalls[0], min(recalls)) if recalls else (None, None)
-
-
-def _recall_sums(
-    pool: DataFrame, size: int, vectors: DataFrame, counts: DataFrame, settings: GraphSettings
-) -> np.ndarray:
-    """Estimates for a pool of `size` vectors: its linked rows' sum of recalls, and their number."""
-    # This hash is one to one on ids, so each draw can go on from where the last one ended.
-    left = pool = pool.withColumn("turn", F.xxhash64("vec_id"))
-    sums, drawn, seen = np.zeros(2), 0, 0
-    while drawn < size and seen < settings.audit_linked:
-        sample = left.orderBy("turn").limit(settings.audit_size)
-        audited = sample.join(counts, "vec_id", "left").toArrow()
-        recalls, copies = _recalls(audited, vectors, settings)
-        sums += recalls @ copies, copies.sum()
-        drawn, seen = drawn + len(audited), seen + len(recalls)
-        left = pool.where(F.col("turn") > pc.max(audited["turn"]).as_py())
-    return sums * (size / max(drawn, 1))
+    audited = union_all(samples).join(_link_counts(findings), "vec_id", "left").toArrow()
+    recalls, copies, pool = _recalls(audited, vectors, settings)
+
+    # Each drawn vector stands for as many as its pool has for every drawn one.
+    cored = members.count()
+    sizes = np.maximum([cored, vectors.count() - cored, 0], settings.audit_size)
+    weights = copies.clip(1) * sizes[pool]
+    chosen = (pool < 2, pool == 1, pool == 2)
+    return [float(np.average(recalls[c], weights=weights[c])) if c.any() else None for c in chosen]
 
 
 def _recalls(audited: pa.Table, vectors: DataFrame, settings: GraphSettings) -> tuple:
-    """The recall and the copies of each audited vector that has links, by brute force."""
+    """The recall, the copies and the pool of each audited vector with links, by brute force."""
     shared = vectors.sparkSession.sparkContext.broadcast(_by_length(audited["embedding"]))
     size, threshold = len(audited), settings.threshold
 
@@ -316,7 +349,7 @@ def _recalls(audited: pa.Table, vectors: DataFrame, settings: GraphSettings) ->
     copies, found = audited["copies"].to_numpy(), audited["links"].fill_null(0).to_numpy()
     true = totals["links"].to_numpy() - copies
     linked = true > 0
-    return found[linked] / true[linked], copies[linked]
+    return found[linked] / true[linked], copies[linked], audited["pool"].to_numpy()[linked]
 
 
 def _by_length(vectors: pa.Array | pa.ChunkedArray) -> dict[int, tuple[np.ndarray, np.ndarray]]:

@@ -45,7 +45,7 @@ def brute_force(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def found(spark, vectors: np.ndarray, settings: GraphSettings) -> np.ndarray:
     table = literal_table(spark, enumerate((3 * vectors).tolist()), DDL)
-    return np.array(sorted(rows_of(embedding_duplicates(table, settings)))).T
+    return np.array(sorted(rows_of(embedding_duplicates(table, settings).drop("probe_recall")))).T
 
 
 def test_pruning_drops_a_candidate_that_lies_behind_a_chosen_one():
@@ -85,15 +85,11 @@ def test_a_failed_audit_widens_the_search(spark):
     assert recall[0] >= 0.93 and links.sum() > 0.9 * brute_force(vectors)[0].sum()
 
 
-@pytest.mark.parametrize("crowd, audit_size", [(150, 2000), (0, 40)])
-def test_a_missed_pair_is_noticed_beside_a_crowd_or_among_lone_vectors(
-    spark, monkeypatch, crowd, audit_size
-):
-    rng, search = np.random.default_rng(3), duplicates._search
+def test_a_missed_pair_is_noticed_beside_a_crowd(spark, monkeypatch):
+    rng, search, crowd = np.random.default_rng(3), duplicates._search, 150
     vectors = unit(rng.normal(size=(100 + crowd, 32)))
-    # The audit draws the pair last, and the first search is made to lose it.
-    turns = rows_of(spark.range(len(vectors)).selectExpr("xxhash64(id)", "id"))
-    *others, a, b = (number for _, number in sorted(turns))
+    # The first search is made to lose the last two vectors.
+    *others, a, b = range(len(vectors))
     vectors[others[:crowd]] = vectors[others[0]] + 0.002 * rng.normal(size=(crowd, 32))
     vectors[b] = vectors[a] + 0.2 * vectors[b]
 
@@ -103,10 +99,25 @@ def test_a_missed_pair_is_noticed_beside_a_crowd_or_among_lone_vectors(
         return findings if widened else findings.where(f"vec_id NOT IN ({a}, {b})")
 
     monkeypatch.setattr(duplicates, "_search", lossy_search)
-    _, links, *_ = found(spark, vectors, GraphSettings(audit_size=audit_size))
+    _, links, *_ = found(spark, vectors, GraphSettings())
     assert links[a] == 1 and (links == brute_force(vectors)[0]).all()
 
 
+def test_probes_reveal_a_poor_search_of_an_unlinked_table_in_one_scan(spark, monkeypatch):
+    audited, recalls = [], duplicates._recalls
+
+    def counted(sample, *arguments):
+        audited.append(len(sample))
+        return recalls(sample, *arguments)
+
+    monkeypatch.setattr(duplicates, "_recalls", counted)
+    vectors = unit(np.random.default_rng(4).normal(size=(800, 32)))
+    narrow = GraphSettings(cluster_size=60, overlap=1, audit_size=100)
+    result = embedding_duplicates(literal_table(spark, enumerate(vectors.tolist()), DDL), narrow)
+    assert_same_rows(result.drop("probe_recall"), [(n, 0, n, True, None) for n in range(800)])
+    assert result.first().probe_recall >= 0.95 and audited == [200, 200]
+
+
 def test_recall_is_null_where_there_is_no_link_to_find(spark):
     table = literal_table(spark, enumerate(np.eye(3).tolist()), DDL)
     assert rows_of(embedding_duplicates(table).select("n_links", "recall")) == [(0, None)] * 3
@@ -117,8 +128,11 @@ def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [1.0, -infinity]] * 2
     rows = [*enumerate(unusable), (20, [1e300, 0.0]), (21, [1e-300, 0.0]), (21, [1e-300, 0.0])]
     rows += [(21, None), (22, [1.0, 0.0, 0.0]), (23, [-1.0, 0.0]), (None, [1.0, 0.0]), (24, [2.0])]
+    rows += [(30, [0.0, 1.0]), (30, [0.0, -1.0]), (31, [0.1, 1.0]), (None, [0.1, -1.0])]
     table = with_clashing_columns(literal_table(spark, rows, DDL))
     expected = [(n, 0, n, True) for n in [*range(12), 22, 23, 24]]
-    result = embedding_duplicates(table).drop("recall")
-    assert_same_rows(result, [*expected, (20, 1, 20, True), (21, 1, 20, False)])
+    expected += [(20, 3, 20, True), (21, 3, 20, False), (21, 3, 20, False), (None, 3, 20, False)]
+    expected += [(21, 0, 21, True), (30, 1, 30, True), (30, 1, 30, True), (31, 1, 30, False)]
+    expected += [(None, 1, 30, False)]
+    assert_same_rows(embedding_duplicates(table).drop("recall", "probe_recall"), expected)
     assert embedding_duplicates(table.where("false")).isEmpty()

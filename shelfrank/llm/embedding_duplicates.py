@@ -319,18 +319,24 @@ def _audit(
         for number, pool in enumerate([*pools, probes])
     )
     audited = union_all(samples).join(_link_counts(findings), "vec_id", "left").toArrow()
-    recalls, copies, pool = _recalls(audited, vectors, settings)
+    found, true, copies, pool = _recalls(audited, vectors, settings)
 
     # Each drawn vector stands for as many as its pool has for every drawn one.
     cored = members.count()
     sizes = np.maximum([cored, vectors.count() - cored, 0], settings.audit_size)
     weights = copies.clip(1) * sizes[pool]
-    chosen = (pool < 2, pool == 1, pool == 2)
-    return [float(np.average(recalls[c], weights=weights[c])) if c.any() else None for c in chosen]
+
+    def mean(recalls: np.ndarray, rows: np.ndarray) -> float | None:
+        return float(np.average(recalls[rows], weights=weights[rows])) if rows.any() else None
+
+    # Links between equal vectors can't be missed, so only the overall figure counts them.
+    equal = (copies - 1).clip(0)
+    overall = mean((found + equal) / (true + equal), pool < 2)
+    return [overall, mean(found / true, pool == 1), mean(found / true, pool == 2)]
 
 
 def _recalls(audited: pa.Table, vectors: DataFrame, settings: GraphSettings) -> tuple:
-    """The recall, the copies and the pool of each audited vector with links, by brute force."""
+    """For each audited vector with links: those found, those by brute force, copies and pool."""
     shared = vectors.sparkSession.sparkContext.broadcast(_by_length(audited["embedding"]))
     size, threshold = len(audited), settings.threshold
 
@@ -349,7 +355,7 @@ def _recalls(audited: pa.Table, vectors: DataFrame, settings: GraphSettings) ->
     copies, found = audited["copies"].to_numpy(), audited["links"].fill_null(0).to_numpy()
     true = totals["links"].to_numpy() - copies
     linked = true > 0
-    return found[linked] / true[linked], copies[linked], audited["pool"].to_numpy()[linked]
+    return found[linked], true[linked], copies[linked], audited["pool"].to_numpy()[linked]
 
 
 def _by_length(vectors: pa.Array | pa.ChunkedArray) -> dict[int, tuple[np.ndarray, np.ndarray]]:

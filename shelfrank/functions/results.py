@@ -3,15 +3,45 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfrank.schema import MISSING
+
 # A whole comma-separated entry of 1 to 18 ASCII digits, which always fits a bigint.
 _ID_ENTRY = "(?<![^,])[0-9]{1,18}+(?![^,])"
 
+# The forms of entries that are no id. An entry is given the first that fits.
+_FAULTY_FORMS = {
+    "empty": "",
+    "missing": MISSING,
+    "too_long": "[0-9]+",
+    "padded": r"[ \t\r\n]*[0-9]{1,18}[ \t\r\n]*",
+    "malformed": "(?s).*",
+}
+
 
 def result_ids(result_items: Column | str = "result_items") -> Column:
     """The item ids of a result list, top first. Repeats stay; entries that are no id go."""
     return F.regexp_extract_all(result_items, F.lit(_ID_ENTRY), 0).cast("array<bigint>")
 
 
+def has_faulty_entry(result_items: Column | str = "result_items") -> Column:
+    """Whether `result_ids` leaves out any entry of a result list."""
+    return F.regexp_like(result_items, F.lit(f"(?<![^,])(?!{_ID_ENTRY})"))
+
+
+def entry_fault(entry: Column | str) -> Column:
+    """Why one entry of a result list is no item id; null if it is one."""
+    forms = (
+        F.when(F.regexp_like(entry, F.lit(rf"\A(?:{form})\z")), fault)
+        for fault, form in _FAULTY_FORMS.items()
+    )
+    return F.when(has_faulty_entry(entry), F.coalesce(*forms))
+
+
+def attention(position: str = "position") -> Column:
+    """How much a list position counts: 1 at the top, and then falling as in NDCG."""
+    return 1 / F.log2(F.col(position) + 2)
+
+
 def rank_score(position: Column | str, last_position: Column | str) -> Column:
     """1 at the top of a list and 0 at the bottom; null in a list of one."""
     return 1 - F.try_divide(position, last_position)

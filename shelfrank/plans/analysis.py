@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.evaluation import metrics, rankings
 from shelfrank.features.attribution import clicked_impressions, judged_impressions, labelled_results
-from shelfrank.features.impressions import in_test, in_training
+from shelfrank.features.impressions import expand_results, in_test, in_training
 from shelfrank.features.items import event_counts
 from shelfrank.features.matrix import build_features
-from shelfrank.reports import behaviour, dataset
+from shelfrank.reports import behaviour, dataset, result_lists
 from shelfrank.reports.integrity import integrity_report
 from shelfrank.schema import QUALITY
 from shelfrank.sources.delimited import write_table
@@ -23,6 +23,16 @@ def log_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity_report(ParquetTables(spark, data_dir).log)
 
 
+def rejected_result_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries of result lists that become no impression, why, and what their loss moves."""
+    return result_lists.rejected_entries(ParquetTables(spark, data_dir).searches)
+
+
+def result_list_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much each search string's results change from one of its days to the next."""
+    return result_lists.list_churn(expand_results(ParquetTables(spark, data_dir).searches))
+
+
 def feature_profile_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the 30 features in train and test, to spot dead features, drift and label leakage."""
     return dataset.feature_profile(build_features(ParquetTables(spark, data_dir).log))

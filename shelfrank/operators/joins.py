@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -24,6 +24,26 @@ def lookup(
     return facts.join(dimension.withColumnsRenamed(aliases), match, how).drop(*aliases.values())
 
 
+def lookup_as_of(
+    facts: DataFrame, versions: DataFrame, keys: Sequence[str], day: str, since: str
+) -> DataFrame:
+    """Give each fact the columns of its key's last version whose `since` isn't after its `day`.
+
+    Both columns hold dates, null being earlier than any other, and a key has at most one version
+    per date. A fact that is earlier than all versions of its key gets nulls.
+
+    No fact meets more than one version. The distinct days that a key is asked for are merged with
+    its versions into a timeline, which the calendar bounds, and the facts look up their day there.
+    """
+    version = F.struct(*versions.drop(*keys).columns).alias("_version")
+    asked = facts.select(*keys, day).distinct()
+    timeline = union_all([versions.select(*keys, F.col(since).alias(day), version), asked])
+    so_far = Window.partitionBy(*keys).orderBy(day, F.isnull("_version"))
+    in_force = F.last("_version", ignorenulls=True).over(so_far)
+    answers = timeline.withColumn("_in_force", in_force).where(F.isnull("_version"))
+    return lookup(facts, answers.select(*keys, day, "_in_force.*"), [*keys, day])
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, matched by column name. A column that a table lacks is null there."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)

@@ -5,17 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.features import catalog_history
 from shelfrank.features.matrix import build_features
 from shelfrank.functions.periods import UNDATED
 from shelfrank.ingest import loads, merges
 from shelfrank.ingest.daily_store import DailyImpressionStore
 from shelfrank.ingest.rank_state import ItemRankState
 from shelfrank.ingest.stored_log import refresh_log
+from shelfrank.operators.concurrent import concurrently
 from shelfrank.operators.joins import union_all
-from shelfrank.schema import CLICKS, PURCHASES, SEARCHES, VIEWS
+from shelfrank.schema import CLICKS, PRODUCTS, PURCHASES, SEARCHES, VIEWS
+from shelfrank.sources.deliveries import LINE_ORDER, parse_lines, valid_lines
 from shelfrank.sources.parquet import ParquetTables
 from shelfrank.sources.ranker_files import write_dataset
-from shelfrank.storage.scratch import scratch_path
+from shelfrank.storage.scratch import materialize, scratch_path
 
 
 def audit_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +100,28 @@ def price_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return merges.price_changes(tables.products, tables.deliveries)
 
 
+def catalog_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every price and name that each product has had, with the days on which it was in force."""
+    tables = ParquetTables(spark, data_dir)
+    lines = parse_lines(tables.deliveries, [PRODUCTS])
+    lines = materialize(lines.select(*PRODUCTS.columns, *LINE_ORDER, "fault"))
+    return catalog_history.product_versions(tables.products, valid_lines(lines))
+
+
+def product_features_as_of(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Name and price features of stored and delivered searches, by the catalogue of their day."""
+    return catalog_history.dated_product_features(*_dated_inputs(spark, data_dir, output_dir))
+
+
+def catalog_drift_by_day(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Count the items of each day's searches whose features a refreshed catalogue would change."""
+    return catalog_history.catalog_drift(*_dated_inputs(spark, data_dir, output_dir))
+
+
 def daily_impression_store(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, days: Sequence[str] = ()
 ) -> DataFrame:
@@ -122,3 +147,13 @@ def incremental_item_rank_stats(
     state = ItemRankState(spark, output_dir or scratch_path(spark, "ranks"))
     state.apply_months(ParquetTables(spark, data_dir).searches)
     return state.history()
+
+
+def _dated_inputs(spark: SparkSession, data_dir: str, output_dir: str | None) -> list[DataFrame]:
+    """The searches after all corrections, which are kept in `output_dir`, and the versions."""
+    tables, folder = ParquetTables(spark, data_dir), output_dir or scratch_path(spark, "searches")
+    return concurrently(
+        spark,
+        lambda: merges.merge_searches(tables.searches, tables.deliveries, folder),
+        lambda: materialize(catalog_versions(spark, data_dir)),
+    )

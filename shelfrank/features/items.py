@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from shelfrank.features.attribution import SESSION_ITEM
 from shelfrank.features.impressions import outside_test
-from shelfrank.operators.joins import lookup
+from shelfrank.functions.numbers import clamp
+from shelfrank.operators.joins import lookup, union_all
+from shelfrank.operators.shrinkage import Shrinkage
+from shelfrank.storage.scratch import materialize
 
 EVENT_COUNTS = ("n_views", "n_clicks", "n_purchases")
 RANK_STATISTICS = ("mean_rank", "max_rank", "min_rank", "median_rank")
@@ -87,6 +90,40 @@ def viewed_rank(viewed: DataFrame) -> DataFrame:
     )
 
 
+def smoothed_viewed_rank(shown: DataFrame, viewed: DataFrame) -> DataFrame:
+    """A viewed rank for every item among the impressions `shown`, however few were `viewed`.
+
+    The plain `item_viewed_rank` of a rarely viewed item is mostly chance. `smoothed_viewed_rank`
+    gives it the `own_weight` that its `scored_views` deserve, and the rest to the `expected_rank`
+    of items with the same mean `shown_rank`. It lies between 0 and 1, and is null only if nothing
+    was viewed at all. Lists of one item have no rank score and don't count.
+    """
+    scores = union_all(
+        [
+            shown.selectExpr("item_id", "rank_score AS shown_score"),
+            viewed.select("item_id", "rank_score"),
+        ]
+    )
+    groups = materialize(
+        scores.groupBy("item_id").agg(
+            F.avg("shown_score").alias("predictor"),
+            F.count("rank_score").alias("size"),
+            F.avg("rank_score").alias("mean"),
+            F.var_samp("rank_score").alias("variance"),
+        )
+    )
+    blended = Shrinkage.fit(groups).apply(groups)
+    return blended.select(
+        "item_id",
+        F.col("predictor").alias("shown_rank"),
+        F.col("size").alias("scored_views"),
+        F.col("mean").alias("item_viewed_rank"),
+        F.col("expected").alias("expected_rank"),
+        "own_weight",
+        F.when(F.isnotnull("blend"), clamp("blend", 0.0, 1.0)).alias("smoothed_viewed_rank"),
+    )
+
+
 def attributed_users(attributed: DataFrame, views: DataFrame, purchases: DataFrame) -> DataFrame:
     """Distinct `viewers` and `buyers` of each shown item, in the sessions that were shown it.
 

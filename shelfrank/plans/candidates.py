@@ -2,8 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.features import graphs, history, optional
-from shelfrank.features.attribution import clicked_impressions, labelled_results
+from shelfrank.features import graphs, history, items, optional
+from shelfrank.features.attribution import (
+    clicked_impressions,
+    impressions_with_event,
+    labelled_results,
+)
 from shelfrank.features.impressions import expand_results
 from shelfrank.operators.neighbours import nearest_by_groups
 from shelfrank.sources.parquet import ParquetTables
@@ -60,6 +64,13 @@ def item_popularity_trailing_week(spark: SparkSession, data_dir: str) -> DataFra
     return history.trailing_popularity(impressions, tables.views, tables.purchases, days=7)
 
 
+def smoothed_viewed_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The viewed rank, steadied for rarely viewed items and estimated for those never viewed."""
+    tables = ParquetTables(spark, data_dir)
+    viewed = impressions_with_event(tables.searches, tables.views)
+    return items.smoothed_viewed_rank(expand_results(tables.searches), viewed)
+
+
 def user_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the searching user viewed and bought of each shown item and its categories before."""
     log = ParquetTables(spark, data_dir).log

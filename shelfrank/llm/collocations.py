@@ -1,33 +1,54 @@
 """Phrases whose words belong together, such as names, idioms and stock formulas.
 
-Every shard of the corpus is indexed on its own, and its FM-index lists each of its n-grams once.
-Their counts are dealt by the whole phrase and summed, so that no word, phrase or language weighs on
-one task. Nothing is pruned before that sum, and phrases are compared as bytes: counts are exact.
+1. Texts are cut into word ids once, and stored in shards.
+2. Most n-grams are rare. A sieve of hashed counts over the whole corpus tells each shard which of
+   its own can't reach the least count; it never rules out one that does.
+3. Every shard is indexed on its own. Its FM-index lists each remaining n-gram once, with its count
+   and its extensions to both sides, and extends no interval that was ruled out.
+4. The counts are dealt by the whole phrase and summed, so that no word, phrase or language weighs
+   on one task. There phrases are compared as bytes, so the counts are exact.
 """
 
 from collections import defaultdict
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.llm.fm_index import FMIndex, Ngrams
-from shelfrank.llm.support.arrays import mix
-from shelfrank.llm.support.batches import byte_strings, map_groups, map_shards
-from shelfrank.llm.support.parcels import FAN_OUT, PARCEL_DDL, Parcels, unpack
-from shelfrank.llm.support.tables import block_of, part_count, shuffle_partitions
+from shelfrank.llm.support.arrays import mix, run_heads
+from shelfrank.llm.support.batches import (
+    byte_strings,
+    map_group_pairs,
+    map_groups,
+    map_packed_rows,
+    map_shards,
+)
+from shelfrank.llm.support.parcels import (
+    FAN_OUT,
+    PARCEL_DDL,
+    Parcels,
+    pack_numbers,
+    unpack,
+    unpack_numbers,
+)
+from shelfrank.llm.support.sieve import Sieve
+from shelfrank.llm.support.tables import block_of, shuffle_partitions
 from shelfrank.llm.support.word_ids import BREAK, lowering, number_words, word_hashes
 from shelfrank.operators.joins import lookup, union_all
-from shelfrank.storage.scratch import materialize, materialize_alone
+from shelfrank.storage.scratch import materialize, materialize_alone, release
 
 UNKNOWN_LANGUAGE = "und"
 SCORE_SCALE = 1_000_000
 
 _PIECES = lowering(spaces=b"\t", breaks=b".,;:!?\n\v\f\r")
 _SPACE, _LINE_FEED = (pa.scalar(mark, pa.large_binary()) for mark in (b" ", b"\n"))
+_SHARDS = "route bigint, size bigint, langs array<binary>, vocabulary binary, text binary"
 _SUMS = "lang binary, phrase binary, count bigint, left_extended bigint, right_extended bigint"
 _PHRASE = ["lang", "phrase"]
 _MERGED_LISTS = 256
@@ -54,10 +75,21 @@ def count_phrases(
     """
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE))
     docs = docs.select(lang.alias("lang"), F.col("text").cast("string"))
-    parcels = Parcels(part_count(docs, F.octet_length("text"), shard_bytes), fan_out)
-    counted = map_shards(docs, "text", partial(_count, parcels, max_words), PARCEL_DDL, shard_bytes)
+    stored = materialize(map_shards(docs, "text", _tokenize, _SHARDS, shard_bytes))
+    count, words = stored.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
+    shards, parts = stored.drop("size"), max(count, shuffle_partitions(docs))
+
+    sieve = Sieve.sized(parts, words * max_words, min_count, fan_out)
+    reports = map_packed_rows(shards, partial(_report, sieve, max_words), PARCEL_DDL)
+    answers = materialize_alone(sieve.answers(reports))
+
+    parcels = Parcels(parts, fan_out)
+    enumerate_shard = partial(_count, sieve, parcels, max_words)
+    counted = map_group_pairs(shards, answers, ["route"], enumerate_shard, PARCEL_DDL)
     sums = map_groups(parcels.deliver(counted), ["route"], partial(_sum, min_count), _SUMS)
-    return materialize_alone(sums.withColumns({key: F.col(key).cast("string") for key in _PHRASE}))
+    sums = materialize_alone(sums.withColumns({key: F.col(key).cast("string") for key in _PHRASE}))
+    release(stored, answers)
+    return sums
 
 
 def score_collocations(counts: DataFrame, nested_percent: int = 80) -> DataFrame:
@@ -119,45 +151,85 @@ def _wide(count: str) -> str:
     return f"CAST({count} AS decimal(20))"
 
 
-def _count(parcels: Parcels, max_words: int, number: int, shard: pa.Table) -> list:
-    """Parcels of the shard's phrases, each spelled as its language, a line feed and its words."""
-    text, words, openings, totals = _number_by_language(shard)
-    hashed, empty = word_hashes(openings.to_numpy(zero_copy_only=False)), np.flatnonzero(totals)
-    keys, hashes = [openings.take(empty)], [hashed[empty]]
-    sums = [np.outer([1, 0, 0], totals[empty]).astype(np.int32)]
-    for length, (ngrams, left, right) in enumerate(FMIndex(text, max_words).levels(), 1):
-        if length == 1:
-            keys.append(openings.take(ngrams.words))
-            hashes.append(hashed[ngrams.words])
-        else:
-            halves = keys[-1].take(ngrams.parents), words.take(ngrams.words)
-            keys.append(pc.binary_join_element_wise(*halves, _SPACE))
-            hashes.append(mix(hashes[-1][ngrams.parents]) + hashed[ngrams.words])
-        extended = (_occurrences(side, len(ngrams.counts)) for side in (left, right))
-        sums.append(np.array([ngrams.counts, *extended], np.int32))
-    buckets = np.concatenate(hashes) % parcels.targets
-    return parcels.pack(number, buckets, list(np.hstack(sums)), pa.concat_arrays(keys))
+class _Shard(NamedTuple):
+    """A `text` of ids that no two languages share; and by id the word, its language and a hash.
 
+    Each language's ids begin with an unused one, for the empty word.
+    """
 
-def _number_by_language(shard: pa.Table) -> tuple[np.ndarray, pa.Array, pa.Array, np.ndarray]:
-    """The shard as ids that no two languages share; and by id the word, its key and a total.
+    text: np.ndarray
+    words: pa.Array
+    langs: pa.DictionaryArray
+    hashes: np.ndarray
 
-    Each language has an unused id for the empty word, whose total is its number of words.
-    """
+    @classmethod
+    def opened(cls, langs: list[bytes], vocabulary: bytes, text: bytes) -> "_Shard":
+        spelled = zstandard.decompress(vocabulary).split(b" ")
+        words = pa.array(spelled, pa.large_binary())
+        numbers = np.cumsum(pc.binary_length(words).to_numpy() == 0) - 1
+        hashes = word_hashes(spelled) + mix(word_hashes(langs))[numbers]
+        names = pa.DictionaryArray.from_arrays(numbers, pa.array(langs, words.type))
+        return cls(unpack_numbers(text)[0], words, names, hashes)
+
+    def keys(self, ids: np.ndarray) -> pa.Array:
+        """Each word after its language and a line feed."""
+        langs = self.langs.take(ids).dictionary_decode()
+        return pc.binary_join_element_wise(langs, self.words.take(ids), _LINE_FEED)
+
+
+def _tokenize(number: int, rows: pa.Table) -> list:
     texts = defaultdict(list)
-    for lang, text in zip(byte_strings(shard["lang"]), byte_strings(shard["text"])):
+    for lang, text in zip(byte_strings(rows["lang"]), byte_strings(rows["text"])):
         texts[lang].append(text)
 
-    ids, words, keys, totals, first = [], [], [], [], 0
-    for lang, own in texts.items():
+    ids, words = [], []
+    for own in texts.values():
         numbers, vocabulary = number_words(b"\n".join(own).translate(_PIECES).replace(b"\n", BREAK))
-        ids.append(np.where(numbers > 0, numbers + first, 0))
-        words.append(pa.concat_arrays([pa.array([b""], vocabulary.type), vocabulary[1:]]))
-        name = pa.scalar(lang, vocabulary.type)
-        keys.append(pc.binary_join_element_wise(name, words[-1], _LINE_FEED))
-        totals.append(np.pad([np.count_nonzero(numbers)], (0, len(vocabulary) - 1)))
-        first += len(vocabulary)
-    return np.concatenate(ids), *map(pa.concat_arrays, (words, keys)), np.concatenate(totals)
+        ids.append(np.where(numbers > 0, numbers + len(words), 0))
+        words += [b"", *vocabulary[1:].to_numpy(zero_copy_only=False)]
+    text, vocabulary = np.concatenate(ids), zstandard.compress(b" ".join(words))
+    return [[number], [np.count_nonzero(text)], [list(texts)], [vocabulary], pack_numbers([text])]
+
+
+def _report(sieve: Sieve, max_words: int, number: int, *stored) -> list:
+    """The sieve's parcels for a hash of every occurrence of a phrase."""
+    shard = _Shard.opened(*stored)
+    text, places = np.append(shard.text, 0), np.flatnonzero(shard.text)
+    hashes = [shard.hashes[text[places]]]
+    for _ in range(1, max_words):
+        going_on = text[places + 1] > 0
+        places = places[going_on] + 1
+        hashes.append(mix(hashes[-1][going_on]) + shard.hashes[text[places]])
+    return sieve.report(number, np.concatenate(hashes))
+
+
+def _count(sieve: Sieve, parcels: Parcels, max_words: int, row: pa.Table, answer: pa.Table) -> list:
+    """Parcels of the phrases that pass the sieve, and of the empty phrase of each language."""
+    number, *stored = row.to_pylist()[0].values()
+    shard, passed = _Shard.opened(*stored), sieve.opened(answer)
+    langs = shard.langs.indices.to_numpy()
+    empty = np.flatnonzero(run_heads(langs))
+    totals = np.bincount(langs[shard.text[shard.text > 0]], minlength=len(empty))
+    keys, hashes, sums = [shard.keys(empty)], [shard.hashes[empty]], [np.outer([1, 0, 0], totals)]
+
+    def choose(ngrams: Ngrams) -> np.ndarray:
+        own = shard.hashes[ngrams.words]
+        if len(hashes) > 1:
+            own += mix(hashes[-1][ngrams.parents])
+        chosen = sieve.passing(passed, own)
+        hashes.append(own[chosen])
+        return chosen
+
+    for ngrams, left, right in FMIndex(shard.text, max_words).levels(choose):
+        if len(keys) == 1:
+            keys.append(shard.keys(ngrams.words))
+        else:
+            halves = keys[-1].take(ngrams.parents), shard.words.take(ngrams.words)
+            keys.append(pc.binary_join_element_wise(*halves, _SPACE))
+        extended = (_occurrences(side, len(ngrams.counts)) for side in (left, right))
+        sums.append(np.array([ngrams.counts, *extended], np.int64))
+    buckets = np.concatenate(hashes) % parcels.targets
+    return parcels.pack(number, buckets, list(np.hstack(sums)), pa.concat_arrays(keys))
 
 
 def _occurrences(extensions: Ngrams, parents: int) -> np.ndarray:

@@ -5,7 +5,7 @@ rows in each order, and the size of either is its count. The Burrows-Wheeler tra
 gives all words to the n-gram's left, that of the other all words to its right.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +27,7 @@ class Ngrams(NamedTuple):
 
 
 class Level(NamedTuple):
-    """All n-grams of one length, and their extensions by one word to either side."""
+    """N-grams of one length, and their extensions by one word to either side."""
 
     ngrams: Ngrams
     left: Ngrams
@@ -41,11 +41,17 @@ class FMIndex:
         self.depth, self._size = depth, len(text)
         self._forward, self._backward = _Transform(text, depth), _Transform(text[::-1], depth)
 
-    def levels(self) -> Iterator[Level]:
-        """The n-grams of each length from 1 to the depth."""
+    def levels(self, choose: Callable[[Ngrams], np.ndarray] | None = None) -> Iterator[Level]:
+        """The n-grams of each length from 1 to the depth.
+
+        Of each length, `choose` may give the positions of those to list and to extend further.
+        """
         zero = np.zeros(1, np.int64)
         ngrams = self.extend_right(Ngrams(zero, zero, zero + self._size, zero, zero))
         for _ in range(self.depth):
+            if choose:
+                chosen = choose(ngrams)
+                ngrams = Ngrams(*(column[chosen] for column in ngrams))
             level = Level(ngrams, self.extend_left(ngrams), self.extend_right(ngrams))
             yield level
             ngrams = level.right

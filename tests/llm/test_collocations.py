@@ -103,6 +103,13 @@ def test_odd_rows_and_ties_in_tiny_shards_that_are_relayed(spark, like_a_cluster
     assert_same_rows(top_collocations(score_collocations(counts), 25), plain_top(expected, 25))
 
 
+def test_a_shard_of_rare_words_still_counts_towards_its_language(spark):
+    rows = [("en", "a b. " * 40), *(("en", f"x{n} y{n}") for n in range(9))]
+    docs = literal_table(spark, rows, "lang string, text string")
+    counts = count_phrases(docs, shard_bytes=1).select("phrase", "count")
+    assert_same_rows(counts, [("", 98), ("a", 40), ("b", 40), ("a b", 40)])
+
+
 def test_scores_are_exact_where_products_pass_64_bits(spark):
     large = 2**62
     sizes = {"": large + 9, "a": large + 1, "b": large + 2, "c": large, "a b": large}

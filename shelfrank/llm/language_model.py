@@ -26,7 +26,7 @@ from shelfrank.llm.support.batches import byte_strings, map_group_pairs, map_pac
 from shelfrank.llm.support.parcels import FAN_OUT, PARCEL_DDL, pack_numbers, unpack_numbers
 from shelfrank.llm.support.tables import block_of, part_count
 from shelfrank.llm.support.totals import KeyTotals
-from shelfrank.llm.support.word_ids import BREAK, lowering, number_words, word_hashes
+from shelfrank.llm.support.word_ids import BREAK, lowering, number_hashes, number_words, word_hashes
 from shelfrank.operators.joins import union_all
 from shelfrank.storage.scratch import materialize, materialize_alone, release
 
@@ -145,12 +145,12 @@ def _words(vocabulary: bytes, tokens: bytes) -> tuple[np.ndarray, np.ndarray]:
 def _ngrams(order: int, lengths: np.ndarray, hashes: np.ndarray, ids: np.ndarray) -> tuple:
     """A shard's distinct n-grams in ascending order, and which of them ends at each token."""
     if order == 1:
-        distinct, numbers = np.unique(hashes, return_inverse=True)
+        distinct, numbers = number_hashes(hashes)
         return distinct, numbers[ids]
     keys = words = hashes[ids]
     for _ in range(1, order):
         keys = mix(_previous(keys, lengths, GOLDEN)) + words
-    return np.unique(keys, return_inverse=True)
+    return number_hashes(keys)
 
 
 def _previous(values: np.ndarray, lengths: np.ndarray, at_start: int) -> np.ndarray:

@@ -85,7 +85,8 @@ def pack_numbers(columns: list[np.ndarray], bounds: np.ndarray | None = None) ->
     header, matrix = bytes([len(planes), *map(len, planes)]), np.concatenate(planes)
     compress = zstandard.ZstdCompressor(level=1).compress
     cuts = pairwise([0, len(columns[0])] if bounds is None else bounds.tolist())
-    return [header + compress(matrix[:, first:stop].tobytes()) for first, stop in cuts]
+    # A copy moves whole rows, where the bytes of a slice would be gathered one by one.
+    return [header + compress(matrix[:, first:stop].copy().tobytes()) for first, stop in cuts]
 
 
 def unpack_numbers(*packed: bytes) -> list[np.ndarray]:

@@ -1,4 +1,4 @@
-"""Numbering the space-separated words of a shard, byte for byte."""
+"""Numbering the space-separated words of a shard, byte for byte, and its hashed n-grams."""
 
 import string
 from collections.abc import Iterable
@@ -8,6 +8,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
+from shelfrank.llm.support.arrays import run_heads
+
 # A line feed stands between texts as a word of its own, and has the id 0.
 BREAK = b" \n "
 
@@ -28,3 +30,22 @@ def number_words(text: bytes) -> tuple[np.ndarray, pa.Array]:
 
 def word_hashes(words: Iterable[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64)
+
+
+def number_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of unsigned 64-bit hashes, ascending, and which of those each hash is.
+
+    With its position in place of its low bits, each hash is sorted as a plain number, which is
+    several times as fast as sorting indices. The few that differ only there are then mended.
+    """
+    bits = len(hashes).bit_length()
+    marked = hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64)
+    marked.sort()
+    order = (marked & (1 << bits) - 1).view(np.int64)
+    ascending = hashes[order]
+    if (ascending[1:] < ascending[:-1]).any():
+        mended = np.argsort(ascending, kind="stable")
+        order, ascending = order[mended], ascending[mended]
+    heads, numbers = run_heads(ascending), np.empty(len(hashes), np.int64)
+    numbers[order] = np.cumsum(heads) - 1
+    return ascending[heads], numbers

@@ -76,7 +76,7 @@ class _Transform:
 
     def __init__(self, text: np.ndarray, depth: int) -> None:
         text, rows = text.astype(np.int64), np.arange(len(text))
-        last_column = text[np.argsort(_context_keys(text, depth)) - 1]
+        last_column = text[_sorted_rotations(text, depth) - 1]
         by_word = np.sort(last_column << _ROW_BITS | rows)
         self._first_column = (by_word >> _ROW_BITS).astype(np.int32)
         self._last_to_first = np.empty(len(text), np.int32)
@@ -100,11 +100,18 @@ class _Transform:
         return [parents, words[starts], sizes[real], mapped[starts], others]
 
 
-def _context_keys(text: np.ndarray, depth: int) -> np.ndarray:
-    """Numbers that sort as the first `depth` words of each rotation do."""
-    keys, bits = text, int(text.max()).bit_length()
-    for step in range(1, depth):
-        if int(keys.max()).bit_length() + bits > 63:
-            keys = np.unique(keys, return_inverse=True)[1]
-        keys = keys << bits | np.roll(text, -step)
-    return keys
+def _sorted_rotations(text: np.ndarray, depth: int) -> np.ndarray:
+    """Where the rotations begin, in the order of their first `depth` words.
+
+    This is a radix sort from the last words to the first. Each pass packs as many words as fit into
+    one number with the row, since sorting numbers is several times as fast as sorting indices.
+    """
+    row_bits, word_bits = len(text).bit_length(), int(text.max(initial=1)).bit_length()
+    stride = (63 - row_bits) // word_bits
+    order = rows = np.arange(len(text))
+    for first in reversed(range(0, depth, stride)):
+        keys = np.roll(text, -first)
+        for step in range(first + 1, min(first + stride, depth)):
+            keys = keys << word_bits | np.roll(text, -step)
+        order = order[np.sort(keys[order] << row_bits | rows) & (1 << row_bits) - 1]
+    return order

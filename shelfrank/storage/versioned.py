@@ -107,14 +107,14 @@ class KeyedTable:
 
 
 class SumTable:
-    """A table of one `total` per key, to which each version only appends what it adds.
+    """A table of `totals` per key, to which each version only appends what it adds.
 
     A version also takes in those just before it that are at most twice as large as what it holds
     so far. So a large table is never rewritten for a small change, and reading sums few versions.
     """
 
-    def __init__(self, spark: SparkSession, path: str, ddl: str, total: str) -> None:
-        self._spark, self._path, self._total = spark, path, total
+    def __init__(self, spark: SparkSession, path: str, ddl: str, *totals: str) -> None:
+        self._spark, self._path, self._totals = spark, path, totals
         self._runs = AppendTable(spark, f"{path}/runs", ddl)
 
     def add(self, version: int, rows: DataFrame) -> None:
@@ -136,8 +136,8 @@ class SumTable:
         return json.loads(read_note(self._spark, self._note_path(versions[-1]))) if versions else []
 
     def _summed(self, rows: DataFrame) -> DataFrame:
-        keys = rows.drop(self._total).columns
-        return rows.groupBy(*keys).agg(F.sum(self._total).alias(self._total))
+        keys = rows.drop(*self._totals).columns
+        return rows.groupBy(*keys).agg(*(F.sum(total).alias(total) for total in self._totals))
 
     def _note_path(self, version: int) -> str:
         return f"{self._path}/live/{version:08d}"

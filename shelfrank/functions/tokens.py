@@ -22,6 +22,11 @@ def folded_tokens(text: Column | str) -> Column:
     return F.array_distinct(F.split(F.lower(F.trim(text)), " *, *"))
 
 
+def words(text: Column | str) -> Column:
+    """The tokens that aren't empty, trimmed and in lower case, in order and with repeats."""
+    return F.array_remove(F.split(F.lower(F.trim(text)), " *, *"), "")
+
+
 def token_count(text: Column | str) -> Column:
     """The number of tokens, repeats included; null for null text."""
     return F.array_size(tokens(text))

@@ -9,6 +9,7 @@ from shelfrank.features.attribution import (
     labelled_results,
 )
 from shelfrank.features.impressions import expand_results
+from shelfrank.features.name_relevance import name_relevance
 from shelfrank.operators.neighbours import nearest_by_groups
 from shelfrank.sources.parquet import ParquetTables
 
@@ -71,6 +72,12 @@ def smoothed_viewed_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.smoothed_viewed_rank(expand_results(tables.searches), viewed)
 
 
+def product_name_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each shown product's name answers its search, rare tokens counting most."""
+    tables = ParquetTables(spark, data_dir)
+    return name_relevance(tables.searches, tables.products)
+
+
 def user_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the searching user viewed and bought of each shown item and its categories before."""
     log = ParquetTables(spark, data_dir).log

@@ -3,15 +3,27 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfrank.functions.numbers import or_zero
+from shelfrank.storage.scratch import materialize
+
+# Further from 1970 than any date, in days.
+_FOR_EVER = 1 << 32
+
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left"
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    condition: Column | None = None,
 ) -> DataFrame:
     """Join `facts` to a `dimension` that has few rows per key. Null keys match each other.
 
+    Rows with equal keys must also meet the `condition`, if there is one.
+
     This is the join for keys of which one, such as an item or a session, may hold many facts.
     Adaptive execution broadcasts the dimension if it measures small, and otherwise splits the
     partitions of hot keys over many tasks. It can only split a join whose inputs both come
@@ -21,29 +33,51 @@ def lookup(
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
     match = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
+    match = match if condition is None else match & condition
     return facts.join(dimension.withColumnsRenamed(aliases), match, how).drop(*aliases.values())
 
 
 def lookup_as_of(
-    facts: DataFrame, versions: DataFrame, keys: Sequence[str], day: str, since: str
+    facts: DataFrame,
+    versions: DataFrame,
+    keys: Sequence[str],
+    day: str,
+    since: str,
+    page_size: int = 16,
 ) -> DataFrame:
     """Give each fact the columns of its key's last version whose `since` isn't after its `day`.
 
     Both columns hold dates, null being earlier than any other, and a key has at most one version
     per date. A fact that is earlier than all versions of its key gets nulls.
 
-    No fact meets more than one version. The distinct days that a key is asked for are merged with
-    its versions into a timeline, which the calendar bounds, and the facts look up their day there.
+    A key's versions are cut into pages, and a fact is compared only with the `page_size` versions
+    of its own page. It finds that page in an index of the days on which the later pages begin.
+    Only keys that change often are in the index, and the calendar bounds their entries. The facts
+    are read once and the versions twice.
     """
-    version = F.struct(*versions.drop(*keys).columns).alias("_version")
-    asked = facts.select(*keys, day).distinct()
-    timeline = union_all([versions.select(*keys, F.col(since).alias(day), version), asked])
-    so_far = Window.partitionBy(*keys).orderBy(day, F.isnull("_version"))
-    in_force = F.last("_version", ignorenulls=True).over(so_far)
-    answers = timeline.withColumn("_in_force", in_force).where(F.isnull("_version"))
-    return lookup(facts, answers.select(*keys, day, "_in_force.*"), [*keys, day])
+    in_time = Window.partitionBy(*keys).orderBy(since)
+    paged = versions.withColumns(
+        {
+            "_from": _day_number(since),
+            "_until": F.lead(_day_number(since), default=_FOR_EVER).over(in_time),
+            "_page": ((F.row_number().over(in_time) - 1) / page_size).cast("int"),
+        }
+    )
+    pages = paged.where("_page > 0").groupBy(*keys, "_page").agg(F.min("_from").alias("_from"))
+    index = materialize(pages.groupBy(*keys).agg(F.collect_list("_from").alias("_starts")))
+
+    asked = _day_number(day)
+    page = or_zero(F.array_size(F.filter("_starts", lambda start: start <= asked)))
+    located = lookup(facts, index, keys).withColumn("_page", page).drop("_starts")
+    in_force = (F.col("_from") <= asked) & (asked < F.col("_until"))
+    dated = lookup(located, paged, [*keys, "_page"], condition=in_force)
+    return dated.drop("_page", "_from", "_until")
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, matched by column name. A column that a table lacks is null there."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
+
+
+def _day_number(date: str) -> Column:
+    return F.coalesce(F.unix_date(date), F.lit(-_FOR_EVER))

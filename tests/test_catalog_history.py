@@ -10,7 +10,7 @@ from shelfrank.operators.joins import lookup_as_of
 from shelfrank.schema import PRODUCTS, SEARCHES
 from shelfrank.sources.literal import literal_table
 from shelfrank.sources.parquet import ParquetTables
-from tests.support import assert_same_rows, rows_of, table_of
+from tests.support import assert_same_rows, physical_plan, rows_of, table_of
 
 LINES_DDL = f"{PRODUCTS.ddl}, delivered_at timestamp_ntz, file_id bigint, line_no int"
 
@@ -34,7 +34,8 @@ def searches(spark):
     return table_of(spark, SEARCHES, rows)
 
 
-def test_each_fact_gets_the_last_version_up_to_its_day(spark, like_a_cluster):
+@pytest.mark.parametrize("page_size", [1, 3, 16])
+def test_each_fact_gets_the_last_version_up_to_its_day(spark, like_a_cluster, page_size):
     rng, keys = random.Random(0), [None, 1, 2, 3]
     starts = {key: rng.sample(range(12), 4) for key in keys}
     facts = [(rng.choice([*keys, 1, 1, 9]), rng.randrange(12)) for _ in range(300)]
@@ -45,6 +46,7 @@ def test_each_fact_gets_the_last_version_up_to_its_day(spark, like_a_cluster):
         keys=["key"],
         day="day",
         since="since",
+        page_size=page_size,
     )
     expected = []
     for key, day in facts:
@@ -53,6 +55,11 @@ def test_each_fact_gets_the_last_version_up_to_its_day(spark, like_a_cluster):
     assert_same_rows(joined, expected)
 
 
+def test_lists_are_expanded_once_for_their_versions(searches, versions):
+    plan = physical_plan(catalog_history.products_as_shown(searches, versions))
+    assert plan.count("Generate") == 1
+
+
 def test_a_version_begins_the_day_after_a_line_that_changes_something(versions):
     assert_same_rows(
         versions,

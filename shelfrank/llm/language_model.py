@@ -53,7 +53,11 @@ class LanguageModelSettings:
     """One training document in `deleted_one_in` is deleted for the fit, by a hash of its id.
 
     The fit ends when a step gains less than `tolerance` in log10 probability per token, or after
-    `max_steps`. The last two settings size the work, not the counts.
+    `max_steps`. `shard_bytes` and `fan_out` size the work, not the counts.
+
+    A training text predicts itself, so even gibberish passes as ordinary. With `leave_own_out`,
+    each row is scored by the counts of all other rows, with the same weights and vocabulary, so
+    that a corpus can be filtered by its own model. This costs a sort per order, and no shuffle.
     """
 
     order: int = 3
@@ -62,6 +66,7 @@ class LanguageModelSettings:
     max_steps: int = 30
     shard_bytes: int = 4 << 20
     fan_out: int = FAN_OUT
+    leave_own_out: bool = False
 
 
 @dataclass(frozen=True)
@@ -75,6 +80,7 @@ class CorpusModel:
     train_tokens: int
     history: list[float]
     shards: DataFrame
+    leave_own_out: bool
 
 
 def fit_corpus_model(
@@ -102,7 +108,8 @@ def fit_corpus_model(
         report = partial(_report, totals, order)
         answered = totals.answers(map_packed_rows(shards.drop("doc_ids"), report, PARCEL_DDL))
         answers.append(materialize_alone(answered.withColumn("order", F.lit(order))))
-    counted = map_group_pairs(shards, union_all(answers), ["route"], _attach_counts, _COUNTED)
+    attach = partial(_attach_counts, settings.leave_own_out)
+    counted = map_group_pairs(shards, union_all(answers), ["route"], attach, _COUNTED)
     counted = materialize_alone(counted)
     release(shards, *answers)
 
@@ -111,7 +118,8 @@ def fit_corpus_model(
     start = Mixture.even(settings.order, retained_words)
     evidence = counted.select("documents", "deleted")
     mixture, history = _fit(evidence, start, retained_tokens, settings)
-    return CorpusModel(replace(mixture, vocabulary=words), tokens, history, counted)
+    mixture = replace(mixture, vocabulary=words)
+    return CorpusModel(mixture, tokens, history, counted, settings.leave_own_out)
 
 
 def score_corpus(model: CorpusModel, base_smoothing: float = 0.1) -> DataFrame:
@@ -119,10 +127,11 @@ def score_corpus(model: CorpusModel, base_smoothing: float = 0.1) -> DataFrame:
 
     `n_known` of its `n_tokens` occur in training. `score` is the log10 probability of the text, and
     `perplexity` follows from it. `base_score` is that of unigram counts plus `base_smoothing`.
-    A training text is in its own counts, so compare it only with other training texts. Without any
-    training text every token is the one unknown, and both scores are 0. No rows give no rows.
+    Unless the model has `leave_own_out`, a training text is in the counts behind all of these, so
+    compare it only with other training texts. Without any training text every token is the one
+    unknown, and both scores are 0. No rows give no rows.
     """
-    score = partial(_score, model.mixture, model.train_tokens, base_smoothing)
+    score = partial(_score, model.mixture, model.train_tokens, base_smoothing, model.leave_own_out)
     shards = model.shards.select("doc_ids", "documents", "counts", "ranks")
     scores = map_packed_rows(shards, score, _SCORES)
     return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
@@ -153,7 +162,7 @@ def _ngrams(order: int, lengths: np.ndarray, hashes: np.ndarray, ids: np.ndarray
     return number_hashes(keys)
 
 
-def _previous(values: np.ndarray, lengths: np.ndarray, at_start: int) -> np.ndarray:
+def _previous(values: np.ndarray, lengths: np.ndarray, at_start: int | np.ndarray) -> np.ndarray:
     shifted = np.roll(values, 1, axis=-1)
     shifted[..., offsets(lengths)[:-1]] = at_start
     return shifted
@@ -166,31 +175,42 @@ def _report(totals: KeyTotals, order: int, shard: int, documents: bytes, *words:
     return totals.report(shard, keys, counts[_RETAINED::3], counts[_DELETED::3])
 
 
-def _attach_counts(shard: pa.Table, answers: pa.Table) -> list:
+def _attach_counts(leave_own_out: bool, shard: pa.Table, answers: pa.Table) -> list:
     """Give each token its n-grams' training counts, and each deleted one their retained counts."""
     row = shard.to_pylist()[0]
     roles, lengths = unpack_numbers(row["documents"])
-    roles, counts, retained = np.repeat(roles, lengths), [], []
+    roles, counts, retained, own = np.repeat(roles, lengths), [], [], []
     words = _words(row["vocabulary"], row["tokens"])
     for answer in answers.sort_by("order").to_pylist():
         _, numbers = _ngrams(answer["order"], lengths, *words)
         in_retained, in_deleted = unpack_numbers(answer["totals"])
         counts.append((in_retained + in_deleted)[numbers])
         retained.append(in_retained[numbers])
+        if leave_own_out:
+            own.append(_own_counts(numbers, lengths) * (roles != _UNSEEN))
 
     # A word's c occurrences add 1 / c each, so such sums over all shards count distinct words.
     samples = (counts[0][roles != _UNSEEN], retained[0][roles == _RETAINED])
     sizes = [[float(size)] for sample in samples for size in (len(sample), (1 / sample).sum())]
     deleted = pack_numbers([count[roles == _DELETED] for count in retained])
+    if leave_own_out:
+        counts = np.subtract(counts, own)
     # Few different counts occur, so a count's rank among them is shorter than itself.
     values = np.unique_counts(counts).values
     packed = map(pack_numbers, ([values], list(np.searchsorted(values, counts))))
     return [shard["doc_ids"], shard["documents"], *packed, deleted, *sizes]
 
 
-def _estimates(counts: np.ndarray, lengths: np.ndarray, tokens: int) -> Estimates:
+def _own_counts(numbers: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """How often each token's numbered n-gram occurs in the token's own text."""
+    texts = np.repeat(np.arange(len(lengths)), lengths)
+    in_text = np.unique_all(texts * len(numbers) + numbers)
+    return in_text.counts[in_text.inverse_indices]
+
+
+def _estimates(counts: np.ndarray, lengths: np.ndarray, tokens: int | np.ndarray) -> Estimates:
     """A context is the shorter n-gram one token earlier. Texts begin as often as they end."""
-    texts = counts[0, -1] if len(lengths) else 0
+    texts = counts[0, np.cumsum(lengths) - 1]
     contexts = [np.full(counts.shape[1], tokens), *_previous(counts[:-1], lengths, texts)]
     return Estimates.of(counts, np.array(contexts))
 
@@ -229,9 +249,13 @@ def _expect(
     return [np.flatnonzero(sums), sums[sums != 0]]
 
 
-def _score(mixture: Mixture, tokens: int, smoothing: float, ids: list, *packed: bytes) -> list:
+def _score(
+    mixture: Mixture, tokens: int, smoothing: float, leave_own_out: bool, ids: list, *packed: bytes
+) -> list:
     (roles, lengths), (values,), ranks = map(unpack_numbers, packed)
     counts = values[np.array(ranks)]
+    if leave_own_out:
+        tokens = tokens - np.repeat(lengths * (roles != _UNSEEN), lengths)
     base = (counts[0] + smoothing) / (tokens + smoothing * (mixture.vocabulary + 1))
     mixed = mixture.probabilities(_estimates(counts, lengths, tokens))[-1]
     per_token = ((counts[0] > 0).astype(np.int64), np.log10(base), np.log10(mixed))

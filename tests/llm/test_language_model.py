@@ -127,6 +127,34 @@ def test_odd_rows_in_tiny_shards_that_are_relayed(spark, order):
     assert_same_rows(score_corpus(model).drop("perplexity"), expected)
 
 
+def test_a_text_that_is_left_out_is_scored_by_a_model_of_the_others(spark):
+    rows = [(n, chained_text(n)) for n in range(30)]
+    rows += [(31, None), (32, ""), (None, "w0 w1"), (33, "x y x y x y"), *[(34, "w1 w1 w1")] * 2]
+    settings = LanguageModelSettings(max_steps=1, shard_bytes=2000, leave_own_out=True)
+    model = fit_corpus_model(documents(spark, rows), F.expr("doc_id % 5 != 0"), settings)
+    training = {at: text for at, (n, text) in enumerate(rows) if n is not None and n % 5}
+    vocabulary, expected = PlainModel(list(training.values()), 1).words, []
+    for at, (n, text) in enumerate(rows):
+        others = PlainModel([other for place, other in training.items() if place != at], 3)
+        others.words = vocabulary
+        score = others.score(model.mixture.weights, text)
+        expected.append((n, at in training, *others.base(text), score))
+    assert_same_rows(score_corpus(model).drop("perplexity"), expected)
+
+
+def test_gibberish_in_training_stands_out_only_without_its_own_counts(spark):
+    # The last text is gibberish that is made up for the test.
+    rows = [*((n, chained_text(n)) for n in range(200)), (200, " ".join(map(hex, range(60))))]
+
+    def place_of_gibberish(leave_own_out: bool) -> int:
+        settings = LanguageModelSettings(max_steps=1, leave_own_out=leave_own_out)
+        scores = score_corpus(fit_corpus_model(documents(spark, rows), F.lit(True), settings))
+        return [n for _, n in sorted(rows_of(scores.select("perplexity", "doc_id")))].index(200)
+
+    assert place_of_gibberish(False) < len(rows) // 2
+    assert place_of_gibberish(True) == len(rows) - 1
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "a b")]])
 def test_nothing_to_learn_from(spark, rows):
     model = fit_corpus_model(documents(spark, rows), F.lit(False), LanguageModelSettings(order=2))

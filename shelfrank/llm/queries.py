@@ -76,15 +76,22 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets. A document counts as a repository, and its source as the owner."""
+    """Each document's secrets. A document counts as a repository, and its source as the owner.
+
+    A span is a whole match, so that of an assignment begins at its name.
+    """
     docs = read_table(spark, data_dir, "documents")
+    kinds = F.lit([rule.kind for rule in RULES])
 
     def those(field: str, value: object) -> Column:
         return F.filter("secrets", lambda span: span[field] == value)
 
+    def entry(span: Column) -> Column:
+        name = F.concat_ws(":", span["kind"], span["match_start"], span["end"]).alias("name")
+        return F.struct(span["match_start"], F.array_position(kinds, span["kind"]), name)
+
     def listed(spans: Column | str) -> Column:
-        names = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
-        return F.array_join(names, ",")
+        return F.array_join(F.sort_array(F.transform(spans, entry))["name"], ",")
 
     def counts(field: str, values: list[str]) -> list[Column]:
         return [F.size(those(field, value)).cast("long").alias(f"n_{value}") for value in values]

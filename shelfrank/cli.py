@@ -50,6 +50,7 @@ def _parser() -> argparse.ArgumentParser:
         action=argparse.BooleanOptionalAction,
         help="whether quoted fields hold line breaks; saying so saves a scan",
     )
+    dataset.add_argument("--gzip", action="store_true", help="compress the train and test files")
     dataset.set_defaults(command=_dataset)
 
     rank = commands.add_parser("rank", help="turn a ranker's scores into ranked results")
@@ -94,7 +95,7 @@ def _day(text: str) -> str:
 
 
 def _dataset(arguments: argparse.Namespace) -> None:
-    options = (arguments.fan_out, arguments.optional, arguments.line_breaks)
+    options = (arguments.fan_out, arguments.optional, arguments.line_breaks, arguments.gzip)
     build_dataset(build_session(), arguments.input_dir, arguments.output_dir, *options)
 
 

@@ -18,7 +18,7 @@ from shelfrank.schema import CLICKS, PRODUCTS, PURCHASES, SEARCHES, VIEWS
 from shelfrank.sources.deliveries import LINE_ORDER, parse_lines, valid_lines
 from shelfrank.sources.parquet import ParquetTables
 from shelfrank.sources.ranker_files import write_dataset
-from shelfrank.storage.scratch import materialize, scratch_path
+from shelfrank.storage.scratch import materialize, materialize_alone, scratch_path
 
 
 def audit_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +89,9 @@ def refresh_dataset_from_deliveries(
 ) -> DataFrame:
     """Apply delivered files of all kinds to the stored log, and export its features anew."""
     tables, folder = ParquetTables(spark, data_dir), output_dir or scratch_path(spark, "refresh")
-    matrix = build_features(refresh_log(tables.log, tables.deliveries, f"{folder}/log"))
-    write_dataset(matrix, folder)
+    log = refresh_log(tables.log, tables.deliveries, f"{folder}/log")
+    matrix = materialize_alone(build_features(log))
+    write_dataset(matrix, folder, compress=not output_dir, is_stored=True)
     return matrix.drop("is_test")
 
 

@@ -2,11 +2,12 @@
 
 import gzip
 
+from shelfrank.cli import jobs
 from shelfrank.plans.exchange import export_log
 from shelfrank.sources.parquet import ParquetTables
 from shelfrank.sources.ranker_files import read_dataset
 from shelfrank.storage.scratch import shuffles_removed
-from tests.support import assert_dataset_lines
+from tests.support import assert_dataset_lines, physical_plan
 
 
 def test_a_compressed_dataset_holds_every_line(spark, like_a_cluster, odd_dir, tmp_path):
@@ -26,3 +27,7 @@ def test_shuffles_are_removed_until_the_last_of_overlapping_blocks_ends(spark):
         assert spark.conf.get(setting) == "true"
         block.__exit__(None, None, None)
     assert spark.conf.get(setting) == before
+
+
+def test_a_refresh_returns_the_matrix_that_it_stored_for_its_export(spark, empty_dir):
+    assert "Join" not in physical_plan(jobs()["refresh_dataset_from_deliveries"](spark, empty_dir))

@@ -3,6 +3,7 @@
 import gzip
 
 from shelfrank.cli import jobs
+from shelfrank.features.optional import with_optional_features
 from shelfrank.plans.exchange import export_log
 from shelfrank.sources.parquet import ParquetTables
 from shelfrank.sources.ranker_files import read_dataset
@@ -31,3 +32,9 @@ def test_shuffles_are_removed_until_the_last_of_overlapping_blocks_ends(spark):
 
 def test_a_refresh_returns_the_matrix_that_it_stored_for_its_export(spark, empty_dir):
     assert "Join" not in physical_plan(jobs()["refresh_dataset_from_deliveries"](spark, empty_dir))
+
+
+def test_optional_features_are_gathered_before_the_matrix_is_joined(spark, odd_dir):
+    log = ParquetTables(spark, odd_dir).log
+    rows = with_optional_features(log.clicks, log, ["term_has_history", "clicks_per_query"])
+    assert physical_plan(rows).count("Join") == 1

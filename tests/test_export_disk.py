@@ -7,6 +7,7 @@ from shelfrank.features.optional import with_optional_features
 from shelfrank.plans.exchange import export_log
 from shelfrank.sources.parquet import ParquetTables
 from shelfrank.sources.ranker_files import read_dataset
+from shelfrank.storage.ranged import RangedTable, Ranges
 from shelfrank.storage.scratch import shuffles_removed
 from tests.support import assert_dataset_lines, physical_plan
 
@@ -38,3 +39,11 @@ def test_optional_features_are_gathered_before_the_matrix_is_joined(spark, odd_d
     log = ParquetTables(spark, odd_dir).log
     rows = with_optional_features(log.clicks, log, ["term_has_history", "clicks_per_query"])
     assert physical_plan(rows).count("Join") == 1
+
+
+def test_rows_from_a_table_are_upserted_without_a_cached_copy(spark, tmp_path, monkeypatch):
+    rows = spark.range(5)
+    monkeypatch.setattr(type(rows), "persist", None)
+    table = RangedTable(spark, str(tmp_path), "id bigint", ["id"], "id", Ranges(width=2))
+    table.upsert(0, rows, cache=False)
+    assert sorted(row.id for row in table.read().collect()) == list(range(5))

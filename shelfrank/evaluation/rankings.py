@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.evaluation.metrics import mean_ndcg, ndcg_by_search
 from shelfrank.features.attribution import QUERY_ITEM, clicked_impressions
-from shelfrank.features.impressions import distinct_results
+from shelfrank.features.impressions import dealt, distinct_results
 from shelfrank.features.items import EVENT_COUNTS
 from shelfrank.features.products import catalog, with_name_match
 from shelfrank.functions.results import result_ids
@@ -47,7 +47,10 @@ def compare_single_features(
     """How well the shown order and four raw features would each put the clicked items on top."""
     per_item = catalog(products).join(item_counts.drop("n_clicks"), "item_id", "full")
     with_a_click = searches.join(clicks.select("query_id").distinct(), "query_id", "left_semi")
-    shown = lookup(clicked_impressions(with_a_click, clicks), per_item, ["item_id"])
+    clicked = clicked_impressions(with_a_click, clicks)
+    shown = with_name_match(lookup(clicked, per_item.hint("shuffle_hash"), ["item_id"]))
+    # A task holds its rows once for every order.
+    shown = dealt(shown, searches, "query_id")
     orders = {
         "shown": F.asc("position"),
         "views": F.desc("n_views"),
@@ -55,5 +58,5 @@ def compare_single_features(
         "price": F.asc_nulls_last("price_log2"),
         "jaccard": F.desc_nulls_last("jaccard"),
     }
-    by_search = ndcg_by_search(with_name_match(shown).fillna(0, EVENT_COUNTS), "clicked", orders)
+    by_search = ndcg_by_search(shown.fillna(0, EVENT_COUNTS), "clicked", orders)
     return mean_ndcg(by_search, "feature")

@@ -52,3 +52,8 @@ def test_impressions_are_labelled_without_being_shuffled(spark, odd_dir, shuffle
 def test_features_of_a_search_do_not_travel_with_its_impressions(spark, odd_dir, shuffled):
     matrix = jobs()["ranking_feature_matrix"](spark, odd_dir)
     assert not any({"position", "price_mean"} <= columns for columns in shuffled(matrix))
+
+
+def test_orders_are_compared_in_more_tasks_as_searches_grow(spark, odd_dir, large_input):
+    plan = physical_plan(jobs()["single_feature_ndcg"](spark, odd_dir))
+    assert re.search(r"Window .*\n.*Sort .*\n(.*Project .*\n)?.*\(query_id#\w+, 11\)", plan)

@@ -4,8 +4,8 @@ The Jaccard feature counts every token alike, so a word that half the catalogue
 as a model number. Here a token weighs more the fewer names hold it. Case and the spaces around a
 token don't matter, and an empty token is none.
 
-Tokens are weighed once per distinct search string, and the weights join a search while its list is
-still one row. No impression is ever split into tokens.
+Tokens are weighed once per distinct search string. The names are brought to their search, so the
+weights are shuffled once per search, and no impression ever becomes a row per token.
 """
 
 from dataclasses import dataclass
@@ -13,9 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.features.impressions import distinct_results, keyword_searches
+from shelfrank.features.impressions import dealt, distinct_results, keyword_searches
 from shelfrank.functions.numbers import or_zero
-from shelfrank.functions.tokens import words
+from shelfrank.functions.tokens import tokens, words
 from shelfrank.operators.joins import lookup
 from shelfrank.storage.scratch import materialize
 
@@ -76,9 +76,12 @@ def name_relevance(
     """
     statistics = statistics or NameStatistics.of(products)
     weights = materialize(statistics.weigh(searches))
-    lists = keyword_searches(searches).select("query_id", "search_tokens", "result_items")
-    pairs = distinct_results(lookup(lists, weights, ["search_tokens"]))
-    names = products.select("item_id", words("name_tokens").alias("name"))
+    strings = keyword_searches(searches).select("query_id", "search_tokens")
+    per_search = lookup(strings, weights, ["search_tokens"])
+    # A merge join leaves an item's rows side by side, where its name compresses to very little.
+    name = F.array_join(words("name_tokens"), ",").alias("name")
+    names = products.select("item_id", name).hint("merge")
+    named = lookup(distinct_results(searches).select("query_id", "item_id"), names, ["item_id"])
 
     relative_size = F.size("name") / statistics.mean_size
     damping = saturation * (1 - length_penalty + length_penalty * relative_size)
@@ -92,7 +95,9 @@ def name_relevance(
     bm25 = F.aggregate("matches", F.lit(0.0), lambda total, match: total + term_score(match))
     highest = F.max("bm25").over(Window.partitionBy("query_id"))
     return (
-        lookup(pairs, names, ["item_id"])
+        dealt(named, searches, "query_id")
+        .join(per_search, "query_id")
+        .withColumn("name", F.array_remove(tokens("name"), ""))
         .withColumn("matches", F.when(F.isnotnull("name"), in_name))
         .select(
             *("query_id", "item_id"),

@@ -57,3 +57,8 @@ def test_features_of_a_search_do_not_travel_with_its_impressions(spark, odd_dir,
 def test_orders_are_compared_in_more_tasks_as_searches_grow(spark, odd_dir, large_input):
     plan = physical_plan(jobs()["single_feature_ndcg"](spark, odd_dir))
     assert re.search(r"Window .*\n.*Sort .*\n(.*Project .*\n)?.*\(query_id#\w+, 11\)", plan)
+
+
+def test_token_weights_do_not_travel_with_the_shown_items(spark, odd_dir, shuffled):
+    scored = jobs()["product_name_relevance"](spark, odd_dir)
+    assert not any({"item_id", "weights"} <= columns for columns in shuffled(scored))

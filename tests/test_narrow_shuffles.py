@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from shelfrank.cli import jobs
 from shelfrank.features import impressions
+from shelfrank.features.products import scoring_features
+from shelfrank.sources.parquet import ParquetTables
 from tests.support import physical_plan
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -62,3 +64,9 @@ def test_orders_are_compared_in_more_tasks_as_searches_grow(spark, odd_dir, larg
 def test_token_weights_do_not_travel_with_the_shown_items(spark, odd_dir, shuffled):
     scored = jobs()["product_name_relevance"](spark, odd_dir)
     assert not any({"item_id", "weights"} <= columns for columns in shuffled(scored))
+
+
+def test_arriving_results_get_their_rank_after_the_shuffles(spark, odd_dir, shuffled):
+    tables = ParquetTables(spark, odd_dir)
+    enriched = scoring_features(tables.searches, tables.products)
+    assert not any("rank_score" in columns for columns in shuffled(enriched))

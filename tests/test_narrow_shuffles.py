@@ -70,3 +70,9 @@ def test_arriving_results_get_their_rank_after_the_shuffles(spark, odd_dir, shuf
     tables = ParquetTables(spark, odd_dir)
     enriched = scoring_features(tables.searches, tables.products)
     assert not any("rank_score" in columns for columns in shuffled(enriched))
+
+
+def test_trailing_counts_are_summed_in_more_tasks_as_logs_grow(spark, odd_dir, large_input):
+    plan = physical_plan(jobs()["item_popularity_trailing_week"](spark, odd_dir))
+    assert re.search(r"hashpartitioning\(item_id#\w+, event_date#\w+, 11\)", plan)
+    assert re.search(r"hashpartitioning\(item_id#\w+, 11\)", plan)

@@ -76,3 +76,9 @@ def test_trailing_counts_are_summed_in_more_tasks_as_logs_grow(spark, odd_dir, l
     plan = physical_plan(jobs()["item_popularity_trailing_week"](spark, odd_dir))
     assert re.search(r"hashpartitioning\(item_id#\w+, event_date#\w+, 11\)", plan)
     assert re.search(r"hashpartitioning\(item_id#\w+, 11\)", plan)
+
+
+def test_priced_lists_are_not_shuffled_as_partial_aggregates(spark, odd_dir, written, shuffled):
+    jobs()["product_features"](spark, odd_dir)
+    assert not any("buf" in columns for columns in shuffled(written[0]))
+    assert "SortMergeJoin" not in physical_plan(written[0])

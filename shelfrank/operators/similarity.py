@@ -46,9 +46,13 @@ def _short_pairs(probes: DataFrame, targets: DataFrame, threshold: float, k: int
     the first `k` by size and id can reach the top `k`, and a subset has at most `k` partners
     however common its tokens are. A pair's true similarity is that of its largest shared subset.
     """
-    probe_subsets = _subsets(probes, threshold).withColumnRenamed("size", "probe_size")
-    wanted = probe_subsets.select("subset").distinct()
-    target_subsets = lookup(_subsets(targets, threshold), wanted, ["subset"], "left_semi")
+    probe_subsets = _subsets(probes, threshold).selectExpr("probe", "size AS probe_size", "subset")
+    # Few subsets of a target are in any probe, so they are first shuffled as mere hashes.
+    key = F.hash("subset").alias("key")
+    hashed = _subsets(targets, threshold).select("target", "mask", key)
+    likely = lookup(hashed, probe_subsets.select(key).distinct(), ["key"], "left_semi")
+    masks = likely.groupBy("target").agg(F.collect_set("mask").alias("masks"))
+    target_subsets = _masked(lookup(targets, masks, ["target"], "inner"), F.col("masks"))
     best = _first(target_subsets, "subset", ["size", "target"], k, "subset_rank")
     shared = F.array_size("subset")
     jaccard = shared / (F.col("probe_size") + F.col("size") - shared)
@@ -63,12 +67,13 @@ def _subsets(sets: DataFrame, threshold: float) -> DataFrame:
         for size in range(_SHORT + 1)
     ]
     masks_by_size = F.from_json(F.lit(json.dumps(masks)), "array<array<int>>")
-    return (
-        sets.where(F.col("size") <= _SHORT)
-        .withColumn("mask", F.explode(F.get(masks_by_size, "size")))
-        .withColumn("subset", F.expr("filter(tokens, (token, i) -> bit_get(mask, i) = 1)"))
-        .drop("tokens", "mask")
-    )
+    return _masked(sets.where(F.col("size") <= _SHORT), F.get(masks_by_size, "size"))
+
+
+def _masked(sets: DataFrame, masks: Column) -> DataFrame:
+    """Each set once per `mask`, with the `subset` of its tokens whose bits are set."""
+    subset = F.expr("filter(tokens, (token, i) -> bit_get(mask, i) = 1)")
+    return sets.withColumn("mask", F.explode(masks)).withColumn("subset", subset)
 
 
 def _long_pairs(probes: DataFrame, targets: DataFrame, threshold: float, k: int) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.features.attribution import QUERY_ITEM, clicked_results
-from shelfrank.features.impressions import expand_results, keyword_searches
+from shelfrank.features.impressions import keyword_searches
 from shelfrank.features.terms import TERM_ITEM, flag_counts
 from shelfrank.functions.numbers import or_zero
 from shelfrank.functions.results import result_ids
@@ -119,6 +119,11 @@ def catalog_matches(
     matches = top_matches(probes, targets, min_jaccard, k).selectExpr(
         "probe AS search_tokens", "match_rank", "target AS item_id", "jaccard"
     )
-    shown = expand_results(searches).selectExpr(*TERM_ITEM, "true AS ever_shown").distinct()
+    # A string's few matches meet its lists whole, so that no impression has to be shuffled.
+    matches = materialize(matches)
+    best = matches.groupBy("search_tokens").agg(F.collect_list("item_id").alias("best"))
+    lists = lookup(keyword_searches(searches), best, ["search_tokens"], "inner")
+    shown = lists.withColumn("item_id", F.explode(F.array_intersect(result_ids(), "best")))
+    shown = shown.selectExpr(*TERM_ITEM, "true AS ever_shown").distinct()
     flagged = matches.join(shown, TERM_ITEM, "left").fillna(False, "ever_shown")
     return flagged.select(*matches.columns, "ever_shown")

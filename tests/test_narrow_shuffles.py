@@ -82,3 +82,7 @@ def test_priced_lists_are_not_shuffled_as_partial_aggregates(spark, odd_dir, wri
     jobs()["product_features"](spark, odd_dir)
     assert not any("buf" in columns for columns in shuffled(written[0]))
     assert "SortMergeJoin" not in physical_plan(written[0])
+
+
+def test_matches_are_looked_for_in_whole_lists(spark, odd_dir):
+    assert "posexplode" not in physical_plan(jobs()["catalog_token_matches"](spark, odd_dir))

@@ -59,15 +59,19 @@ def read_table(
     return rows.select(*(_typed(field, field in table.required, path) for field in table.fields))
 
 
-def write_table(rows: DataFrame, table: Table, folder: str) -> None:
-    """Write `rows` as the table's file in `folder`, in parts, replacing an earlier export of it."""
+def write_table(rows: DataFrame, table: Table, folder: str, compress: bool = False) -> None:
+    """Write `rows` as the table's file in `folder`, in parts, replacing an earlier export of it.
+
+    With `compress` the parts are gzip files, which `read_table` reads just the same.
+    """
 
     def cell(field: Field) -> Column:
         value = F.col(field.name)
         return F.upper(value.cast("string")) if field.type == "boolean" else value
 
     named = rows.select(*(cell(field).alias(field.header) for field in table.fields))
-    named.write.csv(f"{folder}/{table.file_name}", mode="overwrite", **_dialect(table))
+    path, codec = f"{folder}/{table.file_name}", "gzip" if compress else None
+    named.write.csv(path, mode="overwrite", compression=codec, **_dialect(table))
 
 
 def _typed(field: Field, required: bool, path: str) -> Column:

@@ -86,3 +86,10 @@ def test_priced_lists_are_not_shuffled_as_partial_aggregates(spark, odd_dir, wri
 
 def test_matches_are_looked_for_in_whole_lists(spark, odd_dir):
     assert "posexplode" not in physical_plan(jobs()["catalog_token_matches"](spark, odd_dir))
+
+
+def test_a_backtest_shuffles_its_scores_once(spark, odd_dir, written, shuffled):
+    jobs()["weekly_ranker_backtest"](spark, odd_dir)
+    shuffles = [c for df in written if "Exchange" in physical_plan(df) for c in shuffled(df)]
+    assert sum(bool({"score", "max"} & c) and "position" in c for c in shuffles) == 1
+    assert not any("score" in table.columns for table in written)

@@ -93,3 +93,11 @@ def test_a_backtest_shuffles_its_scores_once(spark, odd_dir, written, shuffled):
     shuffles = [c for df in written if "Exchange" in physical_plan(df) for c in shuffled(df)]
     assert sum(bool({"score", "max"} & c) and "position" in c for c in shuffles) == 1
     assert not any("score" in table.columns for table in written)
+
+
+def test_trials_shuffle_neither_the_matrix_nor_string_features_with_it(
+    spark, odd_dir, written, shuffled
+):
+    jobs()["optional_feature_trials"](spark, odd_dir)
+    shuffles = [c for df in written if "Exchange" in physical_plan(df) for c in shuffled(df)]
+    assert not any("position" in c and {"price_mean", "popularity"} & c for c in shuffles)

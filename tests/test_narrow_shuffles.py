@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from shelfrank.cli import jobs
 from shelfrank.features import impressions
+from shelfrank.features.impressions import in_training
+from shelfrank.features.matrix import build_features
 from shelfrank.features.products import scoring_features
 from shelfrank.sources.parquet import ParquetTables
 from tests.support import physical_plan
@@ -101,3 +103,10 @@ def test_trials_shuffle_neither_the_matrix_nor_string_features_with_it(
     jobs()["optional_feature_trials"](spark, odd_dir)
     shuffles = [c for df in written if "Exchange" in physical_plan(df) for c in shuffled(df)]
     assert not any("position" in c and {"price_mean", "popularity"} & c for c in shuffles)
+
+
+def test_test_searches_are_left_out_before_training_rows_are_shuffled(spark, odd_dir, capsys):
+    in_training(build_features(ParquetTables(spark, odd_dir).log)).explain("formatted")
+    scans = re.findall(r"\) Scan parquet ?\n(?:.+\n)+", capsys.readouterr().out)
+    (of_impressions,) = (scan for scan in scans if "relevance#" in scan)
+    assert re.search(r"PushedFilters: .*is_test", of_impressions)

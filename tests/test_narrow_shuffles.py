@@ -110,3 +110,8 @@ def test_test_searches_are_left_out_before_training_rows_are_shuffled(spark, odd
     scans = re.findall(r"\) Scan parquet ?\n(?:.+\n)+", capsys.readouterr().out)
     (of_impressions,) = (scan for scan in scans if "relevance#" in scan)
     assert re.search(r"PushedFilters: .*is_test", of_impressions)
+
+
+def test_leak_free_rows_get_their_products_with_their_list(spark, odd_dir, written, shuffled):
+    jobs()["point_in_time_feature_matrix"](spark, odd_dir)
+    assert not any("position" in c and {"jaccard", "price_log2"} & c for c in shuffled(written[-1]))

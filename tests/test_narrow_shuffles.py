@@ -115,3 +115,9 @@ def test_test_searches_are_left_out_before_training_rows_are_shuffled(spark, odd
 def test_leak_free_rows_get_their_products_with_their_list(spark, odd_dir, written, shuffled):
     jobs()["point_in_time_feature_matrix"](spark, odd_dir)
     assert not any("position" in c and {"jaccard", "price_log2"} & c for c in shuffled(written[-1]))
+
+
+def test_the_matrix_is_joined_in_one_shuffle_of_bare_impressions(spark, odd_dir, shuffled):
+    matrix = jobs()["ranking_feature_matrix"](spark, odd_dir)
+    (columns,) = (columns for columns in shuffled(matrix) if "position" in columns)
+    assert not {"item_mean_rank", "term_item_clicks", "jaccard"} & columns

@@ -121,3 +121,9 @@ def test_the_matrix_is_joined_in_one_shuffle_of_bare_impressions(spark, odd_dir,
     matrix = jobs()["ranking_feature_matrix"](spark, odd_dir)
     (columns,) = (columns for columns in shuffled(matrix) if "position" in columns)
     assert not {"item_mean_rank", "term_item_clicks", "jaccard"} & columns
+
+
+def test_fan_out_rows_meet_their_categories_without_their_string(spark, odd_dir, written, shuffled):
+    jobs()["ranking_feature_matrix_fan_out"](spark, odd_dir)
+    shuffles = [c for df in written if "Exchange" in physical_plan(df) for c in shuffled(df)]
+    assert not any({"position", "search_tokens"} <= c for c in shuffles)

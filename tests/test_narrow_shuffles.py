@@ -127,3 +127,9 @@ def test_fan_out_rows_meet_their_categories_without_their_string(spark, odd_dir,
     jobs()["ranking_feature_matrix_fan_out"](spark, odd_dir)
     shuffles = [c for df in written if "Exchange" in physical_plan(df) for c in shuffled(df)]
     assert not any({"position", "search_tokens"} <= c for c in shuffles)
+
+
+def test_a_profile_shuffles_no_price_per_shown_item(spark, odd_dir, written, shuffled):
+    plans = [jobs()["feature_profile_by_split"](spark, odd_dir), *written]
+    shuffles = [c for df in plans if "Exchange" in physical_plan(df) for c in shuffled(df)]
+    assert not any({"query_id", "item_id", "price_log2"} <= c for c in shuffles)

@@ -133,3 +133,7 @@ def test_a_profile_shuffles_no_price_per_shown_item(spark, odd_dir, written, shu
     plans = [jobs()["feature_profile_by_split"](spark, odd_dir), *written]
     shuffles = [c for df in plans if "Exchange" in physical_plan(df) for c in shuffled(df)]
     assert not any({"query_id", "item_id", "price_log2"} <= c for c in shuffles)
+
+
+def test_an_ablation_validates_on_the_rows_that_it_joined_for_fitting(spark, odd_dir):
+    assert "Join" not in physical_plan(jobs()["feature_group_ablation"](spark, odd_dir))

@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.operators.blocks import BLOCK, in_blocks, lookup_in_blocks
+from shelfrank.operators.expand import fold, unfold
+from shelfrank.session import small_tasks
 from shelfrank.storage.scratch import materialize
 from tests.support import assert_same_rows, rows_of
 
@@ -22,3 +24,24 @@ def test_blocks_split_a_hot_key_and_give_the_rows_of_plain_joins(spark):
     joined = lookup_in_blocks(stored, 6, (items, ["item"]), (pairs, ["term", "item"]))
     expected = facts.join(items, "item", "left").join(pairs, ["term", "item"], "left")
     assert_same_rows(joined.select(*expected.columns), rows_of(expected))
+
+
+def test_folded_rows_unfold_with_their_nulls_and_repeats(spark):
+    rows = spark.range(60).selectExpr(
+        "nullif(id % 4, 3) AS list", "nullif(id % 5, 0) AS item", "nullif(id % 3, 1) AS label"
+    )
+    rows = rows.union(rows)
+    folded = fold(rows, ["item", "label"])
+    assert folded.count() == 4
+    assert_same_rows(unfold(folded, ["item", "label"]).select(*rows.columns), rows_of(rows))
+
+
+def test_small_tasks_read_one_block_each_and_leave_the_session_as_it_was(spark):
+    stored = materialize(in_blocks(spark.range(1100), 11, "id"))
+    settings = spark.conf.getAll
+    with small_tasks(spark, 11):
+        with small_tasks(spark, 5):
+            pass
+        reads = rows_of(stored.select(F.spark_partition_id(), BLOCK).distinct())
+    assert len({task for task, _ in reads}) == len(reads) == 11
+    assert spark.conf.getAll == settings

@@ -10,8 +10,9 @@ from shelfrank.features import impressions
 from shelfrank.features.impressions import in_training
 from shelfrank.features.matrix import build_features
 from shelfrank.features.products import scoring_features
+from shelfrank.plans.sql import statement
 from shelfrank.sources.parquet import ParquetTables
-from tests.support import physical_plan
+from tests.support import assert_matches_sql, physical_plan
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -137,3 +138,18 @@ def test_a_profile_shuffles_no_price_per_shown_item(spark, odd_dir, written, shu
 
 def test_an_ablation_validates_on_the_rows_that_it_joined_for_fitting(spark, odd_dir):
     assert "Join" not in physical_plan(jobs()["feature_group_ablation"](spark, odd_dir))
+
+
+def test_finished_features_already_know_their_blocks(spark, odd_dir):
+    assert "Aggregate" not in physical_plan(jobs()["ranking_feature_matrix"](spark, odd_dir))
+
+
+def test_labelled_impressions_are_stored_as_one_row_per_list(spark, odd_dir, written):
+    jobs()["feature_profile_by_split"](spark, odd_dir)
+    (labelled,) = (table for table in written if "relevance" in table.columns)
+    assert labelled.groupBy("query_id").count().where("count > 1").isEmpty()
+
+
+@pytest.mark.parametrize("job", ["ranking_feature_matrix", "ranking_feature_matrix_fan_out"])
+def test_the_matrix_is_the_same_in_many_blocks(spark, odd_dir, large_input, job):
+    assert_matches_sql(jobs()[job](spark, odd_dir), odd_dir, statement(job))
